@@ -1,0 +1,188 @@
+"""Cross-validation, and the search for boosting settings.
+
+Every tree level of every fit is a pass over the training rows, so the cost of a search is set by
+which settings it proposes. The default search is frugal in the manner of Wu, Wang and Huang
+(2021): it starts with small models and moves to larger ones only as long as they score better.
+"""
+
+import logging
+import math
+import random
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from statistics import fmean
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.control import in_parallel
+from tillwatch.functions.inputs import FillValues
+from tillwatch.models.boosting import Settings, fit, prepare
+from tillwatch.models.ensemble import TreeModel
+from tillwatch.models.evaluation import staged_outcomes
+from tillwatch.operators.metrics import ranking_quality
+from tillwatch.operators.splits import N_FOLDS, SEED
+
+log = logging.getLogger(__name__)
+
+N_TRIALS = 50
+TRIALS_PER_FIT = 8
+# Each fit may grow this many times the trees that have proved useful so far.
+TREE_GROWTH = 1.5
+# More trees count as useful only if they add more ROC-AUC than this.
+USEFUL_GAIN = 0.002
+FIRST_STEP = 0.2
+
+
+class Range(NamedTuple):
+    """The values a setting may take; whole numbers if both bounds are integers."""
+
+    low: float
+    high: float
+    log_scale: bool = False
+
+    def at(self, position: float) -> float:
+        """The value that lies a share `position` of the way through the range."""
+        if self.log_scale:
+            value = self.low * (self.high / self.low) ** position
+        else:
+            value = self.low + (self.high - self.low) * position
+        whole = isinstance(self.low, int) and isinstance(self.high, int)
+        return round(value) if whole else min(value, self.high)
+
+
+Space = Mapping[str, Range]
+
+# The ranges searched by the weekly tuning job.
+TUNING_SPACE: Space = {
+    "n_estimators": Range(100, 1000),
+    "max_depth": Range(3, 10),
+    "learning_rate": Range(0.01, 0.3, log_scale=True),
+    "subsample": Range(0.5, 1.0),
+    "colsample_bytree": Range(0.5, 1.0),
+    "min_child_weight": Range(1, 10),
+    "gamma": Range(0.0, 5.0),
+}
+
+# The ranges searched by the analyst's study.
+STUDY_SPACE: Space = {
+    "n_estimators": Range(100, 1000),
+    "max_depth": Range(3, 10),
+    "learning_rate": Range(0.01, 0.3),
+    "subsample": Range(0.5, 1.0),
+    "colsample_bytree": Range(0.5, 1.0),
+}
+
+
+class Trial(NamedTuple):
+    """One setting, and its ROC-AUC on each fold."""
+
+    settings: Settings
+    fold_roc_auc: list[float]
+
+    @property
+    def mean_roc_auc(self) -> float:
+        """The score by which trials are compared."""
+        return fmean(self.fold_roc_auc)
+
+
+# Measures settings, stopped after each of some tree counts, and returns the fold scores of each.
+Objective = Callable[[Settings, Sequence[int]], Sequence[list[float]]]
+Search = Callable[[Objective, Space, int], list[Trial]]
+
+
+class Folds:
+    """Transactions with a `fold` column, prepared once for any number of cross-validations.
+
+    Unless `fill_values` are given, each fold's are learned from the other folds.
+    """
+
+    def __init__(
+        self, rows: DataFrame, n_folds: int = N_FOLDS, fill_values: FillValues | None = None
+    ) -> None:
+        self._rows = rows
+        self._training_sets = in_parallel(
+            rows.sparkSession,
+            lambda fold: prepare(rows.where(F.col("fold") != fold), fill_values),
+            range(n_folds),
+        )
+
+    def out_of_fold(
+        self, settings: Settings, apply: Callable[[DataFrame, TreeModel], DataFrame]
+    ) -> DataFrame:
+        """Train all folds' models side by side, and `apply` each to the fold it hasn't seen."""
+
+        def run(fold: int) -> DataFrame:
+            model = fit(self._training_sets[fold], settings).model
+            unseen = self._rows.where(F.col("fold") == fold)
+            return apply(unseen, model).withColumn("fold", F.lit(fold))
+
+        parts = in_parallel(self._rows.sparkSession, run, range(len(self._training_sets)))
+        return reduce(DataFrame.unionByName, parts)
+
+    def roc_auc(self, settings: Settings, tree_counts: Sequence[int]) -> list[list[float]]:
+        """An `Objective`. The first trees of a model are the model that a shorter fit gives."""
+        outcomes = self.out_of_fold(
+            settings, lambda rows, model: staged_outcomes(rows, model, tree_counts)
+        )
+        measured = ranking_quality(outcomes, "margin", ["n_trees", "fold"]).collect()
+        scores = {(row.n_trees, row.fold): row.roc_auc for row in measured}
+        folds = range(len(self._training_sets))
+        if any(scores.get((tree_counts[0], fold)) is None for fold in folds):
+            raise ValueError("Cross-validation needs both classes in every fold")
+        return [[scores[n_trees, fold] for fold in folds] for n_trees in tree_counts]
+
+
+def best_trial(trials: Sequence[Trial]) -> Trial:
+    """The trial with the highest mean score; the earliest of equals."""
+    return max(trials, key=lambda trial: trial.mean_roc_auc)
+
+
+def random_search(
+    objective: Objective, space: Space, n_trials: int = N_TRIALS, seed: int = SEED
+) -> list[Trial]:
+    """Independent draws from the whole space, each with its own fit; thorough but costly."""
+    draws = random.Random(seed)
+    proposals = (
+        Settings(**{name: limits.at(draws.random()) for name, limits in space.items()})
+        for _ in range(n_trials)
+    )
+    return [Trial(each, objective(each, [each.n_estimators])[0]) for each in proposals]
+
+
+def frugal_search(
+    objective: Objective, space: Space, n_trials: int = N_TRIALS, seed: int = SEED
+) -> list[Trial]:
+    """A randomised local search in which the trials of one fit differ in their tree count.
+
+    It starts at the fewest and shallowest trees and in the middle of the other ranges. Each next
+    fit is a random step from the best one so far, and the step grows after a success.
+    """
+    draws = random.Random(seed)
+    trees = space["n_estimators"]
+    centre = {name: 0.0 if name == "max_depth" else 0.5 for name in space if name != "n_estimators"}
+    point, step, useful_trees = centre, FIRST_STEP, trees.low
+    trials: list[Trial] = []
+    while len(trials) < n_trials:
+        n_left = n_trials - len(trials)
+        n_now = math.ceil(n_left / math.ceil(n_left / TRIALS_PER_FIT))
+        allowed = Range(trees.low, min(trees.high, math.ceil(useful_trees * TREE_GROWTH)))
+        counts = sorted({allowed.at(1 - k / max(1, n_now - 1)) for k in range(n_now)})
+        chosen = {name: space[name].at(position) for name, position in point.items()}
+        scores = objective(Settings(n_estimators=counts[-1], **chosen), counts)
+        latest = [
+            Trial(Settings(n_estimators=count, **chosen), folds)
+            for count, folds in zip(counts, scores, strict=True)
+        ]
+        top = best_trial(latest)
+        log.info("ROC-AUC %.4f with %s", top.mean_roc_auc, top.settings)
+        if not trials or top.mean_roc_auc > best_trial(trials).mean_roc_auc:
+            close = (t for t in latest if t.mean_roc_auc >= top.mean_roc_auc - USEFUL_GAIN)
+            useful_trees = next(close).settings.n_estimators
+            centre, step = point, step * 1.5 if trials else step
+        else:
+            step = FIRST_STEP
+        trials += latest
+        point = {name: min(1.0, max(0.0, draws.gauss(at, step))) for name, at in centre.items()}
+    return trials
