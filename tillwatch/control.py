@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 
 ATTEMPTS = 3
 FIRST_PAUSE_SECONDS = 0.5
-CONCURRENT_ACTIONS = 10
+CONCURRENT_ACTIONS = 16
 
 
 def retry(action: Callable[[], Result], what: str, attempts: int = ATTEMPTS) -> Result:
@@ -31,9 +31,12 @@ def retry(action: Callable[[], Result], what: str, attempts: int = ATTEMPTS) ->
 
 
 def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """Run one Spark action per item at the same time, so that their stages share the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

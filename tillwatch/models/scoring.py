@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tillwatch.functions.inputs import FillValues, model_inputs
 from tillwatch.functions.values import sigmoid
 from tillwatch.models.ensemble import TreeModel
+from tillwatch.operators.predictions import SCORE_COLUMNS
+from tillwatch.operators.validation import parse_requests
+from tillwatch.schema import FEATURES
 
 THRESHOLD = 0.5
 STORED_DECIMALS = 4
+STATUS_OK = 200
+STATUS_REJECTED = 422
 
 ScoringFunction = Callable[[Mapping[str, Column]], Column]
 
@@ -34,6 +39,49 @@ def score(rows: DataFrame, model: TreeModel, threshold: float = THRESHOLD) -> Da
     )
 
 
+def score_transactions(
+    transactions: DataFrame, model: TreeModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """One prediction per transaction, without the id and time that storing it adds."""
+    scored = score(transactions, model, threshold)
+    return scored.select(F.col("id").alias("transaction_id"), *SCORE_COLUMNS)
+
+
+def classify(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """Add the unrounded probability and the likelier class, by which models are tested."""
+    scored = rows.withColumn("fraud_probability", model.probability())
+    return scored.withColumn("predicted_fraud", F.col("fraud_probability") > 0.5)
+
+
+def score_requests(
+    requests: DataFrame, model: TreeModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Requests with their `errors` and, if there are none, an unrounded score and a decision.
+
+    Only rejected requests keep their `body`.
+    """
+    is_valid = F.size("errors") == 0
+    return (
+        parse_requests(requests)
+        .withColumns(
+            {
+                "body": F.when(~is_valid, F.col("body")),
+                "status_code": F.when(is_valid, STATUS_OK).otherwise(STATUS_REJECTED),
+                "probability": F.when(is_valid, model.probability()),
+                "threshold": F.when(is_valid, float(threshold)),
+            }
+        )
+        .withColumn("is_fraud", F.col("probability") >= threshold)
+        .drop(*FEATURES)
+    )
+
+
+def to_responses(scored_requests: DataFrame) -> DataFrame:
+    """What the caller of each request is told."""
+    rounded = F.round("probability", STORED_DECIMALS).alias("fraud_probability")
+    return scored_requests.select("request_id", "status_code", rounded, "is_fraud", "threshold")
+
+
 def score_with(
     rows: DataFrame,
     function: ScoringFunction,

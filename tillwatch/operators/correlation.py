@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.values import is_fraud
-from tillwatch.operators.reshape import long_form, position_in, ranked, with_empty_groups
+from tillwatch.operators.reshape import as_numbers, long_form, position_in, ranked, with_empty_groups
 
 TOP_INPUTS = 5
 
@@ -46,11 +46,11 @@ def column_matrix(
     )
 
 
-def covariance_matrix(numbers: DataFrame, features: Sequence[str]) -> DataFrame:
+def covariance_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The sample covariance of every ordered pair of features."""
     n_pairs = F.regr_count("a", "b").alias("n_pairs")
     covariance = F.when(n_pairs > 1, F.covar_samp("a", "b")).alias("covariance")
-    return column_matrix(numbers, features, "feature", n_pairs, covariance)
+    return column_matrix(as_numbers(rows, features), features, "feature", n_pairs, covariance)
 
 
 def correlation_matrix(numbers: DataFrame, inputs: Sequence[str]) -> DataFrame:

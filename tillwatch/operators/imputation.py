@@ -36,7 +36,7 @@ def fill_value_table(rows: DataFrame, by_median: Sequence[str] = CONTINUOUS) ->
 def collect_fill_values(table: DataFrame) -> FillValues:
     """The twelve rows of a `fill_value_table` by feature, warning of features without values."""
     values = dict(table.select("feature", "fill_value").collect())
-    for name in features_without_values(values):
+    for name in _features_without_values(values):
         log.warning("Feature %s has no values to learn from and stays missing", name)
     return values
 
@@ -51,9 +51,10 @@ def estimate_medians(rows: DataFrame, features: Sequence[str] = CONTINUOUS) -> F
     return dict(approximate_quantiles(rows, features, [50]).select("feature", "estimate").collect())
 
 
-def features_without_values(fill_values: FillValues) -> list[str]:
-    """The features for which nothing could be learned."""
-    return sorted(name for name, value in fill_values.items() if value is None)
+def require_every_feature(fill_values: FillValues) -> None:
+    """Raise if filling with these values would leave a feature missing."""
+    if empty := _features_without_values(fill_values):
+        raise ValueError(f"Training needs every feature but has no values of {', '.join(empty)}")
 
 
 def count_missing(features: Sequence[str] = FEATURES) -> Column:
@@ -80,3 +81,7 @@ def standardize(rows: DataFrame, features: Sequence[str] = CONTINUOUS) -> DataFr
             for name, (mean, deviation) in zip(features, moments, strict=True)
         }
     )
+
+
+def _features_without_values(fill_values: FillValues) -> list[str]:
+    return sorted(name for name, value in fill_values.items() if value is None)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 0.01
+MAX_BROADCAST_KEYS = 500_000
 _BITS_PER_LEVEL = 6
 
 
@@ -26,14 +27,24 @@ def skewed_join(
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
-def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose `keys` don't occur in a much larger `history`.
+def matching(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a long `history` that has the same `keys` as one of `rows`.
 
-    Only the part of the history within the rows' range of the first key is read, which Parquet
-    statistics turn into skipped files. `rows` is read twice, so it should be stored or cached.
+    Only the rows' key ranges are read, which Parquet statistics turn into skipped files. If the
+    rows are few, their keys are broadcast and the history isn't shuffled. `rows` is read more
+    than once, so it should be stored or checkpointed.
     """
-    low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-    known = history.where(F.col(keys[0]).between(low, high)).select(*keys).distinct()
+    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
+    n_rows, *bounds = rows.agg(F.count("*"), *ranges).first()
+    for key, (low, high) in zip(keys, bounds, strict=True):
+        history = history.where(F.col(key).between(low, high))
+    wanted = F.broadcast(rows.select(*keys)) if n_rows <= MAX_BROADCAST_KEYS else rows.select(*keys)
+    return history.join(wanted, list(keys), "semi")
+
+
+def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` don't occur in a long `history`; see `matching`."""
+    known = matching(history, rows, keys).select(*keys).distinct()
     return rows.join(known, list(keys), "left_anti").select(*rows.columns)
 
 

@@ -9,6 +9,7 @@ from tillwatch.operators.reshape import computed_once
 from tillwatch.schema import FEATURES, TRANSACTIONS
 
 MESSAGE_KEY = ["topic_partition", "topic_offset"]
+SEND_ORDER = ["sent_at", *MESSAGE_KEY]
 
 
 def encode(transactions: DataFrame) -> DataFrame:
@@ -59,3 +60,9 @@ def unusable(decoded: DataFrame) -> DataFrame:
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
     """One row per message, however often the topic delivered it."""
     return deliveries.dropDuplicates(MESSAGE_KEY)
+
+
+def earliest_per_transaction(messages: DataFrame) -> DataFrame:
+    """Of each transaction's well-formed messages, the one that was sent first."""
+    first = F.min(F.struct(*SEND_ORDER, *FEATURES)).alias("first")
+    return messages.groupBy("transaction_id").agg(first).select("transaction_id", "first.*")

@@ -103,8 +103,8 @@ def little_test(rows: DataFrame, features: Sequence[str] = NON_FLAG_FEATURES) ->
     Spark reduces the table to a covariance matrix and at most 2^10 pattern means. Only these are
     collected, to measure how far each pattern's means lie from the overall ones.
     """
-    summaries = gap_patterns(rows, features), covariance_matrix(as_numbers(rows, features), features)
-    patterns, pairs = in_parallel(rows.sparkSession, DataFrame.toPandas, summaries)
+    summaries = gap_patterns(rows, features), covariance_matrix(rows, features)
+    patterns, pairs = in_parallel(rows.sparkSession, lambda table: table.toPandas(), summaries)
     patterns = patterns[patterns["pattern"] != "1" * len(features)].sort_values("pattern")
     means = patterns[[f"mean_{name}" for name in features]].to_numpy(float)
     covariance = pairs.pivot(index="feature_a", columns="feature_b", values="covariance")

@@ -10,7 +10,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.values import is_fraud, stored_value, utc_day
+from tillwatch.functions.values import is_fraud, stored_value, total, utc_day
 from tillwatch.operators.joins import skewed_join
 from tillwatch.operators.reshape import ranked, stacked
 from tillwatch.schema import LABEL, STORED_FEATURES, TRANSACTIONS
@@ -119,6 +119,25 @@ def bucket_counts(probability: str) -> Column:
     )
 
 
+def stored_histogram(predictions: DataFrame) -> DataFrame:
+    """The cumulative histogram of stored probabilities, with their count and sum."""
+    return predictions.agg(
+        bucket_counts("fraud_probability"),
+        F.count("*").alias("total_count"),
+        total("fraud_probability").alias("probability_sum"),
+    )
+
+
+def request_histogram(scored_requests: DataFrame) -> DataFrame:
+    """The cumulative histogram of answered requests, with outcome counts; works on a stream."""
+    return scored_requests.agg(
+        bucket_counts("probability"),
+        total("probability").alias("probability_sum"),
+        F.count_if("is_fraud").alias("n_flagged"),
+        F.count_if(F.isnull("probability")).alias("n_rejected"),
+    )
+
+
 def repeated_predictions(predictions: DataFrame) -> DataFrame:
     """Transactions that were scored more than once, and how far their results disagree."""
     return (
@@ -164,6 +183,23 @@ def reconcile(transactions: DataFrame, messages: DataFrame, predictions: DataFra
     )
 
 
+def scoring_progress(transactions: DataFrame, predictions: DataFrame, added: DataFrame) -> DataFrame:
+    """Each transaction's number of predictions, and its score if one was `added` just now."""
+    counts = predictions.groupBy("transaction_id").count()
+    return (
+        transactions.selectExpr("id AS transaction_id")
+        .join(counts, "transaction_id", "left")
+        .join(added, "transaction_id", "left")
+        .selectExpr(
+            "transaction_id",
+            "coalesce(count, 0) AS n_predictions",
+            "id IS NOT NULL AS newly_scored",
+            "fraud_probability",
+            "predicted_fraud",
+        )
+    )
+
+
 def merge_scores(current: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge `fresh` scores into the `current` ones by transaction, saying what changed."""
     old = current.select("transaction_id", F.struct(*SCORE_COLUMNS).alias("old"))

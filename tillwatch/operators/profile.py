@@ -1,17 +1,23 @@
 """Column and feature summaries of the transaction table."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwatch.functions.values import number, total
-from tillwatch.operators.correlation import label_correlations
+from tillwatch.functions.values import total
+from tillwatch.operators.correlation import correlation_matrix, label_correlations
+from tillwatch.operators.imputation import learn_fill_values, with_model_inputs
 from tillwatch.operators.outliers import fences, outlier_side
 from tillwatch.operators.quantiles import distribution, quantile
-from tillwatch.operators.reshape import as_numbers, summarize_columns
-from tillwatch.schema import FEATURES, LABEL
+from tillwatch.operators.reshape import as_numbers, stacked, summarize_columns, with_empty_groups
+from tillwatch.schema import FEATURES, LABEL, MODEL_INPUTS, QUANTITIES
 
 OLDEST_MINOR_AGE = 17
 
+_SLOTS = ("bigint", "double", "string")
+
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's type, present count and mean, and whether it could be stored as an integer."""
@@ -54,8 +60,60 @@ def describe_features(rows: DataFrame) -> DataFrame:
     return summary.join(F.broadcast(with_label), "feature")
 
 
+def describe_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Each declared column's position, type and whether it is required, with its value count."""
+    return summarize_columns(
+        rows,
+        schema.names,
+        lambda name: {
+            "column_name": F.lit(name),
+            "ordinal": F.lit(schema.names.index(name) + 1),
+            "data_type": F.lit(schema[name].dataType.simpleString()),
+            "required": F.lit(not schema[name].nullable),
+            "n_values": F.count(name),
+        },
+    )
+
+
+def count_values(rows: DataFrame) -> DataFrame:
+    """Each column's rows, nulls and exact number of distinct values, from one scan.
+
+    Values are counted in a slot per kind of type, which keeps the shuffled rows narrow.
+    """
+
+    def slots(name: str, data_type: str) -> dict[str, Column]:
+        empty = {kind: F.lit(None).cast(kind) for kind in _SLOTS}
+        if data_type in _SLOTS:
+            return empty | {data_type: F.col(name)}
+        whole = F.unix_micros(name) if data_type == "timestamp" else F.col(name).cast("bigint")
+        return empty | {"bigint": whole}
+
+    values = rows.select(
+        stacked({"column": F.lit(n), **slots(*column)} for n, column in enumerate(rows.dtypes))
+    )
+    is_null = F.expr(" AND ".join(f"`{kind}` IS NULL" for kind in _SLOTS))
+    return (
+        with_empty_groups(values.groupBy(*values.columns).count(), column=range(len(rows.columns)))
+        .groupBy(F.lit(rows.columns)[F.col("column")].alias("column_name"))
+        .agg(
+            total("count").alias("n_rows"),
+            total(F.when(is_null, F.col("count"))).alias("n_nulls"),
+            F.count_if(~is_null).alias("n_distinct"),
+        )
+    )
+
+
+def explored_inputs(rows: DataFrame) -> DataFrame:
+    """The model inputs as analysts look at them: filled from the whole table."""
+    return with_model_inputs(rows, learn_fill_values(rows, QUANTITIES))
+
+
+def input_correlations(rows: DataFrame) -> DataFrame:
+    """The correlation of every ordered pair of `explored_inputs`."""
+    return correlation_matrix(explored_inputs(rows), MODEL_INPUTS)
+
+
 def underage(rows: DataFrame) -> DataFrame:
     """Transactions whose customer is too young to be plausible. A missing age isn't."""
-    return rows.where(F.col("customer_age") <= OLDEST_MINOR_AGE).where(
-        number("customer_age").isNotNull()
-    ).select("id", "customer_age", LABEL)
+    age = F.col("customer_age")
+    return rows.where((age > -math.inf) & (age <= OLDEST_MINOR_AGE)).select("id", age, LABEL)

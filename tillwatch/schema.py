@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -96,6 +97,47 @@ MODEL_TREES = (
     .add("covers", ArrayType(DoubleType()), nullable=False)
 )
 
+QUARANTINED_MESSAGES = (
+    StructType()
+    .add("topic_partition", IntegerType(), nullable=False)
+    .add("topic_offset", LongType(), nullable=False)
+    .add("sent_at", TimestampType(), nullable=False)
+    .add("reason", StringType(), nullable=False)
+    .add("transaction_id", LongType())
+    .add("payload", StringType())
+)
+
+FRAUD_ALERTS = (
+    StructType()
+    .add("topic_partition", IntegerType(), nullable=False)
+    .add("topic_offset", LongType(), nullable=False)
+    .add("sent_at", TimestampType(), nullable=False)
+    .add("transaction_id", LongType(), nullable=False)
+    .add("fraud_probability", DoubleType(), nullable=False)
+    .add("alert_text", StringType(), nullable=False)
+)
+
+FIRST_SCORES = (
+    StructType()
+    .add("transaction_id", LongType(), nullable=False)
+    .add("topic_partition", IntegerType(), nullable=False)
+    .add("topic_offset", LongType(), nullable=False)
+    .add("sent_at", TimestampType(), nullable=False)
+    .add("fraud_probability", DoubleType(), nullable=False)
+    .add("predicted_fraud", BooleanType(), nullable=False)
+    .add("threshold", DoubleType(), nullable=False)
+    .add("model_version", StringType(), nullable=False)
+)
+
+CATEGORY_DRIFT = (
+    StructType()
+    .add("sent_day", DateType(), nullable=False)
+    .add("feature", StringType(), nullable=False)
+    .add("n_current", LongType(), nullable=False)
+    .add("js_distance", DoubleType())
+    .add("drifted", BooleanType(), nullable=False)
+)
+
 SCHEMAS = {
     "raw_transactions": TRANSACTIONS,
     "predictions": PREDICTIONS,
@@ -105,10 +147,15 @@ SCHEMAS = {
     "api_requests": API_REQUESTS,
     "model_versions": MODEL_VERSIONS,
     "model_trees": MODEL_TREES,
+    "quarantined_messages": QUARANTINED_MESSAGES,
+    "fraud_alerts": FRAUD_ALERTS,
+    "first_scores": FIRST_SCORES,
+    "category_drift": CATEGORY_DRIFT,
 }
 
 # The tables of record: the ones that are migrated, backed up and kept in the database.
 CORE_TABLES = ("raw_transactions", "predictions", "drift_reports")
+MODEL_TABLES = ("model_versions", "model_trees")
 
 LABEL = "is_fraud"
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tillwatch.control import in_parallel
 from tillwatch.schema import SCHEMAS
 from tillwatch.session import scratch_folder
 from tillwatch.sources.files import Location
@@ -67,6 +68,11 @@ class Store:
         table = self.table(name)
         return table.read(table.replace(rows))
 
+    def save_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """`save` several tables at the same time."""
+        saved = in_parallel(self.spark, lambda item: self.save(*item), tables.items())
+        return dict(zip(tables, saved, strict=True))
+
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a table lies in a folder of `<name>.parquet` exports, or else in a store."""
@@ -84,3 +90,13 @@ def read_table(spark: SparkSession, folder: str, name: str, with_origin: bool =
         return Store(spark, folder).table(name).read(with_origin=with_origin)
     origin = _ORIGINS.get(name, ()) if with_origin else ()
     return spark.read.schema(StructType([*SCHEMAS[name].fields, *origin])).parquet(path)
+
+
+def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction table of a folder."""
+    return read_table(spark, folder, "raw_transactions")
+
+
+def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction log of a folder."""
+    return read_table(spark, folder, "predictions")

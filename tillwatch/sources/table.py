@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from tillwatch.operators.joins import absent_from
 from tillwatch.operators.ordering import number_rows
 from tillwatch.sources.files import Location
 
@@ -82,9 +83,12 @@ class Table:
             rows = rows.groupBy(*head.key).agg(newest).select("row.*")
         return self._public(rows, with_origin)
 
-    def appended_since(self, earlier: Commit, with_origin: bool = False) -> DataFrame:
-        """The rows written after the commit `earlier`."""
-        return self._public(self._read_commits(self.head(), earlier.number + 1), with_origin)
+    def appended_since(
+        self, earlier: Commit, head: Commit | None = None, with_origin: bool = False
+    ) -> DataFrame:
+        """The rows written after the commit `earlier`, up to `head`."""
+        rows = self._read_commits(head or self.head(), earlier.number + 1)
+        return self._public(rows, with_origin)
 
     def create(self, schema: StructType | None = None) -> None:
         """Create the table, empty, unless it exists."""
@@ -115,13 +119,26 @@ class Table:
         rows, n_rows = number_rows(rows, self.id_column, last_id + 1, id_order)
         return self._write(rows, head, mark, last_id=last_id + n_rows) if n_rows else head
 
-    def append_once(self, rows: DataFrame, run_id: str) -> DataFrame:
+    def append_new(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        mark: Mark | None = None,
+        id_order: Sequence[str] = (),
+    ) -> DataFrame:
+        """Append the rows whose `key` the table doesn't hold yet, and return them as stored."""
+        head = self.head()
+        if self.seed is not None or head.number >= max(head.first_live, 1):
+            rows = absent_from(rows, self.read(head, with_origin=True), key)
+        return self.appended_since(head, self.append(rows, mark, head, id_order), with_origin=True)
+
+    def append_once(self, rows: DataFrame, run_id: str | None) -> DataFrame:
         """Append unless the run has done so before; returns the rows that the run has stored."""
         head = self.head()
-        if run_id not in head.marks:
-            head = self.append(rows, Mark(run_id, head.number + 1), after=head)
-        number = head.marks.get(run_id, 0)
-        return self._public(self._read_commits(replace(head, number=number), max(number, 1)))
+        number = head.marks.get(run_id, head.number + 1)
+        head = self.append(rows, Mark(run_id, number) if run_id else None, after=head)
+        own = replace(head, number=min(number, head.number))
+        return self.appended_since(Commit(number - 1), own)
 
     def replace(
         self, rows: DataFrame, mark: Mark | None = None, after: Commit | None = None
@@ -130,7 +147,8 @@ class Table:
         head = after or self.head()
         if head.includes(mark):
             return head
-        return self._write(rows, head, mark, first_live=head.number + 1, last_id=None)
+        afresh = replace(head, schema=None, key=(), last_id=None)
+        return self._write(rows, afresh, mark, first_live=head.number + 1)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], mark: Mark | None = None) -> Commit:
         """Insert rows, each replacing the one with its `key`, which is unique in `rows`.
