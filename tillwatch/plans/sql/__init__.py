@@ -1,7 +1,7 @@
 """What the queries return, stated a second time in plain DuckDB SQL for the tests to compare.
 
-Each file is named after its query and reads the tables as views. `$name` stands for the shared
-subquery in `parts/name.sql`.
+Each file is named after its query and reads the tables as views. `$name` stands for another
+query, or for a shared subquery in `parts/`.
 """
 
 import re
@@ -19,5 +19,6 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """A query's SQL with its shared parts filled in."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return _PART.sub(lambda match: "(\n" + statement(f"parts/{match[1]}") + ")", text)
+    folder = _FOLDER if name in names() else _FOLDER / "parts"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    return _PART.sub(lambda match: f"(\n{statement(match[1])})", text)
