@@ -22,11 +22,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns and same rows in any order, with doubles equal up to rounding error."""
-    expected = expected if isinstance(expected, pa.Table) else expected.toArrow()
-    assert actual.columns == expected.column_names
-    found, wanted = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
+    actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
+    assert actual.column_names == expected.column_names
+    found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     assert len(found) == len(wanted)
     for found_row, wanted_row in zip(found, wanted, strict=True):
         differing = [name for name in found_row if not _same(name, found_row, wanted_row)]

@@ -68,11 +68,11 @@ def prediction(id: int, transaction_id: int, probability: float = 0.1, **changes
 
 
 def payload(id: object, **changes) -> str:
-    return json.dumps({"id": id, **PAYMENT, **changes})
+    return json.dumps(transaction(id, **changes))
 
 
 def message(offset: int, text: str | None, partition: int = 0, day: float = 0) -> dict:
-    return {"topic_offset": offset, "topic_partition": partition, "sent_at": at(day), "payload": text}
+    return dict(topic_offset=offset, topic_partition=partition, sent_at=at(day), payload=text)
 
 
 def request(id: int, body: str | None) -> dict:
@@ -245,15 +245,12 @@ def flat_tables() -> dict[str, list[dict]]:
 def odd_documents() -> list[str | None]:
     """JSON texts on both sides of every rule for messages and requests."""
     good = payload(1)
-
-    def with_age(text: str) -> str:
-        return good.replace("35.0", text)
-
     ids = (2**63 - 1, 2**63, -3, "12", " 12 ", "1.0", 1.0, 1e3, None, True, "", [1], "١٢")
     ages = (
         *("NaN", "-Infinity", "null", "true", "1e2", "1e999", "-0.0", "120", "120.001", "-1"),
         *("nan", "+1", ".5", "01", "0x1F", "1" * 30, "[35]", "{}", "-NaN"),
-        *map(json.dumps, (" 35 ", "+.5", "5.", "TRUE", "n/A", "", "inf", "35f", "3 5", "35\n", "٣")),
+        *map(json.dumps, (" 35 ", "+.5", "5.", "TRUE", "n/A", "")),
+        *map(json.dumps, ("inf", "35f", "3 5", "35\n", "٣")),
     )
     return [
         *(None, "", " ", "null", "7", '"text"', "{}", "[]", "{", f"[{good}]", good[:-1], good[:40]),
@@ -272,7 +269,7 @@ def odd_documents() -> list[str | None]:
         json.dumps(dict(reversed(json.loads(good).items()))),
         json.dumps(PAYMENT),
         *map(payload, ids),
-        *map(with_age, ages),
+        *(text.replace("35.0", age) for text in (good, json.dumps(PAYMENT)) for age in ages),
     ]
 
 

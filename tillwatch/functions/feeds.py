@@ -5,7 +5,7 @@ false), *blank* (empty or one of the usual words for "no value") or else *junk*.
 possessive quantifiers, so a long junk field is matched in linear time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ _BLANK = r"(?i)\A(?:null|na|n/a|nan|infinity|-infinity)?\z"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
+_BARE_VALUE = r"(?>-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null|NaN)"
 _BARE_NON_FINITE = r"([:,\[\s])(?:NaN|-?Infinity)"
 _JSON_SCHEMA = "array<map<string, string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -58,7 +59,25 @@ def _unquote(field: Column) -> Column:
     return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
-def json_object(text: Column) -> Column:
+def member_texts(document: Column, names: Sequence[str], usual_names: Sequence[str]) -> Column:
+    """The trimmed text under each of `names` in a JSON object; null where the name is absent.
+
+    The result is null unless the whole document is one object. Of a repeated name the last value
+    counts. Most documents list just the `usual_names`, in that order and with bare values; one
+    pattern recognises those, and cutting them at the commas is several times faster than parsing.
+    """
+    members = ", ?+".join(f'"{name}": ?+{_BARE_VALUE}' for name in usual_names)
+    positions = F.lit([usual_names.index(name) for name in names])
+
+    def cut_out(pieces: Column) -> Column:
+        return F.transform(positions, lambda at: F.trim(F.substring_index(pieces[at], ":", -1)))
+
+    usual = _bind(F.split(F.substring_index(document, "}", 1), ","), cut_out)
+    parsed = _bind(_json_object(document), lambda found: _look_up(found, names))
+    return F.when(document.rlike(rf"\A\{{{members}\}}\z"), usual).otherwise(parsed)
+
+
+def _json_object(text: Column) -> Column:
     """The members of a JSON object as a map of texts; null unless all of `text` is one object.
 
     The only departure from strict JSON is that bare NaN and Infinity read as null. `from_json`
@@ -68,30 +87,24 @@ def json_object(text: Column) -> Column:
     checksum = F.xxhash64(text).cast("string")
     strict = F.regexp_replace(text, _BARE_NON_FINITE, "$1null")
     wrapped = F.concat(F.lit("["), strict, F.lit(',{"end":'), checksum, F.lit("}]"))
+    return _bind(
+        F.from_json(wrapped, _JSON_SCHEMA, _STRICT_JSON),
+        lambda items: F.when(F.get(items, 1)["end"] == checksum, F.get(items, 0)),
+    )
 
-    def sole_object(items: Column) -> Column:
-        return F.when(F.get(items, 1)["end"] == checksum, F.get(items, 0))
-
-    parsed_once = F.array(F.from_json(wrapped, _JSON_SCHEMA, _STRICT_JSON))
-    return F.transform(parsed_once, sole_object)[0]
-
-
-def member_texts(members: Column, names: Sequence[str]) -> Column:
-    """The trimmed text under each of `names`: null if absent, empty for a JSON null.
-
-    Of a name that the object repeats, the last value counts.
-    """
 
-    def pick(backwards: Column) -> Column:
+def _look_up(members: Column, names: Sequence[str]) -> Column:
+    def texts(backwards: Column) -> Column:
         def text_of(name: Column) -> Column:
-            position = F.array_position(backwards["names"], name).cast("int")
-            text = F.trim(F.element_at(backwards["texts"], position))
-            return F.when(position > 0, F.coalesce(text, F.lit("")))
+            from_end = F.array_position(backwards, name).cast("int")
+            text = F.trim(F.element_at(F.map_values(members), -from_end))
+            return F.when(from_end > 0, F.coalesce(text, F.lit("")))
 
         return F.transform(F.lit(list(names)), text_of)
 
-    reversed_once = F.struct(
-        F.reverse(F.map_keys(members)).alias("names"),
-        F.reverse(F.map_values(members)).alias("texts"),
-    )
-    return F.when(members.isNotNull(), F.transform(F.array(reversed_once), pick)[0])
+    return F.when(members.isNotNull(), _bind(F.reverse(F.map_keys(members)), texts))
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -14,16 +14,33 @@ YOUNG_AGE = 25
 FillValues = Mapping[str, float | None]
 
 
-def model_inputs(fill_values: FillValues) -> dict[str, Column]:
+def _per_unit(amount: Column, units: Column) -> Column:
+    return finite(F.try_divide(amount, units + 1))
+
+
+# Each derived input's formula, and the filled features that go into it.
+_DERIVATIONS = {
+    "amount_per_item": (_per_unit, ["transaction_amount", "num_items"]),
+    "high_amount": (lambda amount: amount > HIGH_AMOUNT, ["transaction_amount"]),
+    "distance_velocity_ratio": (_per_unit, ["distance_from_home", "velocity_score"]),
+    "is_young": (lambda age: age < YOUNG_AGE, ["customer_age"]),
+}
+
+
+def model_inputs(
+    fill_values: FillValues, columns: Mapping[str, str] | None = None
+) -> dict[str, Column]:
     """The filled features and the inputs derived from them, in model order.
 
-    A zero divisor makes a ratio missing.
+    A zero divisor makes a ratio missing. `columns` covers features stored under another name.
     """
-    filled = {name: number(name, fill_values[name]) for name in FEATURES}
-    amount, distance = filled["transaction_amount"], filled["distance_from_home"]
+    filled = {name: number((columns or {}).get(name, name), fill_values[name]) for name in FEATURES}
     return filled | {
-        "amount_per_item": finite(F.try_divide(amount, filled["num_items"] + 1)),
-        "high_amount": (amount > HIGH_AMOUNT).cast("double"),
-        "distance_velocity_ratio": finite(F.try_divide(distance, filled["velocity_score"] + 1)),
-        "is_young": (filled["customer_age"] < YOUNG_AGE).cast("double"),
+        name: formula(*(filled[feature] for feature in features)).cast("double")
+        for name, (formula, features) in _DERIVATIONS.items()
     }
+
+
+def inputs_from(feature: str) -> list[str]:
+    """The model inputs that change when a feature does."""
+    return [feature, *(name for name, (_, used) in _DERIVATIONS.items() if feature in used)]

@@ -1,13 +1,15 @@
-"""Loading CSV exports into the transaction table."""
+"""Bringing exports into a store: CSV files of transactions, and whole tables."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillwatch.control import in_parallel
 from tillwatch.operators.csv_lines import LINE_KEY, accepted_lines, parse_lines, rejected_lines
 from tillwatch.session import materialize
 from tillwatch.sources.csv_files import read_lines
-from tillwatch.sources.store import Store
+from tillwatch.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,3 +34,13 @@ def load_lines(store: Store, lines: DataFrame) -> DataFrame:
     loaded = transactions.append_new(accepted_lines(parsed), LINE_KEY, id_order=LINE_KEY)
     log.info("Loaded %d transactions", loaded.count())
     return loaded
+
+
+def import_tables(store: Store, folder: str, names: Sequence[str]) -> None:
+    """Copy the rows that the store lacks from a folder's tables, keeping their ids."""
+
+    def copy(name: str) -> None:
+        rows = read_table(store.spark, folder, name)
+        store.table(name).append_new(rows, rows.columns[:1])
+
+    in_parallel(store.spark, copy, names)

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.inputs import FillValues
-from tillwatch.operators.imputation import (
-    collect_fill_values,
-    count_missing,
-    fill,
-    fill_value_table,
-    with_model_inputs,
-)
+from tillwatch.operators.imputation import count_missing, fill, fill_value_table, with_model_inputs
 from tillwatch.operators.splits import describe_splits, three_way_split
 from tillwatch.operators.validation import with_violations
 from tillwatch.schema import CONTINUOUS, FEATURES, LABEL, MODEL_INPUTS, QUANTITIES
@@ -54,7 +48,7 @@ def save_fill_values(
 
 def saved_fill_values(store: Store) -> FillValues:
     """The fill values that were saved last."""
-    return collect_fill_values(store.read(FILL_VALUES))
+    return dict(store.read(FILL_VALUES).select("feature", "fill_value").collect())
 
 
 def write_features(store: Store, relearn: bool = False) -> DataFrame:

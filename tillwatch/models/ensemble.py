@@ -1,6 +1,6 @@
 """A boosted-tree model with its fill values, and the columns it computes from raw features."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.inputs import FillValues, model_inputs
+from tillwatch.functions.inputs import FillValues, inputs_from, model_inputs
 from tillwatch.functions.values import sigmoid
 from tillwatch.models.kernels import (
     Tree,
+    changed_margins,
     contributions,
     expected_value,
     running_margins,
@@ -77,6 +78,24 @@ class TreeModel:
 
         return tree_margins(self._inputs())
 
+    def swapped_margins(self, replacements: Mapping[str, str]) -> Column:
+        """The margin, then the margin with each feature in turn read from its replacement column.
+
+        Only the inputs that a swap changes are handed over, and only their trees walked again.
+        """
+        base, trees = float(self.base_margin), self.trees
+
+        @F.arrow_udf("array<double>")
+        def tree_margins(*inputs: pa.Array) -> pa.Array:
+            batch, *changes = map(to_batch, inputs)
+            return to_lists(changed_margins(base, trees, batch, [{}, *changes]))
+
+        def changed_by(feature: str) -> Column:
+            inputs = model_inputs(self.fill_values, {feature: replacements[feature]})
+            return F.struct(*(inputs[name].alias(name) for name in inputs_from(feature)))
+
+        return tree_margins(self._inputs(), *map(changed_by, replacements))
+
     def expected_margin(self) -> float:
         """The margin when nothing is known about a transaction."""
         return self.base_margin + sum(map(expected_value, self.trees))

@@ -5,7 +5,7 @@ compile. Comparing a whole batch per split is several times faster and works for
 """
 
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = -1
 
-Batch = Mapping[str, np.ndarray]
+Batch = dict[str, np.ndarray]
 # Per input on the way to a node: which rows go that way, and what share of the cover does.
 Conditions = dict[str, tuple[np.ndarray, float]]
 
@@ -51,10 +51,22 @@ def running_margins(base: float, trees: Sequence[Tree], batch: Batch) -> Iterato
     margins = np.full(len(next(iter(batch.values()))), base)
     yield margins
     for tree in trees:
-        margins = margins + np.take(tree.leaf_values, _leaf_reached(tree, 0, batch))
+        margins = margins + _leaf_values(tree, batch)
         yield margins
 
 
+def changed_margins(
+    base: float, trees: Sequence[Tree], batch: Batch, changes: Sequence[Batch]
+) -> list[np.ndarray]:
+    """The rows' margins with the inputs in each of `changes` put in place of their own."""
+    margins = [np.full(len(next(iter(batch.values()))), base) for _ in changes]
+    for tree in trees:
+        unchanged, used = _leaf_values(tree, batch), set(tree.split_inputs)
+        for total, change in zip(margins, changes, strict=True):
+            total += unchanged if used.isdisjoint(change) else _leaf_values(tree, batch | change)
+    return margins
+
+
 def expected_value(tree: Tree, node: int = 0) -> float:
     """The mean of the leaf values below a node, weighted by cover."""
     if tree.left_nodes[node] == LEAF:
@@ -93,6 +105,10 @@ def contributions(
     return list(totals.values())
 
 
+def _leaf_values(tree: Tree, batch: Batch) -> np.ndarray:
+    return np.take(tree.leaf_values, _leaf_reached(tree, 0, batch))
+
+
 def _goes_left(tree: Tree, node: int, batch: Batch) -> np.ndarray:
     values, split = batch[tree.split_inputs[node]], tree.split_values[node]
     return ~(values >= split) if tree.missing_left[node] else values < split

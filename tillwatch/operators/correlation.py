@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.values import is_fraud
-from tillwatch.operators.reshape import as_numbers, long_form, position_in, ranked, with_empty_groups
+from tillwatch.operators.reshape import (
+    as_numbers,
+    position_in,
+    ranked,
+    spread,
+    summarize_features,
+    with_empty_groups,
+)
 
 TOP_INPUTS = 5
 
@@ -32,9 +39,10 @@ def column_matrix(
     first, second = f"int(pair div {width})", f"pair % {width}"
     sides = (
         rows.withColumn("_values", F.array(*columns))
+        .drop(*columns)
         .withColumn("pair", F.expr(f"explode(array({', '.join(map(str, triangle))}))"))
         .withColumns({"a": F.expr(f"_values[{first}]"), "b": F.expr(f"_values[{second}]")})
-        .drop("_values", *columns)
+        .drop("_values")
     )
     half = with_empty_groups(sides, pair=triangle).groupBy("pair").agg(*measures)
     both_ways = f"array_distinct(array(array({first}, {second}), array({second}, {first})))"
@@ -50,23 +58,21 @@ def covariance_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The sample covariance of every ordered pair of features."""
     n_pairs = F.regr_count("a", "b").alias("n_pairs")
     covariance = F.when(n_pairs > 1, F.covar_samp("a", "b")).alias("covariance")
-    return column_matrix(as_numbers(rows, features), features, "feature", n_pairs, covariance)
+    numbers = as_numbers(spread(rows), features)
+    return column_matrix(numbers, features, "feature", n_pairs, covariance)
 
 
 def correlation_matrix(numbers: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every ordered pair of model inputs."""
     n_pairs = F.regr_count("a", "b").alias("n_pairs")
-    return column_matrix(numbers, inputs, "input", n_pairs, pearson("a", "b").alias("correlation"))
+    correlation = pearson("a", "b").alias("correlation")
+    return column_matrix(spread(numbers), inputs, "input", n_pairs, correlation)
 
 
 def label_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The correlation of each column with fraud."""
     labelled = rows.withColumn("fraud", is_fraud().cast("double"))
-    return (
-        with_empty_groups(long_form(labelled, columns, keep=["fraud"]), feature=columns)
-        .groupBy("feature")
-        .agg(pearson("value", "fraud").alias("correlation"))
-    )
+    return summarize_features(labelled, columns, ["fraud"], correlation=pearson("value", "fraud"))
 
 
 def rank_by_label_correlation(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:

@@ -6,54 +6,61 @@ and applied unchanged to validation rows, test rows and live traffic.
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.control import in_parallel
 from tillwatch.functions.inputs import FillValues, model_inputs
 from tillwatch.functions.values import number
-from tillwatch.operators.quantiles import approximate_quantiles, distribution, quantile
+from tillwatch.operators.quantiles import approximate_quantiles, exact_quantiles
+from tillwatch.operators.reshape import local_table, value_counts
 from tillwatch.schema import CONTINUOUS, FEATURES
 
 log = logging.getLogger(__name__)
 
 
-def fill_value_table(rows: DataFrame, by_median: Sequence[str] = CONTINUOUS) -> DataFrame:
-    """Each feature's fill value: its exact median, or else its smallest most frequent value."""
-    uses_median = F.col("feature").isin(*by_median)
-    most_frequent = F.expr("min(if(n > 0, struct(-n, value), NULL)).value")
-    return (
-        distribution(rows, FEATURES)
-        .groupBy("feature")
-        .agg(
-            F.when(uses_median, "median").otherwise("most_frequent").alias("strategy"),
-            F.when(uses_median, quantile(0.5)).otherwise(most_frequent).alias("fill_value"),
-            F.max("n_missing_total").alias("n_missing"),
-        )
-    )
+class Filling(NamedTuple):
+    """How a feature's missing values are replaced, and how many there were to learn from."""
+
+    feature: str
+    strategy: str
+    fill_value: float | None
+    n_missing: int
 
 
-def collect_fill_values(table: DataFrame) -> FillValues:
-    """The twelve rows of a `fill_value_table` by feature, warning of features without values."""
-    values = dict(table.select("feature", "fill_value").collect())
-    for name in _features_without_values(values):
-        log.warning("Feature %s has no values to learn from and stays missing", name)
-    return values
+def learn_fillings(rows: DataFrame, by_median: Sequence[str] = CONTINUOUS) -> list[Filling]:
+    """Each feature's exact median, or else its smallest most frequent value."""
+    by_count = [name for name in FEATURES if name not in by_median]
+    lessons = [(_medians, by_median), (_most_frequent, by_count)]
+    learned = in_parallel(rows.sparkSession, lambda lesson: lesson[0](rows, lesson[1]), lessons)
+    fillings = [filling for part in learned for filling in part]
+    for filling in fillings:
+        if filling.fill_value is None:
+            log.warning("Feature %s has no values to learn from and stays missing", filling.feature)
+    return fillings
+
+
+def fill_value_table(rows: DataFrame, by_median: Sequence[str] = CONTINUOUS) -> DataFrame:
+    """`learn_fillings` as a table that can be saved."""
+    schema = "feature string, strategy string, fill_value double, n_missing bigint"
+    return local_table(rows.sparkSession, learn_fillings(rows, by_median), schema)
 
 
 def learn_fill_values(rows: DataFrame, by_median: Sequence[str] = CONTINUOUS) -> FillValues:
-    """Exact fill values of all features."""
-    return collect_fill_values(fill_value_table(rows, by_median))
+    """The values of `learn_fillings` by feature."""
+    return {each.feature: each.fill_value for each in learn_fillings(rows, by_median)}
 
 
 def estimate_medians(rows: DataFrame, features: Sequence[str] = CONTINUOUS) -> FillValues:
-    """Approximate medians, for features with too many distinct values to count."""
+    """Approximate medians, which take one scan where exact ones take two or more."""
     return dict(approximate_quantiles(rows, features, [50]).select("feature", "estimate").collect())
 
 
 def require_every_feature(fill_values: FillValues) -> None:
     """Raise if filling with these values would leave a feature missing."""
-    if empty := _features_without_values(fill_values):
+    if empty := [name for name, value in fill_values.items() if value is None]:
         raise ValueError(f"Training needs every feature but has no values of {', '.join(empty)}")
 
 
@@ -83,5 +90,15 @@ def standardize(rows: DataFrame, features: Sequence[str] = CONTINUOUS) -> DataFr
     )
 
 
-def _features_without_values(fill_values: FillValues) -> list[str]:
-    return sorted(name for name, value in fill_values.items() if value is None)
+def _medians(rows: DataFrame, features: Sequence[str]) -> list[Filling]:
+    found = exact_quantiles(rows, features, [0.5]).items()
+    return [Filling(name, "median", median, n_missing) for name, (n_missing, [median]) in found]
+
+
+def _most_frequent(rows: DataFrame, features: Sequence[str]) -> list[Filling]:
+    summary = value_counts(rows, features).groupBy("feature").agg(
+        F.expr("min(if(value IS NULL, NULL, struct(-count, value))).value"),
+        F.expr("sum(if(value IS NULL, count, 0))"),
+    )
+    found = {name: figures for name, *figures in summary.collect()}
+    return [Filling(name, "most_frequent", *found.get(name, (None, 0))) for name in features]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 0.01
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_KEYS = 1_000_000
 _BITS_PER_LEVEL = 6
 
 
@@ -28,24 +28,18 @@ def skewed_join(
 
 
 def matching(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of a long `history` that has the same `keys` as one of `rows`.
+    """The part of a long `history`, unique in `keys`, that has the same keys as one of `rows`.
 
-    Only the rows' key ranges are read, which Parquet statistics turn into skipped files. If the
-    rows are few, their keys are broadcast and the history isn't shuffled. `rows` is read more
-    than once, so it should be stored or checkpointed.
+    `rows` is read more than once, so it should be stored or checkpointed.
     """
-    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
-    n_rows, *bounds = rows.agg(F.count("*"), *ranges).first()
-    for key, (low, high) in zip(keys, bounds, strict=True):
-        history = history.where(F.col(key).between(low, high))
-    wanted = F.broadcast(rows.select(*keys)) if n_rows <= MAX_BROADCAST_KEYS else rows.select(*keys)
-    return history.join(wanted, list(keys), "semi")
+    candidates, is_exact = _narrowed(history, rows, keys)
+    return candidates if is_exact else candidates.join(rows, list(keys), "semi")
 
 
 def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose `keys` don't occur in a long `history`; see `matching`."""
-    known = matching(history, rows, keys).select(*keys).distinct()
-    return rows.join(known, list(keys), "left_anti").select(*rows.columns)
+    """The rows whose `keys` don't occur in a long `history`, which may have hot keys."""
+    known, _ = _narrowed(history.select(*keys), rows, keys)
+    return rows.join(known.distinct(), list(keys), "left_anti").select(*rows.columns)
 
 
 def interval_lookup(
@@ -70,3 +64,18 @@ def interval_lookup(
         .where(F.col(point).between(F.col(first), F.col(last)))
         .drop("_bits", "_cell")
     )
+
+
+def _narrowed(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Cut a history down without shuffling it, and say whether only the rows' keys are left.
+
+    Only the rows' key ranges are read, which Parquet statistics turn into skipped files. If the
+    rows are few, their keys are broadcast too.
+    """
+    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
+    n_rows, *bounds = rows.agg(F.count("*"), *ranges).first()
+    for key, (low, high) in zip(keys, bounds, strict=True):
+        history = history.where(F.col(key).between(low, high))
+    if n_rows > MAX_BROADCAST_KEYS:
+        return history, False
+    return history.join(F.broadcast(rows.select(*keys)), list(keys), "semi"), True

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.feeds import feed_id, feed_number, has_junk, json_object, member_texts
+from tillwatch.functions.feeds import feed_id, feed_number, has_junk, member_texts
 from tillwatch.functions.values import stored_value
 from tillwatch.operators.reshape import computed_once
 from tillwatch.schema import FEATURES, TRANSACTIONS
@@ -23,7 +23,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Only unusable messages keep their `payload`, so that later shuffles move narrow rows.
     """
-    members = member_texts(json_object(F.col("payload")), [*FEATURES, "id"])
+    members = member_texts(F.col("payload"), [*FEATURES, "id"], TRANSACTIONS.names)
     texts = F.slice("texts", 1, len(FEATURES))
     values = computed_once(
         computed_once(messages, texts=members),

@@ -73,7 +73,7 @@ def estimate_ranking(outcomes: DataFrame, probability: str) -> DataFrame:
     score_bin = F.floor(F.greatest(logit, F.lit(-40.0)) * _BINS_PER_LOGIT)
     mixed = (F.min(probability) < F.max(probability)).alias("mixed")
     best_precision = "true_positives / (true_positives + false_positives - legitimate)"
-    worst_precision = "(true_positives - fraud + 1) / (true_positives - fraud + 1 + false_positives)"
+    worst_precision = "1 - false_positives / (true_positives - fraud + 1 + false_positives)"
 
     def doubt(per_fraud_row: str) -> Column:
         return F.expr(f"sum(if(mixed AND fraud > 0, fraud / fraud_total * ({per_fraud_row}), 0))")

@@ -10,7 +10,6 @@ from tillwatch.control import in_parallel
 from tillwatch.functions.tails import SIGNIFICANCE, chi_square_tail
 from tillwatch.functions.values import number, total
 from tillwatch.operators.correlation import column_matrix, covariance_matrix
-from tillwatch.operators.ordering import Cuts, find_cuts
 from tillwatch.operators.reshape import (
     as_numbers,
     local_table,
@@ -19,6 +18,7 @@ from tillwatch.operators.reshape import (
     stacked,
     summarize_columns,
 )
+from tillwatch.operators.selection import RankedValues, select_ranks, with_part
 from tillwatch.schema import FEATURES, NON_FLAG_FEATURES
 
 N_BANDS = 100
@@ -63,7 +63,7 @@ def gap_correlations(rows: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 
 
 def gap_patterns(rows: DataFrame, features: Sequence[str] = NON_FLAG_FEATURES) -> DataFrame:
-    """Size and feature means of each pattern of gaps, written as 1 for missing and 0 for present."""
+    """Size and feature means of each pattern of gaps, in which 1 is missing and 0 present."""
     pattern = F.concat(*(F.expr(f"if({name} IS NULL, '1', '0')") for name in features))
     means = (F.avg(name).alias(f"mean_{name}") for name in features)
     return (
@@ -75,17 +75,18 @@ def gap_patterns(rows: DataFrame, features: Sequence[str] = NON_FLAG_FEATURES) -
 
 def gaps_by_band(rows: DataFrame, n_bands: int = N_BANDS) -> DataFrame:
     """Missing counts per feature in equally sized bands of the table's id order."""
-    lowest, highest, n_rows = rows.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    first_ranks = [-(-band * n_rows // n_bands) for band in range(1, n_bands)]
-    cuts = Cuts(0, [])
-    if n_rows:
-        cuts = find_cuts(rows, F.lit(0), "id", lambda _: first_ranks, (lowest, highest))[0]
+
+    def band_starts(n_rows: int, _: int = 0) -> list[int]:
+        return [-(-band * n_rows // n_bands) for band in range(1, n_bands)]
+
+    ids = select_ranks(rows.select(F.lit(0), "id"), band_starts).get(0, RankedValues(0, 0, {}))
+    first_ids = [ids.at[rank] for rank in band_starts(ids.n_present) if rank in ids.at]
     per_feature = stacked(
         {"feature": F.lit(name), "n_missing": F.count_if(number(name).isNull())}
         for name in FEATURES
     )
     return (
-        rows.withColumn("band", cuts.part_of("id"))
+        with_part(rows, "id", first_ids, "band")
         .groupBy("band")
         .agg(
             F.min("id").alias("first_id"),

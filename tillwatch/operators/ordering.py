@@ -5,21 +5,15 @@ as the table. Here the order is cut into ranges that are processed in parallel a
 by their totals.
 """
 
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
-from itertools import accumulate
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.reshape import local_table
 from tillwatch.session import materialize
 
 RANGE = "_range"
-ALL_LONGS = (-(2**63), 2**63 - 1)
-_BITS_PER_PASS = 12
 
 
 def split_into_ranges(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
@@ -79,76 +73,11 @@ def number_rows(
     placed = materialize(
         rows.withColumns({RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
+    sizes = placed.groupBy(RANGE).agg(F.count("*"), F.min(name)).collect()
     shifts, n_rows = [], 0
-    for partition, size, first in sorted(placed.groupBy(RANGE).agg(F.count("*"), F.min(name)).collect()):
+    for partition, size, first in sorted(sizes):
         shifts.append((partition, start + n_rows - first))
         n_rows += size
     per_partition = local_table(rows.sparkSession, shifts, f"{RANGE} int, _shift bigint")
     numbered = placed.join(F.broadcast(per_partition), RANGE)
     return numbered.withColumn(name, F.col(name) + F.col("_shift")).drop(RANGE, "_shift"), n_rows
-
-
-class Cuts(NamedTuple):
-    """A group's row count, and the keys at which its second and later parts begin."""
-
-    n_rows: int
-    keys: list[int]
-
-    def part_of(self, key: str) -> Column:
-        """The part, from 0, that the column `key` falls in; a binary search as one expression."""
-
-        def search(low: int, high: int) -> str:
-            if low == high:
-                return str(low)
-            middle = (low + high) // 2
-            below, above = search(low, middle), search(middle + 1, high)
-            return f"if(`{key}` < {self.keys[middle]}L, {below}, {above})"
-
-        return F.expr(search(0, len(self.keys)))
-
-
-def find_cuts(
-    rows: DataFrame,
-    group: Column,
-    key: str,
-    ranks: Callable[[int], Sequence[int]],
-    span: tuple[int, int] = ALL_LONGS,
-) -> dict[Hashable, Cuts]:
-    """For each of a few groups, find the keys that have exactly `ranks(n_rows)` rows below them.
-
-    Keys are distinct longs within `span`. Each pass counts the keys in 4,096 cells and the next
-    looks only inside the cells that hold a cut, so a trillion rows take about four scans of the
-    key and no shuffle of the rows. A rank at the very end of its group needs no cut.
-    """
-    shift = max(0, (span[1] - span[0]).bit_length() - _BITS_PER_PASS)
-    cells = _count_cells(rows, group, key, shift, F.lit(0))
-    sizes = {name: sum(n for _, n in found) for (name, _), found in cells.items()}
-    cuts = {name: Cuts(size, []) for name, size in sizes.items()}
-    pending = [(name, 0, rank) for name, n in sizes.items() for rank in ranks(n) if rank < n]
-    while True:
-        inside = []
-        for name, parent, rank in pending:
-            found = cells[name, parent]
-            starts = [0, *accumulate(n for _, n in found)]
-            index = bisect_right(starts, rank) - 1
-            if starts[index] == rank or shift == 0:
-                cuts[name].keys.append(found[index][0] << shift)
-            else:
-                inside.append((name, found[index][0], rank - starts[index]))
-        if not inside:
-            return {name: Cuts(n_rows, sorted(keys)) for name, (n_rows, keys) in cuts.items()}
-        pending, parent = inside, F.shiftright(key, shift)
-        shift = max(0, shift - _BITS_PER_PASS)
-        wanted = rows.where(parent.isin({cell for _, cell, _ in pending}))
-        cells = _count_cells(wanted, group, key, shift, parent)
-
-
-def _count_cells(
-    rows: DataFrame, group: Column, key: str, shift: int, parent: Column
-) -> dict[tuple, list[tuple[int, int]]]:
-    """The (cell, row count) pairs in key order, per group and enclosing cell."""
-    keys = group.alias("group"), parent.alias("parent"), F.shiftright(key, shift).alias("cell")
-    cells = defaultdict(list)
-    for name, enclosing, cell, n in sorted(rows.groupBy(*keys).count().collect()):
-        cells[name, enclosing].append((cell, n))
-    return cells

@@ -1,13 +1,12 @@
 """Outliers by Tukey's rule: values more than 1.5 interquartile ranges beyond a quartile."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.values import total
-from tillwatch.operators.quantiles import distribution, filled_quantile
-from tillwatch.operators.reshape import long_form
+from tillwatch.operators.quantiles import exact_quantiles
+from tillwatch.operators.reshape import long_form, per_feature, summarize_features
 from tillwatch.schema import LABEL, QUANTITIES
 
 FENCE_WIDTH = 1.5
@@ -15,53 +14,49 @@ FENCE_WIDTH = 1.5
 TOLERANCE = 1e-9
 
 
-def fences(values: DataFrame, quantile: Callable[[float], Column] = filled_quantile) -> DataFrame:
-    """Quartiles and outlier bounds from a `distribution`; one row per feature."""
-    reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
-    return (
-        values.groupBy("feature")
-        .agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
-        .withColumns({"lower_bound": F.col("q1") - reach, "upper_bound": F.col("q3") + reach})
-    )
+class Fences:
+    """The exact quartiles and outlier bounds of features, as columns of their `long_form`."""
 
+    def __init__(self, rows: DataFrame, features: Sequence[str], filled: bool) -> None:
+        found = exact_quantiles(rows, features, [0.25, 0.5, 0.75], filled)
+        quartiles = zip(*(found[name].values for name in features), strict=True)
+        self.q1, self.median, self.q3 = (per_feature(each).cast("double") for each in quartiles)
+        self.lower = self.q1 - FENCE_WIDTH * (self.q3 - self.q1)
+        self.upper = self.q3 + FENCE_WIDTH * (self.q3 - self.q1)
 
-def outlier_side() -> Column:
-    """For a `value` beside its `fences`: low, high, or null if it is no outlier."""
-    value = F.col("value")
-    return F.when(value < F.col("lower_bound") - TOLERANCE, "low").when(
-        value > F.col("upper_bound") + TOLERANCE, "high"
-    )
+    def is_low(self) -> Column:
+        """Whether `value` lies below the lower bound."""
+        return F.col("value") < self.lower - TOLERANCE
+
+    def is_high(self) -> Column:
+        """Whether `value` lies above the upper bound."""
+        return F.col("value") > self.upper + TOLERANCE
 
 
 def outlier_counts(rows: DataFrame, features: Sequence[str] = QUANTITIES) -> DataFrame:
-    """Fences and outlier counts of the median-filled features, from one scan of the table."""
-    values = distribution(rows, features)
-    bounds = fences(values)
-    return (
-        values.join(F.broadcast(bounds), "feature")
-        .groupBy(*bounds.columns)
-        .agg(
-            total(F.when(outlier_side() == "low", F.col("n"))).alias("n_low"),
-            total(F.when(outlier_side() == "high", F.col("n"))).alias("n_high"),
-        )
-        .withColumn("n_outliers", F.col("n_low") + F.col("n_high"))
-    )
+    """Quartiles, bounds and outlier counts of the median-filled features."""
+    fences = Fences(rows, features, filled=True)
+    return summarize_features(
+        rows,
+        features,
+        q1=fences.q1,
+        q3=fences.q3,
+        lower_bound=fences.lower,
+        upper_bound=fences.upper,
+        n_low=F.count_if(fences.is_low()),
+        n_high=F.count_if(fences.is_high()),
+    ).withColumn("n_outliers", F.col("n_low") + F.col("n_high"))
 
 
 def outlier_rows(rows: DataFrame, features: Sequence[str] = QUANTITIES) -> DataFrame:
     """Every outlying value with its transaction. A filled-in median is never one of them."""
-    bounds = fences(distribution(rows, features))
-    return (
-        long_form(rows, features, keep=["id", LABEL])
-        .join(F.broadcast(bounds), "feature")
-        .withColumn("side", outlier_side())
-        .where("side IS NOT NULL")
-        .selectExpr(
-            "id",
-            "feature",
-            "value AS feature_value",
-            "side",
-            "if(side = 'low', lower_bound, upper_bound) AS bound",
-            LABEL,
-        )
+    fences = Fences(rows, features, filled=True)
+    outliers = long_form(rows, features, ["id", LABEL]).where(fences.is_low() | fences.is_high())
+    return outliers.select(
+        "id",
+        per_feature(features).alias("feature"),
+        F.col("value").alias("feature_value"),
+        F.when(fences.is_low(), "low").otherwise("high").alias("side"),
+        F.when(fences.is_low(), fences.lower).otherwise(fences.upper).alias("bound"),
+        LABEL,
     )

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.values import is_fraud, stored_value, total, utc_day
-from tillwatch.operators.joins import skewed_join
+from tillwatch.operators.joins import matching, skewed_join
 from tillwatch.operators.reshape import ranked, stacked
 from tillwatch.schema import LABEL, STORED_FEATURES, TRANSACTIONS
+from tillwatch.session import materialize
 
 SCORE_COLUMNS = ("fraud_probability", "predicted_fraud", "threshold", "model_version")
 LOOKBACK = timedelta(days=7)
@@ -24,10 +25,14 @@ BUCKETS = ("0.1", "0.2", "0.3", "0.4", "0.5", "0.6", "0.7", "0.8", "0.9", "1.0",
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def unscored(rows: DataFrame, predictions: DataFrame, id_column: str = "id") -> DataFrame:
-    """The rows whose transaction has no prediction of any version or date."""
-    scored = predictions.select(F.col("transaction_id").alias(id_column)).distinct()
-    return rows.join(scored, id_column, "left_anti")
+def unscored(transactions: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The transactions that have no prediction of any version or date.
+
+    The backlog is small beside the history, so it is found by id before wide rows are fetched.
+    """
+    scored = predictions.select(F.col("transaction_id").alias("id")).distinct()
+    waiting = materialize(transactions.select("id").join(scored, "id", "left_anti"))
+    return matching(transactions, waiting, ["id"])
 
 
 def latest_predictions(predictions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +88,8 @@ def newest_with_transactions(
 ) -> DataFrame:
     """The `n_rows` newest rows of `with_transactions`; only ids are shuffled to find them."""
     stored = _by_transaction_id(transactions)
-    known = skewed_join(predictions, stored.select("transaction_id"), "transaction_id", "id", "semi")
+    stored_ids = stored.select("transaction_id")
+    known = skewed_join(predictions, stored_ids, "transaction_id", "id", "semi")
     order = F.desc("predicted_at"), F.desc("id")
     newest = ranked(known.orderBy(*order).limit(n_rows), *order)
     return _scored_transactions(stored.join(newest, "transaction_id"), "rank_no")
@@ -138,6 +144,16 @@ def request_histogram(scored_requests: DataFrame) -> DataFrame:
     )
 
 
+def daily_requests(scored_requests: DataFrame) -> DataFrame:
+    """Request counts by outcome, and the mean probability of the answered ones, per UTC day."""
+    return scored_requests.groupBy(utc_day("received_at").alias("request_day")).agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(F.isnull("probability")).alias("n_rejected"),
+        F.count_if("is_fraud").alias("n_flagged"),
+        F.avg("probability").alias("mean_probability"),
+    )
+
+
 def repeated_predictions(predictions: DataFrame) -> DataFrame:
     """Transactions that were scored more than once, and how far their results disagree."""
     return (
@@ -183,7 +199,9 @@ def reconcile(transactions: DataFrame, messages: DataFrame, predictions: DataFra
     )
 
 
-def scoring_progress(transactions: DataFrame, predictions: DataFrame, added: DataFrame) -> DataFrame:
+def scoring_progress(
+    transactions: DataFrame, predictions: DataFrame, added: DataFrame
+) -> DataFrame:
     """Each transaction's number of predictions, and its score if one was `added` just now."""
     counts = predictions.groupBy("transaction_id").count()
     return (

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.values import total
-from tillwatch.operators.correlation import correlation_matrix, label_correlations
+from tillwatch.functions.values import is_fraud, total
+from tillwatch.operators.correlation import correlation_matrix, pearson
 from tillwatch.operators.imputation import learn_fill_values, with_model_inputs
-from tillwatch.operators.outliers import fences, outlier_side
-from tillwatch.operators.quantiles import distribution, quantile
-from tillwatch.operators.reshape import as_numbers, stacked, summarize_columns, with_empty_groups
+from tillwatch.operators.outliers import Fences
+from tillwatch.operators.reshape import (
+    as_numbers,
+    stacked,
+    summarize_columns,
+    summarize_features,
+    with_empty_groups,
+)
 from tillwatch.schema import FEATURES, LABEL, MODEL_INPUTS, QUANTITIES
 
 OLDEST_MINOR_AGE = 17
@@ -39,25 +44,23 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
 def describe_features(rows: DataFrame) -> DataFrame:
     """Gaps, mean, quartiles, outliers and correlation with fraud of each unfilled feature."""
-    values = distribution(rows, FEATURES)
-    n_missing = F.sum("n_missing")
-    n_rows = F.sum("n") + n_missing
-    summary = (
-        values.join(F.broadcast(fences(values, quantile)), "feature")
-        .groupBy("feature")
-        .agg(
-            n_rows.alias("n_rows"),
-            n_missing.alias("n_missing"),
-            F.try_divide(100 * n_missing, n_rows).alias("missing_pct"),
-            F.expr("try_divide(sum(value * n), sum(n)) AS mean"),
-            F.max("q1").alias("q1"),
-            quantile(0.5).alias("median"),
-            F.max("q3").alias("q3"),
-            total(F.when(outlier_side().isNotNull(), F.col("n"))).alias("n_outliers"),
-        )
+    fences = Fences(rows, FEATURES, filled=False)
+    n_rows = F.count("fraud")
+    n_missing = n_rows - F.count("value")
+    return summarize_features(
+        rows.withColumn("fraud", is_fraud().cast("double")),
+        FEATURES,
+        keep=["fraud"],
+        n_rows=n_rows,
+        n_missing=n_missing,
+        missing_pct=F.try_divide(100 * n_missing, n_rows),
+        mean=F.avg("value"),
+        q1=fences.q1,
+        median=fences.median,
+        q3=fences.q3,
+        n_outliers=F.count_if(fences.is_low() | fences.is_high()),
+        label_correlation=pearson("value", "fraud"),
     )
-    with_label = label_correlations(rows, FEATURES).toDF("feature", "label_correlation")
-    return summary.join(F.broadcast(with_label), "feature")
 
 
 def describe_schema(rows: DataFrame, schema: StructType) -> DataFrame:

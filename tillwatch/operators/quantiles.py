@@ -1,78 +1,57 @@
 """Exact and approximate quantiles of features.
 
 Spark's `percentile` gathers all of a column's distinct values in one task. The exact quantiles
-here are read off a distribution table instead: values are counted map-side, and the counts are
-accumulated range by range.
+here look up only the few ranks that they are interpolated from.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.values import number
-from tillwatch.operators.ordering import running_totals, split_into_ranges
-from tillwatch.operators.reshape import long_form, stacked, summarize_columns, with_empty_groups
+from tillwatch.operators.reshape import long_form, stacked, summarize_columns
+from tillwatch.operators.selection import RankedValues, select_ranks
 
 # Sketches are off by at most 1/SKETCH_ACCURACY of the ranks.
 SKETCH_ACCURACY = 5_000
 
 
-def distribution(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per feature and distinct value, with its count `n` and the running count `n_upto`.
-
-    `n_total` and `n_missing_total` count the feature's present and missing values. Missing values
-    have rows with a null `value` and an `n` of 0, and every feature has at least one row.
-    """
-    counts = long_form(rows, features).groupBy("feature", "value").count()
-    counts = with_empty_groups(counts, feature=features).selectExpr(
-        "feature",
-        "value",
-        "if(value IS NULL, 0, count) AS n",
-        "if(value IS NULL, coalesce(count, 0), 0) AS n_missing",
-    )
-    ranged = split_into_ranges(counts, ["feature"], "value")
-    return running_totals(ranged, ["feature"], "value", ["n", "n_missing"])
+class Quantiles(NamedTuple):
+    """A feature's number of missing values, and its quantiles: None if it has no values."""
 
+    n_missing: int
+    values: list[float | None]
 
-def quantile(share: float) -> Column:
-    """Aggregate over a feature's `distribution`: the interpolated quantile of its present values."""
-    return F.expr(_interpolated(_value_at, share, "n_total"))
 
+def exact_quantiles(
+    rows: DataFrame, features: Sequence[str], shares: Sequence[float], filled: bool = False
+) -> dict[str, Quantiles]:
+    """Each feature's quantiles, interpolated linearly between its sorted present values.
 
-def filled_quantile(share: float) -> Column:
-    """Like `quantile`, as if every missing value had been replaced by the median.
-
-    The replacements sit in the middle of the sorted values and push the upper half along, so no
-    second sort is needed.
+    With `filled`, they are taken as if every missing value had been replaced by the median.
     """
-    median = _interpolated(_value_at, 0.5, "n_total")
-
-    def filled_value_at(rank: str) -> str:
-        lower_half = "(n_total + 1) div 2"
-        return f"""CASE
-            WHEN any({rank} < {lower_half}) THEN {_value_at(rank)}
-            WHEN any({rank} < {lower_half} + n_missing_total) THEN {median}
-            ELSE {_value_at(f"{rank} - n_missing_total")} END"""
 
-    return F.expr(_interpolated(filled_value_at, share, "n_total + n_missing_total"))
+    def weights(n_present: int, n_missing: int) -> list[dict[int, float]]:
+        return [_rank_weights(share, n_present, n_missing if filled else 0) for share in shares]
 
-
-def _value_at(rank: str) -> str:
-    return f"max(if(n_upto - n <= {rank} AND {rank} < n_upto, value, NULL))"
-
-
-def _interpolated(value_at: Callable[[str], str], share: float, n_values: str) -> str:
-    position = f"{share}D * ({n_values} - 1)"
-    low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
-    weight = f"max({position} - floor({position}))"
-    return f"if({low} = {high}, {low}, (1 - {weight}) * {low} + {weight} * {high})"
+    found = select_ranks(
+        long_form(rows, features), lambda *counts: set().union(*weights(*counts))
+    )
+    quantiles = {}
+    for position, name in enumerate(features):
+        n_present, n_missing, at = found.get(position, RankedValues(0, 0, {}))
+        values = [_blend(at, each) if n_present else None for each in weights(n_present, n_missing)]
+        quantiles[name] = Quantiles(n_missing, values)
+    return quantiles
 
 
 def approximate_quantiles(
     rows: DataFrame, features: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Quantile estimates per feature and percent from mergeable sketches: one scan, no sort."""
+    """Quantile estimates per feature and percent from mergeable sketches, in a single scan."""
     shares = [percent / 100 for percent in percents]
     sketches = summarize_columns(
         rows,
@@ -88,3 +67,27 @@ def approximate_quantiles(
         for index, percent in enumerate(percents)
     )
     return sketches.select("*", per_percent).select("feature", "percent", "n_values", "estimate")
+
+
+def _rank_weights(share: float, n_present: int, n_medians: int) -> dict[int, float]:
+    """The present values that make up a quantile once `n_medians` copies of the median join them.
+
+    The copies sit in the middle of the sorted values and push the upper half along.
+    """
+    position, middle = share * (n_present + n_medians - 1), (n_present - 1) / 2
+    weights: dict[int, float] = {}
+    for rank, weight in _neighbours(position):
+        original = min(rank, max(middle, rank - n_medians))
+        for source, part in _neighbours(original):
+            weights[source] = weights.get(source, 0) + weight * part
+    return weights
+
+
+def _neighbours(position: float) -> list[tuple[int, float]]:
+    below, beyond = math.floor(position), position % 1
+    return [(below, 1 - beyond), (below + 1, beyond)] if beyond else [(below, 1.0)]
+
+
+def _blend(at: dict[int, float], weights: dict[int, float]) -> float:
+    lowest, highest = at[min(weights)], at[max(weights)]
+    return lowest if lowest == highest else sum(at[rank] * part for rank, part in weights.items())

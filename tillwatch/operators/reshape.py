@@ -23,8 +23,43 @@ def as_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def long_form(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature: the `keep` columns, `feature` and its `value`."""
-    return as_numbers(rows, features).unpivot(list(keep), list(features), "feature", "value")
+    """One row per input row and feature: the `keep` columns, `feature` and its `value`.
+
+    `feature` is the position in `features`, which groups twice as fast as a name.
+    """
+    values = F.array(*map(number, features))
+    return rows.select(*keep, F.posexplode(values).alias("feature", "value"))
+
+
+def per_feature(constants: Sequence) -> Column:
+    """Of one constant per feature, the one that belongs to a row of the `long_form`."""
+    return F.lit(list(constants))[F.col("feature")]
+
+
+def with_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace the positions of a `long_form` by the features' names."""
+    return rows.withColumn("feature", per_feature(features))
+
+
+def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The `count` of each named `feature` and `value`, null if missing; also works on a stream."""
+    counts = long_form(rows, features, by).groupBy(*by, "feature", "value").count()
+    return with_names(counts, features)
+
+
+def summarize_features(
+    rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), **measures: Column
+) -> DataFrame:
+    """Aggregates over the `long_form`: one named row per feature, even of an empty table."""
+    values = with_empty_groups(long_form(rows, features, keep), feature=range(len(features)))
+    named = (measure.alias(name) for name, measure in measures.items())
+    return with_names(values.groupBy("feature").agg(*named), features)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, deal out a scan that is too small to occupy the cluster."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() < n_cores else rows
 
 
 def with_empty_groups(rows: DataFrame, **keys: Sequence) -> DataFrame:

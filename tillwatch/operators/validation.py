@@ -5,10 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.feeds import feed_number, json_object, member_texts
+from tillwatch.functions.feeds import feed_number, member_texts
 from tillwatch.functions.values import number
 from tillwatch.operators.reshape import computed_once
-from tillwatch.schema import FEATURES
+from tillwatch.schema import FEATURES, STORED_FEATURES
 
 # Inclusive lower and upper bounds of the features that have any.
 ALLOWED_RANGES = {
@@ -22,6 +22,7 @@ ALLOWED_RANGES = {
     "network_quality": (0, 100),
     "is_first_transaction": (0, 1),
 }
+_UNBOUNDED = (-math.inf, math.inf)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     An error is a `field_name`, a `problem` and, for a number out of range, the `bad_value`.
     """
-    texts = computed_once(requests, texts=member_texts(json_object(F.col("body")), FEATURES))
+    texts = computed_once(requests, texts=member_texts(F.col("body"), FEATURES, STORED_FEATURES))
     numbers = computed_once(texts, numbers=F.transform("texts", feed_number))
 
     def error_of(rule: Column, index: Column) -> Column:
@@ -51,23 +52,21 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def with_violations(transactions: DataFrame) -> DataFrame:
     """Add `reasons`, each transaction's sorted rule violations, and `is_valid`."""
-
-    def violation(rule: Column, value: Column) -> Column:
-        problem = (
-            F.when(value.isNull(), ":missing")
-            .when(~value.between(rule["low"], rule["high"]), ":out_of_range")
-            .when((rule["name"] == "velocity_score") & (value == -1), ":zero_divisor")
-        )
-        return F.concat(rule["name"], problem)
-
-    per_feature = F.zip_with(_rules(), F.array(*map(number, FEATURES)), violation)
-    checked = computed_once(transactions, reasons=F.sort_array(F.array_compact(per_feature)))
-    return checked.withColumn("is_valid", F.size("reasons") == 0)
+    checks = []
+    for name in sorted(FEATURES):
+        value, (low, high) = number(name), ALLOWED_RANGES.get(name, _UNBOUNDED)
+        check = F.when(value.isNull(), f"{name}:missing")
+        check = check.when(~F.col(name).cast("double").between(low, high), f"{name}:out_of_range")
+        if name == "velocity_score":
+            check = check.when(value == -1, f"{name}:zero_divisor")
+        checks.append(check)
+    reasons = F.array_compact(F.array(*checks))
+    return transactions.withColumns({"is_valid": F.coalesce(*checks).isNull(), "reasons": reasons})
 
 
 def _rules() -> Column:
     """Name and bounds of every feature, in feature order."""
-    bounds = ((name, *ALLOWED_RANGES.get(name, (-math.inf, math.inf))) for name in FEATURES)
+    bounds = ((name, *ALLOWED_RANGES.get(name, _UNBOUNDED)) for name in FEATURES)
     rules = (
         f"struct('{name}' AS name, double('{low}') AS low, double('{high}') AS high)"
         for name, low, high in bounds

@@ -5,9 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.control import in_parallel
 from tillwatch.jobs.backup import open_snapshot, take_snapshot
-from tillwatch.jobs.loading import REJECTED_LINES, load_lines
+from tillwatch.jobs.loading import REJECTED_LINES, import_tables, load_lines
 from tillwatch.jobs.migrations import REVISIONS, upgrade
 from tillwatch.jobs.preparation import quarantine_invalid
 from tillwatch.operators.csv_lines import parse_lines, rejected_lines
@@ -59,9 +58,7 @@ def migrate_tables(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.working_copy(spark, folder)
     for revision in REVISIONS:
         upgrade(store, revision)
-    in_parallel(
-        spark, lambda name: store.table(name).append(read_table(spark, folder, name)), CORE_TABLES
-    )
+    import_tables(store, folder, CORE_TABLES)
     upgrade(store)
     tables = {name: store.table(name) for name in CORE_TABLES}
     return _by_table({name: describe_schema(t.read(), t.schema()) for name, t in tables.items()})

@@ -1,23 +1,30 @@
 """Queries that score with registered models, and measure and explain them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.values import is_fraud
 from tillwatch.jobs.scoring import answer_requests, rescore, score_backlog
 from tillwatch.models import evaluation, explanation
 from tillwatch.models.registry import STAGING, Registry
-from tillwatch.models.scoring import THRESHOLD, logistic_function, score_with
+from tillwatch.models.scoring import logistic_function, score_requests, score_with
 from tillwatch.operators.imputation import learn_fill_values
 from tillwatch.operators.metrics import estimate_ranking
-from tillwatch.operators.predictions import SCORE_COLUMNS
+from tillwatch.operators.predictions import SCORE_COLUMNS, daily_requests
 from tillwatch.schema import MODEL_TABLES
 from tillwatch.sources.store import Store, read_table, read_transactions
 
 # A hand-set scorecard: the intercept and the weights of its log-odds.
 SCORECARD_INTERCEPT = -4.0
-SCORECARD_WEIGHTS = {"transaction_amount": 0.01, "num_items": 0.1, "high_amount": 0.3, "is_young": 0.2}
-# Round amounts put these log-odds at exactly 0, give or take a rounding error up to this size.
-_LOG_ODDS_TOLERANCE = 1e-9
+SCORECARD_WEIGHTS = {
+    "transaction_amount": 0.01,
+    "num_items": 0.1,
+    "high_amount": 0.3,
+    "is_young": 0.2,
+}
+# Whole amounts often put the log-odds at exactly 0; this keeps rounding error from deciding.
+_SCORECARD_THRESHOLD = 1 / (1 + math.exp(1e-9))
 
 
 def batch_score_unscored(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +39,12 @@ def score_api_requests(spark: SparkSession, folder: str) -> DataFrame:
     return answer_requests(store, read_table(spark, folder, "api_requests"))
 
 
+def daily_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring service's counters per day: requests received, rejected and flagged."""
+    live = _registry(spark, folder).load()
+    return daily_requests(score_requests(read_table(spark, folder, "api_requests"), live))
+
+
 def rescore_and_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current scores after the live model has rescored all transactions."""
     store = Store.working_copy(spark, folder, "raw_transactions", "predictions", *MODEL_TABLES)
@@ -45,7 +58,7 @@ def score_with_supplied_function(spark: SparkSession, folder: str) -> DataFrame:
         transactions,
         logistic_function(SCORECARD_INTERCEPT, SCORECARD_WEIGHTS),
         learn_fill_values(transactions),
-        THRESHOLD - _LOG_ODDS_TOLERANCE / 4,
+        _SCORECARD_THRESHOLD,
     )
     return scored.selectExpr("id AS transaction_id", "probability", "predicted_fraud")
 
@@ -95,5 +108,17 @@ def attribution_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return explanation.rank_by_contribution(read_transactions(spark, folder), live)
 
 
+def attribution_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per input: how far its Shapley values reach, and whether high values raise the score."""
+    live = _registry(spark, folder).load()
+    return explanation.contribution_trends(read_transactions(spark, folder), live)
+
+
+def flag_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """For each transaction that the live model flags, the three inputs that raised it most."""
+    live = _registry(spark, folder).load()
+    return explanation.main_reasons(read_transactions(spark, folder), live)
+
+
 def _registry(spark: SparkSession, folder: str) -> Registry:
     return Registry(Store.working_copy(spark, folder, *MODEL_TABLES))

@@ -10,6 +10,6 @@ paired AS (
 SELECT live_flag, staging_flag, count(id) AS n_transactions, count(id) FILTER (fraud) AS n_fraud,
        avg(live) AS mean_live_probability, avg(staging) AS mean_staging_probability,
        max(abs(live - staging)) AS max_abs_difference
-FROM (VALUES (false, false), (false, true), (true, false), (true, true)) AS t (live_flag, staging_flag)
+FROM (FROM (VALUES (false), (true)) AS a (live_flag), (VALUES (false), (true)) AS b (staging_flag))
 LEFT JOIN paired USING (live_flag, staging_flag)
 GROUP BY ALL

@@ -1,5 +1,8 @@
 WITH baseline AS (SELECT count(*) AS n, count(*) FILTER (fraud) AS n_fraud FROM $transactions),
-recent AS (SELECT count(*) AS m, count(*) FILTER (predicted_fraud) AS n_flagged FROM $recent_scored_transactions),
+recent AS (
+    SELECT count(*) AS m, count(*) FILTER (predicted_fraud) AS n_flagged
+    FROM $recent_scored_transactions
+),
 verdicts AS (SELECT count(*) FILTER (drifted) AS k FROM $drift_by_feature)
 SELECT (SELECT max(predicted_at) FROM predictions) AS check_date, k >= 6 AS data_drift_detected,
        round(k / 12, 4) AS drift_share, k::INT AS n_drifted_columns,

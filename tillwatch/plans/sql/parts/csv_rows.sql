@@ -21,7 +21,8 @@ texts AS (
     FROM lines WHERE len(names) = len(fields)
 ),
 checked AS (
-    SELECT file_name, line_no, map(list(name), list(x)) AS v, bool_or(junk) AS has_junk, bool_or(CASE
+    SELECT file_name, line_no, map(list(name), list(x)) AS v, bool_or(junk) AS has_junk,
+    bool_or(CASE
         WHEN name IN ('is_weekend', 'is_first_transaction') THEN x NOT IN (0, 1)
         WHEN name IN ('num_items', 'device_type', 'store_type', 'is_fraud')
             THEN x <> floor(x) OR x NOT BETWEEN -2147483648 AND 2147483647

@@ -7,7 +7,8 @@ WITH pooled AS (
 ),
 statistics AS (
     SELECT *, (current_share - baseline_share)
-               / if(s IN (0, 1), 1, sqrt(s * (1 - s) * (1 / n_baseline + 1 / n_current))) AS z_score,
+               / if(s IN (0, 1), 1, sqrt(s * (1 - s) * (1 / n_baseline + 1 / n_current)))
+               AS z_score,
            z_score * z_score AS chi_square, 1 AS degrees_of_freedom
     FROM pooled
 )

@@ -16,7 +16,8 @@ totals AS (
            sum(a) OVER rising AS a_so_far, sum(b) OVER rising AS b_so_far,
            lead(x) OVER rising - x AS step
     FROM counts
-    WINDOW whole AS (PARTITION BY period, feature), rising AS (PARTITION BY period, feature ORDER BY x)
+    WINDOW whole AS (PARTITION BY period, feature),
+           rising AS (PARTITION BY period, feature ORDER BY x)
 )
 SELECT *, a / nullif(n_baseline, 0) AS p, b / nullif(n_current, 0) AS q,
        abs(a_so_far / nullif(n_baseline, 0) - b_so_far / nullif(n_current, 0)) AS gap

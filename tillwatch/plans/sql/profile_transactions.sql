@@ -1,6 +1,7 @@
 WITH cells AS $feature_values,
 quartiles AS (
-    SELECT feature, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM cells GROUP BY ALL
+    SELECT feature, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+    FROM cells GROUP BY ALL
 )
 SELECT feature, count(id) AS n_rows, n_rows - count(x) AS n_missing,
        100 * n_missing / nullif(n_rows, 0) AS missing_pct, avg(x) AS mean,

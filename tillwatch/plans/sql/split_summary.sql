@@ -3,8 +3,9 @@ WITH classes AS (
 ),
 sizes AS (
     SELECT split, fraud, whole * n + parts * held AS size
-    FROM (VALUES ('train', 1, -2), ('validation', 0, 1), ('test', 0, 1), ('train_validation', 1, -1))
-        AS splits (split, whole, parts)
+    FROM (
+        VALUES ('train', 1, -2), ('validation', 0, 1), ('test', 0, 1), ('train_validation', 1, -1)
+    ) AS splits (split, whole, parts)
     LEFT JOIN classes ON true
 )
 SELECT split, coalesce(sum(size), 0)::BIGINT AS n_rows,

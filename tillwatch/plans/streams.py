@@ -10,14 +10,14 @@ from tillwatch.schema import MODEL_TABLES, SCHEMAS, TRANSACTIONS
 from tillwatch.sources.store import Store, table_path
 from tillwatch.sources.topic import FolderTopic, stream_folder
 from tillwatch.streaming import monitors, scorer
-from tillwatch.streaming.publisher import drain_backlog, publish_round
+from tillwatch.streaming.publisher import drain_backlog, publish_backlog
 
 
 def publish_unscored(spark: SparkSession, folder: str) -> DataFrame:
-    """One round of the publisher: its messages as read back from the topic, and their content."""
+    """One poll of the publisher: its messages as read back from the topic, and their content."""
     store = Store.working_copy(spark, folder, "raw_transactions", "predictions")
     topic = _new_topic(store)
-    publish_round(store, topic)
+    publish_backlog(store, topic)
     messages = topic.read().withColumn("sent", F.from_json("payload", TRANSACTIONS))
     return messages.select("sent.*", "payload")
 
@@ -66,7 +66,8 @@ def stream_model_switch(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.working_copy(spark, folder, *MODEL_TABLES)
     registry, topic = Registry(store), _new_topic(store)
     staged = registry.newest_in(STAGING)
-    archived, is_early = _archive(spark, folder).read(), F.col("sent_at") < staged.registered_at
+    archived = _archive(spark, folder).read()
+    is_early = F.col("sent_at") < staged.registered_at.astimezone()
 
     topic.replay(archived.where(is_early))
     scorer.start_scorer(store, topic).awaitTermination()

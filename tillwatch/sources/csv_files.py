@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.session import materialize
+from tillwatch.sources.files import Location
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv*") -> DataFrame:
     """The lines of the matching files, with the columns of `schema.CSV_LINES`.
 
-    A large file is read in blocks by many tasks. Each numbers its own lines, and the blocks of a
-    file are then linked by their line counts.
+    A file is named by its path below the folder. A large one is read in blocks by many tasks: each
+    numbers its own lines, and the blocks of a file are then linked by their line counts.
     """
+    folder_uri = f"^[^:]+:(//[^/]*)?(/[^/]+){{{Location(spark, folder).depth()}}}/"
+    below_folder = f"regexp_replace(_metadata.file_path, '{folder_uri}', '')"
     lines = materialize(
-        spark.read.text(folder, pathGlobFilter=pattern).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
+            f"url_decode(replace({below_folder}, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS position",
             "value AS line_text",

@@ -4,7 +4,6 @@ import json
 import uuid
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,10 +30,9 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
-    def is_folder(self) -> bool:
-        """Whether a folder lies here."""
-        system, path = self._resolve()
-        return system.isDirectory(path)
+    def depth(self) -> int:
+        """How many names the absolute path consists of."""
+        return self._resolve()[1].depth()
 
     def last_match(self, pattern: str) -> "Location | None":
         """Of the entries that match a glob pattern, the one that sorts last."""
@@ -72,21 +70,15 @@ class Location:
     def rename_to(self, target: "Location") -> None:
         """Give a draft its final name; raises `FileExistsError` if that name is taken."""
         system, source = self._resolve()
-        context = self._hadoop_class("FileContext").getFileContext(system.getUri(), system.getConf())
-        no_overwrite = self.spark.sparkContext._gateway.new_array(
-            self._hadoop_class("Options$Rename"), 0
-        )
-        try:
-            context.rename(source, target._resolve()[1], no_overwrite)
-        except Py4JJavaError as error:
+        if target.exists() or not system.rename(source, target._resolve()[1]):
             if target.exists():
-                raise FileExistsError(target.path) from error
-            raise
-
-    def _hadoop_class(self, name: str) -> Any:
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+                raise FileExistsError(target.path)
+            raise OSError(f"{self} could not be renamed to {target}")
+        # A folder that loses a race for its name lands inside the winner, where it stays hidden.
+        if (target / self.name).exists():
+            raise FileExistsError(target.path)
 
     def _resolve(self) -> tuple[Any, Any]:
-        path = self._hadoop_class("Path")(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return system, system.makeQualified(path)

@@ -79,8 +79,9 @@ class Table:
             seed = self.seed.withColumn("commit", F.lit(0))
             rows = rows.unionByName(seed, allowMissingColumns=True)
         if head.key and head.number > head.first_live:
-            newest = F.max_by(F.struct(*rows.columns), "commit").alias("row")
-            rows = rows.groupBy(*head.key).agg(newest).select("row.*")
+            values = F.struct(*(name for name in rows.columns if name not in head.key))
+            newest = rows.groupBy(*head.key).agg(F.max_by(values, "commit").alias("row"))
+            rows = newest.select(*head.key, "row.*").select(*rows.columns)
         return self._public(rows, with_origin)
 
     def appended_since(
@@ -160,9 +161,13 @@ class Table:
         if head.includes(mark):
             return head
         head = self._write(rows, head, mark, key=list(key))
-        if head.number - head.first_live >= UPSERTS_PER_REWRITE:
-            head = self._write(self.read(head, True), head, None, first_live=head.number + 1)
-        return head
+        return self.compact() if head.number - head.first_live >= UPSERTS_PER_REWRITE else head
+
+    def compact(self) -> Commit:
+        """Rewrite the rows as one commit. A stream that reads the table would see them again."""
+        head = self.head()
+        rows = self.read(head, with_origin=True)
+        return self._write(rows, head, None, first_live=head.number + 1)
 
     def _write(self, rows: DataFrame, head: Commit, mark: Mark | None, **changes) -> Commit:
         schema = self.schema(head) or rows.schema.toNullable()

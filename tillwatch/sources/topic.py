@@ -38,7 +38,9 @@ class FolderTopic:
     redelivers = True
 
     def read_stream(self) -> DataFrame:
-        """All deliveries, from the earliest."""
+        """All deliveries, from the earliest. A topic that isn't there yet starts out empty."""
+        if not Location(self.spark, self.path).exists():
+            self._table()
         return stream_folder(self.spark, self.path, TOPIC_MESSAGES, self.files_per_batch)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from tillwatch.models.scoring import THRESHOLD, score_requests
 from tillwatch.operators.drift_history import category_distances
 from tillwatch.operators.messages import decode, distinct_messages, well_formed
 from tillwatch.operators.predictions import BUCKETS, latest_predictions, request_histogram
-from tillwatch.operators.reshape import local_table, long_form
+from tillwatch.operators.reshape import local_table, value_counts
 from tillwatch.schema import CATEGORICAL
 from tillwatch.session import materialize
 from tillwatch.sources.store import Store
@@ -74,18 +74,15 @@ def start_category_drift(store: Store, topic: Topic, every: str | None = None) -
 
     Value counts per day are the state; each batch measures again only the days that it touched.
     """
-    stored = long_form(store.read("raw_transactions"), CATEGORICAL)
-    baseline = materialize(stored.groupBy("feature", "value").count())
+    baseline = materialize(value_counts(store.read("raw_transactions"), CATEGORICAL))
     messages = well_formed(decode(topic.read_stream()))
     if topic.redelivers:
         messages = distinct_messages(messages)
-    key = ["sent_day", "feature", "value"]
     dated = messages.withColumn("sent_day", utc_day("sent_at"))
-    counts = long_form(dated, CATEGORICAL, keep=["sent_day"]).groupBy(*key).count()
+    counts = value_counts(dated, CATEGORICAL, by=["sent_day"])
 
-    def write(batch: DataFrame, mark: Mark) -> None:
-        changed = materialize(batch)
-        store.table(CATEGORY_COUNTS).upsert(changed, key, mark)
+    def write(changed: DataFrame, mark: Mark) -> None:
+        store.table(CATEGORY_COUNTS).upsert(changed, ["sent_day", "feature", "value"], mark)
         days = [row.sent_day for row in changed.select("sent_day").distinct().collect()]
         touched = store.read(CATEGORY_COUNTS).where(F.col("sent_day").isin(days))
         distances = category_distances(touched, baseline, "sent_day")

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 POLL_SECONDS = 10.0
 
 
-def publish_round(store: Store, topic: Topic) -> int:
+def publish_backlog(store: Store, topic: Topic) -> int:
     """Send one message per transaction without a prediction; returns how many were confirmed."""
     n_sent = topic.publish(encode(_backlog(store)))
     log.info("Sent %d transactions", n_sent)
@@ -26,12 +26,12 @@ def publish_round(store: Store, topic: Topic) -> int:
 
 
 def poll(store: Store, topic: Topic, stop: Event, seconds: float = POLL_SECONDS) -> None:
-    """Publish round after round until `stop` is set. The next round makes up for a failed one."""
+    """Publish the backlog again and again until `stop` is set. A failed poll only gets logged."""
     while not stop.is_set():
         try:
-            publish_round(store, topic)
+            publish_backlog(store, topic)
         except Exception:
-            log.exception("This round of publishing failed")
+            log.exception("Publishing failed; the next poll will try again")
         stop.wait(seconds)
 
 
@@ -41,7 +41,7 @@ def drain_backlog(
     """Publish and score in turns until nothing is unscored; returns the new predictions."""
     predictions = store.table("predictions")
     start = seen = predictions.head()
-    while publish_round(store, topic):
+    while publish_backlog(store, topic):
         start_backlog_scorer(store, topic, model, threshold).awaitTermination()
         before, seen = seen, predictions.head()
         if seen == before:

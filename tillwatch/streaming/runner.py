@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.control import retry
+from tillwatch.session import materialize
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import Mark
 
@@ -29,6 +30,9 @@ def start_stream(
     position = store.root / "_streams" / name
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
+        if output_mode != "append":
+            # Spark updates its state while a batch is computed, so even a replay must be, once.
+            batch = materialize(batch)
         # The id lasts as long as the saved position, and so as long as its batch numbers do.
         stream_id = (position / "metadata").read_json()["id"]
         retry(lambda: write(batch, Mark(stream_id, batch_no)), f"Batch {batch_no} of {name}")
