@@ -69,7 +69,7 @@ def test_running_totals_continue_across_ranges(spark):
     ranged = split_into_ranges(rows, ["small"], "value")
     assert ranged.where("NOT small").select(RANGE).distinct().count() > 2
 
-    totals = running_totals(ranged, ["small"], "value", ["n"], previous="value")
+    totals = running_totals(ranged, ["small"], "value", ["n"], previous=["value"])
     for small in (False, True):
         values = [value for value in range(600) if (value % 5 == 0) == small]
         sums = list(accumulate(value % 7 for value in values))

@@ -11,6 +11,7 @@ from tillwatch.functions.inputs import FillValues, model_inputs
 from tillwatch.functions.values import sigmoid
 from tillwatch.models.ensemble import TreeModel
 from tillwatch.operators.predictions import SCORE_COLUMNS
+from tillwatch.operators.reshape import computed_once
 from tillwatch.operators.validation import parse_requests
 from tillwatch.schema import FEATURES
 
@@ -26,7 +27,7 @@ def score(rows: DataFrame, model: TreeModel, threshold: float = THRESHOLD) -> Da
     """Add the columns of a prediction. The decision is made before the probability is rounded."""
     probability = F.col("_probability")
     return (
-        rows.withColumn("_probability", model.probability())
+        computed_once(rows, _probability=model.probability())
         .withColumns(
             {
                 "fraud_probability": F.round(probability, STORED_DECIMALS),

@@ -32,13 +32,13 @@ def running_totals(
     groups: Sequence[str],
     order: str,
     sums: Sequence[str],
-    previous: str | None = None,
+    previous: Sequence[str] = (),
 ) -> DataFrame:
     """Add `<name>_upto` (this row included) and `<name>_total` per group for each of `sums`.
 
-    `ranged` carries the labels of `split_into_ranges`, and its group keys are not null. If
-    `previous` names a column that rises with the order, `previous_<name>` is its value in the
-    group's preceding row.
+    `ranged` carries the labels of `split_into_ranges`, and its group keys are not null. For each
+    of `previous`, which must rise with the order, `previous_<name>` is its value in the group's
+    preceding row.
     """
     block = [*groups, RANGE]
     across = Window.partitionBy(*groups).orderBy(RANGE)
@@ -51,10 +51,10 @@ def running_totals(
     totals = {f"{name}_total": F.sum(name).over(whole) for name in sums}
     carried = {f"_before_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
     results = {f"{name}_upto": F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in sums}
-    if previous:
-        per_range.append(F.max(previous).alias("_last"))
-        carried["_previous"] = F.lag("_last").over(across)
-        results[f"previous_{previous}"] = F.coalesce(F.lag(previous).over(within), "_previous")
+    for name in previous:
+        per_range.append(F.max(name).alias(f"_last_{name}"))
+        carried[f"_previous_{name}"] = F.lag(f"_last_{name}").over(across)
+        results[f"previous_{name}"] = F.coalesce(F.lag(name).over(within), f"_previous_{name}")
 
     links = (
         ranged.groupBy(*block)

@@ -12,6 +12,7 @@ from tillwatch.jobs.preparation import quarantine_invalid
 from tillwatch.operators.csv_lines import parse_lines, rejected_lines
 from tillwatch.operators.messages import decode, distinct_messages, well_formed
 from tillwatch.operators.profile import count_values, describe_schema
+from tillwatch.operators.reshape import spread
 from tillwatch.operators.validation import parse_requests
 from tillwatch.schema import CORE_TABLES
 from tillwatch.session import scratch_folder
@@ -32,12 +33,13 @@ def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The usable messages of the topic's archive as typed rows, for replay and analysis."""
-    return distinct_messages(well_formed(decode(read_table(spark, folder, "topic_messages"))))
+    deliveries = spread(read_table(spark, folder, "topic_messages"))
+    return distinct_messages(well_formed(decode(deliveries)))
 
 
 def validate_api_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every field-level error in the scoring requests."""
-    requests = parse_requests(read_table(spark, folder, "api_requests"))
+    requests = parse_requests(spread(read_table(spark, folder, "api_requests")))
     return requests.select("request_id", F.inline("errors"))
 
 

@@ -79,9 +79,12 @@ class KafkaTopic:
     redelivers = False
 
     def read_stream(self) -> DataFrame:
-        """All messages, from the earliest."""
+        """All messages, from the earliest. Its few partitions are read by many tasks each."""
         records = self.spark.readStream.format("kafka").options(
-            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=MESSAGES_PER_BATCH
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxOffsetsPerTrigger=MESSAGES_PER_BATCH,
+            minPartitions=self.spark.sparkContext.defaultParallelism,
         )
         return from_kafka_records(records.options(**self._connection()).load())
 

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.values import utc_day
 from tillwatch.models.registry import LIVE, Registry
 from tillwatch.models.scoring import THRESHOLD, score_requests
-from tillwatch.operators.drift_history import category_distances
+from tillwatch.operators.drift import with_verdict
 from tillwatch.operators.messages import decode, distinct_messages, well_formed
+from tillwatch.operators.period_distances import jensen_shannon_by_period
 from tillwatch.operators.predictions import BUCKETS, latest_predictions, request_histogram
 from tillwatch.operators.reshape import local_table, value_counts
 from tillwatch.schema import CATEGORICAL
@@ -85,7 +86,8 @@ def start_category_drift(store: Store, topic: Topic, every: str | None = None) -
         store.table(CATEGORY_COUNTS).upsert(changed, ["sent_day", "feature", "value"], mark)
         days = [row.sent_day for row in changed.select("sent_day").distinct().collect()]
         touched = store.read(CATEGORY_COUNTS).where(F.col("sent_day").isin(days))
-        distances = category_distances(touched, baseline, "sent_day")
+        scores = with_verdict(jensen_shannon_by_period(touched, baseline, "sent_day"), "score")
+        distances = scores.withColumnRenamed("score", "js_distance")
         store.table(CATEGORY_DRIFT).upsert(distances, ["sent_day", "feature"], mark)
 
     return start_stream(store, CATEGORY_DRIFT, counts, write, every, "update")
