@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Small inputs stay split over several tasks, as large ones would be.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # Thousands of tiny queries spend most of their time compiling and loading classes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")

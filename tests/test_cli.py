@@ -1,6 +1,7 @@
 """The command line, from an empty folder to scores, reports and a restored copy."""
 
 import json
+from unittest import mock
 
 import pytest
 
@@ -42,6 +43,39 @@ def test_options_reach_the_jobs():
     assert chosen_check(given) == DriftCheck(samples.at(0.5), rate_gap=0.2)
 
 
+@pytest.mark.parametrize(
+    ("line", "job"),
+    [
+        ("import-tables --source exports", "loading.import_tables"),
+        ("sync --connection {0}/connection.json", "synchronize"),
+        ("validate", "preparation.quarantine_invalid"),
+        ("profile --report-folder report", "profiling.write_profile"),
+        ("features --relearn", "preparation.write_features"),
+        ("split", "preparation.write_splits"),
+        ("tune --trials 3", "training.tune"),
+        ("weekly --run-id week-9", "chains.tune_train_score"),
+        ("study", "run_study"),
+        ("rescore --model Staging", "scoring.rescore"),
+        ("answer --requests {0}/api_requests.parquet", "scoring.answer_requests"),
+        ("retrain-on-drift --lookback-days 1", "chains.retrain_on_drift"),
+        ("backfill-drift", "monitoring.backfill_drift"),
+        ("publish --topic payments --kafka broker.invalid:9092", "Publisher.poll"),
+        ("drain --topic topic", "drain_backlog"),
+        ("stream-quarantine --topic topic", "scorer.start_quarantine"),
+        ("stream-drift --topic topic", "monitors.start_category_drift"),
+        ("stream-requests --requests {0}/api_requests.parquet", "monitors.start_request_histogram"),
+        ("stream-latest", "monitors.start_latest_predictions"),
+    ],
+)
+def test_a_command_calls_its_job_as_the_job_is_declared(spark, tmp_path, line, job):
+    folder = samples.write_folder(tmp_path, {})
+    (tmp_path / "connection.json").write_text(json.dumps({"url": "jdbc:made-up"}))
+    command, *options = line.format(folder).split()
+    with mock.patch(f"tillwatch.cli.commands.{job}", autospec=True) as called:
+        main([command, folder, *options])
+    called.assert_called_once()
+
+
 def test_a_mistyped_store_is_not_taken_for_an_empty_one(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["snapshot", str(tmp_path / "typo"), "--backup-folder", str(tmp_path)])

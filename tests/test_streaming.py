@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.comparison import assert_same_rows, column, run_sql, tuples
 from tests.samples import frame, message, payload, prediction, transaction
+from tillwatch.operators.messages import decode
 from tillwatch.plans import sql
 from tillwatch.schema import MODEL_TABLES, SCHEMAS
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import Table
 from tillwatch.sources.topic import FolderTopic, stream_folder
-from tillwatch.streaming import monitors, publisher, runner, scorer
+from tillwatch.streaming import monitors, runner, scorer
+from tillwatch.streaming.publisher import Publisher, drain_backlog
 
 
 @pytest.fixture
@@ -158,28 +160,43 @@ def test_a_running_scorer_picks_up_what_is_published_later(new_store, topic, mon
     monkeypatch.setattr(FolderTopic, "redelivers", False)
     store = new_store(raw_transactions=[transaction(1, transaction_amount=999.0)])
     stream = scorer.start_scorer(store, topic, every="100 milliseconds")
-    assert publisher.publish_backlog(store, topic) == 1
+    assert Publisher(store, topic).publish() == 1
     stream.processAllAvailable()
     stream.stop()
     assert store.read("predictions").first().predicted_at is not None
     assert column(store.read(scorer.ALERTS), "alert_text") == ["FRAUD DETECTED id=1 proba=0.8808"]
-    assert publisher.publish_backlog(store, topic) == 0
+    assert Publisher(store, topic).publish() == 0
 
 
 def test_a_transaction_published_many_times_gains_one_prediction(new_store, topic):
     transactions = [transaction(n) for n in (1, 2, 3)]
     store = new_store(raw_transactions=transactions, predictions=[prediction(5, 1)])
-    publisher.publish_backlog(store, topic)
-    added = publisher.drain_backlog(store, FolderTopic(store.spark, topic.path, files_per_batch=1))
+    Publisher(store, topic).publish()
+    added = drain_backlog(store, FolderTopic(store.spark, topic.path, files_per_batch=1))
     assert topic.read().count() == 4
     assert column(added, "transaction_id") == [2, 3]
     assert column(store.read("predictions"), "id") == [5, 6, 7]
 
 
-def test_polling_outlives_a_failure_and_ends_when_told(monkeypatch, caplog):
+def test_later_polls_follow_appends_and_rewrites(spark, new_store, topic):
+    store = new_store(raw_transactions=[transaction(1), transaction(2)], predictions=[])
+    publisher = Publisher(store, topic)
+    assert publisher.publish() == 2
+
+    arrived, scored = [transaction(3), transaction(4)], [prediction(1, 1), prediction(2, 4)]
+    store.table("raw_transactions").append(frame(spark, "raw_transactions", arrived))
+    store.table("predictions").append(frame(spark, "predictions", scored))
+    assert publisher.publish() == 2
+
+    store.save("predictions", frame(spark, "predictions", [prediction(1, 3)]))
+    assert publisher.publish() == 3
+    assert column(decode(topic.read()), "transaction_id") == [1, 1, 2, 2, 2, 3, 4]
+
+
+def test_polling_outlives_a_failure_and_ends_when_told(new_store, topic, monkeypatch, caplog):
     stop = Event()
     polls = [stop.set, lambda: 1 / 0]
-    monkeypatch.setattr(publisher, "publish_backlog", lambda *_: polls.pop()())
-    publisher.poll(None, None, stop, seconds=0)
+    monkeypatch.setattr(Publisher, "publish", lambda _: polls.pop()())
+    Publisher(new_store(), topic).poll(stop, seconds=0)
     assert not polls
     assert "Publishing failed" in caplog.text

@@ -34,7 +34,8 @@ from tillwatch.sources.database import Database
 from tillwatch.sources.files import Location
 from tillwatch.sources.store import Store, read_transactions, table_path
 from tillwatch.sources.topic import stream_folder
-from tillwatch.streaming import monitors, publisher, scorer
+from tillwatch.streaming import monitors, scorer
+from tillwatch.streaming.publisher import Publisher, drain_backlog
 
 Run = Callable[[Store, Namespace], DataFrame | None]
 
@@ -230,18 +231,18 @@ def backfill_drift(store: Store, _: Namespace) -> None:
 )
 def publish(store: Store, given: Namespace) -> None:
     """Keep publishing the unscored transactions to the topic."""
-    topic = chosen_topic(store, given)
+    publisher = Publisher(store, chosen_topic(store, given))
     if given.once:
-        publisher.publish_backlog(store, topic)
+        publisher.publish()
     else:
         with _stop_request() as stop:
-            publisher.poll(store, topic, stop, given.poll_seconds)
+            publisher.poll(stop, given.poll_seconds)
 
 
 @_command(options.topic, options.model)
 def drain(store: Store, given: Namespace) -> DataFrame:
     """Publish and score through the topic until no transaction is unscored."""
-    return publisher.drain_backlog(store, chosen_topic(store, given), given.model, given.threshold)
+    return drain_backlog(store, chosen_topic(store, given), given.model, given.threshold)
 
 
 @_command(

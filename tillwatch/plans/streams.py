@@ -10,14 +10,14 @@ from tillwatch.schema import MODEL_TABLES, SCHEMAS, TRANSACTIONS
 from tillwatch.sources.store import Store, table_path
 from tillwatch.sources.topic import FolderTopic, stream_folder
 from tillwatch.streaming import monitors, scorer
-from tillwatch.streaming.publisher import drain_backlog, publish_backlog
+from tillwatch.streaming.publisher import Publisher, drain_backlog
 
 
 def publish_unscored(spark: SparkSession, folder: str) -> DataFrame:
     """One poll of the publisher: its messages as read back from the topic, and their content."""
     store = Store.working_copy(spark, folder, "raw_transactions", "predictions")
     topic = _new_topic(store)
-    publish_backlog(store, topic)
+    Publisher(store, topic).publish()
     messages = topic.read().withColumn("sent", F.from_json("payload", TRANSACTIONS))
     return messages.select("sent.*", "payload")
 

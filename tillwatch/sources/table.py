@@ -42,6 +42,10 @@ class Commit:
         """Whether the write that carries `mark` has already been made."""
         return mark is not None and self.marks.get(mark.writer, -1) >= mark.position
 
+    def extends(self, earlier: "Commit") -> bool:
+        """Whether the table has only been added to since `earlier`, and not rewritten."""
+        return self.first_live == earlier.first_live
+
 
 @dataclass(frozen=True)
 class Table:

@@ -38,14 +38,13 @@ class FolderTopic:
     redelivers = True
 
     def read_stream(self) -> DataFrame:
-        """All deliveries, from the earliest. A topic that isn't there yet starts out empty."""
-        if not Location(self.spark, self.path).exists():
-            self._table()
-        return stream_folder(self.spark, self.path, TOPIC_MESSAGES, self.files_per_batch)
+        """All deliveries, from the earliest."""
+        return stream_folder(self.spark, self._readable(), TOPIC_MESSAGES, self.files_per_batch)
 
     def read(self) -> DataFrame:
         """The deliveries so far, as a batch."""
-        return self.spark.read.schema(TOPIC_MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.read.schema(TOPIC_MESSAGES)
+        return reader.parquet(self._readable(), recursiveFileLookup=True)
 
     def publish(self, payloads: DataFrame) -> int:
         """Send each `payload`, keyed by its `id`, and return how many once all are stored."""
@@ -61,6 +60,12 @@ class FolderTopic:
         """Deliver archived messages with their own partitions, offsets and times."""
         self._table().append(messages)
 
+    def _readable(self) -> str:
+        """The path; a topic that nobody has published to yet starts out empty."""
+        if not Location(self.spark, self.path).exists():
+            self._table()
+        return self.path
+
     def _table(self) -> Table:
         table = Table(Location(self.spark, self.path), TOPIC_MESSAGES, id_column="topic_offset")
         table.create()

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 
 from tillwatch.models.registry import LIVE
 from tillwatch.models.scoring import THRESHOLD
+from tillwatch.operators.joins import absent_from
 from tillwatch.operators.messages import encode
 from tillwatch.operators.predictions import unscored
+from tillwatch.session import materialize
 from tillwatch.sources.store import Store
+from tillwatch.sources.table import Commit
 from tillwatch.sources.topic import Topic
 from tillwatch.streaming.scorer import start_backlog_scorer
 
@@ -18,30 +21,56 @@ log = logging.getLogger(__name__)
 POLL_SECONDS = 10.0
 
 
-def publish_backlog(store: Store, topic: Topic) -> int:
-    """Send one message per transaction without a prediction; returns how many were confirmed."""
-    n_sent = topic.publish(encode(_backlog(store)))
-    log.info("Sent %d transactions", n_sent)
-    return n_sent
+class Publisher:
+    """Sends a store's unscored transactions to a topic, as often as it is asked to.
 
+    Only the first poll compares the whole tables. Later ones update the last backlog with the
+    transactions and predictions that have been appended since.
+    """
 
-def poll(store: Store, topic: Topic, stop: Event, seconds: float = POLL_SECONDS) -> None:
-    """Publish the backlog again and again until `stop` is set. A failed poll only gets logged."""
-    while not stop.is_set():
-        try:
-            publish_backlog(store, topic)
-        except Exception:
-            log.exception("Publishing failed; the next poll will try again")
-        stop.wait(seconds)
+    def __init__(self, store: Store, topic: Topic) -> None:
+        self._topic = topic
+        self._transactions = store.table("raw_transactions")
+        self._predictions = store.table("predictions")
+        self._backlog: DataFrame | None = None
+        self._loaded = self._scored = Commit()
+
+    def publish(self) -> int:
+        """Send one message per transaction without a prediction; returns how many arrived."""
+        loaded, scored = self._transactions.head(), self._predictions.head()
+        self._backlog = materialize(self._backlog_at(loaded, scored))
+        self._loaded, self._scored = loaded, scored
+        n_sent = 0 if self._backlog.isEmpty() else self._topic.publish(encode(self._backlog))
+        log.info("Sent %d transactions", n_sent)
+        return n_sent
+
+    def poll(self, stop: Event, seconds: float = POLL_SECONDS) -> None:
+        """Publish again and again until `stop` is set. A failed poll only gets logged."""
+        while not stop.is_set():
+            try:
+                self.publish()
+            except Exception:
+                log.exception("Publishing failed; the next poll will try again")
+            stop.wait(seconds)
+
+    def _backlog_at(self, loaded: Commit, scored: Commit) -> DataFrame:
+        predictions = self._predictions.read(scored)
+        only_appended = loaded.extends(self._loaded) and scored.extends(self._scored)
+        if self._backlog is None or not only_appended:
+            return unscored(self._transactions.read(loaded), predictions)
+        waiting = _without(self._backlog, self._predictions.appended_since(self._scored, scored))
+        arrived = _without(self._transactions.appended_since(self._loaded, loaded), predictions)
+        n_cores = waiting.sparkSession.sparkContext.defaultParallelism
+        return waiting.union(arrived).coalesce(n_cores)
 
 
 def drain_backlog(
     store: Store, topic: Topic, model: str = LIVE, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Publish and score in turns until nothing is unscored; returns the new predictions."""
-    predictions = store.table("predictions")
+    publisher, predictions = Publisher(store, topic), store.table("predictions")
     start = seen = predictions.head()
-    while publish_backlog(store, topic):
+    while publisher.publish():
         start_backlog_scorer(store, topic, model, threshold).awaitTermination()
         before, seen = seen, predictions.head()
         if seen == before:
@@ -49,5 +78,5 @@ def drain_backlog(
     return predictions.appended_since(start)
 
 
-def _backlog(store: Store) -> DataFrame:
-    return unscored(store.read("raw_transactions"), store.read("predictions"))
+def _without(transactions: DataFrame, predictions: DataFrame) -> DataFrame:
+    return absent_from(transactions, predictions.selectExpr("transaction_id AS id"), ["id"])
