@@ -35,7 +35,7 @@ from tillwatch.sources.files import Location
 from tillwatch.sources.store import Store, read_transactions, table_path
 from tillwatch.sources.topic import stream_folder
 from tillwatch.streaming import monitors, scorer
-from tillwatch.streaming.publisher import Publisher, drain_backlog
+from tillwatch.streaming.publisher import POLL_SECONDS, Publisher, drain_backlog
 
 Run = Callable[[Store, Namespace], DataFrame | None]
 
@@ -226,7 +226,7 @@ def backfill_drift(store: Store, _: Namespace) -> None:
 
 @_command(
     options.topic,
-    option("--poll-seconds", "the pause between polls", type=float, default=publisher.POLL_SECONDS),
+    option("--poll-seconds", "the pause between polls", type=float, default=POLL_SECONDS),
     option("--once", "stop after one poll", action="store_true"),
 )
 def publish(store: Store, given: Namespace) -> None:
