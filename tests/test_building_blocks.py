@@ -105,6 +105,9 @@ def test_history_lookups_agree_with_and_without_a_broadcast(spark, monkeypatch,
     assert column(joins.matching(history, rows, ["id"]), "id") == [90, 96]
     absent = joins.absent_from(rows, history.union(history), ["id"])
     assert column(absent, "id") == [93, 99, 102, 105, 108]
+    partners = rows.withColumn("partner", -F.col("id"))
+    looked_up = joins.lookup_join(history, partners, "id", "id")
+    assert tuples(looked_up) == tuples(history.join(partners, "id", "left"))
 
 
 def test_each_point_finds_its_interval_however_long_that_is(spark):

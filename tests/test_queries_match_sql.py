@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
+from tests import samples
 from tests.comparison import assert_same_rows, run_sql
 from tillwatch.plans import sql
 from tillwatch.plans.catalog import QUERIES
@@ -41,6 +42,20 @@ def test_the_session_time_zone_changes_nothing(spark, folders, setting, name):
     assert_same_rows(QUERIES[name](spark, folders["odd"]), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "models"),
+    [
+        ("quality_by_boosting_round", [("Production", [])]),
+        ("batch_score_unscored", [("Production", [])]),
+        ("evaluate_registered_models", [("Archived", [])]),
+        ("evaluate_registered_models", []),
+    ],
+)
+def test_a_registry_may_lack_trees_or_versions(spark, tmp_path, name, models):
+    folder = samples.write_folder(tmp_path, samples.odd_tables() | samples.registry(*models))
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(sql.statement(name), folder))
+
+
 def test_the_comparison_notices_a_small_difference(spark, folders):
     nudged = "SELECT * REPLACE (probability_sum + 1e-6 AS probability_sum) FROM ({})"
     expected = run_sql(nudged.format(sql.statement("probability_histogram")), folders["odd"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from tillwatch.functions.feeds import csv_fields, feed_number, has_junk
-from tillwatch.operators.joins import skewed_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.reshape import computed_once
 from tillwatch.schema import LABEL, TRANSACTIONS
 
@@ -24,7 +24,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Blank lines and usable headers give no row.
     """
     content = lines.where(F.trim("line_text") != "")
-    matched = skewed_join(content, _column_positions(lines), "file_name", "line_no", "left")
+    matched = lookup_join(content, _column_positions(lines), "file_name", "line_no")
     data = matched.where("line_no > 1 OR positions IS NULL")
     split = computed_once(data, fields=csv_fields(F.col("line_text")))
     in_table_order = F.transform("positions", lambda at: F.element_at("fields", at))

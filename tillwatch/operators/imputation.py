@@ -55,7 +55,7 @@ def learn_fill_values(rows: DataFrame, by_median: Sequence[str] = CONTINUOUS) ->
 
 def estimate_medians(rows: DataFrame, features: Sequence[str] = CONTINUOUS) -> FillValues:
     """Approximate medians, which take one scan where exact ones take two or more."""
-    return dict(approximate_quantiles(rows, features, [50]).select("feature", "estimate").collect())
+    return {name: median for name, [median] in approximate_quantiles(rows, features, [0.5]).items()}
 
 
 def require_every_feature(fill_values: FillValues) -> None:

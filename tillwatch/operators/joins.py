@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import materialize
+
 HOT_KEY_SHARE = 0.01
 MAX_BROADCAST_KEYS = 1_000_000
 _BITS_PER_LEVEL = 6
@@ -27,6 +29,14 @@ def skewed_join(
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_join(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join narrow rows that are usually few: broadcast if they are, else as `skewed_join`."""
+    one = materialize(one)
+    if one.count() <= MAX_BROADCAST_KEYS:
+        return many.join(F.broadcast(one), key, "left")
+    return skewed_join(many, one, key, spread_by, "left")
+
+
 def matching(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of a long `history`, unique in `keys`, that has the same keys as one of `rows`.
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.values import number
-from tillwatch.operators.reshape import long_form, stacked, summarize_columns
+from tillwatch.operators.reshape import as_numbers, long_form, stacked
 from tillwatch.operators.selection import RankedValues, select_ranks
 
-# Sketches are off by at most 1/SKETCH_ACCURACY of the ranks.
-SKETCH_ACCURACY = 5_000
+# An approximate quantile is off by at most this share of the ranks.
+RANK_ERROR = 0.0002
 
 
 class Quantiles(NamedTuple):
@@ -37,9 +37,7 @@ def exact_quantiles(
     def weights(n_present: int, n_missing: int) -> list[dict[int, float]]:
         return [_rank_weights(share, n_present, n_missing if filled else 0) for share in shares]
 
-    found = select_ranks(
-        long_form(rows, features), lambda *counts: set().union(*weights(*counts))
-    )
+    found = select_ranks(long_form(rows, features), lambda *counts: set().union(*weights(*counts)))
     quantiles = {}
     for position, name in enumerate(features):
         n_present, n_missing, at = found.get(position, RankedValues(0, 0, {}))
@@ -49,24 +47,30 @@ def exact_quantiles(
 
 
 def approximate_quantiles(
+    rows: DataFrame, features: Sequence[str], shares: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """Each feature's quantiles from one scan, by sketches that are merged as a tree."""
+    found = as_numbers(rows, features).approxQuantile(list(features), list(shares), RANK_ERROR)
+    return {name: each or [None] * len(shares) for name, each in zip(features, found, strict=True)}
+
+
+def quantile_estimates(
     rows: DataFrame, features: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Quantile estimates per feature and percent from mergeable sketches, in a single scan."""
-    shares = [percent / 100 for percent in percents]
-    sketches = summarize_columns(
-        rows,
-        features,
-        lambda name: {
-            "feature": F.lit(name),
-            "n_values": F.count(number(name)),
-            "estimates": F.percentile_approx(number(name), shares, SKETCH_ACCURACY),
-        },
-    )
-    per_percent = stacked(
-        {"percent": F.lit(percent), "estimate": F.get("estimates", index)}
-        for index, percent in enumerate(percents)
+    """One `estimate` per feature and percent, beside the feature's exact number of values."""
+    estimates = approximate_quantiles(rows, features, [percent / 100 for percent in percents])
+    return rows.agg(
+        stacked(
+            {
+                "feature": F.lit(name),
+                "percent": F.lit(percent),
+                "n_values": F.count(number(name)),
+                "estimate": F.lit(estimate).cast("double"),
+            }
+            for name in features
+            for percent, estimate in zip(percents, estimates[name], strict=True)
+        )
     )
-    return sketches.select("*", per_percent).select("feature", "percent", "n_values", "estimate")
 
 
 def _rank_weights(share: float, n_present: int, n_medians: int) -> dict[int, float]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs.profiling import write_profile
 from tillwatch.operators import correlation, missingness, outliers, profile
-from tillwatch.operators.quantiles import approximate_quantiles
+from tillwatch.operators.quantiles import quantile_estimates
 from tillwatch.schema import MODEL_INPUTS, NON_FLAG_FEATURES, QUANTITIES
 from tillwatch.session import scratch_folder
 from tillwatch.sources.store import read_transactions
@@ -80,4 +80,4 @@ def iqr_outlier_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """The quartiles of the numeric features from a single scan, off by at most 0.02% in rank."""
-    return approximate_quantiles(read_transactions(spark, folder), QUANTITIES, [25, 50, 75])
+    return quantile_estimates(read_transactions(spark, folder), QUANTITIES, [25, 50, 75])

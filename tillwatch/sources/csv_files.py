@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import lookup_join
 from tillwatch.session import materialize
 from tillwatch.sources.files import Location
 
@@ -24,11 +25,12 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv*") -> Dat
         )
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
+    block_id = F.concat_ws(":", "block", "file_name").alias("block_id")
+    shifts = (
         lines.groupBy("file_name", "block")
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
-        .select("file_name", "block", (lines_so_far - F.col("last")).alias("shift"))
+        .select(block_id, (lines_so_far - F.col("last")).alias("shift"))
     )
-    return lines.join(blocks, ["file_name", "block"]).selectExpr(
+    return lookup_join(lines.select("*", block_id), shifts, "block_id", "position").selectExpr(
         "file_name", "position + shift AS line_no", "line_text"
     )

@@ -11,7 +11,7 @@ from tillwatch.operators.drift import with_verdict
 from tillwatch.operators.messages import decode, distinct_messages, well_formed
 from tillwatch.operators.period_distances import jensen_shannon_by_period
 from tillwatch.operators.predictions import BUCKETS, latest_predictions, request_histogram
-from tillwatch.operators.reshape import local_table, value_counts
+from tillwatch.operators.reshape import local_table, stacked, value_counts
 from tillwatch.schema import CATEGORICAL
 from tillwatch.session import materialize
 from tillwatch.sources.store import Store
@@ -29,8 +29,18 @@ CATEGORY_DRIFT = "category_drift"
 def start_outcome_counters(
     store: Store, predictions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Publish the running number of predictions per decision after every batch."""
-    counts = predictions.groupBy("predicted_fraud").agg(F.count("*").alias("n_predictions"))
+    """Publish the running number of predictions per decision after every batch.
+
+    Both totals are one row of state; grouping would keep a state store per shuffle partition.
+    """
+    per_decision = stacked(
+        {
+            "predicted_fraud": F.lit(decision),
+            "n_predictions": F.count_if(F.col("predicted_fraud") == decision),
+        }
+        for decision in (False, True)
+    )
+    counts = predictions.agg(per_decision).where("n_predictions > 0")
     table = store.table(OUTCOME_COUNTS)
     table.create(counts.schema)
     return start_stream(store, OUTCOME_COUNTS, counts, table.replace, every, "complete")
@@ -74,6 +84,7 @@ def start_category_drift(store: Store, topic: Topic, every: str | None = None) -
     """Track per day how far the messages' categorical features are from the stored transactions.
 
     Value counts per day are the state; each batch measures again only the days that it touched.
+    A topic that redelivers also has its message keys kept, since no message counts as too late.
     """
     baseline = materialize(value_counts(store.read("raw_transactions"), CATEGORICAL))
     messages = well_formed(decode(topic.read_stream()))
