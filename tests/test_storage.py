@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import samples
@@ -53,6 +54,18 @@ def test_a_write_that_fails_half_way_leaves_the_table_as_it_was(spark, store):
     assert column(table.read(), "id") == [0, 1, 2]
 
 
+def test_tasks_that_die_half_way_and_rerun_repeat_no_row_or_id(spark, store):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    rows = frame(spark, "predictions", [prediction(0, n) for n in range(40)]).drop("id")
+    store.table("predictions").append(rows.mapInArrow(die_at_first, rows.schema))
+    assert column(store.read("predictions"), "transaction_id") == list(range(40))
+    assert column(store.read("predictions"), "id") == list(range(1, 41))
+
+
 def test_a_repeated_mark_is_written_once(spark, store):
     table = store.table("numbers")
     for number, mark in enumerate([Mark("a", 0), Mark("a", 0), Mark("b", 0), Mark("a", 1)]):

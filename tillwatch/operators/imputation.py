@@ -6,6 +6,7 @@ and applied unchanged to validation rows, test rows and live traffic.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 class Filling(NamedTuple):
-    """How a feature's missing values are replaced, and how many there were to learn from."""
+    """How a feature's missing values are replaced, and how many of them there are."""
 
     feature: str
     strategy: str
@@ -33,9 +34,9 @@ class Filling(NamedTuple):
 def learn_fillings(rows: DataFrame, by_median: Sequence[str] = CONTINUOUS) -> list[Filling]:
     """Each feature's exact median, or else its smallest most frequent value."""
     by_count = [name for name in FEATURES if name not in by_median]
-    lessons = [(_medians, by_median), (_most_frequent, by_count)]
-    learned = in_parallel(rows.sparkSession, lambda lesson: lesson[0](rows, lesson[1]), lessons)
-    fillings = [filling for part in learned for filling in part]
+    strategies = partial(_medians, rows, by_median), partial(_most_frequent, rows, by_count)
+    medians, most_frequent = in_parallel(rows.sparkSession, lambda learn: learn(), strategies)
+    fillings = medians + most_frequent
     for filling in fillings:
         if filling.fill_value is None:
             log.warning("Feature %s has no values to learn from and stays missing", filling.feature)
@@ -96,7 +97,8 @@ def _medians(rows: DataFrame, features: Sequence[str]) -> list[Filling]:
 
 
 def _most_frequent(rows: DataFrame, features: Sequence[str]) -> list[Filling]:
-    summary = value_counts(rows, features).groupBy("feature").agg(
+    counts = value_counts(rows, features)
+    summary = counts.groupBy("feature").agg(
         F.expr("min(if(value IS NULL, NULL, struct(-count, value))).value"),
         F.expr("sum(if(value IS NULL, count, 0))"),
     )

@@ -5,12 +5,12 @@ a wanted rank. Two scans usually do, and a trillion distinct values take about f
 counts leave the tasks, and their number doesn't grow with the table.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.reshape import local_table
@@ -29,9 +29,10 @@ class RankedValues(NamedTuple):
 
 class _Cell(NamedTuple):
     group: int
+    low: float
+    high: float
+    n: int
     first_rank: int
-    low: float | None = None
-    high: float | None = None
 
 
 def select_ranks(
@@ -43,40 +44,42 @@ def select_ranks(
     Ranks beyond a group's end, and groups without rows, are left out.
     """
     values = values.toDF("group", "value").withColumn("cell", _magnitude("value"))
-    found, wanted, searched = {}, {}, []
-    for group, cells in _count_cells(values, "group").items():
-        present = [cell for cell in cells if cell[0] is not None]
-        n_present, n_rows = (sum(n for _, _, n in part) for part in (present, cells))
-        found[group] = RankedValues(n_present, n_rows - n_present, {})
-        wanted[group] = sorted(set(ranks(n_present, n_rows - n_present)))
-        searched.append((_Cell(group, 0), present))
-
-    while searched:
-        undecided = set()
-        for (group, first, *_), cells in searched:
-            for low, high, n in cells:
-                for rank in _within(wanted[group], first, first + n):
-                    if low == high or rank in (first, first + n - 1):
-                        found[group].at[rank] = low if rank == first else high
-                    else:
-                        undecided.add(_Cell(group, first, low, high))
-                first += n
-        searched = _divide(values, sorted(undecided))
-    return found
+    n_present, n_missing, cells = Counter(), Counter(), []
+    counts = _count_cells(values, "group").toArrow().sort_by("low").to_pydict()
+    for group, low, high, n in zip(*counts.values(), strict=True):
+        if low is None:
+            n_missing[group] = n
+        else:
+            cells.append(_Cell(group, low, high, n, n_present[group]))
+            n_present[group] += n
+    found = {g: RankedValues(n_present[g], n_missing[g], {}) for g in n_present | n_missing}
+    wanted = {g: sorted(set(ranks(n_present[g], n_missing[g]))) for g in found}
+
+    while True:
+        undecided = defaultdict(list)
+        for cell in cells:
+            first, last = cell.first_rank, cell.first_rank + cell.n - 1
+            for rank in _between(wanted[cell.group], first, last):
+                if cell.low == cell.high or rank in (first, last):
+                    found[cell.group].at[rank] = cell.low if rank == first else cell.high
+                else:
+                    undecided[cell].append(rank)
+        if not undecided:
+            return found
+        cells = _divide(values, undecided)
 
 
 def with_part(rows: DataFrame, key: str, bounds: Sequence[int], name: str) -> DataFrame:
     """Add the number of ascending `bounds` that `key` has reached, by binary search."""
-    listed = f"array({', '.join(f'{bound}L' for bound in bounds)})"
     rows = rows.withColumn(name, F.lit(0))
     for step in (2**bit for bit in reversed(range(len(bounds).bit_length()))):
-        reached = f"{key} >= get({listed}, {name} + {step - 1})"
+        reached = f"{key} >= get({_long_array(bounds)}, {name} + {step - 1})"
         rows = rows.withColumn(name, F.expr(f"{name} + if({reached}, {step}, 0)"))
     return rows
 
 
-def _within(ranks: Sequence[int], start: int, stop: int) -> Sequence[int]:
-    return ranks[bisect_left(ranks, start) : bisect_left(ranks, stop)]
+def _between(ranks: Sequence[int], first: int, last: int) -> Sequence[int]:
+    return ranks[bisect_left(ranks, first) : bisect_right(ranks, last)]
 
 
 def _magnitude(name: str) -> Column:
@@ -86,31 +89,30 @@ def _magnitude(name: str) -> Column:
     return F.expr(f"if({name} = 0, 0, int(signum({name})) * int({level}))")
 
 
-def _divide(values: DataFrame, cells: Sequence[_Cell]) -> list[tuple[_Cell, list[tuple]]]:
-    """Count the values in equal parts of each cell. There is at most one cell per wanted rank."""
-    if not cells:
-        return []
+def _divide(values: DataFrame, ranks_by_cell: Mapping[_Cell, Sequence[int]]) -> list[_Cell]:
+    """Cut each cell into equally wide parts, and return those that hold one of the ranks."""
     kind = dict(values.dtypes)["value"]
-    listed = local_table(
-        values.sparkSession,
-        [(number, cell.group, cell.low, cell.high) for number, cell in enumerate(cells)],
-        f"parent int, group int, low {kind}, high {kind}",
-    )
-    parts = (
+    schema = f"group int, low {kind}, high {kind}, n bigint, first_rank bigint"
+    listed = local_table(values.sparkSession, ranks_by_cell, schema)
+    inside = (
         values.join(F.broadcast(listed.withColumn("cell", _magnitude("low"))), ["group", "cell"])
         .where("value >= low AND value <= high")
         .withColumn("cell", F.expr(f"int((value - low) / (high - low) * {_CELLS_PER_DIVISION})"))
     )
-    return [(cells[number], found) for number, found in _count_cells(parts, "parent").items()]
+    ranks = _long_array(rank for each in ranks_by_cell.values() for rank in each)
+    so_far = F.sum("n").over(Window.partitionBy("group", "first_rank").orderBy("low"))
+    parts = (
+        _count_cells(inside, "group", "first_rank")
+        .withColumn("first_rank", F.col("first_rank") + so_far - F.col("n"))
+        .where(f"exists({ranks}, rank -> first_rank <= rank AND rank < first_rank + n)")
+    )
+    return [_Cell(*row) for row in parts.select(*_Cell._fields).collect()]
 
 
-def _count_cells(values: DataFrame, parent: str) -> dict[int, list[tuple]]:
-    """Per `parent`, the lowest value, highest value and row count of each `cell`, ascending."""
-    counts = values.groupBy(parent, "cell").agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
-    )
-    cells = defaultdict(list)
-    columns = counts.drop("cell").toArrow().sort_by("low").to_pydict().values()
-    for number, *cell in zip(*columns, strict=True):
-        cells[number].append(cell)
-    return cells
+def _count_cells(values: DataFrame, *keys: str) -> DataFrame:
+    extent = F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
+    return values.groupBy(*keys, "cell").agg(*extent).drop("cell")
+
+
+def _long_array(numbers: Iterable[int]) -> str:
+    return f"array({', '.join(f'{number}L' for number in numbers)})"

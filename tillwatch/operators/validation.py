@@ -56,7 +56,7 @@ def with_violations(transactions: DataFrame) -> DataFrame:
     for name in sorted(FEATURES):
         value, (low, high) = number(name), ALLOWED_RANGES.get(name, _UNBOUNDED)
         check = F.when(value.isNull(), f"{name}:missing")
-        check = check.when(~F.col(name).cast("double").between(low, high), f"{name}:out_of_range")
+        check = check.when(~value.between(low, high), f"{name}:out_of_range")
         if name == "velocity_score":
             check = check.when(value == -1, f"{name}:zero_divisor")
         checks.append(check)

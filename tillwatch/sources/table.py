@@ -29,7 +29,12 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table after a write. Number 0 is the state before any."""
+    """The state of a table after a write. Number 0 is the state before any.
+
+    The table's rows lie in the commits from `first_live` to `number`, where 0 stands for the seed.
+    `last_id` is the largest id if that is known, `key` is set by upserts, and `marks` holds the
+    position of every writer that has left one.
+    """
 
     number: int = 0
     first_live: int = 0
