@@ -110,6 +110,13 @@ def test_history_lookups_agree_with_and_without_a_broadcast(spark, monkeypatch,
     assert tuples(looked_up) == tuples(history.join(partners, "id", "left"))
 
 
+def test_scattered_and_extreme_keys_are_all_found_in_the_history(spark):
+    keys = [-(2**63), -(10**12), -(10**9), -3, 0, 1, 50, 10**6, 10**15, 2**63 - 1]
+    rows = local_table(spark, zip("jihgfedcba", keys), "name string, key bigint")
+    assert joins.absent_from(rows, rows, ["name", "key"]).isEmpty()
+    assert joins.matching(rows, rows.limit(0), ["name", "key"]).isEmpty()
+
+
 def test_each_point_finds_its_interval_however_long_that_is(spark):
     firsts = [0, 1, 2, 70, 5_000, 2**40, 2**40 + 1, 2**62]
     lasts = [first - 1 for first in firsts[1:]] + [2**62 + 5]

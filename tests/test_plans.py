@@ -6,6 +6,7 @@ import pytest
 
 from tillwatch.models.registry import Registry
 from tillwatch.models.scoring import score
+from tillwatch.operators.joins import absent_from
 from tillwatch.operators.messages import decode, well_formed
 from tillwatch.operators.predictions import unscored
 from tillwatch.plans.catalog import QUERIES
@@ -58,6 +59,13 @@ def test_a_small_backlog_is_fetched_by_id_range_without_a_shuffle(store, plan_of
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_an_old_probe_id_does_not_widen_the_scan_of_the_history(spark, store, plan_of):
+    batch = spark.range(900, 950).union(spark.range(7, 8)).toDF("transaction_id")
+    plan = plan_of(absent_from(batch, store.read("predictions"), ["transaction_id"]))
+    assert "LessThanOrEqual(transaction_id,7)" in plan
+    assert "GreaterThanOrEqual(transaction_id,900)" in plan
+
+
 def test_filters_repeat_neither_the_parsing_nor_the_model(store, plan_of):
     scored = score(well_formed(decode(store.read("topic_messages"))), Registry(store).load())
     plan = plan_of(scored.where("predicted_fraud"))

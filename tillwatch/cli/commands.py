@@ -290,10 +290,7 @@ def stream_latest(store: Store, given: Namespace) -> None:
     _follow(monitors.start_latest_predictions(store, _prediction_stream(store), given.every))
 
 
-@_command(
-    option("query", "one of: %(choices)s", choices=QUERIES, metavar="query"),
-    option("--output", "a new folder for the whole result as Parquet"),
-)
+@_command(options.query, option("--output", "a new folder for the whole result as Parquet"))
 def query(store: Store, given: Namespace) -> DataFrame | None:
     """Run a ready-made query on a store, snapshot or folder of exports, without changing it."""
     result = QUERIES[given.query](store.spark, store.root.path)

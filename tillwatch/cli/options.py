@@ -1,6 +1,6 @@
 """Groups of options that several commands share, and what is built from their values."""
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
@@ -16,6 +16,7 @@ from tillwatch.models.search import (
     frugal_search,
     random_search,
 )
+from tillwatch.plans.catalog import QUERIES
 from tillwatch.sources.store import Store
 from tillwatch.sources.topic import FolderTopic, KafkaTopic, Topic
 
@@ -98,6 +99,14 @@ def chosen_check(given: Namespace) -> DriftCheck:
     )
 
 
+def query(parser: ArgumentParser) -> None:
+    """Which ready-made query to run. The help lists what each of them answers."""
+    parser.add_argument("query", choices=QUERIES, metavar="query", help="one of those below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    summaries = (f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+    parser.epilog = "\n".join(["queries:", *summaries])
+
+
 def run_id(parser: ArgumentParser) -> None:
     """Which run this is."""
     parser.add_argument("--run-id", help="a run that is started again under its id resumes")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.values import finite, number
 from tillwatch.schema import FEATURES
 
+# An amount above the first is high, and a customer below the second is young.
 HIGH_AMOUNT = 200
 YOUNG_AGE = 25
 

@@ -15,8 +15,10 @@ from tillwatch.operators.reshape import computed_once
 from tillwatch.operators.validation import parse_requests
 from tillwatch.schema import FEATURES
 
+# A transaction is flagged from this probability on.
 THRESHOLD = 0.5
 STORED_DECIMALS = 4
+# The HTTP status of an answered and of a rejected request.
 STATUS_OK = 200
 STATUS_REJECTED = 422
 

@@ -1,14 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import materialize
 
 HOT_KEY_SHARE = 0.01
 MAX_BROADCAST_KEYS = 1_000_000
+_MAX_RANGES = 4
 _BITS_PER_LEVEL = 6
 
 
@@ -82,10 +85,28 @@ def _narrowed(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple
     Only the rows' key ranges are read, which Parquet statistics turn into skipped files. If the
     rows are few, their keys are broadcast too.
     """
-    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
-    n_rows, *bounds = rows.agg(F.count("*"), *ranges).first()
-    for key, (low, high) in zip(keys, bounds, strict=True):
-        history = history.where(F.col(key).between(low, high))
+    n_rows, in_range = _key_ranges(rows, keys)
     if n_rows > MAX_BROADCAST_KEYS:
-        return history, False
-    return history.join(F.broadcast(rows.select(*keys)), list(keys), "semi"), True
+        return history.where(in_range), False
+    return history.where(in_range).join(F.broadcast(rows.select(*keys)), list(keys), "semi"), True
+
+
+def _key_ranges(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """The number of rows, and a condition of a few ranges that holds for all of their keys.
+
+    The ranges leave out the widest gaps in the last key, a number. One old id in a batch of new
+    ones, such as a probe's, then doesn't bring the whole history between them into the scan.
+    """
+    magnitude = F.expr(f"int(4 * signum({keys[-1]}) * log1p(abs(double({keys[-1]}))))")
+    extent = F.struct(*map(F.min, keys)).alias("low"), F.struct(*map(F.max, keys)).alias("high")
+    bands = rows.groupBy(magnitude).agg(F.count("*").alias("n"), *extent).collect()
+    bands.sort(key=lambda band: band.low[-1])
+    gaps = {n: bands[n].low[-1] - bands[n - 1].high[-1] for n in range(1, len(bands))}
+    cuts = sorted({0, *nlargest(_MAX_RANGES - 1, gaps, key=gaps.get), len(bands)})
+
+    in_range = F.lit(False)
+    for start, stop in pairwise(cuts):
+        in_range |= F.col(keys[-1]).between(bands[start].low[-1], bands[stop - 1].high[-1])
+    for n, key in enumerate(keys[:-1] if bands else ()):
+        in_range &= F.col(key).between(min(b.low[n] for b in bands), max(b.high[n] for b in bands))
+    return sum(band.n for band in bands), in_range

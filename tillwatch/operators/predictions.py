@@ -17,6 +17,7 @@ from tillwatch.schema import LABEL, STORED_FEATURES, TRANSACTIONS
 from tillwatch.session import materialize
 
 SCORE_COLUMNS = ("fraud_probability", "predicted_fraud", "threshold", "model_version")
+# How far back the drift check looks, and the size of its quick samples.
 LOOKBACK = timedelta(days=7)
 SAMPLE_ROWS = 5_000
 # Upper bounds of the cumulative probability histogram.
