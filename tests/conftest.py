@@ -16,13 +16,15 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Small inputs stay split over several tasks, as large ones would be.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        # Thousands of tiny queries spend most of their time compiling and loading classes.
+        # Thousands of tiny queries spend most of their time on set-up, which these shorten.
+        "spark.broadcast.blockSize": "256k",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",

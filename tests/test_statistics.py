@@ -98,7 +98,7 @@ def test_tied_scores_count_as_one_step(spark):
     assert list(measured) == pytest.approx([4, 2, 3.5 / 4, (1 + 2 / 3) / 2])
 
 
-@pytest.mark.parametrize("tables", ["medium", "flat", "empty"])
+@pytest.mark.parametrize("tables", ["medium", "odd", "flat", "empty"])
 def test_estimated_quartiles_lie_near_their_rank(spark, folders, tables):
     values = features_of(folders[tables])
     estimates = tuples(QUERIES["approx_feature_quartiles"](spark, folders[tables]))
@@ -108,7 +108,7 @@ def test_estimated_quartiles_lie_near_their_rank(spark, folders, tables):
         assert_near_rank(values[feature], estimate, percent / 100)
 
 
-@pytest.mark.parametrize("tables", ["medium", "flat"])
+@pytest.mark.parametrize("tables", ["medium", "odd", "flat"])
 def test_estimated_medians_fill_only_the_gaps(spark, folders, tables):
     values = features_of(folders[tables])[list(CONTINUOUS)]
     filled = QUERIES["approx_median_imputation"](spark, folders[tables]).toPandas()
@@ -121,7 +121,7 @@ def test_estimated_medians_fill_only_the_gaps(spark, folders, tables):
             assert_near_rank(values[name], fill_value, 0.5)
 
 
-@pytest.mark.parametrize("tables", ["medium", "flat", "empty"])
+@pytest.mark.parametrize("tables", ["medium", "odd", "flat", "empty"])
 def test_estimated_ranking_metrics_are_within_their_tolerance(spark, folders, tables):
     exact = run_sql(sql.statement("evaluate_registered_models"), folders[tables]).to_pylist()
     (live,) = (row for row in exact if row["is_live"])
