@@ -60,6 +60,7 @@ class Publisher:
             return unscored(self._transactions.read(loaded), predictions)
         waiting = _without(self._backlog, self._predictions.appended_since(self._scored, scored))
         arrived = _without(self._transactions.appended_since(self._loaded, loaded), predictions)
+        # Every union adds partitions, which would pile up over the polls.
         n_cores = waiting.sparkSession.sparkContext.defaultParallelism
         return waiting.union(arrived).coalesce(n_cores)
 
