@@ -35,7 +35,8 @@ def test_scores_are_the_weighted_vote_of_the_nearest_examples(spark, examples, m
     for doc_id, vector in enumerate(quality.embed(pa.array(texts), model)):
         cosines = [float(np.dot(vector, example)) for example in model.vectors]
         nearest = sorted(zip(cosines, model.labels, strict=True))[-5:]
-        expected = sum(cosine * label for cosine, label in nearest) / sum(c for c, _ in nearest)
+        weights = [cosine**quality.SHARPNESS for cosine, _ in nearest]
+        expected = np.average([label for _, label in nearest], weights=weights)
         assert found[doc_id].score == pytest.approx(expected, abs=1e-8)
 
 

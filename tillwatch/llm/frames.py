@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,9 +87,27 @@ def columns_of(batch: pa.RecordBatch) -> Columns:
 def chunks(
     batch: pa.RecordBatch, n_bytes: int = CACHE_SIZED_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about `n_bytes` of text each. No text is ever cut."""
-    weights = from_bytes(batch[column]).lengths + _ROW_BYTES
-    return (batch[rows] for rows in blocks(weights, n_bytes))
+    """Slices of a batch with about `n_bytes` in a column of texts, or of lists of them."""
+    texts = batch[column]
+    if pa.types.is_list(texts.type):
+        edges = texts.offsets.to_numpy()
+        lengths = np.diff(from_bytes(texts.flatten()).offsets[edges - edges[0]])
+    else:
+        lengths = from_bytes(texts).lengths
+    return (batch[rows] for rows in blocks(lengths + _ROW_BYTES, n_bytes))
+
+
+def tables_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """A partition's rows in tables of `n_rows`; only the last one has fewer."""
+    pending, n_pending = [], 0
+    for batch in batches:
+        pending, n_pending = [*pending, batch], n_pending + batch.num_rows
+        while n_pending >= n_rows:
+            table = pa.Table.from_batches(pending)
+            yield table[:n_rows]
+            pending, n_pending = table[n_rows:].to_batches(), n_pending - n_rows
+    if n_pending:
+        yield pa.Table.from_batches(pending)
 
 
 def map_batches(

@@ -44,6 +44,8 @@ class PieceModel(NamedTuple):
     glued: np.ndarray
     # By byte: its fallback piece.
     byte_ids: np.ndarray
+    # Whether the piece starts with a word mark.
+    opens_word: np.ndarray
     # What each id decodes to, as bytes and offsets.
     surfaces: np.ndarray
     surface_offsets: np.ndarray
@@ -88,6 +90,7 @@ def parse_model(content: bytes) -> PieceModel:
         longest=max(map(len, ordinary)),
         glued=_glued_bytes(list(ordinary)),
         byte_ids=np.array([byte_ids[code] for code in range(256)], np.int32),
+        opens_word=np.array([text in ordinary and text.startswith(" ") for text in texts]),
         surfaces=surfaces.values,
         surface_offsets=surfaces.offsets,
         merges=_merge_histories(ordinary, ranks) if is_bpe else np.empty((0, 0, 3), np.int32),

@@ -1,7 +1,7 @@
 """A quality classifier: the nearest labelled documents in a latent-semantic space vote.
 
 A text is a bag of hashed terms: its words, pairs of word shapes (case, digits, punctuation and
-length), and whether each word trigram has occurred before. Term weights are reduced by a
+length), and whether words and trigrams repeat earlier ones. Term weights are reduced by a
 truncated singular value decomposition (Deerwester et al., 1990).
 """
 
@@ -21,11 +21,13 @@ from tillwatch.llm.tokens import BY_WHITE_SPACE, GOLDEN, mix, shingles, split_wo
 MAX_EXAMPLES = 10_000
 DIMENSIONS = 48
 NEIGHBOURS = 15
+# A vote weighs its cosine to this power, so that a few close examples outvote many distant ones.
+SHARPNESS = 16
 KEEP_FROM = 0.3
 UNDECIDED = 0.5
 
 _WORD_TERMS, _SHAPE_TERMS, _SHAPE_PAIR_TERMS = 254, 256, 256
-_N_TERMS = _WORD_TERMS + _SHAPE_TERMS + _SHAPE_PAIR_TERMS + 2
+_N_TERMS = _WORD_TERMS + _SHAPE_TERMS + _SHAPE_PAIR_TERMS + 3
 _PRODUCTS_PER_BLOCK = 500_000
 # Similarities this close are ties, whatever order the arithmetic happened to take.
 _TIE = 1e-9
@@ -126,7 +128,7 @@ def _term_weights(texts: Ragged) -> np.ndarray:
         _hashed_counts(Ragged(hashes.values * GOLDEN, hashes.offsets), _WORD_TERMS),
         _hashed_counts(shapes, _SHAPE_TERMS),
         _hashed_counts(shingles(shapes, 2), _SHAPE_PAIR_TERMS),
-        _novelty_counts(shingles(hashes, 3)),
+        _novelty_counts(hashes),
     ]
     shares = [counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) for counts in kinds]
     return np.sqrt(np.hstack(shares)).astype(np.float16)
@@ -138,9 +140,12 @@ def _hashed_counts(terms: Ragged, n_terms: int) -> np.ndarray:
     return counts.reshape(-1, n_terms)
 
 
-def _novelty_counts(trigrams: Ragged) -> np.ndarray:
+def _novelty_counts(words: Ragged) -> np.ndarray:
+    """Per text: new trigrams, trigrams seen before, and words that repeat the previous word."""
+    trigrams, owners = shingles(words, 3), words.owners()
     n_new = trigrams.distinct().lengths
-    return np.column_stack([n_new, trigrams.lengths - n_new])
+    n_doubled = np.bincount(owners[~run_starts(words.values, owners)], minlength=len(n_new))
+    return np.column_stack([n_new, trigrams.lengths - n_new, n_doubled])
 
 
 def _latent_space(weights: np.ndarray, dimensions: int) -> np.ndarray:
@@ -169,7 +174,7 @@ def _vote(asked: np.ndarray, vectors: np.ndarray, labels: np.ndarray, k: int) ->
         cosines = asked[start : start + step] @ vectors.T
         floor = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _TIE, _TIE)
         chosen = np.flatnonzero(cosines >= floor)
-        (row, voter), say = np.divmod(chosen, len(labels)), cosines.ravel()[chosen]
+        (row, voter), say = np.divmod(chosen, len(labels)), cosines.ravel()[chosen] ** SHARPNESS
         firsts = np.flatnonzero(run_starts(row))
         in_favour = np.add.reduceat(say * labels[voter], firsts)
         scores[start + row[firsts]] = in_favour / np.add.reduceat(say, firsts)

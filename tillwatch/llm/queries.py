@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import decontamination, licenses, quality, tokenization
+from tillwatch.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    quality,
+    suffix_dedup,
+    tokenization,
+)
 from tillwatch.llm.license_templates import BASE_PHRASES
 from tillwatch.llm.tables import read_corpus_table
 
@@ -30,6 +39,37 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", "round_trip")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove all 400-byte strings that occur twice, and digest what is left of each document."""
+    cut = suffix_dedup.remove_repeats(read_corpus_table(spark, sf_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the article of every web page, without menus, adverts, comments and the like."""
+    pages = read_corpus_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    texts = html_extraction.extract_main_text(pages, html_extraction.default_extractor(spark))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document without the lines that nearly repeat an earlier line of the corpus."""
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Connect the documents that have 85% or more of their four-word shingles in common."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return jaccard_join.jaccard_components(docs, shingle_words=4, threshold=0.85)
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each document's words that lie in ten consecutive words of a benchmark item."""
     report = decontamination.contamination(

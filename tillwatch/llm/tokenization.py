@@ -104,10 +104,9 @@ def _decode(ids: pa.Array, model: PieceModel) -> list[str]:
     texts = Ragged(spelled.values, spelled.offsets[offsets]).to_strings()
     if not model.dummy_prefix:
         return texts
-    # The prefix is a word mark on the first piece that spells anything, never a fallback byte.
+    # The prefix is a word mark on the first piece that spells anything.
     openers = np.searchsorted(spelled.offsets, spelled.offsets[offsets[:-1]], "right") - 1
-    space_byte = model.byte_ids[ord(" ")]
     return [
-        text.removeprefix(" ") if text and flat[opener].as_py() != space_byte else text
+        text.removeprefix(" ") if text and model.opens_word[flat[opener].as_py()] else text
         for text, opener in zip(texts, openers.tolist(), strict=True)
     ]
