@@ -31,14 +31,15 @@ _PARTS = {
 _NEUTRAL_CLASSES = ("", "", "row", "col", "wrap", "container", "box", "c1", "x7f")
 
 
-def example_pages(spark: SparkSession, n_pages: int) -> DataFrame:
-    """`html` and its `main_text` for `n_pages` pages, the same ones on every call."""
+def example_pages(spark: SparkSession, n_pages: int, first_seed: int = 0) -> DataFrame:
+    """`html` and its `main_text` for `n_pages` pages, each of which depends only on its seed."""
 
     def draw(batch: pa.RecordBatch) -> Columns:
         pages = [_Page(seed) for seed in batch["id"].to_pylist()]
         return {"html": [page.html for page in pages], "main_text": ["\n".join(page.main) for page in pages]}
 
-    return frames.map_batches(spark.range(n_pages), draw, "html string, main_text string")
+    seeds = spark.range(first_seed, first_seed + n_pages)
+    return frames.map_batches(seeds, draw, "html string, main_text string")
 
 
 class _Page:
