@@ -84,7 +84,7 @@ def test_accuracy_on_generated_pages_that_it_has_not_seen(spark, extractor):
 
 def test_odd_pages(spark, extractor):
     long_article = "".join(f"<p>{prose(n, 60)}." for n in range(3000))
-    pages = [None, "", "<", "<p> </p>", "<script>", f"<article>{long_article}", "<div>" * 20_000 + "x"]
+    pages = [None, "", "<p", "<p> </p>", "<script>", f"<article>{long_article}", "<div>" * 20_000 + "x"]
     found = extract(spark, extractor, [*pages, pages[5]])
     assert found[:5] == [""] * 5 and found[6] in ("", "x")
     assert found[5] == found[7] == long_article[3:].replace("<p>", "\n")
