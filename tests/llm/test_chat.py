@@ -33,7 +33,7 @@ def test_the_best_branches_of_random_trees(spark):
 
 
 def test_cycles_orphans_and_repeated_or_missing_ids(spark):
-    rows = [(1, 1, 2, "user", "loop", 9.0), (1, 2, 1, "user", "loop", 9.0), (1, 3, 2, "user", "tail", 9.0)]
+    rows = [(1, n, parent, "user", "in a loop", 9.0) for n, parent in ((1, 2), (2, 1), (3, 2))]
     rows += [(1, 4, 99, "user", "orphan", None), *[(1, 5, 4, "assistant", "twice", 1.0)] * 2]
     rows += [(1, 5, 4, "assistant", "worse", 0.0), (1, None, 4, "user", "x", 9.0), (None,) * 6]
     (row,) = chat.format_reply_trees(local_table(spark, rows, MESSAGES), branches=5).collect()
@@ -46,12 +46,13 @@ def test_cycles_orphans_and_repeated_or_missing_ids(spark):
 
 def test_any_text_survives_the_round_trip(spark):
     choose, template = random.Random(11), chat.DEFAULT_TEMPLATE
-    pieces = [*template.controls, "\\", "<", "[", "<\\", "|im_end|>", "/s>", "$1", "\n", "é\U0001f600"]
+    pieces = [*template.controls, "\\", "<", "[", "<\\", "|im_end|>", "/s>", "$1", "\n"]
+    pieces.append("é\U0001f600")
     texts = ["".join(choose.choices(pieces, k=choose.randint(0, 8))) for _ in range(200)]
     texts += [*ODD_TEXTS, prose(1, 50_000)]
     roles = ["user", "assistant", "assistant", None, "tool<|im_sep|>"]
     rows = [(n % 30, n, choose.choice(roles), text) for n, text in enumerate(texts)]
-    rows += [(30, 0, "user", "a"), (30, 0, "user", "a"), (30, 0, "user", "b"), (30, None, "assistant", "c")]
+    rows += [*((30, 0, "user", text) for text in "aab"), (30, None, "assistant", "c")]
     turns = with_clashing_columns(local_table(spark, choose.sample(rows, len(rows)), TURNS))
     found = by_id(chat.read_back(chat.format_reply_trees(chat.turns_as_trees(turns))), "tree_id")
     for conversation in range(31):

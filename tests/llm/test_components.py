@@ -11,6 +11,7 @@ def test_a_long_path_a_hub_and_pairs_over_several_rounds(spark, monkeypatch):
     edges = [(n, n + 1) for n in range(400)]
     edges += [(1500, n) for n in range(1000, 1300)] * 2 + [(-n, -n - 1) for n in range(10, 60, 2)]
     random.Random(1).shuffle(edges)
-    found = dict(connected_components(local_table(spark, edges, "left bigint, right bigint")).collect())
+    graph = local_table(spark, edges, "left bigint, right bigint")
+    found = dict(connected_components(graph).collect())
     expected = dict.fromkeys(range(401), 0) | dict.fromkeys([*range(1000, 1300), 1500], 1000)
     assert found == expected | {-n: -(n | 1) for n in range(10, 60)}

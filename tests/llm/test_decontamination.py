@@ -61,7 +61,8 @@ def test_a_phrase_does_not_run_on_into_the_next_document(spark):
 
 
 def test_proximity_allows_words_between_but_keeps_the_order(spark):
-    texts = ["q red a green b blue q", "red a b green c blue", "green red blue", "red red green blue"]
+    texts = ["q red a green b blue q", "red a b green c blue"]
+    texts += ["green red blue", "red red green blue"]
     found = report(spark, documents(spark, texts), [(1, "red green blue")], slack=2)
     assert [(match.start, match.stop) for match in found[0].matches] == [(1, 6)]
     assert [found[n].n_hit for n in range(4)] == [5, 0, 0, 3]

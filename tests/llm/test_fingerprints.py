@@ -12,7 +12,8 @@ from tillwatch.operators.reshape import local_table
 def test_likeness_estimates_jaccard_similarity(spark):
     pairs = [(prose(n, 400), edited(prose(n, 400), n, 3 * n)) for n in range(40)]
     pairs += [(prose(1, 50_000), prose(1, 25_000)), ("Short  text", "short text"), ("a b", "b a")]
-    rows = local_table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = local_table(spark, numbered, "n int, a string, b string")
     signed = fingerprints.fingerprint_texts(with_clashing_columns(rows), {"a": "score", "b": "b"})
     found = by_id(signed.withColumn("alike", fingerprints.likeness("score", "b")), "n")
     errors = []

@@ -33,7 +33,8 @@ HAND_WRITTEN = {
         <div><h3>More</h3><ul>{LINKS}</ul></div></div><form><label>Mail</label><input></form>
         <div>{prose(7, 9)}</div>""",
     "table": f"""<form id="page"><table><tr><td><ul>{LINKS}</ul><td><h1>{STORY[0]}</h1>
-        {"<br><br>".join(STORY[1:])}<tr><td colspan=2><a href="/">{prose(7, 3)}</a></table></form>""",
+        {"<br><br>".join(STORY[1:])}<tr><td colspan=2>
+        <a href="/">{prose(7, 3)}</a></table></form>""",
 }
 
 
@@ -44,13 +45,15 @@ def extractor(spark):
 
 def extract(spark, extractor, pages):
     rows = with_clashing_columns(local_table(spark, enumerate(pages), "n int, html string"))
-    found = by_id(html_extraction.extract_main_text(rows.withColumnRenamed("node", "text"), extractor), "n")
+    rows = rows.withColumnRenamed("node", "text")
+    found = by_id(html_extraction.extract_main_text(rows, extractor), "n")
     return [found[n].text for n in range(len(pages))]
 
 
 def test_the_parser_mends_markup_and_decodes_references():
     page = """<title>no</title><script>var p = "</p><p>no";</script><!-- <p>no --><style>no</style>
-        <P title='a > b'>one&nbsp; <b>t</b>wo\n&amp &#x41;&lt;p&gt;<p>3 < 4<br>five<br> <br>six</span>
+        <P title='a > b'>one&nbsp; <b>t</b>wo\n&amp &#x41;&lt;p&gt;
+        <p>3 < 4<br>five<br> <br>six</span>
         <ul><li>seven<li><a href=x>eight</ul></div><svg/>nine<svg><text>no</text></svg><b"""
     blocks = ["one two & A<p>", "3 < 4 five", "six", "seven", "eight", "nine"]
     assert [text for text in parse_pages([page]).text if text] == blocks
@@ -84,13 +87,15 @@ def test_accuracy_on_generated_pages_that_it_has_not_seen(spark, extractor):
 
 def test_odd_pages(spark, extractor):
     long_article = "".join(f"<p>{prose(n, 60)}." for n in range(3000))
-    pages = [None, "", "<p", "<p> </p>", "<script>", f"<article>{long_article}", "<div>" * 20_000 + "x"]
+    pages = [None, "", "<p", "<p> </p>", "<script>", f"<article>{long_article}"]
+    pages.append("<div>" * 20_000 + "x")
     found = extract(spark, extractor, [*pages, pages[5]])
     assert found[:5] == [""] * 5 and found[6] in ("", "x")
     assert found[5] == found[7] == long_article[3:].replace("<p>", "\n")
     assert extract(spark, extractor, []) == []
+    unlabelled = local_table(spark, [("x", None)], "html string, main_text string")
     with pytest.raises(ValueError, match="no labelled page"):
-        html_extraction.fit_extractor(local_table(spark, [("x", None)], "html string, main_text string"))
+        html_extraction.fit_extractor(unlabelled)
 
 
 def test_the_query_on_the_sample_pages(spark, folders, extractor, monkeypatch):
@@ -98,6 +103,7 @@ def test_the_query_on_the_sample_pages(spark, folders, extractor, monkeypatch):
     found = by_id(queries.page_texts(spark, folders["medium"]), "page_id")
     for page in pq.read_table(f"{folders['medium']}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.S)[1]
-        blocks = (html.unescape(re.sub("<.*?>", " ", part)).split() for part in article.split("<p>"))
+        parts = (re.sub("<.*?>", " ", part) for part in article.split("<p>"))
+        blocks = (html.unescape(part).split() for part in parts)
         text = "\n".join(" ".join(words) for words in blocks if words)
         assert tuple(found[page["page_id"]]) == (page["page_id"], page["url"], text, len(text))

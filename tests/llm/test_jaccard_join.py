@@ -1,6 +1,7 @@
 """The grouped prefix join against a comparison of all pairs."""
 
 import random
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,19 +58,17 @@ def test_crowded_buckets_take_trial_rounds_and_tiles_and_lose_nothing(spark, mon
     monkeypatch.setattr("tillwatch.llm.jaccard_join.MAX_COMMON", 9)
     monkeypatch.setattr("tillwatch.llm.linking.TRIAL_PARTNERS", (3,))
     monkeypatch.setattr("tillwatch.llm.linking.TILE_ENTRIES", 8)
-    choose = random.Random(9)
-    texts = [" ".join(choose.sample("abcdefghijklmnopqr", choose.randint(7, 10))) for _ in range(200)]
+    choose, words = random.Random(9), "abcdefghijklmnopqr"
+    texts = [" ".join(choose.sample(words, choose.randint(7, 10))) for _ in range(200)]
     assert_exact(spark, texts, 1, 80)
 
 
 def test_a_large_family_needs_about_one_comparison_per_member(spark, monkeypatch):
-    verify, counts = linking._verified, []
-    monkeypatch.setattr(
-        linking, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest)
-    )
+    verify = mock.Mock(wraps=linking._verified)
+    monkeypatch.setattr(linking, "_verified", verify)
     docs = documents(spark, [edited(prose(1, 200), seed, seed % 2) for seed in range(1000)])
     assert {row.component_id for row in jaccard_components(docs).collect()} == {0}
-    assert sum(counts) < 5000
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 5000
 
 
 def test_missing_and_repeated_ids_and_empty_tables(spark):
@@ -82,6 +81,7 @@ def test_missing_and_repeated_ids_and_empty_tables(spark):
 
 def test_the_query_on_the_sample_corpus(spark, folders):
     docs = pq.read_table(f"{folders['small']}/documents.parquet").sort_by("doc_id").to_pydict()
-    found, sets = by_id(queries.similar_documents(spark, folders["small"])), word_sets(docs["text"], 4)
+    found = by_id(queries.similar_documents(spark, folders["small"]))
+    sets = word_sets(docs["text"], 4)
     for doc_id, shingles, first in zip(docs["doc_id"], sets, components_of(sets, 85), strict=True):
         assert tuple(found[doc_id]) == (doc_id, len(shingles), docs["doc_id"][first])

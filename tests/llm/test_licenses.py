@@ -38,7 +38,7 @@ def test_exact_phrases_match_at_every_place(spark, monkeypatch, max_broadcast):
 
 def test_an_edited_notice_is_found_across_diagonals(spark):
     notice = next(template for template in NOTICES if template.label == "mit")
-    changed = notice.text.replace("hereby ", "").replace("any person", "any natural or legal person")
+    changed = notice.text.replace("hereby ", "").replace("any person", "any real or legal person")
     scrambled = " ".join(random.Random(3).sample(notice.text.split(), 29))
     texts = [f"{prose(1, 40)} {changed} {prose(2, 40)}", notice.text, notice.text[:60], scrambled]
     found = by_id(scan_licenses(documents(spark, texts)))
@@ -65,7 +65,8 @@ def test_the_query_on_the_sample_corpus(spark, folders):
         row, base = found[doc["doc_id"]], places(doc["text"], BASE_PHRASES)
         starts, labels = [start for start, _ in base], {label for _, label in base}
         assert (row.n_base, row.base_labels) == (len(base), ",".join(sorted(labels)))
-        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
+        assert row.first_word == min(starts, default=None)
+        assert row.last_word == max(starts, default=None)
         assert labels <= set(row.labels.split(","))
         assert ("mit" in row.labels.split(",")) == ("mit license" in doc["text"].lower())
         assert row.score == bool(row.labels)

@@ -10,7 +10,8 @@ from tillwatch.llm.line_dedup import dedup_lines
 
 def brute_force(texts):
     split = [[] if text is None else text.split("\n") for text in texts]
-    places = [(n, k) for n, lines in enumerate(split) for k, line in enumerate(lines) if line.strip()]
+    places = [(n, k) for n, lines in enumerate(split) for k in range(len(lines))]
+    places = [(n, k) for n, k in places if split[n][k].strip()]
     lines = [split[n][k] for n, k in places]
     sets = [{line[n : n + 5] for n in range(max(len(line) - 4, 1))} for line in lines]
     firsts = components_of(sets, 80)
@@ -24,7 +25,8 @@ def test_exact_near_and_chained_lines_and_odd_rows(spark):
     chain = [prose(1, 30)]
     for seed in range(10):
         chain.append(edited(chain[-1], seed, 1))
-    texts = [f"{prose(2, 9)}\n{prose(n, 20)}\n\n{edited(prose(3, 40), n, n % 9)}" for n in range(10, 70)]
+    header, footer = prose(2, 9), prose(3, 40)
+    texts = [f"{header}\n{prose(n, 20)}\n\n{edited(footer, n, n % 9)}" for n in range(10, 70)]
     texts += [*chain[::2], "\n".join(chain[1::2]), "ab\nab\nabc\n \n ", *ODD_TEXTS, *ODD_TEXTS]
     texts += [prose(4, 20_000), edited(prose(4, 20_000), 1, 20) + "\nend"]
     docs = with_clashing_columns(documents(spark, texts)).withColumnRenamed("score", "n_lines")

@@ -89,6 +89,7 @@ def test_the_query_on_the_sample_corpus(spark, folders):
     docs = pq.read_table(f"{folders['small']}/documents.parquet").to_pydict()
     found = by_id(queries.repeated_passages(spark, folders["small"]))
     assert any(row.n_removed for row in found.values())
-    for doc_id, (size, spans, kept) in zip(docs["doc_id"], brute_force(docs["text"], 400), strict=True):
+    expected = brute_force(docs["text"], 400)
+    for doc_id, (size, spans, kept) in zip(docs["doc_id"], expected, strict=True):
         digest = hashlib.sha256(kept).hexdigest()
         assert tuple(found[doc_id]) == (doc_id, size, size - len(kept), len(spans), digest)

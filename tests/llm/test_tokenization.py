@@ -35,7 +35,7 @@ def unigram_model(scores, trainer=b"\x18\x01\x98\x02\x01"):
     pieces = [("<unk>", 0, 2), *((f"<0x{code:02X}>", 0, 6) for code in range(256))]
     pieces += [(text, score, 1) for text, score in scores.items()]
     entries = (
-        message(1, message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        message(1, message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for text, score, kind in pieces
     )
     return b"".join(entries) + message(2, trainer) + message(3, message(1, b"identity"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.llm import frames
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import Columns, columns_of, map_texts
 from tillwatch.llm.reply_trees import best_paths
 
 _READ_BACK = "turns array<struct<role string, text string>>, loss_text string"
@@ -52,6 +52,11 @@ class ChatTemplate:
         """The inverse of `escape`."""
         return re.sub(r"\\(\\?)", r"\1", written)
 
+    def parse(self, formatted: str) -> list[tuple[str, ...]]:
+        """The role and text of each turn of a formatted conversation."""
+        turns = (turn.removeprefix(self.opening) for turn in formatted.split(self.closing)[:-1])
+        return [tuple(map(self.unescape, turn.split(self.separator))) for turn in turns]
+
 
 DEFAULT_TEMPLATE = ChatTemplate()
 
@@ -95,7 +100,8 @@ def format_reply_trees(
     unique = frames.stash(unique.select(*keys, "content.*"), "messages")
 
     branch = ["tree_id", "branch", "branch_score"]
-    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
+    role = template.escape(F.col("role"))
+    head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     turns = (
         best_paths(unique, branches)
         .join(unique, keys)
@@ -129,12 +135,10 @@ def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
     def parse(chunk: pa.RecordBatch) -> Columns:
         turns, learned = [], []
         for row in chunk.select(["text", "loss_spans"]).to_pylist():
-            written = row["text"].split(template.closing)[:-1]
-            parts = (turn.removeprefix(template.opening).split(template.separator) for turn in written)
-            turns.append([tuple(map(template.unescape, pair)) for pair in parts])
+            turns.append(template.parse(row["text"]))
             masked = (row["text"][span["start"] : span["stop"]] for span in row["loss_spans"])
             learned.append("".join(map(template.unescape, masked)))
-        return frames.columns_of(chunk) | {"turns": turns, "loss_text": learned}
+        return columns_of(chunk) | {"turns": turns, "loss_text": learned}
 
     schema = StructType([*formatted.schema.fields, *StructType.fromDDL(_READ_BACK).fields])
-    return frames.map_texts(formatted, parse, schema)
+    return map_texts(formatted, parse, schema)

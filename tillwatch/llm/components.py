@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
+from tillwatch.llm.batches import tables_of
 from tillwatch.llm.tokens import mix
 from tillwatch.operators.joins import HOT_KEY_SHARE
 
@@ -68,7 +69,7 @@ def _forest(edges: DataFrame, seed: int) -> DataFrame:
     limit = EDGES_PER_TASK
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in frames.tables_of(batches, limit):
+        for block in tables_of(batches, limit):
             ends = np.stack([block["left"].to_numpy(), block["right"].to_numpy()])
             nodes, ends = np.unique(ends, return_inverse=True)
             if seed:

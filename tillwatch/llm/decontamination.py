@@ -11,11 +11,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import BATCH_BYTES, Columns, arrow_schema, map_texts
 from tillwatch.llm.ragged import Ragged, blocks, from_bytes, merge_spans, offsets_of, ranges
 from tillwatch.llm.tokens import BY_PUNCTUATION, split_words
 
@@ -37,7 +37,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     position. A further row per segment, without a term, lists its documents and their lengths.
     Rows count as documents by the rule of `frames.unique_documents`; null has no words.
     """
-    return frames.map_texts(frames.unique_texts(docs), _invert, _INDEX, 2 * frames.BATCH_BYTES)
+    return map_texts(frames.unique_texts(docs), _invert, _INDEX, 2 * BATCH_BYTES)
 
 
 def find_matches(
@@ -71,7 +71,7 @@ def find_matches(
         .select("segment", "item_id", "words", "anchor")
     )
     segments = postings.unionByName(index.where(F.col("term").isNull())).groupBy("segment")
-    search = partial(_search_segment, slack=slack, schema=frames.arrow_schema(_MATCHES))
+    search = partial(_search_segment, slack=slack, schema=arrow_schema(_MATCHES))
     return segments.cogroup(probes.groupBy("segment")).applyInArrow(
         lambda segment, asked: search(segment, asked), _MATCHES
     )
@@ -98,26 +98,27 @@ def contamination(
         F.inline(F.arrays_zip("doc_ids", "doc_lengths")).alias("doc_id", "n_words")
     )
     matches = F.coalesce("matches", F.array())
-    zero = F.lit(0).cast("long")
-    covered = F.aggregate(
-        matches,
-        F.struct(zero.alias("n"), zero.alias("reach")),
-        lambda so_far, match: F.struct(
-            (so_far.n + F.greatest(match.stop - F.greatest(match.start, so_far.reach), zero)).alias(
-                "n"
-            ),
-            F.greatest(so_far.reach, match.stop).alias("reach"),
-        ),
-    )
     return lengths.join(found, "doc_id", "left").select(
         "doc_id",
         "n_words",
-        covered.n.alias("n_hit"),
+        _n_covered(matches).alias("n_hit"),
         F.sort_array(F.array_distinct(F.array_compact(matches.item_id))).alias("item_ids"),
         matches.alias("matches"),
     )
 
 
+def _n_covered(ascending_spans: Column) -> Column:
+    """How many positions lie in any of the spans."""
+    zero = F.lit(0).cast("long")
+
+    def extend(so_far: Column, span: Column) -> Column:
+        added = F.greatest(span.stop - F.greatest(span.start, so_far.reach), zero)
+        reach = F.greatest(so_far.reach, span.stop)
+        return F.struct((so_far.n + added).alias("n"), reach.alias("reach"))
+
+    return F.aggregate(ascending_spans, F.struct(zero.alias("n"), zero.alias("reach")), extend).n
+
+
 def _invert(chunk: pa.RecordBatch) -> Columns:
     words = split_words(from_bytes(chunk["text"]), BY_PUNCTUATION)
     encoded = words.spellings().dictionary_encode()
@@ -154,7 +155,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
         }
 
     items = benchmark.select(F.col("item_id").cast("string"), "text")
-    return frames.map_texts(items, cut, "item_id string, words array<binary>").distinct()
+    return map_texts(items, cut, "item_id string, words array<binary>").distinct()
 
 
 def _search_segment(segment: pa.Table, probes: pa.Table, slack: int, schema: pa.Schema) -> pa.Table:

@@ -118,7 +118,7 @@ class _Reader:
 
     def read(self, page: str) -> None:
         self._start("", 0)
-        position = int(page.startswith("﻿"))
+        position = int(page.startswith("\N{BYTE ORDER MARK}"))
         while markup := _MARKUP.search(page, position):
             if markup.start() > position:
                 self._write(page[position : markup.start()])
@@ -142,7 +142,7 @@ class _Reader:
             elif name != "hr":
                 while self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(name, ()):
                     self._close(self._open[-1][0])
-                self._start(name, _BLOCKS[name] | (_attribute_marks(attributes) if attributes else 0))
+                self._start(name, _BLOCKS[name] | _attribute_marks(attributes))
         elif name == "br":
             self._pieces.append(" ")
             self._n_breaks += 1

@@ -47,7 +47,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         features[f"in_other_{mark.name}"] = ~holds_core[region]
     for mark in Mark.TITLE | _CONTENT:
         features[f"holds_{mark.name}"] = sum_below(forest, forest.marks & mark > 0) > 0
-    aside = (forest.marks & (_FRAME | Mark.HIDDEN) > 0) & ~holds_core
+    n_frames = sum_above(forest, (forest.marks & (_FRAME | Mark.HIDDEN) > 0) & ~holds_core)
     fork = _nearest(forest, holds_core)
     features |= {
         "holds_core": holds_core,
@@ -57,8 +57,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "core_steps_from_fork": depth[core] - depth[fork],
         "fork_is_content": forest.marks[fork] & _CONTENT > 0,
         "fork_link_density": linked[fork],
-        "frames_above": sum_above(forest, aside),
-        "framed_share": _ratio(sum_below(forest, own_chars * (sum_above(forest, aside) > 0)), chars),
+        "frames_above": n_frames,
+        "framed_share": _ratio(sum_below(forest, own_chars * (n_frames > 0)), chars),
     }
     return {name: values.astype(np.float64) for name, values in features.items()}
 

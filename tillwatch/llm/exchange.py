@@ -14,7 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import Columns, arrow_schema, shuffle_partitions
+from tillwatch.llm.batches import Columns, arrow_schema
+from tillwatch.llm.frames import shuffle_partitions
 from tillwatch.llm.ragged import run_starts
 
 PACKETS = "route bigint, packet binary"
@@ -30,6 +31,11 @@ def select(records: Records, rows: np.ndarray) -> Records:
     return {name: values[rows] for name, values in records.items()}
 
 
+def sort(records: Records, *names: str) -> Records:
+    """The records in ascending order of the named fields."""
+    return select(records, np.lexsort([records[name] for name in reversed(names)]))
+
+
 class Exchange:
     """Brings records with the same `shard` together; there are more shards for more records.
 

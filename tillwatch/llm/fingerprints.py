@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillwatch.llm import frames
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import Columns, chunks, columns_of, map_batches
 from tillwatch.llm.linking import Similarity
 from tillwatch.llm.minhash import PERMUTATIONS, find_copies, signatures
 from tillwatch.llm.ragged import from_bytes, from_matrix
@@ -35,14 +35,14 @@ def fingerprint_texts(
     added = [StructField(name, BinaryType()) for name in names.values()]
 
     def sign(batch: pa.RecordBatch) -> Columns:
-        columns = frames.columns_of(batch)
+        columns = columns_of(batch)
         for source, name in names.items():
-            parts = (from_bytes(part[source]) for part in frames.chunks(batch, column=source))
+            parts = (from_bytes(part[source]) for part in chunks(batch, column=source))
             signed = (signatures(word_shingles(texts, shingle_words)) for texts in parts)
             columns[name] = pa.concat_arrays([from_matrix(part).to_binary() for part in signed])
         return columns
 
-    return frames.map_batches(rows, sign, StructType([*rows.drop(*names).schema.fields, *added]))
+    return map_batches(rows, sign, StructType([*rows.drop(*names).schema.fields, *added]))
 
 
 def likeness(left: str, right: str) -> Column:
@@ -70,6 +70,6 @@ def later_copies(
 
 
 def with_class_ids(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """Add to rows with a `doc_id` their `class_id` under `later_copies`, by default their own id."""
+    """Add each row's `class_id` under `later_copies`, which by default is its own `doc_id`."""
     classed = rows.drop("class_id").join(frames.broadcast_if_small(copies), "doc_id", "left")
     return classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))

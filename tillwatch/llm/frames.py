@@ -1,27 +1,12 @@
-"""What the corpus operators share on the Spark side: ids, bounded batches and scratch tables."""
+"""What the corpus operators share on the Spark side: document ids, scratch tables and joins."""
 
-from collections.abc import Callable, Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillwatch.llm.ragged import blocks, from_bytes
 from tillwatch.session import scratch_folder
 
-BATCH_BYTES = 4 << 20
-CACHE_SIZED_BYTES = 256 << 10
 MAX_BROADCAST_VALUES = 2_000_000
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ROW_BYTES = 64
-
-# Column values by name: NumPy or Arrow arrays, or lists.
-Columns = dict[str, object]
-
 
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`, with all columns. Only the ids are shuffled unless some repeat.
@@ -66,74 +51,3 @@ def broadcast_if_small(stashed: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark cut Arrow batches at `BATCH_BYTES`, unless the session names its own bound."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
-def arrow_schema(schema: str | StructType) -> pa.Schema:
-    """The Arrow form of a Spark schema."""
-    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
-
-def columns_of(batch: pa.RecordBatch) -> Columns:
-    """A batch's columns by name."""
-    return dict(zip(batch.column_names, batch.columns, strict=True))
-
-
-def chunks(
-    batch: pa.RecordBatch, n_bytes: int = CACHE_SIZED_BYTES, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about `n_bytes` in a column of texts, or of lists of them."""
-    texts = batch[column]
-    if pa.types.is_list(texts.type):
-        edges = texts.offsets.to_numpy()
-        lengths = np.diff(from_bytes(texts.flatten()).offsets[edges - edges[0]])
-    else:
-        lengths = from_bytes(texts).lengths
-    return (batch[rows] for rows in blocks(lengths + _ROW_BYTES, n_bytes))
-
-
-def tables_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """A partition's rows in tables of `n_rows`; only the last one has fewer."""
-    pending, n_pending = [], 0
-    for batch in batches:
-        pending, n_pending = [*pending, batch], n_pending + batch.num_rows
-        while n_pending >= n_rows:
-            table = pa.Table.from_batches(pending)
-            yield table[:n_rows]
-            pending, n_pending = table[n_rows:].to_batches(), n_pending - n_rows
-    if n_pending:
-        yield pa.Table.from_batches(pending)
-
-
-def map_batches(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Columns],
-    schema: str | StructType,
-    cut: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
-) -> DataFrame:
-    """Apply `function` to every batch, or to its `cut` parts; it returns columns of `schema`."""
-    bound_batches(rows.sparkSession)
-    target = arrow_schema(schema)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for part in cut(batch):
-                yield pa.RecordBatch.from_pydict(function(part), target)
-
-    return rows.mapInArrow(apply, schema)
-
-
-def map_texts(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Columns],
-    schema: str | StructType,
-    n_bytes: int = CACHE_SIZED_BYTES,
-    column: str = "text",
-) -> DataFrame:
-    """`map_batches` over chunks of about `n_bytes` of text."""
-    return map_batches(rows, function, schema, lambda batch: chunks(batch, n_bytes, column))

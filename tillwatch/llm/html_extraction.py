@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.llm import frames
+from tillwatch.llm.batches import BATCH_BYTES, Columns, columns_of, map_texts
 from tillwatch.llm.dom import Forest, Mark, parse_pages
 from tillwatch.llm.dom_features import node_features, sum_above, sum_below
-from tillwatch.llm.frames import Columns
 from tillwatch.llm.layouts import example_pages
 from tillwatch.llm.ragged import from_bytes, from_matrix
 from tillwatch.models.export import export_trees
@@ -60,7 +59,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_PAGES) -> list[Tree]
         .sortWithinPartitions("page")
     )
     schema = "page bigint, features array<double>, label double"
-    nodes = frames.map_texts(drawn, label, schema, column="html")
+    nodes = map_texts(drawn, label, schema, column="html")
     nodes = materialize(nodes.withColumn("features", array_to_vector("features")))
     if nodes.isEmpty():
         raise ValueError("There is no labelled page to learn from")
@@ -95,10 +94,10 @@ def extract_main_text(pages: DataFrame, extractor: Sequence[Tree]) -> DataFrame:
         blocks = [[] for _ in range(chunk.num_rows)]
         for node, page in zip(kept.tolist(), _page_numbers(forest)[kept].tolist(), strict=True):
             blocks[page].append(forest.text[node])
-        return frames.columns_of(chunk) | {"text": ["\n".join(texts) for texts in blocks]}
+        return columns_of(chunk) | {"text": ["\n".join(texts) for texts in blocks]}
 
     schema = StructType(pages.drop("html").schema.fields[:]).add("text", "string")
-    return frames.map_texts(pages, extract, schema, frames.BATCH_BYTES // 4, "html")
+    return map_texts(pages, extract, schema, BATCH_BYTES // 4, "html")
 
 
 def decode(forest: Forest, margins: np.ndarray) -> np.ndarray:

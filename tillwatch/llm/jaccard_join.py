@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
-from tillwatch.llm.exchange import PACKETS, Exchange, Records, select
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import Columns, chunks, map_batches
+from tillwatch.llm.exchange import PACKETS, Exchange, Records, select, sort
 from tillwatch.llm.linking import Similarity, linked_components
 from tillwatch.llm.ragged import Ragged, offsets_of, ranges, run_sizes, run_starts
 from tillwatch.llm.tokens import mix, word_shingles
@@ -86,7 +86,7 @@ def _enough_left(first: Column, second: Column, least: Fraction) -> Column:
 
 
 def _sets(batch: pa.RecordBatch, similarity: Similarity) -> Ragged:
-    parts = [similarity.shingles(chunk["text"]).distinct() for chunk in frames.chunks(batch)]
+    parts = [similarity.shingles(chunk["text"]).distinct() for chunk in chunks(batch)]
     lengths = np.concatenate([part.lengths for part in parts])
     return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
 
@@ -105,7 +105,7 @@ def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "counts": [counts[common]],
         }
 
-    return frames.map_batches(texts, census, _CENSUS)
+    return map_batches(texts, census, _CENSUS)
 
 
 def _common(census: DataFrame) -> np.ndarray:
@@ -150,12 +150,12 @@ def _prefixes(
         repeated = select(records, np.flatnonzero(records["rank"] > 1))
         return exchange.scatter(repeated | {"shard": exchange.shard_of(mix(repeated["doc_id"]))})
 
-    counted = exchange.gather(frames.map_batches(texts, deal, PACKETS), count, PACKETS)
+    counted = exchange.gather(map_batches(texts, deal, PACKETS), count, PACKETS)
     return exchange.gather(counted, lambda records: _cut_prefixes(records, least), _PREFIXES)
 
 
 def _cut_prefixes(records: Records, least: Fraction) -> Columns:
-    records = select(records, np.lexsort([records[name] for name in ("shingle", "rank", "doc_id")]))
+    records = sort(records, "doc_id", "rank", "shingle")
     starts = np.flatnonzero(run_starts(records["doc_id"]))
     sizes = records["size"][starts].astype(np.int64)
     n_unique = sizes - np.diff(starts, append=len(records["doc_id"]))

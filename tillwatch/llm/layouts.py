@@ -11,8 +11,7 @@ from string import ascii_lowercase
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.llm import frames
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import Columns, map_batches
 
 # The semantic tag and usual class names of each part of a page.
 _PARTS = {
@@ -28,6 +27,7 @@ _PARTS = {
     "body": ("div", "entry-content article-body text prose"),
     "main": ("main", "main content main-content"),
 }
+_STYLES = ("tags", "classes", "bare")
 _NEUTRAL_CLASSES = ("", "", "row", "col", "wrap", "container", "box", "c1", "x7f")
 
 
@@ -36,16 +36,18 @@ def example_pages(spark: SparkSession, n_pages: int, first_seed: int = 0) -> Dat
 
     def draw(batch: pa.RecordBatch) -> Columns:
         pages = [_Page(seed) for seed in batch["id"].to_pylist()]
-        return {"html": [page.html for page in pages], "main_text": ["\n".join(page.main) for page in pages]}
+        main_texts = ["\n".join(page.main) for page in pages]
+        return {"html": [page.html for page in pages], "main_text": main_texts}
 
     seeds = spark.range(first_seed, first_seed + n_pages)
-    return frames.map_batches(seeds, draw, "html string, main_text string")
+    return map_batches(seeds, draw, "html string, main_text string")
 
 
 class _Page:
     def __init__(self, seed: int) -> None:
         self.choose = random.Random(seed)
         self.style = self.choose.choice(("tags", "tags", "classes", "classes", "mixed", "bare"))
+        self.is_plain = self.style in ("bare", "mixed")
         self.main: list[str] = []
         column = self.maybe(self.menu, 0.15) + self.article() + self.maybe(self.comments, 0.45)
         column += self.maybe(self.advert, 0.15) + self.maybe(self.sidebar, 0.15)
@@ -53,9 +55,10 @@ class _Page:
         middle += [self.maybe(self.sidebar, 0.45), self.maybe(self.form, 0.2)]
         middle.append(self.maybe(self.advert, 0.45))
         self.choose.shuffle(middle)
-        body = self.maybe(self.notice, 0.2) + self.maybe(self.header, 0.6) + self.maybe(self.menu, 0.7)
-        body += self.wrapped("".join(middle)) + self.maybe(self.footer, 0.9)
-        self.html = f"<html><body>{self.wrapped(body + self.maybe(self.notice, 0.2))}</body></html>"
+        body = self.maybe(self.notice, 0.2) + self.maybe(self.header, 0.6)
+        body += self.maybe(self.menu, 0.7) + self.wrapped("".join(middle))
+        body += self.maybe(self.footer, 0.9) + self.maybe(self.notice, 0.2)
+        self.html = f"<html><body>{self.wrapped(body)}</body></html>"
 
     def chance(self, probability: float) -> bool:
         return self.choose.random() < probability
@@ -77,7 +80,7 @@ class _Page:
 
     def part(self, kind: str, content: str) -> str:
         tag, classes = _PARTS[kind]
-        style = self.choose.choice(("tags", "classes", "bare")) if self.style == "mixed" else self.style
+        style = self.choose.choice(_STYLES) if self.style == "mixed" else self.style
         is_named = style == "classes" or (style == "tags" and tag in ("div", "section"))
         name = self.choose.choice(classes.split() if is_named else _NEUTRAL_CLASSES)
         tag = tag if style == "tags" else "div"
@@ -101,19 +104,22 @@ class _Page:
                 words[place + 1] += f"</{inline}>"
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else " ".join(words) + "<br><br>"
 
+    def title(self) -> str:
+        return self.kept("h1" if self.chance(0.9) else "h2", self.words(1, 14, 0.2))
+
     def article(self) -> str:
-        title = self.maybe(lambda: self.kept("h1" if self.chance(0.9) else "h2", self.words(1, 14, 0.2)), 0.92)
+        title = self.maybe(self.title, 0.92)
         tag = self.choose.choice(("p", "p", "p", "p", "div", ""))
-        is_plain = self.style in ("bare", "mixed")
-        longest = self.choose.choice((80, 200) if is_plain else (3, 20, 80, 200, 600))
-        n_blocks = self.choose.choice((5, 9, 18) if is_plain else (1, 2, 5, 9, 18))
+        longest = self.choose.choice((80, 200) if self.is_plain else (3, 20, 80, 200, 600))
+        n_blocks = self.choose.choice((5, 9, 18) if self.is_plain else (1, 2, 5, 9, 18))
         body = self.kept(tag, self.words(max(1, longest // 4), longest, 0.85))
         body += self.some(lambda: self.article_block(tag, longest), n_blocks // 2, n_blocks)
         body = self.part("body", body) if self.chance(0.35) else body
         if self.style == "tags" and self.chance(0.2):
             title = f"<header>{title}</header>"
-        after = "" if is_plain else self.maybe(self.footer, 0.1) + self.maybe(self.comments, 0.12)
-        return self.wrapped(self.part("article", title + body + after))
+        if not self.is_plain:
+            body += self.maybe(self.footer, 0.1) + self.maybe(self.comments, 0.12)
+        return self.wrapped(self.part("article", title + body))
 
     def article_block(self, tag: str, longest: int) -> str:
         kind = self.choose.choices("phlqtsx", (30, 3, 2, 1, 1, 2, 3))[0]
@@ -129,7 +135,7 @@ class _Page:
         if kind == "s":
             return f"<section>{self.some(lambda: self.article_block(tag, longest), 2, 5)}</section>"
         if kind == "x":
-            named = () if self.style in ("bare", "mixed") else (self.advert, self.sidebar, self.notice)
+            named = () if self.is_plain else (self.advert, self.sidebar, self.notice)
             return self.choose.choice((self.form, self.menu, *named))()
         return self.kept(tag, self.words(self.choose.choice((1, longest // 3)), longest, 0.85))
 
@@ -142,11 +148,13 @@ class _Page:
         tag = self.choose.choice(("h1", "h2", "div", "div"))
         name = f"<{tag}>{self.link() if self.chance(0.6) else self.words(1, 4)}</{tag}>"
         motto = self.maybe(lambda: f"<p>{self.words(3, 14, 0.5)}</p>", 0.4)
-        return self.part("header", name + motto + self.maybe(self.menu, 0.5) + self.maybe(self.form, 0.1))
+        tools = self.maybe(self.menu, 0.5) + self.maybe(self.form, 0.1)
+        return self.part("header", name + motto + tools)
 
     def footer(self) -> str:
         small_print = self.choose.choice(("{}", "<p>{}</p>")).format(self.words(2, 50, 0.7))
-        return self.part("footer", self.maybe(self.menu, 0.4) + small_print + self.maybe(self.link, 0.3))
+        content = self.maybe(self.menu, 0.4) + small_print + self.maybe(self.link, 0.3)
+        return self.part("footer", content)
 
     def sidebar(self) -> str:
         def box() -> str:
@@ -167,7 +175,7 @@ class _Page:
         return self.part("advert", self.choose.choice(("{}", "{}", "<p>{}</p>")).format(text))
 
     def form(self) -> str:
-        pitch = self.maybe(lambda: f"<h3>{self.words(1, 5)}</h3><p>{self.words(5, 40, 0.8)}</p>", 0.5)
+        pitch = self.maybe(lambda: f"<h3>{self.words(1, 5)}</h3><p>{self.words(5, 40, 0.8)}", 0.5)
         fields = self.some(lambda: f"<label>{self.words(1, 3)}</label><input>", 0, 3)
         return f"<form>{pitch}{fields}<button>{self.words(1, 2)}</button></form>"
 
@@ -177,6 +185,7 @@ class _Page:
             text = self.some(lambda: f"<p>{self.words(3, 90, 0.8)}</p>", 1, 2)
             return self.part("comment", author + (self.part("body", text) if boxed else text))
 
-        signed, boxed = self.style in ("bare", "mixed") or self.chance(0.6), self.chance(0.3)
+        signed, boxed = self.is_plain or self.chance(0.6), self.chance(0.3)
         heading = self.maybe(lambda: f"<h3>{self.words(1, 3)}</h3>", 0.7)
-        return self.part("comments", heading + self.some(comment, 1, 7) + self.maybe(self.form, 0.4))
+        thread = heading + self.some(comment, 1, 7) + self.maybe(self.form, 0.4)
+        return self.part("comments", thread)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import Columns, map_texts
 from tillwatch.llm.license_templates import TEMPLATES, Template
 from tillwatch.llm.ragged import Ragged, from_bytes
 from tillwatch.llm.tokens import BY_PUNCTUATION, Words, shingles, split_words
@@ -69,7 +69,7 @@ def scan_licenses(
         return {"doc_id": chunk["doc_id"], "n_words": np.diff(words.offsets), "matches": matches}
 
     with_spans = texts.join(frames.broadcast_if_small(candidates), "doc_id", "left")
-    return frames.map_texts(with_spans, verify, _SCAN)
+    return map_texts(with_spans, verify, _SCAN)
 
 
 def _words_of(texts: pa.Array) -> Words:
@@ -102,7 +102,7 @@ def _document_grams(texts: DataFrame, sizes: list[int]) -> DataFrame:
             "grams": pa.concat_arrays(lists),
         }
 
-    rolled = frames.map_texts(texts, roll, "doc_id bigint, grams array<bigint>")
+    rolled = map_texts(texts, roll, "doc_id bigint, grams array<bigint>")
     return rolled.select("doc_id", F.posexplode("grams").alias("position", "gram"))
 
 

@@ -40,11 +40,9 @@ def dedup_lines(
     split = joined.withColumn("lines", F.split("row.text", "\n"))
     places = F.array_except(F.transform("lines", lambda _, place: place), "removed")
     kept = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")
-    return split.select(
-        *(
-            F.coalesce(kept, "row.text").alias(name) if name == "text" else split.row[name].alias(name)
-            for name in docs.columns
-        ),
+    rewritten = F.col("row").withField("text", F.coalesce(kept, "row.text"))
+    return split.withColumn("row", rewritten).select(
+        "row.*",
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )

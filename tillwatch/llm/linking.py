@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
+from tillwatch.llm.batches import Columns, columns_of, map_texts
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.frames import Columns
 from tillwatch.llm.ragged import Ragged, from_bytes
 
 # While more pairs than this per posting are open, entries first meet only so many of the others.
@@ -122,7 +122,8 @@ def _crossing_pairs(
     own_tile = F.shiftright(F.shiftrightunsigned(F.xxhash64("group"), 34) * n_tiles, 30)
     visited = own_tile if partners else F.explode(F.sequence(F.lit(0).cast("long"), n_tiles - 1))
     entry = F.struct("group", "component", "clue", "in_minority")
-    visitors = entries.where("in_minority").select("bucket", visited.alias("tile"), entry.alias("a"))
+    minority = entries.where("in_minority")
+    visitors = minority.select("bucket", visited.alias("tile"), entry.alias("a"))
     residents = entries.select("bucket", own_tile.alias("tile"), entry.alias("b"))
     only_once = ~F.col("b.in_minority") | (F.col("a.component") < F.col("b.component"))
     pairs = (
@@ -149,7 +150,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         n_union = both.distinct().lengths
         n_common = both.lengths - n_union
         linked = (n_common > 0) & (n_common * least.denominator >= n_union * least.numerator)
-        return frames.columns_of(batch.select(["left", "right"]).filter(linked))
+        return columns_of(batch.select(["left", "right"]).filter(linked))
 
     sides = pairs.withColumn("node", F.explode(F.array("left", "right")))
     with_texts = (
@@ -158,5 +159,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .groupBy("left", "right")
         .agg(F.collect_list("text").alias("texts"))
     )
-    links = frames.map_texts(with_texts, verify, "left bigint, right bigint", column="texts")
+    links = map_texts(with_texts, verify, "left bigint, right bigint", column="texts")
     return frames.stash(links, "links")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
-from tillwatch.llm.exchange import PACKETS, Exchange, Records, select
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import BATCH_BYTES, Columns, chunks, columns_of, map_texts
+from tillwatch.llm.exchange import PACKETS, Exchange, Records, select, sort
 from tillwatch.llm.linking import Similarity, linked_components
 from tillwatch.llm.ragged import Ragged, from_matrix, run_sizes, run_starts
 from tillwatch.llm.tokens import GOLDEN, mix
@@ -110,7 +110,7 @@ def _shared_bands(units: DataFrame, n_units: int, similarity: Similarity) -> Dat
     def deal(batch: pa.RecordBatch) -> Columns:
         batch = batch.sort_by([("doc_id", "ascending"), ("part", "ascending")])
         batch = batch.take(np.sort(np.unique(batch["hash"], return_index=True)[1]))
-        signed = [signatures(similarity.shingles(part["text"])) for part in frames.chunks(batch)]
+        signed = [signatures(similarity.shingles(part["text"])) for part in chunks(batch)]
         bands = np.concatenate(signed)[:, : n_bands * width].reshape(-1, n_bands, width)
         keys = np.arange(1, n_bands + 1, dtype=np.uint64)
         for row in range(width):
@@ -132,7 +132,7 @@ def _shared_bands(units: DataFrame, n_units: int, similarity: Similarity) -> Dat
         )
 
     hashed = units.withColumn("hash", F.xxhash64("text"))
-    packets = frames.map_texts(hashed, deal, PACKETS, frames.BATCH_BYTES)
+    packets = map_texts(hashed, deal, PACKETS, BATCH_BYTES)
     return exchange.gather(packets, _keep_shared, "bucket bigint, doc_id bigint, part int")
 
 
@@ -140,7 +140,7 @@ def _keep_shared(records: Records) -> Columns:
     order = np.argsort(records["bucket"])
     crowded = run_sizes(records["bucket"][order]) > 1
     records = select(records, order[crowded | records["shared"][order]])
-    records = select(records, np.lexsort([records[n] for n in ("part", "doc_id", "check", "bucket")]))
+    records = sort(records, "bucket", "check", "doc_id", "part")
     witnessed = records["bucket"][records["shared"]]
     records = select(records, run_starts(records["bucket"], records["check"]))
     kept = (run_sizes(records["bucket"]) > 1) | np.isin(records["bucket"], witnessed)
@@ -153,10 +153,10 @@ def _as_nodes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(chunk: pa.RecordBatch) -> Columns:
         mixed = mix(signatures(similarity.shingles(chunk["text"])))
         bits = np.packbits(np.hstack([mixed & 1 > 0, mixed & 2 > 0]), axis=1)
-        return frames.columns_of(chunk) | {"clue": from_matrix(bits.view(np.int64)).to_lists()}
+        return columns_of(chunk) | {"clue": from_matrix(bits.view(np.int64)).to_lists()}
 
     schema = "doc_id bigint, part int, text string, clue array<bigint>"
-    sketched = frames.map_texts(candidates, sketch, schema)
+    sketched = map_texts(candidates, sketch, schema)
     return sketched.withColumn("node", F.monotonically_increasing_id())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.llm import frames
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import Columns, columns_of, map_texts
 from tillwatch.llm.ragged import Ragged, from_bytes, from_matrix, run_starts
 from tillwatch.llm.tokens import BY_WHITE_SPACE, GOLDEN, mix, shingles, split_words
 
@@ -77,7 +77,7 @@ def fit_quality_model(
         weights = from_matrix(_term_weights(from_bytes(chunk["text"]))).to_binary()
         return {"doc_id": chunk["doc_id"], "label": chunk["label"], "weights": weights}
 
-    weighed = frames.map_texts(
+    weighed = map_texts(
         texts.join(F.broadcast(drawn), "doc_id"),
         weigh,
         "doc_id bigint, label double, weights binary",
@@ -106,9 +106,9 @@ def score_quality(
         projection, vectors, labels = shared.value
         weights = _term_weights(from_bytes(chunk["text"]))
         votes = _vote(_unit(weights @ projection), vectors, labels, neighbours)
-        return frames.columns_of(chunk) | {output: np.where(weights.any(axis=1), votes, 0.0)}
+        return columns_of(chunk) | {output: np.where(weights.any(axis=1), votes, 0.0)}
 
-    return frames.map_texts(docs, score, StructType(docs.schema.fields[:]).add(output, "double"))
+    return map_texts(docs, score, StructType(docs.schema.fields[:]).add(output, "double"))
 
 
 def embed(texts: pa.Array, model: QualityModel) -> np.ndarray:

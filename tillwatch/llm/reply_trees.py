@@ -11,7 +11,7 @@ from tillwatch.llm import frames
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The messages on the best paths of each tree of (`tree_id`, `message_id`, `parent_id`, `score`).
+    """The best paths through messages (`tree_id`, `message_id`, `parent_id`, `score`).
 
     Returns `tree_id`, `branch` (1 is the best), `branch_score`, `position` (0 is the root) and
     `message_id`. A branch's score is the sum of its messages' scores, null counting as 0; ties go
@@ -20,11 +20,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     if branches < 1:
         raise ValueError("branches must be positive")
-    parents = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(1).alias("known"))
+    parents = messages.selectExpr("tree_id", "message_id AS parent_id", "message_id AS ancestor")
     start = messages.join(parents, ["tree_id", "parent_id"], "left").select(
         "tree_id",
         "message_id",
-        F.when(F.col("known").isNotNull(), F.col("parent_id")).alias("ancestor"),
+        "ancestor",
         F.lit(1).cast("long").alias("length"),
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("total"),
     )

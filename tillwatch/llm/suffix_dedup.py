@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
-from tillwatch.llm.exchange import PACKETS, Exchange, Records, select
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import CACHE_SIZED_BYTES, Columns, arrow_schema, map_texts, tables_of
+from tillwatch.llm.exchange import PACKETS, Exchange, Records, select, sort
 from tillwatch.llm.ragged import Ragged, from_bytes, merge_spans, offsets_of, ranges, run_sizes
 from tillwatch.llm.suffix_sampling import sample_suffixes
 from tillwatch.llm.suffix_sorting import equal_windows, padded
@@ -62,7 +62,7 @@ def remove_repeats(
     places = F.collect_list(F.struct("position", "first", "last")).alias("places")
     wanted = frames.stash(shared.groupBy("doc_id").agg(places), "suffix-places")
     suffixes = _suffixes(texts.join(frames.broadcast_if_small(wanted), "doc_id"), min_bytes)
-    n_buckets = max(frames.shuffle_partitions(docs.sparkSession), math.ceil(n_suffixes / bucket_size))
+    n_buckets = max(frames.shuffle_partitions(docs.sparkSession), 1 + n_suffixes // bucket_size)
     buckets = suffixes.repartitionByRange(n_buckets, *suffixes.columns)
     periodic = samples.where("echoed_to > last").select(
         "doc_id", "first", F.col("echoed_to") + min_bytes
@@ -74,7 +74,7 @@ def remove_repeats(
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
     spans = frames.broadcast_if_small(frames.stash(spans, "repeats"))
-    return frames.map_texts(texts.join(spans, "doc_id", "left"), _cut, _RESULT)
+    return map_texts(texts.join(spans, "doc_id", "left"), _cut, _RESULT)
 
 
 def _samples(texts: DataFrame, length: int) -> DataFrame:
@@ -84,7 +84,7 @@ def _samples(texts: DataFrame, length: int) -> DataFrame:
         samples = sample_suffixes(from_bytes(chunk["text"]), length, lead)
         return samples._asdict() | {"doc_id": chunk["doc_id"].take(samples.row)}
 
-    return frames.map_texts(texts, sample, _SAMPLES, frames.CACHE_SIZED_BYTES // 4)
+    return map_texts(texts, sample, _SAMPLES, CACHE_SIZED_BYTES // 4)
 
 
 def _suffixes(texts_with_places: DataFrame, length: int) -> DataFrame:
@@ -94,7 +94,8 @@ def _suffixes(texts_with_places: DataFrame, length: int) -> DataFrame:
         data, offsets = from_bytes(chunk["text"])
         rows = pc.list_parent_indices(chunk["places"]).to_numpy()
         position, first, last = (field.to_numpy() for field in chunk["places"].flatten().flatten())
-        here, n_after, n_before = offsets[rows] + position, last + length - position, position - first
+        here = offsets[rows] + position
+        n_after, n_before = last + length - position, position - first
         return {
             "suffix": Ragged(data[ranges(here, n_after)], offsets_of(n_after)).to_binary(),
             "before": Ragged(data[-ranges(1 - here, n_before)], offsets_of(n_before)).to_binary(),
@@ -102,28 +103,28 @@ def _suffixes(texts_with_places: DataFrame, length: int) -> DataFrame:
             "position": position,
         }
 
-    return frames.map_texts(texts_with_places, spell, _SUFFIXES)
+    return map_texts(texts_with_places, spell, _SUFFIXES)
 
 
 def _repeated_spans(buckets: DataFrame, length: int, bucket_size: int, n_windows: int) -> DataFrame:
     fields = {"high": "u8", "low": "u8", "doc_id": "i8", "start": "i4", "stop": "i4", "sure": "?"}
     exchange = Exchange(buckets.sparkSession, n_windows, **fields)
-    schema, limit = frames.arrow_schema(PACKETS), math.ceil(OVERFLOW_FACTOR * bucket_size)
+    schema, limit = arrow_schema(PACKETS), math.ceil(OVERFLOW_FACTOR * bucket_size)
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The parts of a bucket overlap in range, so all of their windows must cross.
         is_whole = True
-        for part in frames.tables_of(batches, limit):
+        for part in tables_of(batches, limit):
             is_whole &= part.num_rows < limit
             for records in _search_bucket(part, length, is_whole):
                 packets = exchange.scatter(records | {"shard": exchange.shard_of(records["high"])})
                 yield pa.RecordBatch.from_pydict(packets, schema)
 
     def compare(records: Records) -> Columns:
-        records = select(records, np.lexsort([records["low"], records["high"]]))
+        records = sort(records, "high", "low")
         return select(records, records["sure"] | (run_sizes(records["high"], records["low"]) > 1))
 
-    return exchange.gather(buckets.mapInArrow(sort, PACKETS), compare, _SPANS)
+    return exchange.gather(buckets.mapInArrow(search, PACKETS), compare, _SPANS)
 
 
 def _search_bucket(bucket: pa.Table, length: int, is_whole: bool) -> Iterator[Records]:

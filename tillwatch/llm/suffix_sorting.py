@@ -42,8 +42,9 @@ def multikey_quicksort(matrix: np.ndarray) -> np.ndarray:
         key = keys[order[slots], depth].astype(np.uint64)
         pivot = key[middles][part]
         part = 3 * part + (key >= pivot) + (key > pivot)
+        depth += key == pivot
         moved = np.argsort(part, kind="stable")
-        order[slots], part, depth = order[slots[moved]], part[moved], (depth + (key == pivot))[moved]
+        order[slots], part, depth = order[slots[moved]], part[moved], depth[moved]
         is_open = (run_sizes(part) > 1) & (depth < keys.shape[1])
         slots, part, depth = slots[is_open], part[is_open], depth[is_open]
     return order

@@ -14,8 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from tillwatch.llm import frames
-from tillwatch.llm.frames import Columns
+from tillwatch.llm.batches import BATCH_BYTES, Columns, columns_of, map_batches, map_texts
 from tillwatch.llm.piece_model import WORD_MARK, PieceModel, parse_model
 from tillwatch.llm.ragged import Ragged, from_bytes, offsets_of
 from tillwatch.llm.viterbi import Segmenter
@@ -51,14 +50,14 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
         if not per_task:
             per_task.append(Segmenter(PieceModel(*shared.value)))
         segmenter, texts = per_task[0], from_bytes(chunk["text"]).to_strings()
-        columns = frames.columns_of(chunk.drop_columns("text"))
+        columns = columns_of(chunk.drop_columns("text"))
         columns["token_ids"] = _encode(texts, segmenter)
         if verify:
             decoded = _decode(columns["token_ids"], segmenter.model)
             columns["round_trip"] = [a == b for a, b in zip(texts, decoded, strict=True)]
         return columns
 
-    return frames.map_texts(docs, encode, schema, 2 * frames.BATCH_BYTES)
+    return map_texts(docs, encode, schema, 2 * BATCH_BYTES)
 
 
 def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -73,9 +72,9 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     def decode(chunk: pa.RecordBatch) -> Columns:
         texts = _decode(chunk["token_ids"], PieceModel(*shared.value))
-        return frames.columns_of(chunk.drop_columns("token_ids")) | {"text": texts}
+        return columns_of(chunk.drop_columns("token_ids")) | {"text": texts}
 
-    return frames.map_batches(rows, decode, schema)
+    return map_batches(rows, decode, schema)
 
 
 def _encode(texts: list[str], segmenter: Segmenter) -> pa.Array:
