@@ -37,7 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document goes if that leaves it blank. Null and blank texts pass unchanged.
     """
     cleaned = line_dedup.dedup_lines(_packed(docs))
-    kept = _unpacked(cleaned.where((F.col("n_removed") == 0) | line_dedup.has_content("text")), docs)
+    stays = (F.col("n_removed") == 0) | line_dedup.has_content("text")
+    kept = _unpacked(cleaned.where(stays), docs)
     if "n_chars" not in docs.columns:
         return kept
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -65,7 +66,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace `text` by `token_ids`, `round_trip` and `n_tokens`; null and empty texts have no ids."""
+    """Replace `text` by `token_ids`, `round_trip` and `n_tokens`; null has no ids."""
     model = tokenization.load_model()
     encoded = tokenization.encode_texts(frames.unique_documents(docs), model, verify=True)
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
