@@ -1,11 +1,12 @@
 """Tree arithmetic on one Arrow batch of model inputs, in which NaN stands for missing.
 
 Written as nested conditionals, an ensemble makes a generated method too large for the JVM to
-compile. Comparing a whole batch per split is several times faster and works for any model size.
+compile. Moving a whole batch down a tree level by level is several times faster, at any size.
 """
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -48,10 +49,11 @@ def to_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
 
 def running_margins(base: float, trees: Sequence[Tree], batch: Batch) -> Iterator[np.ndarray]:
     """The rows' margins before the first tree and after each one."""
-    margins = np.full(len(next(iter(batch.values()))), base)
+    matrix, columns = np.column_stack([*batch.values()]), {name: n for n, name in enumerate(batch)}
+    margins = np.full(len(matrix), base)
     yield margins
     for tree in trees:
-        margins = margins + _leaf_values(tree, batch)
+        margins = margins + _leaf_values(tree, matrix, columns)
         yield margins
 
 
@@ -59,11 +61,14 @@ def changed_margins(
     base: float, trees: Sequence[Tree], batch: Batch, changes: Sequence[Batch]
 ) -> list[np.ndarray]:
     """The rows' margins with the inputs in each of `changes` put in place of their own."""
-    margins = [np.full(len(next(iter(batch.values()))), base) for _ in changes]
+    matrix = np.column_stack([values for part in (batch, *changes) for values in part.values()])
+    numbers = count()
+    own, *swapped = ({name: next(numbers) for name in part} for part in (batch, *changes))
+    margins = [np.full(len(matrix), base) for _ in changes]
     for tree in trees:
-        unchanged, used = _leaf_values(tree, batch), set(tree.split_inputs)
-        for total, change in zip(margins, changes, strict=True):
-            total += unchanged if used.isdisjoint(change) else _leaf_values(tree, batch | change)
+        unchanged, used = _leaf_values(tree, matrix, own), set(tree.split_inputs)
+        for total, swap in zip(margins, swapped, strict=True):
+            total += unchanged if used.isdisjoint(swap) else _leaf_values(tree, matrix, own | swap)
     return margins
 
 
@@ -105,8 +110,20 @@ def contributions(
     return list(totals.values())
 
 
-def _leaf_values(tree: Tree, batch: Batch) -> np.ndarray:
-    return np.take(tree.leaf_values, _leaf_reached(tree, 0, batch))
+def _leaf_values(tree: Tree, matrix: np.ndarray, columns: dict[str, int]) -> np.ndarray:
+    """One step per level takes every row to its next node; a leaf leads back to itself."""
+    children = np.column_stack([tree.right_nodes, tree.left_nodes])
+    is_leaf = children[:, 1] == LEAF
+    children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+    inputs = np.array([columns.get(name, 0) for name in tree.split_inputs])
+    splits, missing_left = np.array(tree.split_values), np.array(tree.missing_left)
+    row_starts, nodes = np.arange(len(matrix)) * matrix.shape[1], np.zeros(len(matrix), np.intp)
+    level = np.zeros(1, np.intp)
+    while len(level := children[level[~is_leaf[level]]].ravel()):
+        values = matrix.take(row_starts + inputs.take(nodes))
+        goes_left = (values < splits.take(nodes)) | (np.isnan(values) & missing_left.take(nodes))
+        nodes = children.take(2 * nodes + goes_left)
+    return np.take(tree.leaf_values, nodes)
 
 
 def _goes_left(tree: Tree, node: int, batch: Batch) -> np.ndarray:
@@ -114,14 +131,6 @@ def _goes_left(tree: Tree, node: int, batch: Batch) -> np.ndarray:
     return ~(values >= split) if tree.missing_left[node] else values < split
 
 
-def _leaf_reached(tree: Tree, node: int, batch: Batch) -> np.ndarray | np.int32:
-    if tree.left_nodes[node] == LEAF:
-        return np.int32(node)
-    left = _leaf_reached(tree, tree.left_nodes[node], batch)
-    right = _leaf_reached(tree, tree.right_nodes[node], batch)
-    return right + _goes_left(tree, node, batch) * (left - right)
-
-
 def _branches(tree: Tree, node: int) -> list[tuple[int, float]]:
     children = tree.left_nodes[node], tree.right_nodes[node]
     cover = sum(tree.covers[child] for child in children)
