@@ -72,6 +72,13 @@ def test_filters_repeat_neither_the_parsing_nor_the_model(store, plan_of):
     assert (plan.count("from_json("), plan.count("ArrowEvalPython")) == (1, 1)
 
 
+def test_correlations_repeat_no_row_per_pair_of_columns(spark, folders, plan_of):
+    plan = plan_of(QUERIES["feature_correlation_matrix"](spark, folders["small"]))
+    before_the_scan = plan.partition("MapInArrow")[2].partition("FileScan")[0]
+    assert plan.count("FileScan") == 1 and before_the_scan
+    assert not re.search("Generate|Exchange", before_the_scan)
+
+
 def test_shapley_values_are_computed_once(spark, folders, plan_of):
     plan = plan_of(QUERIES["attribution_ranking"](spark, folders["small"]))
     assert plan.count("ArrowEvalPython") == 1

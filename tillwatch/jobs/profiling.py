@@ -4,32 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.control import in_parallel
-from tillwatch.operators.missingness import gap_correlations, little_test
-from tillwatch.operators.profile import (
-    describe_columns,
-    describe_features,
-    input_correlations,
-    underage,
-)
+from tillwatch.functions.values import total
+from tillwatch.operators.correlation import correlation_matrix
+from tillwatch.operators.imputation import most_frequent_fillings, with_model_inputs
+from tillwatch.operators.missingness import gap_correlations, little_test, summarize_by_pattern
+from tillwatch.operators.outliers import QUARTILES
+from tillwatch.operators.profile import describe_columns, describe_features, is_underage
+from tillwatch.operators.quantiles import exact_quantiles
+from tillwatch.schema import FEATURES, MODEL_INPUTS, QUANTITIES
+from tillwatch.session import materialize
 from tillwatch.sources.store import Store
 
 PREVIEW_ROWS = 5
 
-_SECTIONS = {
-    "preview": lambda rows: rows.orderBy("id").limit(PREVIEW_ROWS),
-    "column_profile": describe_columns,
-    "gap_correlations": gap_correlations,
-    "randomness_test": little_test,
-    "underage_count": lambda rows: underage(rows).agg(F.count("*").alias("n_underage")),
-    "input_correlations": input_correlations,
-    "feature_summary": describe_features,
-}
 
+def write_profile(rows: DataFrame, report_folder: str) -> DataFrame:
+    """Write each section of the report as a table in the folder; returns the feature summary.
 
-def write_profile(transactions: DataFrame, report_folder: str) -> DataFrame:
-    """Write each section of the report as a table in the folder; returns the feature summary."""
-    report = Store(transactions.sparkSession, report_folder)
-    in_parallel(
-        report.spark, lambda name: report.save(name, _SECTIONS[name](transactions)), _SECTIONS
+    Four sections come from one aggregate by pattern of gaps. One rank selection gives both the
+    quartiles of the summary and the medians that fill the correlated inputs.
+    """
+    report = Store(rows.sparkSession, report_folder)
+    n_underage = F.count_if(is_underage()).alias("n_underage")
+    groundwork = (
+        lambda: materialize(summarize_by_pattern(rows, n_underage)),
+        lambda: exact_quantiles(rows, FEATURES, QUARTILES),
+        lambda: most_frequent_fillings(rows, [name for name in FEATURES if name not in QUANTITIES]),
     )
-    return report.read("feature_summary")
+    summary, quartiles, modes = in_parallel(report.spark, lambda step: step(), groundwork)
+    fill_values = {name: quartiles[name].values[QUARTILES.index(0.5)] for name in QUANTITIES}
+    fill_values |= {mode.feature: mode.fill_value for mode in modes}
+    inputs = with_model_inputs(rows, fill_values)
+    sections = {
+        "preview": lambda: rows.orderBy("id").limit(PREVIEW_ROWS),
+        "column_profile": lambda: describe_columns(summary, rows.schema),
+        "gap_correlations": lambda: gap_correlations(summary),
+        "randomness_test": lambda: little_test(rows, summary),
+        "underage_count": lambda: summary.agg(total("n_underage").alias("n_underage")),
+        "input_correlations": lambda: correlation_matrix(inputs, MODEL_INPUTS),
+        "feature_summary": lambda: describe_features(rows, quartiles),
+    }
+    return in_parallel(report.spark, lambda name: report.save(name, sections[name]()), sections)[-1]

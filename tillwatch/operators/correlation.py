@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.values import is_fraud
+from tillwatch.operators.moments import pair_moments
 from tillwatch.operators.reshape import (
     as_numbers,
     position_in,
     ranked,
-    spread,
     summarize_features,
     with_empty_groups,
 )
@@ -21,18 +21,16 @@ TOP_INPUTS = 5
 
 def pearson(a: str, b: str) -> Column:
     """Aggregate: the correlation of two columns. Null for a constant one, where `corr` fails."""
-    spreads = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-    correlation = F.try_divide(F.regr_sxy(a, b), spreads)
-    return F.when(F.abs(correlation) > 1 - 1e-15, F.signum(correlation)).otherwise(correlation)
+    return _correlation(F.regr_sxx(a, b), F.regr_syy(a, b), F.regr_sxy(a, b))
 
 
 def column_matrix(
     rows: DataFrame, columns: Sequence[str], label: str, *measures: Column
 ) -> DataFrame:
-    """Aggregates over columns `a` and `b` for every ordered pair of `columns`, in one scan.
+    """Aggregates over columns `a` and `b` for every ordered pair of `columns` of a summary.
 
     The measures must be symmetric: they are computed for one triangle and then mirrored. Each
-    task emits one partial aggregate per pair of columns, whatever the size of the table.
+    row is repeated for every pair, so whole tables go through `pair_moments` instead.
     """
     width = len(columns)
     triangle = [i * width + j for i, j in combinations_with_replacement(range(width), 2)]
@@ -56,17 +54,16 @@ def column_matrix(
 
 def covariance_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The sample covariance of every ordered pair of features."""
-    n_pairs = F.regr_count("a", "b").alias("n_pairs")
-    covariance = F.when(n_pairs > 1, F.covar_samp("a", "b")).alias("covariance")
-    numbers = as_numbers(spread(rows), features)
-    return column_matrix(numbers, features, "feature", n_pairs, covariance)
+    covariance = F.when(F.col("n_pairs") > 1, F.col("ab") / (F.col("n_pairs") - 1))
+    moments = pair_moments(as_numbers(rows, features), features, "feature")
+    return moments.select("feature_a", "feature_b", "n_pairs", covariance.alias("covariance"))
 
 
 def correlation_matrix(numbers: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every ordered pair of model inputs."""
-    n_pairs = F.regr_count("a", "b").alias("n_pairs")
-    correlation = pearson("a", "b").alias("correlation")
-    return column_matrix(spread(numbers), inputs, "input", n_pairs, correlation)
+    correlation = _correlation(F.col("aa"), F.col("bb"), F.col("ab")).alias("correlation")
+    moments = pair_moments(numbers, inputs, "input")
+    return moments.select("input_a", "input_b", "n_pairs", correlation)
 
 
 def label_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,3 +84,8 @@ def rank_by_label_correlation(rows: DataFrame, inputs: Sequence[str]) -> DataFra
     report = report.withColumn("top_text", F.when(is_top, F.format_string("%.4f", correlation)))
     report = ranked(report, F.desc_nulls_last("top_text"), "rank_no", name="top_text_rank")
     return report.withColumn("top_text_rank", F.when(is_top, F.col("top_text_rank")))
+
+
+def _correlation(squares_a: Column, squares_b: Column, products: Column) -> Column:
+    correlation = F.try_divide(products, F.sqrt(squares_a) * F.sqrt(squares_b))
+    return F.when(F.abs(correlation) > 1 - 1e-15, F.signum(correlation)).otherwise(correlation)

@@ -34,7 +34,7 @@ class Filling(NamedTuple):
 def learn_fillings(rows: DataFrame, by_median: Sequence[str] = CONTINUOUS) -> list[Filling]:
     """Each feature's exact median, or else its smallest most frequent value."""
     by_count = [name for name in FEATURES if name not in by_median]
-    strategies = partial(_medians, rows, by_median), partial(_most_frequent, rows, by_count)
+    strategies = partial(_medians, rows, by_median), partial(most_frequent_fillings, rows, by_count)
     medians, most_frequent = in_parallel(rows.sparkSession, lambda learn: learn(), strategies)
     fillings = medians + most_frequent
     for filling in fillings:
@@ -96,7 +96,8 @@ def _medians(rows: DataFrame, features: Sequence[str]) -> list[Filling]:
     return [Filling(name, "median", median, n_missing) for name, (n_missing, [median]) in found]
 
 
-def _most_frequent(rows: DataFrame, features: Sequence[str]) -> list[Filling]:
+def most_frequent_fillings(rows: DataFrame, features: Sequence[str]) -> list[Filling]:
+    """Each feature's smallest most frequent value."""
     counts = value_counts(rows, features)
     summary = counts.groupBy("feature").agg(
         F.expr("min(if(value IS NULL, NULL, struct(-count, value))).value"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.control import in_parallel
@@ -41,14 +41,30 @@ def missing_values(rows: DataFrame) -> DataFrame:
     return ranked(incomplete, F.desc("n_missing"), position_in(rows.columns, "column_name"))
 
 
-def gap_correlations(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The correlation between the missing-value indicators of every ordered pair of features.
+def summarize_by_pattern(rows: DataFrame, *measures: Column) -> DataFrame:
+    """One row per pattern of gaps in the features, so at most 2^12, that several reports share.
 
-    Rows are first counted by their pattern of gaps, of which there are at most 2^12.
+    It has the `count` of rows and any further `measures`. Per column of `rows`, a struct holds the
+    number `n` of its present values, their `sum`, and whether they are all `whole`.
     """
-    gaps = (number(name).isNull().alias(name) for name in features)
+    per_column = (
+        F.struct(
+            F.count(name).alias("n"),
+            F.sum(name).alias("sum"),
+            F.every(F.col(name) == F.rint(name)).alias("whole"),
+        ).alias(name)
+        for name in rows.columns
+    )
+    pattern = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(FEATURES))
+    grouped = as_numbers(rows, rows.columns).groupBy(pattern.alias("gaps"))
+    return grouped.agg(F.count("*").alias("count"), *per_column, *measures)
+
+
+def gap_correlations(summary: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """From `summarize_by_pattern`: how the gaps of every ordered pair of features correlate."""
+    gaps = ((F.col(name)["n"] == 0).alias(name) for name in features)
     counts = column_matrix(
-        rows.groupBy(*gaps).count(),
+        summary.select(*gaps, "count"),
         features,
         "feature",
         total(F.expr("if(a AND b, count, 0)")).alias("n_both_missing"),
@@ -62,15 +78,11 @@ def gap_correlations(rows: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return counts.select("feature_a", "feature_b", both, phi.alias("correlation"))
 
 
-def gap_patterns(rows: DataFrame, features: Sequence[str] = NON_FLAG_FEATURES) -> DataFrame:
-    """Size and feature means of each pattern of gaps, in which 1 is missing and 0 present."""
-    pattern = F.concat(*(F.expr(f"if({name} IS NULL, '1', '0')") for name in features))
-    means = (F.avg(name).alias(f"mean_{name}") for name in features)
-    return (
-        as_numbers(rows, features)
-        .groupBy(pattern.alias("pattern"))
-        .agg(F.count("*").alias("n_rows"), *means)
-    )
+def gap_patterns(summary: DataFrame, features: Sequence[str] = NON_FLAG_FEATURES) -> DataFrame:
+    """From `summarize_by_pattern`: size and means of each pattern, in which 1 is a gap."""
+    pattern = F.concat(*(F.expr(f"if({name}.n = 0, '1', '0')") for name in features))
+    means = (F.expr(f"try_divide(sum({n}.sum), sum({n}.n)) AS mean_{n}") for n in features)
+    return summary.groupBy(pattern.alias("pattern")).agg(F.sum("count").alias("n_rows"), *means)
 
 
 def gaps_by_band(rows: DataFrame, n_bands: int = N_BANDS) -> DataFrame:
@@ -98,13 +110,15 @@ def gaps_by_band(rows: DataFrame, n_bands: int = N_BANDS) -> DataFrame:
     )
 
 
-def little_test(rows: DataFrame, features: Sequence[str] = NON_FLAG_FEATURES) -> DataFrame:
+def little_test(
+    rows: DataFrame, summary: DataFrame, features: Sequence[str] = NON_FLAG_FEATURES
+) -> DataFrame:
     """Little's (1988) test of whether values are missing completely at random.
 
-    Spark reduces the table to a covariance matrix and at most 2^10 pattern means. Only these are
-    collected, to measure how far each pattern's means lie from the overall ones.
+    Spark reduces the rows to a covariance matrix, and their `summarize_by_pattern` to at most 2^10
+    pattern means. Only these are collected, to measure how far each lies from the overall means.
     """
-    summaries = gap_patterns(rows, features), covariance_matrix(rows, features)
+    summaries = gap_patterns(summary, features), covariance_matrix(rows, features)
     patterns, pairs = in_parallel(rows.sparkSession, lambda table: table.toPandas(), summaries)
     patterns = patterns[patterns["pattern"] != "1" * len(features)].sort_values("pattern")
     means = patterns[[f"mean_{name}" for name in features]].to_numpy(float)

@@ -1,25 +1,25 @@
 """Outliers by Tukey's rule: values more than 1.5 interquartile ranges beyond a quartile."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.quantiles import exact_quantiles
+from tillwatch.operators.quantiles import Quantiles, exact_quantiles
 from tillwatch.operators.reshape import long_form, per_feature, summarize_features
 from tillwatch.schema import LABEL, QUANTITIES
 
+QUARTILES = (0.25, 0.5, 0.75)
 FENCE_WIDTH = 1.5
 # A value that misses a fence by rounding error alone counts as lying on it.
 TOLERANCE = 1e-9
 
 
 class Fences:
-    """The exact quartiles and outlier bounds of features, as columns of their `long_form`."""
+    """The `QUARTILES` and outlier bounds of features, as columns of their `long_form`."""
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], filled: bool) -> None:
-        found = exact_quantiles(rows, features, [0.25, 0.5, 0.75], filled)
-        quartiles = zip(*(found[name].values for name in features), strict=True)
+    def __init__(self, found: Mapping[str, Quantiles]) -> None:
+        quartiles = zip(*(quantiles.values for quantiles in found.values()), strict=True)
         self.q1, self.median, self.q3 = (per_feature(each).cast("double") for each in quartiles)
         self.lower = self.q1 - FENCE_WIDTH * (self.q3 - self.q1)
         self.upper = self.q3 + FENCE_WIDTH * (self.q3 - self.q1)
@@ -35,7 +35,7 @@ class Fences:
 
 def outlier_counts(rows: DataFrame, features: Sequence[str] = QUANTITIES) -> DataFrame:
     """Quartiles, bounds and outlier counts of the median-filled features."""
-    fences = Fences(rows, features, filled=True)
+    fences = Fences(exact_quantiles(rows, features, QUARTILES, filled=True))
     return summarize_features(
         rows,
         features,
@@ -50,7 +50,7 @@ def outlier_counts(rows: DataFrame, features: Sequence[str] = QUANTITIES) -> Dat
 
 def outlier_rows(rows: DataFrame, features: Sequence[str] = QUANTITIES) -> DataFrame:
     """Every outlying value with its transaction. A filled-in median is never one of them."""
-    fences = Fences(rows, features, filled=True)
+    fences = Fences(exact_quantiles(rows, features, QUARTILES, filled=True))
     outliers = long_form(rows, features, ["id", LABEL]).where(fences.is_low() | fences.is_high())
     return outliers.select(
         "id",

@@ -1,6 +1,7 @@
 """Column and feature summaries of the transaction table."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from tillwatch.functions.values import is_fraud, total
 from tillwatch.operators.correlation import correlation_matrix, pearson
 from tillwatch.operators.imputation import learn_fill_values, with_model_inputs
 from tillwatch.operators.outliers import Fences
+from tillwatch.operators.quantiles import Quantiles
 from tillwatch.operators.reshape import (
-    as_numbers,
     stacked,
     summarize_columns,
     summarize_features,
@@ -24,27 +25,29 @@ OLDEST_MINOR_AGE = 17
 _SLOTS = ("bigint", "double", "string")
 
 
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """Each column's type, present count and mean, and whether it could be stored as an integer."""
-    types = dict(rows.dtypes)
+def describe_columns(summary: DataFrame, schema: StructType) -> DataFrame:
+    """Each column's type, present count and mean, and whether it could be stored as an integer.
+
+    `summary` is the `summarize_by_pattern` of a table with this `schema`.
+    """
     return summarize_columns(
-        as_numbers(rows, rows.columns),
-        rows.columns,
+        summary,
+        schema.names,
         lambda name: {
             "column_name": F.lit(name),
-            "ordinal": F.lit(rows.columns.index(name) + 1),
-            "data_type": F.lit(types[name]),
-            "n_rows": F.count("*"),
-            "n_present": F.count(name),
-            "mean": F.avg(name),
-            "all_whole": F.expr(f"every(`{name}` = rint(`{name}`))"),
+            "ordinal": F.lit(schema.names.index(name) + 1),
+            "data_type": F.lit(schema[name].dataType.simpleString()),
+            "n_rows": total("count"),
+            "n_present": total(f"{name}.n"),
+            "mean": F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.n")),
+            "all_whole": F.every(f"{name}.whole"),
         },
     )
 
 
-def describe_features(rows: DataFrame) -> DataFrame:
-    """Gaps, mean, quartiles, outliers and correlation with fraud of each unfilled feature."""
-    fences = Fences(rows, FEATURES, filled=False)
+def describe_features(rows: DataFrame, quartiles: Mapping[str, Quantiles]) -> DataFrame:
+    """Gaps, mean, `quartiles`, outliers and correlation with fraud of each unfilled feature."""
+    fences = Fences({name: quartiles[name] for name in FEATURES})
     n_rows = F.count("fraud")
     n_missing = n_rows - F.count("value")
     return summarize_features(
@@ -116,7 +119,12 @@ def input_correlations(rows: DataFrame) -> DataFrame:
     return correlation_matrix(explored_inputs(rows), MODEL_INPUTS)
 
 
-def underage(rows: DataFrame) -> DataFrame:
-    """Transactions whose customer is too young to be plausible. A missing age isn't."""
+def is_underage() -> Column:
+    """Whether the customer is too young to be plausible. A missing age isn't."""
     age = F.col("customer_age")
-    return rows.where((age > -math.inf) & (age <= OLDEST_MINOR_AGE)).select("id", age, LABEL)
+    return (age > -math.inf) & (age <= OLDEST_MINOR_AGE)
+
+
+def underage(rows: DataFrame) -> DataFrame:
+    """The transactions of customers for whom `is_underage` holds."""
+    return rows.where(is_underage()).select("id", "customer_age", LABEL)

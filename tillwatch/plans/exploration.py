@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs.profiling import write_profile
 from tillwatch.operators import correlation, missingness, outliers, profile
+from tillwatch.operators.missingness import summarize_by_pattern
 from tillwatch.operators.quantiles import quantile_estimates
 from tillwatch.schema import MODEL_INPUTS, NON_FLAG_FEATURES, QUANTITIES
 from tillwatch.session import scratch_folder
@@ -18,7 +19,8 @@ def profile_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's type, present values and mean, and whether it holds only whole numbers."""
-    return profile.describe_columns(read_transactions(spark, folder))
+    rows = read_transactions(spark, folder)
+    return profile.describe_columns(summarize_by_pattern(rows), rows.schema)
 
 
 def underage_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,12 +36,12 @@ def missing_value_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def missingness_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Which features tend to be missing together."""
-    return missingness.gap_correlations(read_transactions(spark, folder))
+    return missingness.gap_correlations(summarize_by_pattern(read_transactions(spark, folder)))
 
 
 def missingness_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions grouped by the numeric features they lack, with each group's size and means."""
-    return missingness.gap_patterns(read_transactions(spark, folder))
+    return missingness.gap_patterns(summarize_by_pattern(read_transactions(spark, folder)))
 
 
 def missingness_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +51,8 @@ def missingness_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def mcar_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether values are missing completely at random, which simple filling takes for granted."""
-    return missingness.little_test(read_transactions(spark, folder))
+    rows = read_transactions(spark, folder)
+    return missingness.little_test(rows, summarize_by_pattern(rows))
 
 
 def pairwise_covariance(spark: SparkSession, folder: str) -> DataFrame:
