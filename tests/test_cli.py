@@ -48,6 +48,7 @@ def test_options_reach_the_jobs():
     [
         ("import-tables --source exports", "loading.import_tables"),
         ("sync --connection {0}/connection.json", "synchronize"),
+        ("set-up --source {0}", "chains.set_up"),
         ("validate", "preparation.quarantine_invalid"),
         ("profile --report-folder report", "profiling.write_profile"),
         ("features --relearn", "preparation.write_features"),
@@ -99,6 +100,8 @@ def test_a_store_is_built_and_run_from_the_command_line(spark, tmp_path, capsys)
     run("migrate")
     run("load", "--source {0}")
     run("train", "--settings {0}/settings.json")
+    run("compare-runs")
+    assert "roc_auc_change" in capsys.readouterr().out
     run("promote", "--version 1")
     run("score", "--limit 50 --threshold 0.6")
     run("publish", "--topic {0}/topic --once")

@@ -2,30 +2,33 @@
 
 from collections import Counter
 from statistics import median
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparison import assert_same_rows, column, tuples
+from tests.comparison import assert_same_rows, column, run_sql, tuples
 from tests.samples import frame, transaction
 from tillwatch.jobs import preparation
 from tillwatch.jobs.profiling import write_profile
+from tillwatch.operators import quantiles
 from tillwatch.operators.imputation import learn_fill_values
 from tillwatch.operators.splits import assign_folds, holdout_split
+from tillwatch.plans import sql
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.schema import FEATURES
 from tillwatch.sources.store import Store, read_transactions
 
 
 def test_gaps_take_the_median_or_the_smallest_most_frequent_value(spark):
-    amounts, baskets = [100.0, None, 200.0, 150.0, 80.0], [3, 2, 4, 1, None]
+    amounts, baskets = [64.0, 9.5, None, 310.0, 41.0], [None, 6, 5, 9, 7]
     rows = [
         transaction(n, transaction_amount=amount, num_items=basket)
         for n, (amount, basket) in enumerate(zip(amounts, baskets))
     ]
     learned = learn_fill_values(frame(spark, "raw_transactions", rows))
-    assert learned == samples.PAYMENT | {"transaction_amount": 125.0, "num_items": 1.0}
+    assert learned == samples.PAYMENT | {"transaction_amount": 52.5, "num_items": 5.0}
 
 
 def test_a_feature_without_values_is_reported(spark, caplog):
@@ -39,7 +42,7 @@ def test_saved_fill_values_are_applied_until_they_are_relearned(spark, new_store
     preparation.write_features(store)
     older = [transaction(n, customer_age=80.0) for n in (3, 4)]
     store.table("raw_transactions").append(frame(spark, "raw_transactions", older))
-    assert preparation.write_features(store).where("id = 2").first().customer_age == 35
+    assert preparation.write_features(store).where("id = 2").first().customer_age == 47
     assert preparation.write_features(store, True).where("id = 2").first().customer_age == 80
 
 
@@ -107,7 +110,9 @@ def test_every_transaction_is_either_valid_or_quarantined_and_unchanged(new_stor
 
 def test_the_profile_writes_every_section(spark, folders, tmp_path):
     transactions = read_transactions(spark, folders["odd"])
-    write_profile(transactions, str(tmp_path))
+    with mock.patch.object(quantiles, "select_ranks", wraps=quantiles.select_ranks) as selection:
+        write_profile(transactions, str(tmp_path))
+    selection.assert_called_once()
     report = Store(spark, str(tmp_path))
     assert {path.name: report.read(path.name).count() for path in tmp_path.iterdir()} == {
         "preview": 5,
@@ -119,3 +124,11 @@ def test_the_profile_writes_every_section(spark, folders, tmp_path):
         "feature_summary": len(FEATURES),
     }
     assert column(report.read("preview"), "id") == column(transactions, "id")[:5]
+    for section, query in {
+        "column_profile": "column_profile",
+        "gap_correlations": "missingness_correlation",
+        "input_correlations": "feature_correlation_matrix",
+    }.items():
+        assert_same_rows(report.read(section), run_sql(sql.statement(query), folders["odd"]))
+    minors = run_sql(sql.statement("underage_transactions"), folders["odd"])
+    assert tuples(report.read("underage_count")) == [(minors.num_rows,)]

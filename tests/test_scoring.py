@@ -3,8 +3,11 @@
 import json
 import logging
 import math
+import random
 from dataclasses import replace
+from unittest import mock
 
+import numpy as np
 import pytest
 
 from tests import samples
@@ -12,6 +15,7 @@ from tests.comparison import column, tuples
 from tests.samples import PAYMENT, frame, prediction, stump, transaction
 from tillwatch.jobs import scoring
 from tillwatch.models.ensemble import TreeModel
+from tillwatch.models.kernels import running_margins
 from tillwatch.models.registry import Registry
 from tillwatch.models.scoring import matrix_function, score, score_with
 from tillwatch.operators.predictions import SCORE_COLUMNS
@@ -31,7 +35,7 @@ def store(new_store):
 
 
 def test_a_split_value_goes_right_and_a_missing_ratio_goes_its_own_way(spark):
-    tree = stump("amount_per_item", 50.0, -1.0, 1.0)
+    tree = stump("amount_per_item", 44.0, -1.0, 1.0)
     trees = [tree, tree._replace(missing_left=[True] * 3, leaf_values=[0.0, -10.0, 10.0])]
     rows = frame(spark, "raw_transactions", [transaction(n, num_items=n) for n in (-1, 2, 3)])
     margins = rows.select("id", TreeModel(0.5, FILL_VALUES, trees).margin().alias("margin"))
@@ -54,7 +58,7 @@ def test_a_model_of_another_library_gets_the_inputs_in_model_order(spark):
     rows = frame(spark, "raw_transactions", [transaction(1, num_items=None)])
     position = MODEL_INPUTS.index("amount_per_item")
     scored = score_with(rows, matrix_function(lambda x: x[:, position] / 100), FILL_VALUES)
-    assert tuples(scored, "probability", "predicted_fraud") == [(0.375, False)]
+    assert tuples(scored, "probability", "predicted_fraud") == [(0.44, False)]
 
 
 def test_a_registered_model_loads_by_number_stage_and_file(store):
@@ -73,6 +77,21 @@ def test_a_registered_model_loads_by_number_stage_and_file(store):
     assert registry.load(f"{store.root}/exported.json") == replace(model, version="exported")
 
 
+def test_models_are_loaded_in_groups_of_bounded_size(new_store, monkeypatch):
+    forests = [[stump("num_items", 1.0, 0.0, 1.0)] * n_trees for n_trees in (1, 1, 2, 1)]
+    registry = Registry(new_store(**samples.registry(*(("None", trees) for trees in forests))))
+    monkeypatch.setattr("tillwatch.models.registry.MAX_NODES", 6)
+    groups = registry.in_groups(registry.versions())
+    assert [[row.version_no for row in group] for group in groups] == [[1, 2], [3], [4]]
+
+
+def test_a_deep_tree_takes_one_step_per_level_and_not_one_per_node():
+    tree = samples.random_tree(random.Random(1), 10, ["transaction_amount"])
+    with mock.patch("numpy.isnan", wraps=np.isnan) as step:
+        list(running_margins(0.0, [tree], {"transaction_amount": np.arange(300.0)}))
+    assert step.call_count == 10 and len(tree.covers) > 50
+
+
 def test_a_job_fails_clearly_without_its_model(new_store):
     store = new_store(**samples.registry(("production", []), ("Staging", [])))
     with pytest.raises(LookupError, match="No model is in stage Production"):
@@ -117,10 +136,10 @@ def test_a_run_that_is_overtaken_adds_only_what_is_still_unscored(store, monkeyp
 def test_rescoring_twice_changes_no_score(store):
     first = scoring.rescore(store)
     assert column(first, "action") == ["inserted"] * 3 + ["kept", "updated"]
+    scores = tuples(first, "transaction_id", *SCORE_COLUMNS)
     second = scoring.rescore(store)
     assert not any(column(second, "decision_changed"))
-    scores = ("transaction_id", *SCORE_COLUMNS)
-    assert tuples(second, *scores) == tuples(first, *scores)
+    assert tuples(second, "transaction_id", *SCORE_COLUMNS) == scores
 
 
 def test_rejected_requests_are_kept_with_their_errors_and_counted(spark, store):

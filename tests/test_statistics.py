@@ -163,13 +163,26 @@ def test_estimated_drift_follows_a_hot_value_far_out_in_the_tail(spark):
     assert estimate.first().score == pytest.approx(exact, rel=0.002)
 
 
+def p_values(spark, counts):
+    schema = "feature string, value double, n_baseline long, n_current long"
+    rows = local_table(spark, counts, schema)
+    return tuples(drift.feature_tests(rows), "feature", "drift_method", "p_value")
+
+
 def test_a_category_that_the_baseline_lacks_is_drift(spark):
-    baseline = spark.range(300).selectExpr("id % 3 AS device_type", "id % 3 AS store_type")
-    current = spark.range(300).selectExpr(
-        "if(id = 0, 9, id % 3) AS device_type", "id % 3 AS store_type", "false AS predicted_fraud"
-    )
-    counts = drift.side_counts(drift.weigh_samples(baseline, current), baseline.columns)
-    assert tuples(drift.feature_tests(counts), "feature", "drift_method", "score", "drifted") == [
-        ("device_type", "chi_square", 0.0, True),
-        ("store_type", "chi_square", 1.0, False),
+    counts = [(name, float(n), 9, 9) for name in ("device_type", "store_type") for n in range(3)]
+    assert p_values(spark, [*counts, ("device_type", 9.0, 0, 1)]) == [
+        ("device_type", "chi_square", 0.0),
+        ("store_type", "chi_square", 1.0),
     ]
+
+
+def test_the_kind_of_a_feature_picks_its_test_and_its_numbering_does_not_matter(spark):
+    def counts(step):
+        stores = [("store_type", float(n * step % 14), 50, 42 + n) for n in range(14)]
+        names, values = ("is_weekend", "customer_age"), [(0.0, 40, 30), (1.0, 60, 70)]
+        return stores + [(name, *row) for name in names for row in values]
+
+    plain, renumbered = p_values(spark, counts(1)), p_values(spark, counts(5))
+    assert [method for _, method, _ in plain] == ["kolmogorov_smirnov", "proportion", "chi_square"]
+    assert 0 < plain[2][2] < 1 and renumbered[2][2] == pytest.approx(plain[2][2])

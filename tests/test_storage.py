@@ -1,7 +1,7 @@
 """Tables, migrations, snapshots and loading. The CSV files here are made up for the tests."""
 
 import gzip
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,12 +13,12 @@ from tests import samples
 from tests.comparison import assert_same_rows, column, tuples
 from tests.samples import CSV_HEADER, csv_line, frame, prediction, transaction
 from tillwatch.jobs import backup, loading, migrations
-from tillwatch.schema import CORE_TABLES
+from tillwatch.operators.reshape import local_table
+from tillwatch.schema import CATEGORY_DRIFT, CORE_TABLES
 from tillwatch.session import scratch_folder, shared_folder
 from tillwatch.sources.csv_files import read_lines
 from tillwatch.sources.files import Location
 from tillwatch.sources.store import Store, read_table
-from tillwatch.sources.table import Mark
 
 
 @pytest.fixture
@@ -66,29 +66,68 @@ def test_tasks_that_die_half_way_and_rerun_repeat_no_row_or_id(spark, store):
     assert column(store.read("predictions"), "id") == list(range(1, 41))
 
 
-def test_a_repeated_mark_is_written_once(spark, store):
+def test_a_run_appends_once(spark, store):
     table = store.table("numbers")
-    for number, mark in enumerate([Mark("a", 0), Mark("a", 0), Mark("b", 0), Mark("a", 1)]):
-        table.append(spark.range(number, number + 1), mark)
-    assert column(table.read(), "id") == [0, 2, 3]
+    stored = [table.append_once(spark.range(n, n + 1), run) for n, run in enumerate("aab")]
+    assert [column(rows, "id") for rows in stored] == [[0], [0], [2]]
+    assert column(table.read(), "id") == [0, 2]
 
 
-def test_of_two_writers_that_saw_the_same_commit_one_is_refused(spark, store):
+def test_of_two_writers_that_saw_the_same_batch_one_is_refused(spark, store):
     table = store.table("numbers")
-    seen = table.head()
+    seen = table.newest()
     table.append(spark.range(1), after=seen)
     with pytest.raises(FileExistsError):
         table.append(spark.range(5), after=seen)
     assert table.read().count() == 1
 
 
-def test_upserts_keep_the_newest_row_per_key_across_a_rewrite(spark, store, monkeypatch):
-    monkeypatch.setattr("tillwatch.sources.table.UPSERTS_PER_REWRITE", 2)
-    table = store.table("latest")
-    for n in range(4):
-        table.upsert(spark.range(n, n + 2).withColumn("written", F.lit(n)), ["id"])
-    assert table.head().first_live > 1
-    assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+def test_a_table_is_plain_parquet_and_appending_reads_only_its_newest_batch(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr("tillwatch.sources.table.BATCHES_PER_BLOCK", 2)
+    table, row = store.table("predictions"), frame(spark, "predictions", [prediction(0, 1)])
+    for given_id in (50, 7):
+        table.append(row.withColumn("id", F.lit(given_id)))
+    seen = table.newest()
+    table.append(row.drop("id"))
+    assert column(spark.read.parquet(table.location.path), "id") == [7, 50, 51]
+
+    # The two older batches are corrupted on purpose, to show that they aren't read again.
+    for folder in sorted(Path(table.location.path).glob("block=*/batch=*"))[:2]:
+        for file in folder.glob("*.parquet"):
+            file.write_bytes(b"not parquet")
+    table.append(row.drop("id"))
+    assert column(table.appended_since(seen), "id") == [51, 52]
+
+
+@pytest.mark.parametrize("n_renames", [1, 2, 3])
+def test_a_replacement_that_stops_between_renames_leaves_a_whole_table(
+    spark, store, monkeypatch, n_renames
+):
+    table, allowed = store.table("numbers"), [Location.rename_to] * n_renames
+    table.replace(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Location, "rename_to", lambda *paths: allowed.pop()(*paths))
+        table.replace(spark.range(5, 7))
+    content = [0] if n_renames == 1 else [5, 6]
+    assert column(table.read(), "id") == content
+    table.append(spark.range(9, 10))
+    assert column(table.read(), "id") == [*content, 9]
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, store):
+    def days(size, *years):
+        rows = [(date(year, 1, day), "x", size, 0.0, False) for year in years for day in (size, 9)]
+        return local_table(spark, rows, CATEGORY_DRIFT.toDDL())
+
+    table = store.partitioned("category_drift")
+    table.upsert(days(1, 2024, 2025))
+    untouched = sorted(Path(table.location.path).glob("part=2024/*"))
+    table.upsert(days(2, 2025))
+    assert untouched and sorted(Path(table.location.path).glob("part=2024/*")) == untouched
+    for rows in (table.read(), spark.read.parquet(table.location.path)):
+        assert [n for _, n in tuples(rows, "sent_day", "n_current")] == [1, 1, 1, 2, 2]
 
 
 def test_a_working_copy_never_writes_to_its_source(spark, tmp_path):
@@ -101,18 +140,32 @@ def test_a_working_copy_never_writes_to_its_source(spark, tmp_path):
 
 
 def test_revisions_are_applied_once_and_in_order(store):
-    assert migrations.current_revision(store) is None
-    assert migrations.upgrade(store, "001") == ["001"]
+    assert migrations.current_revision(store) == "base"
+    assert migrations.migrate(store, "001") == ["001"]
     assert [store.table(name).exists() for name in CORE_TABLES] == [True, True, False]
-    assert migrations.upgrade(store) == ["002"]
-    assert migrations.upgrade(store) == migrations.upgrade(store, "001") == []
+    assert migrations.migrate(store) == ["002"]
+    assert migrations.migrate(store) == []
+    with pytest.raises(ValueError, match="one of base, 001, 002"):
+        migrations.migrate(store, "003")
     assert migrations.current_revision(store) == "002"
-    with pytest.raises(ValueError, match="one of 001, 002"):
-        migrations.upgrade(store, "003")
+
+
+def test_a_stopped_downgrade_finishes_and_dropped_rows_stay_gone(spark, store, monkeypatch):
+    migrations.migrate(store)
+    store.table("predictions").append(frame(spark, "predictions", [prediction(1, 1)]))
+    allowed = [Location.retire] * 2
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Location, "retire", lambda folder: allowed.pop()(folder))
+        migrations.migrate(store, "base")
+    assert (migrations.current_revision(store), store.read("predictions").count()) == ("001", 1)
+    assert migrations.migrate(store, "base") == ["base"]
+    assert not any(store.table(name).exists() for name in CORE_TABLES)
+    assert migrations.migrate(store) == ["001", "002"]
+    assert store.read("predictions").isEmpty()
 
 
 def test_declared_tables_refuse_bad_rows_and_default_the_time(spark, store):
-    migrations.upgrade(store)
+    migrations.migrate(store)
     table, rows = store.table("predictions"), frame(spark, "predictions", [prediction(1, 1)])
     with pytest.raises(Exception, match="Required column threshold"):
         table.append(frame(spark, "predictions", [prediction(1, 1, threshold=None)]))
@@ -180,3 +233,16 @@ def test_loading_a_folder_again_adds_only_its_new_lines(store, tmp_path):
     assert tuples(loading.load_folder(store, str(tmp_path)), "id", "file_name") == [(3, "a.csv")]
     assert column(store.read("raw_transactions"), "id") == [1, 2, 3]
     assert tuples(store.read(loading.REJECTED_LINES), "line_no", "reason") == [(3, "junk_value")]
+
+
+def test_a_file_is_known_by_its_folder_and_content_and_not_by_its_name(store, tmp_path):
+    def load(day, *amounts):
+        (tmp_path / day).mkdir(exist_ok=True)
+        lines = [csv_line(transaction_amount=amount) for amount in amounts]
+        (tmp_path / day / "export.csv").write_text("\n".join([CSV_HEADER, *lines]))
+        return column(loading.load_folder(store, str(tmp_path / day)), "transaction_amount")
+
+    assert load("monday", 1, 2) == load("tuesday", 1, 2) == [1, 2]
+    assert load("tuesday", 101, 102, 103) == [101, 102, 103]
+    assert load("tuesday", 101, 102, 103) == []
+    assert column(store.read("raw_transactions"), "id") == list(range(1, 8))

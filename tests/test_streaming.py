@@ -1,14 +1,17 @@
 """Streams under shuffled arrival, small batches, crashes and restarts. Messages are made up."""
 
 import random
+from pathlib import Path
 from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.comparison import assert_same_rows, column, run_sql, tuples
+from tests.comparison import assert_same_rows, column, run_sql
 from tests.samples import frame, message, payload, prediction, transaction
+from tillwatch.jobs.backup import restore_snapshot, take_snapshot
+from tillwatch.jobs.scoring import score_backlog
 from tillwatch.operators.messages import decode
 from tillwatch.plans import sql
 from tillwatch.schema import MODEL_TABLES, SCHEMAS
@@ -116,7 +119,7 @@ def test_arrival_order_batches_and_a_crash_change_nothing(
     for table, query in outputs.items():
         expected = run_sql(sql.statement(query), folders["odd"])
         assert expected.num_rows > 0
-        written = store.table(table).read(with_origin=True)
+        written = spark.read.parquet((store.root / table).path)
         assert_same_rows(written.select(*expected.column_names), expected)
 
 
@@ -128,12 +131,63 @@ def test_an_earlier_message_wins_when_it_comes_last_and_a_replay_adds_nothing(
         sent = message(offset, payload(1, transaction_amount=amount), day=day)
         topic.replay(frame(spark, "topic_messages", [sent]))
         scorer.start_first_scorer(store, topic).awaitTermination()
-    table = store.table(scorer.FIRST_SCORES)
-    assert tuples(table.read(), "topic_offset", "predicted_fraud") == [(1, False)]
+    held = store.read(scorer.FIRST_SCORES).collect()
+    assert [(row.topic_offset, row.predicted_fraud) for row in held] == [(1, False)]
 
-    before = table.head()
-    scorer.start_first_scorer(store, topic, name="replay").awaitTermination()
-    assert table.appended_since(before).isEmpty()
+    scorer.start_first_scorer(store, topic, model="Staging", name="replay").awaitTermination()
+    assert store.read(scorer.FIRST_SCORES).collect() == held
+
+
+def test_a_first_score_counts_for_the_publisher_and_the_other_scorers(new_store, topic):
+    store = new_store(raw_transactions=[transaction(1), transaction(2)])
+    publisher = Publisher(store, topic)
+    assert publisher.publish() == 2
+    scorer.start_first_scorer(store, topic).awaitTermination()
+    assert publisher.publish() == Publisher(store, topic).publish() == 0
+    assert score_backlog(store).isEmpty()
+    scorer.start_backlog_scorer(store, topic).awaitTermination()
+    assert store.read("predictions").isEmpty()
+
+
+def test_totals_equal_the_table_after_compacting_and_restoring(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    table = store.table("predictions")
+
+    def follow(start, every=None):
+        return start(store, stream_folder(spark, table.location.path, table.declared), every)
+
+    def totals():
+        starts = monitors.start_outcome_counters, monitors.start_latest_predictions
+        for stream in list(map(follow, starts)):
+            stream.awaitTermination()
+        names = monitors.OUTCOME_COUNTS, monitors.LATEST_PREDICTIONS
+        return [sum(column(store.read(name), "n_predictions")) for name in names]
+
+    table.append(frame(spark, "predictions", [prediction(1, 1), prediction(2, 1)]))
+    snapshot = take_snapshot(store, str(tmp_path))
+    table.append(frame(spark, "predictions", [prediction(3, 2**40)]))
+    assert totals() == [3, 3]
+    running = follow(monitors.start_outcome_counters, "100 milliseconds")
+    table.compact()
+    with pytest.raises(StreamingQueryException, match="rewritten"):
+        running.awaitTermination(60)
+    assert totals() == [3, 3]
+    restore_snapshot(store, snapshot)
+    assert totals() == [2, 2]
+
+
+def test_redeliveries_are_looked_up_by_day_and_take_no_state(spark, new_store, topic):
+    store = new_store(raw_transactions=[transaction(1)])
+    for day in (0, 1, 1):
+        topic.replay(frame(spark, "topic_messages", [message(day, payload(1), day=day)]))
+        stream = monitors.start_category_drift(store, topic)
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators == []
+        # The first day's keys are corrupted on purpose, to show that later days don't read them.
+        for file in Path(store.root.path).glob("_streams/*/seen/day=2025-03-01/*/*.parquet"):
+            file.write_bytes(b"not parquet")
+    assert file.exists()
+    assert column(store.read(monitors.CATEGORY_DRIFT), "n_current") == [1] * 12
 
 
 @pytest.mark.parametrize(("n_failures", "n_stored"), [(2, 1), (3, 0)])

@@ -20,6 +20,7 @@ from tillwatch.jobs import (
     monitoring,
     preparation,
     profiling,
+    run_log,
     scoring,
     training,
 )
@@ -30,6 +31,7 @@ from tillwatch.models.registry import LIVE, STAGES, Registry
 from tillwatch.models.search import STUDY_SPACE, TUNING_SPACE
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.schema import API_REQUESTS, CORE_TABLES, MODEL_TABLES, PREDICTIONS
+from tillwatch.sources.csv_files import read_lines
 from tillwatch.sources.database import Database
 from tillwatch.sources.files import Location
 from tillwatch.sources.store import Store, read_transactions, table_path
@@ -73,8 +75,8 @@ def _command(*own: Options, may_create_store: bool = False) -> Callable[[Run], R
     may_create_store=True,
 )
 def migrate(store: Store, given: Namespace) -> None:
-    """Create the store's tables up to a schema revision."""
-    migrations.upgrade(store, given.revision or migrations.NEWEST_REVISION)
+    """Move the store to a schema revision; going back drops the later tables."""
+    migrations.migrate(store, given.revision or migrations.NEWEST_REVISION)
 
 
 @_command(
@@ -93,14 +95,22 @@ def load(store: Store, given: Namespace) -> DataFrame:
     return loading.load_folder(store, given.source)
 
 
+@_command(option("--source", "a folder of CSV files", required=True), may_create_store=True)
+def set_up(store: Store, given: Namespace) -> None:
+    """Create the tables, load CSV exports, train the first model and score every transaction."""
+    source = Location(store.spark, given.source)
+    chains.set_up(store, read_lines(store.spark, source.path), source.uri())
+
+
 @_command(
     option("--connection", "a JSON file with url, options and table_names", required=True),
+    option("--audit", "compare all rows, to find corrected ones", action="store_true"),
     may_create_store=True,
 )
 def sync(store: Store, given: Namespace) -> DataFrame:
     """Fetch new rows from the operational database, and send it new predictions and reports."""
     connection = Location(store.spark, given.connection).read_json()
-    return synchronize(store, Database(store.spark, **connection))
+    return synchronize(store, Database(store.spark, **connection), given.audit)
 
 
 @_command(
@@ -118,7 +128,7 @@ def restore(store: Store, given: Namespace) -> None:
     backup.restore_snapshot(store, given.snapshot)
 
 
-@_command(option("--table", "a table that no stream reads", required=True))
+@_command(option("--table", "a table that no job is appending to", required=True))
 def compact(store: Store, given: Namespace) -> None:
     """Rewrite a table that many small writes have made slow to read."""
     store.table(given.table).compact()
@@ -165,6 +175,12 @@ def train(store: Store, given: Namespace) -> None:
     training.train(store, settings, given.run_id)
 
 
+@_command()
+def compare_runs(store: Store, _: Namespace) -> DataFrame:
+    """Compare the settings and held-out metrics of all logged training runs, newest first."""
+    return run_log.compare_runs(store).orderBy("version_no", ascending=False)
+
+
 @_command(options.search, options.run_id)
 def weekly(store: Store, given: Namespace) -> DataFrame:
     """Tune, train, and score the backlog with the new version."""

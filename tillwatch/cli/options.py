@@ -82,7 +82,6 @@ def drift(parser: ArgumentParser) -> None:
         ("--feature-distance", float, usual.feature_distance, "a feature drifts from here on"),
         ("--drifted-share", share, usual.drifted_share, "the share of features that must drift"),
         ("--rate-gap", share, usual.rate_gap, "the allowed gap of flagged share and fraud rate"),
-        ("--sample-rows", count, None, "compare only this many oldest and newest rows"),
     ):
         parser.add_argument(flag, type=kind, default=default, help=meaning)
 
@@ -95,7 +94,6 @@ def chosen_check(given: Namespace) -> DriftCheck:
         feature_distance=given.feature_distance,
         drifted_share=given.drifted_share,
         rate_gap=given.rate_gap,
-        sample_rows=given.sample_rows,
     )
 
 

@@ -1,6 +1,7 @@
 """Missing values, guarded arithmetic and calendar days."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def rounded_ratio(ratio: Fraction, decimals: int) -> float:
+    """A ratio rounded half up, without the error of rounding a binary fraction."""
+    return math.floor(ratio * 10**decimals + Fraction(1, 2)) / 10**decimals
+
+
 def holds(condition: Column) -> Column:
     """`condition`, with unknown taken as false."""
     return F.coalesce(condition, F.lit(False))

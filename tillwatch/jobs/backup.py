@@ -48,7 +48,10 @@ def open_snapshot(spark: SparkSession, snapshot: str) -> Store:
 
 
 def restore_snapshot(store: Store, snapshot: str) -> None:
-    """Put the store's core tables back to a snapshot, after checking that all of it is intact."""
+    """Put the store's core tables back to a snapshot, after checking that all of it is intact.
+
+    Streams that follow the predictions count from the start when they are next run.
+    """
     manifest = _manifest(store.spark, snapshot)
     tables = {name: read_table(store.spark, snapshot, name, with_origin=True) for name in manifest}
     in_parallel(store.spark, lambda name: _verify(name, tables[name], manifest[name]), manifest)

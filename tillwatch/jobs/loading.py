@@ -4,11 +4,14 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.control import in_parallel
 from tillwatch.operators.csv_lines import LINE_KEY, accepted_lines, parse_lines, rejected_lines
+from tillwatch.operators.joins import lookup_join
 from tillwatch.session import materialize
 from tillwatch.sources.csv_files import read_lines
+from tillwatch.sources.files import Location
 from tillwatch.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
@@ -18,22 +21,23 @@ REJECTED_LINES = "rejected_lines"
 
 def load_folder(store: Store, source: str) -> DataFrame:
     """Load the CSV files in the folder `source`; see `load_lines`."""
-    return load_lines(store, read_lines(store.spark, source))
+    return load_lines(store, read_lines(store.spark, source), Location(store.spark, source).uri())
 
 
-def load_lines(store: Store, lines: DataFrame) -> DataFrame:
+def load_lines(store: Store, lines: DataFrame, source: str = "") -> DataFrame:
     """Append the usable lines as transactions, quarantine the others, and return the new rows.
 
-    Ids count on from the largest stored one in file and line order. Each row remembers its file
-    and line, so loading the same files again adds only what an earlier run didn't.
+    Ids count on from the largest stored one in file and line order. A file is known by its
+    `source` folder, its name and a fingerprint of its content. Loading it again adds nothing,
+    while a file with the same name elsewhere, or one that has been changed, loads in full.
     """
-    transactions = store.table("raw_transactions")
+    transactions, key = store.table("raw_transactions"), ["file_id", "line_no"]
     transactions.create()
-    parsed = materialize(parse_lines(lines))
-    store.table(REJECTED_LINES).append_new(rejected_lines(parsed), LINE_KEY)
-    loaded = transactions.append_new(accepted_lines(parsed), LINE_KEY, id_order=LINE_KEY)
+    parsed = materialize(lookup_join(parse_lines(lines), _file_ids(lines, source), *LINE_KEY))
+    store.table(REJECTED_LINES).append_new(rejected_lines(parsed), key)
+    loaded = transactions.append_new(accepted_lines(parsed), key, id_order=LINE_KEY)
     log.info("Loaded %d transactions", loaded.count())
-    return loaded
+    return loaded.drop("file_id")
 
 
 def import_tables(store: Store, folder: str, names: Sequence[str]) -> None:
@@ -44,3 +48,9 @@ def import_tables(store: Store, folder: str, names: Sequence[str]) -> None:
         store.table(name).append_new(rows, rows.columns[:1])
 
     in_parallel(store.spark, copy, names)
+
+
+def _file_ids(lines: DataFrame, source: str) -> DataFrame:
+    content = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(38)"))
+    file_id = F.md5(F.concat_ws("/", F.lit(source), "file_name", content)).alias("file_id")
+    return lines.groupBy("file_name").agg(file_id)

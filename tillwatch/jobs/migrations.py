@@ -1,4 +1,4 @@
-"""Numbered schema revisions of a store."""
+"""Numbered schema revisions of a store, which can be applied and undone."""
 
 import logging
 from datetime import UTC, datetime
@@ -7,33 +7,48 @@ from tillwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# The tables that each revision adds.
+# The revisions in order, with the tables that each one adds.
 REVISIONS = {
+    "base": (),
     "001": ("raw_transactions", "predictions"),
     "002": ("drift_reports",),
 }
-NEWEST_REVISION = max(REVISIONS)
+BASE, *_, NEWEST_REVISION = REVISIONS
 
 
-def current_revision(store: Store) -> str | None:
-    """The last revision that was applied; None for a new store."""
+def current_revision(store: Store) -> str:
+    """The revision that was recorded last; a new store is at the base."""
     record = (store.root / "revisions").last_match("*.json")
-    return record.name.removesuffix(".json") if record else None
+    return record.read_json()["revision"] if record else BASE
 
 
-def upgrade(store: Store, target: str = NEWEST_REVISION) -> list[str]:
-    """Apply the revisions after the current one up to `target`, and return them.
+def migrate(store: Store, target: str = NEWEST_REVISION) -> list[str]:
+    """Move the store up or down to `target`, and return the revisions reached on the way.
 
-    Tables that exist keep their rows. A revision is recorded only once all its tables are there.
+    Applying a revision creates those of its tables that are absent. Undoing one, newest first,
+    drops its tables with their rows. A revision is recorded only after that, so a migration that
+    was stopped is finished by running it again.
     """
     if target not in REVISIONS:
         raise ValueError(f"The revision must be one of {', '.join(REVISIONS)}")
-    current = current_revision(store) or ""
-    pending = [revision for revision in REVISIONS if current < revision <= target]
-    for revision in pending:
-        for name in REVISIONS[revision]:
-            store.table(name).create()
-        record = {"tables": REVISIONS[revision], "applied_at": datetime.now(UTC).isoformat()}
-        (store.root / "revisions" / f"{revision}.json").write_json(record)
-        log.info("Applied revision %s", revision)
-    return pending
+    order, reached = list(REVISIONS), []
+    here, goal = order.index(current_revision(store)), order.index(target)
+    while here != goal:
+        if here < goal:
+            here += 1
+            for name in REVISIONS[order[here]]:
+                store.table(name).create()
+        else:
+            for name in REVISIONS[order[here]]:
+                store.table(name).drop()
+            here -= 1
+        _record(store, order[here])
+        reached.append(order[here])
+    return reached
+
+
+def _record(store: Store, revision: str) -> None:
+    records = store.root / "revisions"
+    file = records / f"{len(records.matches('*.json')) + 1:06d}.json"
+    file.write_json({"revision": revision, "reached_at": datetime.now(UTC).isoformat()})
+    log.info("Reached revision %s", revision)

@@ -1,18 +1,17 @@
 """The model registry: versions and their trees as two tables of a store."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tillwatch.models.ensemble import TreeModel
+from tillwatch.models.ensemble import MAX_NODES, TreeModel
 from tillwatch.models.kernels import Tree
 from tillwatch.operators.reshape import local_table
 from tillwatch.schema import FEATURES, MODEL_TREES
 from tillwatch.sources.files import Location
 from tillwatch.sources.store import Store
-from tillwatch.sources.table import Commit, Mark
 
 UNSTAGED, STAGING, LIVE, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
 
@@ -44,8 +43,21 @@ class Registry:
             return self.load_versions([self._version(int(name))])[0]
         return TreeModel.load(Location(self._spark, name))
 
+    def in_groups(self, versions: Sequence[Row]) -> Iterator[list[Row]]:
+        """The versions in groups that together have no more nodes than a single model may."""
+        sizes = self._trees.read().groupBy("version_no").agg(F.sum(F.size("covers")))
+        n_nodes, group, total = defaultdict(int, sizes.collect()), [], 0
+        for row in versions:
+            if (size := n_nodes[row.version_no]) > MAX_NODES:
+                raise ValueError(f"Version {row.version_no} has over {MAX_NODES:,} nodes")
+            if total + size > MAX_NODES:
+                yield group
+                group, total = [], 0
+            group, total = [*group, row], total + size
+        yield group
+
     def load_versions(self, versions: Sequence[Row]) -> list[TreeModel]:
-        """The models of the given rows of `versions`, from one read of the trees."""
+        """The models of a group of `versions`, from one read of the trees."""
         wanted = F.col("version_no").isin([row.version_no for row in versions])
         trees = defaultdict(list)
         for row in sorted(self._trees.read().where(wanted).collect(), key=lambda r: r.tree_id):
@@ -66,22 +78,23 @@ class Registry:
         The trees are written first, so a version that can be seen can also be loaded. A run that
         stopped in between keeps its number, and no other run takes it.
         """
-        head = self._trees.head()
-        version_no = head.marks.get(run_id)
+        newest, stored = self._trees.newest(), self._trees.read(with_origin=True)
+        numbers = self._versions.read(with_origin=True).unionByName(stored, True)
+        own = F.max(F.when(F.col("run_id") == run_id, F.col("version_no")))
+        taken = F.when(F.col("tree_id").isNull() | F.col("run_id").isNotNull(), F.col("version_no"))
+        version_no, highest, last_id = numbers.agg(own, F.max(taken), F.max("tree_id")).first()
         if version_no is None:
-            numbers = self._versions.read(), self._trees.appended_since(Commit())
-            version_no = max(_highest(rows, "version_no") for rows in numbers) + 1
-            first_id = _highest(self._trees.read(head), "tree_id") + 1
-            trees = [(n, version_no, *tree) for n, tree in enumerate(model.trees, first_id)]
+            version_no = (highest or 0) + 1
+            trees = [(n, version_no, *t) for n, t in enumerate(model.trees, (last_id or 0) + 1)]
             rows = local_table(self._spark, trees, MODEL_TREES.toDDL())
-            self._trees.append(rows, Mark(run_id, version_no), after=head)
+            self._trees.append(rows.withColumn("run_id", F.lit(run_id)), after=newest)
         fill_values = [model.fill_values[name] for name in FEATURES]
         version = local_table(
             self._spark,
             [(version_no, UNSTAGED, model.base_margin, fill_values)],
             "version_no bigint, stage string, base_margin double, fill_values array<double>",
         )
-        self._versions.append(version, Mark(run_id, version_no))
+        self._versions.append_once(version, run_id)
         return version_no
 
     def promote(self, version_no: int, stage: str = LIVE) -> None:
@@ -91,15 +104,10 @@ class Registry:
         chosen = F.col("version_no") == self._version(version_no).version_no
         displaced = (F.col("stage") == stage) & F.col("stage").isin(STAGING, LIVE)
         moved = F.when(chosen, stage).when(displaced, ARCHIVED).otherwise(F.col("stage"))
-        head = self._versions.head()
-        self._versions.replace(self._versions.read(head).withColumn("stage", moved), after=head)
+        self._versions.replace(self._versions.read(with_origin=True).withColumn("stage", moved))
 
     def _version(self, version_no: int) -> Row:
         for row in self.versions():
             if row.version_no == version_no:
                 return row
         raise LookupError(f"No model has version {version_no}")
-
-
-def _highest(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.max(column)).first()[0] or 0

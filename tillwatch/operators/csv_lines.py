@@ -54,7 +54,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that need repair."""
-    return parsed.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line_text")
+    return parsed.where("reason IS NOT NULL").drop(*_NAMES)
 
 
 def _column_positions(lines: DataFrame) -> DataFrame:

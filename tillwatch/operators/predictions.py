@@ -17,7 +17,7 @@ from tillwatch.schema import LABEL, STORED_FEATURES, TRANSACTIONS
 from tillwatch.session import materialize
 
 SCORE_COLUMNS = ("fraud_probability", "predicted_fraud", "threshold", "model_version")
-# How far back the drift check looks, and the size of its quick samples.
+# How far back the drift check looks, and the length of the lists of oldest and newest rows.
 LOOKBACK = timedelta(days=7)
 SAMPLE_ROWS = 5_000
 # Upper bounds of the cumulative probability histogram.
@@ -36,18 +36,21 @@ def unscored(transactions: DataFrame, predictions: DataFrame) -> DataFrame:
     return matching(transactions, waiting, ["id"])
 
 
-def latest_predictions(predictions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def latest_predictions(
+    predictions: DataFrame, per: Sequence[str] = (), columns: Sequence[str] = SCORE_COLUMNS
+) -> DataFrame:
     """Each transaction's latest prediction and `n_predictions`; also works on a stream.
 
-    Undated predictions are the oldest, and of equally old ones the highest id wins.
+    Undated predictions are the oldest, and of equally old ones the highest id wins. Catalyst can't
+    prune inside the aggregate, so `columns` names the score columns to carry through it.
     """
-    values = [name for name in SCORE_COLUMNS if name not in per]
+    values = [name for name in columns if name not in per]
     newest = F.max(F.struct("predicted_at", F.col("id").alias("prediction_id"), *values))
     return (
         predictions.groupBy("transaction_id", *per)
         .agg(newest.alias("newest"), F.count("*").alias("n_predictions"))
         .select("*", "newest.*")
-        .select("transaction_id", "prediction_id", *SCORE_COLUMNS, "predicted_at", "n_predictions")
+        .select("transaction_id", "prediction_id", *columns, "predicted_at", "n_predictions")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import metrics, predictions
+from tillwatch.operators import metrics, predictions, segments
 from tillwatch.plans.ingestion import decode_messages
 from tillwatch.sources.store import read_predictions, read_transactions
 
@@ -24,6 +24,13 @@ def quality_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     return measured.select("model_version", "n_transactions", "n_fraud", *metrics.METRICS)
 
 
+def fraud_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud, catches, misses and false alarms for each value of each categorical feature."""
+    return segments.segment_outcomes(
+        read_transactions(spark, folder), read_predictions(spark, folder)
+    )
+
+
 def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """What every possible decision threshold would have caught and flagged in error."""
     return metrics.threshold_points(_outcomes(spark, folder), "fraud_probability")

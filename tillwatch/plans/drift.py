@@ -24,8 +24,7 @@ def drift_by_feature(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_tests_by_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Per feature: which significance test applies, and last week's p-value under it."""
-    tests = drift.feature_tests(_side_counts(spark, folder, FEATURES))
-    return tests.withColumnRenamed("score", "p_value")
+    return drift.feature_tests(_side_counts(spark, folder, FEATURES))
 
 
 def drift_ks_test(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs.backup import open_snapshot, take_snapshot
 from tillwatch.jobs.loading import REJECTED_LINES, import_tables, load_lines
-from tillwatch.jobs.migrations import REVISIONS, upgrade
+from tillwatch.jobs.migrations import REVISIONS, current_revision, migrate
 from tillwatch.jobs.preparation import quarantine_invalid
 from tillwatch.operators.csv_lines import parse_lines, rejected_lines
 from tillwatch.operators.messages import decode, distinct_messages, well_formed
 from tillwatch.operators.profile import count_values, describe_schema
-from tillwatch.operators.reshape import spread
+from tillwatch.operators.reshape import local_table, spread
 from tillwatch.operators.validation import parse_requests
 from tillwatch.schema import CORE_TABLES
 from tillwatch.session import scratch_folder
 from tillwatch.sources.store import Store, read_table
 
+ROLL_BACK_TARGETS = ("002", "001", "001", "002", "base", "002")
+
 
 def load_csv_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions that the CSV exports add, with their new ids and where they came from."""
@@ -59,11 +61,25 @@ def migrate_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Build a store revision by revision, move the rows in, upgrade again and list its columns."""
     store = Store.working_copy(spark, folder)
     for revision in REVISIONS:
-        upgrade(store, revision)
+        migrate(store, revision)
     import_tables(store, folder, CORE_TABLES)
-    upgrade(store)
+    migrate(store)
     tables = {name: store.table(name) for name in CORE_TABLES}
-    return _by_table({name: describe_schema(t.read(), t.schema()) for name, t in tables.items()})
+    return _by_table({name: describe_schema(t.read(), t.declared) for name, t in tables.items()})
+
+
+def roll_back_migrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a store, take it back and forth through the revisions, and count its tables' rows."""
+    store, steps = Store.working_copy(spark, folder), []
+    migrate(store, ROLL_BACK_TARGETS[0])
+    import_tables(store, folder, CORE_TABLES)
+    for step_no, target in enumerate(ROLL_BACK_TARGETS, 1):
+        migrate(store, target)
+        for name in CORE_TABLES:
+            n_rows = store.read(name).count() if store.table(name).exists() else None
+            steps.append((step_no, name, current_revision(store), n_rows is not None, n_rows))
+    schema = "step_no int, table_name string, revision string, table_exists boolean, n_rows bigint"
+    return local_table(spark, steps, schema)
 
 
 def _by_table(reports: dict[str, DataFrame]) -> DataFrame:

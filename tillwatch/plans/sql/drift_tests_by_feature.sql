@@ -1,9 +1,9 @@
 WITH current_values AS $weekly_values,
 chosen AS (
     SELECT feature, CASE
-        WHEN count(DISTINCT x) > 5 THEN 'kolmogorov_smirnov'
-        WHEN bool_and(x IN (0, 1)) THEN 'proportion'
-        ELSE 'chi_square'
+        WHEN feature IN ('is_weekend', 'is_first_transaction') THEN 'proportion'
+        WHEN feature IN ('hour_of_day', 'device_type', 'num_items', 'store_type') THEN 'chi_square'
+        ELSE 'kolmogorov_smirnov'
     END AS drift_method
     FROM $feature_values GROUP BY feature
 ),

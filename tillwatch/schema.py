@@ -97,6 +97,15 @@ MODEL_TREES = (
     .add("covers", ArrayType(DoubleType()), nullable=False)
 )
 
+MODEL_RUNS = (
+    StructType()
+    .add("run_id", StringType(), nullable=False)
+    .add("version_no", LongType(), nullable=False)
+    .add("kind", StringType(), nullable=False)
+    .add("key", StringType(), nullable=False)
+    .add("value", StringType())
+)
+
 QUARANTINED_MESSAGES = (
     StructType()
     .add("topic_partition", IntegerType(), nullable=False)
@@ -138,6 +147,37 @@ CATEGORY_DRIFT = (
     .add("drifted", BooleanType(), nullable=False)
 )
 
+CATEGORY_COUNTS = (
+    StructType()
+    .add("sent_day", DateType(), nullable=False)
+    .add("feature", StringType(), nullable=False)
+    .add("value", DoubleType())
+    .add("count", LongType(), nullable=False)
+    .add("last_batch", LongType(), nullable=False)
+)
+
+LATEST_PREDICTIONS = (
+    StructType()
+    .add("transaction_id", LongType(), nullable=False)
+    .add("prediction_id", LongType(), nullable=False)
+    .add("fraud_probability", DoubleType(), nullable=False)
+    .add("predicted_fraud", BooleanType(), nullable=False)
+    .add("threshold", DoubleType(), nullable=False)
+    .add("model_version", StringType(), nullable=False)
+    .add("predicted_at", TimestampType())
+    .add("n_predictions", LongType(), nullable=False)
+)
+
+DRIFT_HISTORY = (
+    StructType()
+    .add("check_day", DateType(), nullable=False)
+    .add("feature", StringType(), nullable=False)
+    .add("n_current", LongType(), nullable=False)
+    .add("score", DoubleType())
+    .add("drifted", BooleanType(), nullable=False)
+    .add("data_drift_detected", BooleanType(), nullable=False)
+)
+
 SCHEMAS = {
     "raw_transactions": TRANSACTIONS,
     "predictions": PREDICTIONS,
@@ -147,10 +187,14 @@ SCHEMAS = {
     "api_requests": API_REQUESTS,
     "model_versions": MODEL_VERSIONS,
     "model_trees": MODEL_TREES,
+    "model_runs": MODEL_RUNS,
     "quarantined_messages": QUARANTINED_MESSAGES,
     "fraud_alerts": FRAUD_ALERTS,
     "first_scores": FIRST_SCORES,
     "category_drift": CATEGORY_DRIFT,
+    "category_counts": CATEGORY_COUNTS,
+    "latest_predictions": LATEST_PREDICTIONS,
+    "drift_history": DRIFT_HISTORY,
 }
 
 # The tables of record: the ones that are migrated, backed up and kept in the database.

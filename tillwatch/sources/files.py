@@ -1,4 +1,4 @@
-"""Small files and renames on whichever Hadoop file system a path names. Nothing is deleted."""
+"""Staging and renaming on whichever Hadoop file system a path names. Nothing is deleted."""
 
 import json
 import uuid
@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_INCOMING = ".incoming-"
+_RETIRED = ".retired"
+
 
 class Location:
     """A file or folder that the whole cluster can reach."""
@@ -25,6 +28,10 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, however it was spelled."""
+        return self._resolve()[1].toString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         system, path = self._resolve()
@@ -34,13 +41,16 @@ class Location:
         """How many names the absolute path consists of."""
         return self._resolve()[1].depth()
 
+    def matches(self, pattern: str, last: int | None = None) -> list["Location"]:
+        """The entries that match a glob pattern in sorted order, or only the `last` few."""
+        system, path = (self / pattern)._resolve()
+        found = system.globStatus(path) or []
+        wanted = range(len(found))[-last if last else 0 :]
+        return [Location(self.spark, found[n].getPath().toString()) for n in wanted]
+
     def last_match(self, pattern: str) -> "Location | None":
         """Of the entries that match a glob pattern, the one that sorts last."""
-        system, path = (self / pattern)._resolve()
-        matches = system.globStatus(path)
-        if not matches:
-            return None
-        return Location(self.spark, matches[len(matches) - 1].getPath().toString())
+        return next(iter(self.matches(pattern, last=1)), None)
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
@@ -64,13 +74,13 @@ class Location:
 
     def draft(self) -> "Location":
         """A new sibling path, hidden from Spark's readers, in which to prepare this one."""
-        folder, slash, _ = self.path.rpartition("/")
-        return Location(self.spark, f"{folder}{slash}_draft-{uuid.uuid4().hex}")
+        return self._sibling(f"_draft-{uuid.uuid4().hex}")
 
     def rename_to(self, target: "Location") -> None:
         """Give a draft its final name; raises `FileExistsError` if that name is taken."""
-        system, source = self._resolve()
-        if target.exists() or not system.rename(source, target._resolve()[1]):
+        (system, source), destination = self._resolve(), target._resolve()[1]
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(source, destination):
             if target.exists():
                 raise FileExistsError(target.path)
             raise OSError(f"{self} could not be renamed to {target}")
@@ -78,6 +88,37 @@ class Location:
         if (target / self.name).exists():
             raise FileExistsError(target.path)
 
+    def retire(self) -> None:
+        """Move this folder, if there is one, out of sight into `.retired` beside it."""
+        if self.exists():
+            self.rename_to(self._sibling(_RETIRED) / f"{self.name}-{uuid.uuid4().hex}")
+
+    def swap_in(self, draft: "Location") -> None:
+        """Put a finished draft in this folder's place. Its first rename is what decides."""
+        self.finish_swap()
+        draft.rename_to(self._sibling(_INCOMING + self.name))
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Complete a `swap_in` that was stopped."""
+        if (incoming := self.current()) is not self:
+            self.retire()
+            incoming.rename_to(self)
+
+    def current(self) -> "Location":
+        """Where to read this folder's content: here, unless a `swap_in` was stopped half way."""
+        incoming = self._sibling(_INCOMING + self.name)
+        return incoming if incoming.exists() else self
+
+    def current_matches(self, pattern: str) -> list["Location"]:
+        """`current` of all folders in this one that match a glob pattern."""
+        found = self.matches(pattern) + self.matches(_INCOMING + pattern)
+        return list({folder.name.removeprefix(_INCOMING): folder for folder in found}.values())
+
+    def _sibling(self, name: str) -> "Location":
+        folder, slash, _ = self.path.rpartition("/")
+        return Location(self.spark, f"{folder}{slash}{name}")
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())

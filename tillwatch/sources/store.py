@@ -9,6 +9,7 @@ from tillwatch.control import in_parallel
 from tillwatch.schema import SCHEMAS
 from tillwatch.session import scratch_folder
 from tillwatch.sources.files import Location
+from tillwatch.sources.partitions import PartitionedTable
 from tillwatch.sources.table import Table
 
 _ID_COLUMNS = {
@@ -22,11 +23,27 @@ _ORIGINS = {
     "raw_transactions": [
         StructField("file_name", StringType()),
         StructField("line_no", LongType()),
+        StructField("file_id", StringType()),
     ],
     "predictions": [
         StructField("topic_partition", IntegerType()),
         StructField("topic_offset", LongType()),
     ],
+    "drift_reports": [StructField("run_id", StringType())],
+    "model_versions": [StructField("run_id", StringType())],
+    "model_trees": [StructField("run_id", StringType())],
+}
+
+# Transaction ids are handed out in ascending order, so recent changes meet in few partitions.
+IDS_PER_PARTITION = 4_000_000
+
+# The tables whose rows change: their key, and the partition of a row.
+_PARTITIONED = {
+    "first_scores": (["transaction_id"], f"transaction_id div {IDS_PER_PARTITION}"),
+    "latest_predictions": (["transaction_id"], f"transaction_id div {IDS_PER_PARTITION}"),
+    "category_counts": (["sent_day", "feature", "value"], "unix_date(sent_day)"),
+    "category_drift": (["sent_day", "feature"], "year(sent_day)"),
+    "drift_history": (["check_day", "feature"], "year(check_day)"),
 }
 
 
@@ -50,7 +67,7 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"), seeds)
 
     def table(self, name: str) -> Table:
-        """The table of that name, which need not exist yet."""
+        """The table of that name that is appended to or replaced, which need not exist yet."""
         return Table(
             self.root / name,
             declared=SCHEMAS.get(name),
@@ -59,14 +76,22 @@ class Store:
             seed=self._seeds.get(name),
         )
 
+    def partitioned(self, name: str) -> PartitionedTable:
+        """The table of that name whose rows change by key."""
+        return PartitionedTable(self.root / name, SCHEMAS[name], *_PARTITIONED[name])
+
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self.table(name).read()
+        """The current rows of a table of either kind."""
+        return (self.partitioned(name) if name in _PARTITIONED else self.table(name)).read()
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of a table, and return them as read from it."""
-        table = self.table(name)
-        return table.read(table.replace(rows))
+        return self.table(name).replace(rows)
+
+    def scored_ids(self) -> DataFrame:
+        """The `transaction_id` of every prediction, and of every first score beside them."""
+        logged, first = (self.read(name) for name in ("predictions", "first_scores"))
+        return logged.select("transaction_id").union(first.select("transaction_id"))
 
     def save_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """`save` several tables at the same time."""
@@ -78,7 +103,7 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a table lies in a folder of `<name>.parquet` exports, or else in a store."""
     for candidate in (f"{name}.parquet", name):
         location = Location(spark, folder) / candidate
-        if location.exists():
+        if location.current().exists():
             return location.path
     raise FileNotFoundError(f"No table {name} in {folder}")
 

@@ -1,63 +1,53 @@
-"""A Parquet table whose writes are all-or-nothing and safe to repeat.
+"""A table as plain Parquet in `block=<n>/batch=<n>` folders, which any Parquet reader can open.
 
-Each write goes to a hidden folder, which is then renamed to the next `commit=<number>`. Readers
-never see half a write, and of two writers that started from the same commit only one succeeds.
+A batch is staged in a hidden folder and then renamed into place. Readers never see half of one,
+and of two writers that both want to follow the same batch, only one gets the name.
 """
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructField, StructType
 
 from tillwatch.operators.joins import absent_from
 from tillwatch.operators.ordering import number_rows
 from tillwatch.sources.files import Location
+from tillwatch.sources.parquet import conformed, read_folders
 
-UPSERTS_PER_REWRITE = 32
-_NOTE = "_commit.json"
+# Appending lists one block, however many batches the table has.
+BATCHES_PER_BLOCK = 1_000
 
+_IDENTITY = "_identity.json"
 
-class Mark(NamedTuple):
-    """How far a writer has come, such as a stream and its batch number."""
 
-    writer: str
-    position: int
-
-
-@dataclass(frozen=True)
-class Commit:
-    """The state of a table after a write. Number 0 is the state before any.
-
-    The table's rows lie in the commits from `first_live` to `number`, where 0 stands for the seed.
-    `last_id` is the largest id if that is known, `key` is set by upserts, and `marks` holds the
-    position of every writer that has left one.
-    """
+class Batch(NamedTuple):
+    """A batch's place in the table, from 1, and the largest id that was there before it."""
 
     number: int = 0
-    first_live: int = 0
-    last_id: int | None = None
-    schema: dict | None = None
-    key: Sequence[str] = ()
-    marks: dict[str, int] = field(default_factory=dict)
+    last_id_before: int = 0
 
-    def includes(self, mark: Mark | None) -> bool:
-        """Whether the write that carries `mark` has already been made."""
-        return mark is not None and self.marks.get(mark.writer, -1) >= mark.position
+    @property
+    def folder(self) -> str:
+        """Its path below the table."""
+        block = self.number // BATCHES_PER_BLOCK
+        return f"block={block:07d}/batch={self.number:010d}_{self.last_id_before}"
 
-    def extends(self, earlier: "Commit") -> bool:
-        """Whether the table has only been added to since `earlier`, and not rewritten."""
-        return self.first_live == earlier.first_live
+    @classmethod
+    def of(cls, folder: Location) -> "Batch":
+        """The batch in a folder."""
+        return cls(*map(int, folder.name.removeprefix("batch=").split("_")))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of commits, on top of an optional read-only `seed` of earlier rows.
+    """A folder of appended batches, after an optional read-only `seed` of earlier rows.
 
-    Without a `declared` schema the first write sets it. `origin` lists optional columns that say
-    where a row came from, and `id_column` is numbered when appended rows leave it out.
+    Writes are checked against the `declared` schema if there is one. `origin` lists optional
+    columns that say where a row came from, and `id_column` is numbered when rows leave it out.
     """
 
     location: Location
@@ -66,166 +56,113 @@ class Table:
     id_column: str | None = None
     seed: DataFrame | None = None
 
-    def head(self) -> Commit:
-        """The newest commit."""
-        newest = self.location.last_match("commit=*")
-        return Commit(**(newest / _NOTE).read_json()) if newest else Commit()
-
     def exists(self) -> bool:
         """Whether the table has been created, written or seeded."""
-        return self.seed is not None or self.head().number > 0
-
-    def schema(self, head: Commit | None = None) -> StructType | None:
-        """The columns that the table was created with."""
-        stored = (head or self.head()).schema
-        return StructType.fromJson(stored) if stored else self.declared
-
-    def read(self, head: Commit | None = None, with_origin: bool = False) -> DataFrame:
-        """The rows as of `head`, by default the newest commit."""
-        head = head or self.head()
-        rows = self._read_commits(head, max(head.first_live, 1))
-        if self.seed is not None and head.first_live == 0:
-            seed = self.seed.withColumn("commit", F.lit(0))
-            rows = rows.unionByName(seed, allowMissingColumns=True)
-        if head.key and head.number > head.first_live:
-            values = F.struct(*(name for name in rows.columns if name not in head.key))
-            newest = rows.groupBy(*head.key).agg(F.max_by(values, "commit").alias("row"))
-            rows = newest.select(*head.key, "row.*").select(*rows.columns)
-        return self._public(rows, with_origin)
-
-    def appended_since(
-        self, earlier: Commit, head: Commit | None = None, with_origin: bool = False
-    ) -> DataFrame:
-        """The rows written after the commit `earlier`, up to `head`."""
-        rows = self._read_commits(head or self.head(), earlier.number + 1)
-        return self._public(rows, with_origin)
-
-    def create(self, schema: StructType | None = None) -> None:
-        """Create the table, empty, unless it exists."""
-        if not self.exists():
-            declared = (schema or self.declared).jsonValue()
-            self._publish(None, Commit(number=1, first_live=2, schema=declared))
+        return self.seed is not None or (self.location.current() / _IDENTITY).exists()
+
+    def identity(self) -> str:
+        """A name that appends leave as it is, and that changes when the table is rewritten."""
+        file = self.location.current() / _IDENTITY
+        return file.read_json() if file.exists() else "seed"
+
+    def create(self) -> None:
+        """Create the table, empty, unless it is there."""
+        self.location.finish_swap()
+        if not (file := self.location / _IDENTITY).exists():
+            file.write_json(uuid.uuid4().hex if self.seed is None else "seed")
+
+    def newest(self) -> Batch:
+        """The last batch that was appended; number 0 if there is none."""
+        for block in reversed(self.location.current().matches("block=*", last=2)):
+            if folder := block.last_match("batch=*"):
+                return Batch.of(folder)
+        return Batch()
+
+    def read(self, with_origin: bool = False) -> DataFrame:
+        """All rows."""
+        rows = self._read(self.location.current().matches("block=*"))
+        if self.seed is not None and self.identity() == "seed":
+            rows = rows.unionByName(self.seed, allowMissingColumns=True)
+        return rows if with_origin else self._without_origin(rows)
+
+    def appended_since(self, seen: Batch) -> DataFrame:
+        """The rows of the batches after `seen`. Earlier blocks are not listed."""
+        first_block = seen.folder.partition("/")[0]
+        blocks = (b for b in self.location.current().matches("block=*") if b.name >= first_block)
+        folders = (folder for block in blocks for folder in block.matches("batch=*"))
+        return self._without_origin(self._read([f for f in folders if Batch.of(f) > seen]))
 
     def append(
-        self,
-        rows: DataFrame,
-        mark: Mark | None = None,
-        after: Commit | None = None,
-        id_order: Sequence[str] = (),
-    ) -> Commit:
-        """Add rows. Omitted ids count on from the largest one, in `id_order` if that is given.
-
-        Rows that were chosen by looking at the table pass the commit they saw as `after`; the
-        write then raises `FileExistsError` if another writer has been there since.
-        """
-        head = after or self.head()
-        if head.includes(mark):
-            return head
-        if self.id_column is None or self.id_column in rows.columns:
-            return self._write(rows, head, mark, last_id=None)
-        last_id = head.last_id
-        if last_id is None:
-            last_id = self.read(head).agg(F.max(self.id_column)).first()[0] or 0
-        rows, n_rows = number_rows(rows, self.id_column, last_id + 1, id_order)
-        return self._write(rows, head, mark, last_id=last_id + n_rows) if n_rows else head
-
-    def append_new(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        mark: Mark | None = None,
-        id_order: Sequence[str] = (),
+        self, rows: DataFrame, after: Batch | None = None, id_order: Sequence[str] = ()
     ) -> DataFrame:
-        """Append the rows whose `key` the table doesn't hold yet, and return them as stored."""
-        head = self.head()
-        if self.seed is not None or head.number >= max(head.first_live, 1):
-            rows = absent_from(rows, self.read(head, with_origin=True), key)
-        return self.appended_since(head, self.append(rows, mark, head, id_order), with_origin=True)
+        """Add rows and return them as stored. Omitted ids count on from the largest one.
 
-    def append_once(self, rows: DataFrame, run_id: str | None) -> DataFrame:
-        """Append unless the run has done so before; returns the rows that the run has stored."""
-        head = self.head()
-        number = head.marks.get(run_id, head.number + 1)
-        head = self.append(rows, Mark(run_id, number) if run_id else None, after=head)
-        own = replace(head, number=min(number, head.number))
-        return self.appended_since(Commit(number - 1), own)
-
-    def replace(
-        self, rows: DataFrame, mark: Mark | None = None, after: Commit | None = None
-    ) -> Commit:
-        """Make `rows` the whole table. Earlier commits stay on disk for their readers."""
-        head = after or self.head()
-        if head.includes(mark):
-            return head
-        afresh = replace(head, schema=None, key=(), last_id=None)
-        return self._write(rows, afresh, mark, first_live=head.number + 1)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], mark: Mark | None = None) -> Commit:
-        """Insert rows, each replacing the one with its `key`, which is unique in `rows`.
-
-        Only the changed rows are written and readers take the newest per key; now and then the
-        table is rewritten so that reading stays cheap.
+        Rows that were chosen by looking at the table pass the newest batch they saw as `after`;
+        the write then raises `FileExistsError` if another writer has been there since.
         """
-        head = self.head()
-        if head.includes(mark):
-            return head
-        head = self._write(rows, head, mark, key=list(key))
-        return self.compact() if head.number - head.first_live >= UPSERTS_PER_REWRITE else head
-
-    def compact(self) -> Commit:
-        """Rewrite the rows as one commit. A stream that reads the table would see them again."""
-        head = self.head()
-        rows = self.read(head, with_origin=True)
-        return self._write(rows, head, None, first_live=head.number + 1)
-
-    def _write(self, rows: DataFrame, head: Commit, mark: Mark | None, **changes) -> Commit:
-        schema = self.schema(head) or rows.schema.toNullable()
-        fields = [*schema.fields, *(f for f in self.origin if f.name in rows.columns)]
-        unknown = set(rows.columns) - {f.name for f in fields}
-        if unknown:
-            raise ValueError(f"{self.location.name} has no column {', '.join(sorted(unknown))}")
-        if head.number == 0 and self.seed is None:
-            changes["first_live"] = 1
-        marks = {**head.marks, mark.writer: mark.position} if mark else head.marks
-        commit = replace(
-            head, number=head.number + 1, schema=schema.jsonValue(), marks=marks, **changes
-        )
-        self._publish(rows.select(*(self._value(rows, f) for f in fields)), commit)
-        return commit
-
-    def _value(self, rows: DataFrame, column: StructField) -> Column:
-        """A column in its declared type. Omitted timestamps are the time of the write."""
-        if column.name in rows.columns:
-            value = f"`{column.name}`"
-        else:
-            value = "current_timestamp()" if isinstance(column.dataType, TimestampType) else "NULL"
-        value = f"cast({value} AS {column.dataType.simpleString()})"
-        if not column.nullable:
-            value = f"coalesce({value}, raise_error('Required column {column.name} is null'))"
-        return F.expr(f"{value} AS `{column.name}`")
-
-    def _publish(self, rows: DataFrame | None, commit: Commit) -> None:
-        target = self._folder(commit.number)
+        self.create()
+        after = after or self.newest()
+        batch = Batch(after.number + 1, self._last_id(after))
+        if self.id_column and self.id_column not in rows.columns:
+            rows, n_rows = number_rows(rows, self.id_column, batch.last_id_before + 1, id_order)
+            if n_rows == 0:
+                return self._conformed(rows)
+        rows, target = self._conformed(rows), self.location / batch.folder
         draft = target.draft()
-        if rows is not None:
-            rows.write.parquet(draft.path)
-        (draft / _NOTE).write_json(asdict(commit))
+        rows.write.parquet(draft.path)
         draft.rename_to(target)
+        return read_folders(self.location.spark, [target], rows.schema)
 
-    def _folder(self, number: int) -> Location:
-        return self.location / f"commit={number:010d}"
-
-    def _read_commits(self, head: Commit, first: int) -> DataFrame:
-        schema = self.schema(head)
-        if schema is None:
-            raise FileNotFoundError(f"No table at {self.location}")
-        stored = StructType([*schema.fields, *self.origin, StructField("commit", LongType())])
-        folders = [self._folder(number).path for number in range(first, head.number + 1)]
-        spark = self.location.spark
-        if not folders:
-            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in stored)
-            return spark.range(0).limit(0).selectExpr(*nulls)
-        return spark.read.schema(stored).option("basePath", self.location.path).parquet(*folders)
-
-    def _public(self, rows: DataFrame, with_origin: bool = False) -> DataFrame:
-        return rows.drop("commit", *(() if with_origin else (f.name for f in self.origin)))
+    def append_new(
+        self, rows: DataFrame, key: Sequence[str], id_order: Sequence[str] = ()
+    ) -> DataFrame:
+        """`append` the rows whose `key` the table doesn't hold yet."""
+        newest = self.newest()
+        if self.seed is not None or newest.number:
+            rows = absent_from(rows, self.read(with_origin=True), key)
+        return self.append(rows, newest, id_order)
+
+    def append_once(self, rows: DataFrame, run_id: str | None) -> DataFrame:
+        """`append` rows under a `run_id` unless it has some; returns those that it has stored."""
+        newest = self.newest()
+        if run_id is not None and (self.seed is not None or newest.number):
+            stored = self.read(with_origin=True).where(F.col("run_id") == run_id)
+            if not stored.isEmpty():
+                return self._without_origin(stored)
+        filed = rows.select(F.lit(run_id).cast("string").alias("run_id"), "*")
+        return self._without_origin(self.append(filed, newest))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table and return them as stored. Until then it stays readable."""
+        rows, draft, only = self._conformed(rows), self.location.draft(), Batch(1).folder
+        rows.write.parquet((draft / only).path)
+        (draft / _IDENTITY).write_json(uuid.uuid4().hex)
+        self.location.swap_in(draft)
+        return read_folders(self.location.spark, [self.location / only], rows.schema)
+
+    def compact(self) -> None:
+        """Rewrite the rows as one batch. No other job may append meanwhile."""
+        self.replace(self.read(with_origin=True))
+
+    def drop(self) -> None:
+        """Take the table and its rows out of the store."""
+        self.location.finish_swap()
+        self.location.retire()
+
+    def _last_id(self, newest: Batch) -> int:
+        """The largest id, for which only the newest batch has to be read."""
+        if self.id_column is None or (newest.number == 0 and self.seed is None):
+            return 0
+        rows = self._read([self.location / newest.folder]) if newest.number else self.seed
+        ids = [rows.agg(F.max(self.id_column)).first()[0], newest.last_id_before or None]
+        return max((value for value in ids if value is not None), default=0)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return conformed(rows, self.declared, self.origin) if self.declared else rows
+
+    def _read(self, folders: Sequence[Location]) -> DataFrame:
+        schema = self.declared and StructType([*self.declared.fields, *self.origin])
+        return read_folders(self.location.spark, folders, schema)
+
+    def _without_origin(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*(field.name for field in self.origin))

@@ -51,10 +51,7 @@ class FolderTopic:
         messages = payloads.select(
             F.pmod(F.hash("id"), self.n_partitions).alias("topic_partition"), "payload"
         )
-        table = self._table()
-        before = table.head()
-        table.append(messages, after=before)
-        return table.appended_since(before).count()
+        return self._table().append(messages).count()
 
     def replay(self, messages: DataFrame) -> None:
         """Deliver archived messages with their own partitions, offsets and times."""

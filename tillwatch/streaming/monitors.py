@@ -1,4 +1,4 @@
-"""Live monitors: streaming aggregations whose state Spark keeps across restarts."""
+"""Live monitors: streaming aggregations that keep their totals across restarts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +8,16 @@ from tillwatch.functions.values import utc_day
 from tillwatch.models.registry import LIVE, Registry
 from tillwatch.models.scoring import THRESHOLD, score_requests
 from tillwatch.operators.drift import with_verdict
-from tillwatch.operators.messages import decode, distinct_messages, well_formed
+from tillwatch.operators.messages import SEND_ORDER, decode, well_formed
 from tillwatch.operators.period_distances import jensen_shannon_by_period
 from tillwatch.operators.predictions import BUCKETS, latest_predictions, request_histogram
 from tillwatch.operators.reshape import local_table, stacked, value_counts
 from tillwatch.schema import CATEGORICAL
 from tillwatch.session import materialize
 from tillwatch.sources.store import Store
-from tillwatch.sources.table import Mark
 from tillwatch.sources.topic import Topic
-from tillwatch.streaming.runner import start_stream
+from tillwatch.streaming.redeliveries import first_deliveries
+from tillwatch.streaming.runner import BatchWriter, MicroBatch, start_stream
 
 OUTCOME_COUNTS = "outcome_counts"
 REQUEST_HISTOGRAM = "request_histogram"
@@ -42,8 +42,11 @@ def start_outcome_counters(
     )
     counts = predictions.agg(per_decision).where("n_predictions > 0")
     table = store.table(OUTCOME_COUNTS)
-    table.create(counts.schema)
-    return start_stream(store, OUTCOME_COUNTS, counts, table.replace, every, "complete")
+    if not table.exists():
+        table.replace(local_table(store.spark, [], counts.schema.toDDL()))
+    return _follow_predictions(
+        store, OUTCOME_COUNTS, counts, lambda totals, _: table.replace(totals), every, "complete"
+    )
 
 
 def start_request_histogram(
@@ -59,46 +62,73 @@ def start_request_histogram(
     if not table.exists():
         zeros = [(bucket, 0, 0.0, 0, 0) for bucket in BUCKETS]
         table.replace(local_table(store.spark, zeros, histogram.schema.toDDL()))
-    return start_stream(store, REQUEST_HISTOGRAM, histogram, table.replace, every, "complete")
+    return start_stream(
+        store, REQUEST_HISTOGRAM, histogram, lambda rows, _: table.replace(rows), every, "complete"
+    )
 
 
 def start_latest_predictions(
     store: Store, predictions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of each transaction's latest prediction; a batch writes only what it changed.
+    """Keep a table of each transaction's latest prediction; a batch rewrites the ids near its own.
 
     A hot transaction is reduced to one row per task before the shuffle. The state holds one row
     per transaction, which is why `build_session` keeps state on disk.
     """
-    latest = latest_predictions(predictions)
-    table = store.table(LATEST_PREDICTIONS)
-    table.create(latest.schema)
+    table = store.partitioned(LATEST_PREDICTIONS)
 
-    def write(changed: DataFrame, mark: Mark) -> None:
-        table.upsert(changed, ["transaction_id"], mark)
+    def write(changed: DataFrame, batch: MicroBatch) -> None:
+        if batch.number == 0:
+            table.drop()
+        table.upsert(changed)
 
-    return start_stream(store, LATEST_PREDICTIONS, latest, write, every, "update")
+    latest = latest_predictions(predictions)
+    return _follow_predictions(store, LATEST_PREDICTIONS, latest, write, every, "update")
 
 
 def start_category_drift(store: Store, topic: Topic, every: str | None = None) -> StreamingQuery:
     """Track per day how far the messages' categorical features are from the stored transactions.
 
-    Value counts per day are the state; each batch measures again only the days that it touched.
-    A topic that redelivers also has its message keys kept, since no message counts as too late.
+    Spark keeps no state. A batch adds to the stored value counts of the days that it touches,
+    unless they show that it has done so before, and measures only those days again.
     """
     baseline = materialize(value_counts(store.read("raw_transactions"), CATEGORICAL))
-    messages = well_formed(decode(topic.read_stream()))
-    if topic.redelivers:
-        messages = distinct_messages(messages)
-    dated = messages.withColumn("sent_day", utc_day("sent_at"))
-    counts = value_counts(dated, CATEGORICAL, by=["sent_day"])
-
-    def write(changed: DataFrame, mark: Mark) -> None:
-        store.table(CATEGORY_COUNTS).upsert(changed, ["sent_day", "feature", "value"], mark)
-        days = [row.sent_day for row in changed.select("sent_day").distinct().collect()]
-        touched = store.read(CATEGORY_COUNTS).where(F.col("sent_day").isin(days))
-        scores = with_verdict(jensen_shannon_by_period(touched, baseline, "sent_day"), "score")
-        distances = scores.withColumnRenamed("score", "js_distance")
-        store.table(CATEGORY_DRIFT).upsert(distances, ["sent_day", "feature"], mark)
-
-    return start_stream(store, CATEGORY_DRIFT, counts, write, every, "update")
+    counts = store.partitioned(CATEGORY_COUNTS)
+
+    def write(deliveries: DataFrame, batch: MicroBatch) -> None:
+        if batch.number == 0:
+            counts.drop()
+        new = first_deliveries(deliveries, topic, batch)
+        dated = new.withColumn("sent_day", utc_day("sent_at"))
+        held = counts.read_near(dated)
+        added = value_counts(dated, CATEGORICAL, by=["sent_day"]).join(
+            held.where(F.col("last_batch") == batch.number), "sent_day", "left_anti"
+        )
+        both = held.drop("last_batch").unionByName(added)
+        totals = materialize(both.groupBy(*counts.key).agg(F.sum("count").alias("count")))
+        counts.overwrite_partitions(totals.withColumn("last_batch", F.lit(batch.number)))
+        scores = with_verdict(jensen_shannon_by_period(totals, baseline, "sent_day"), "score")
+        distances = materialize(scores.withColumnRenamed("score", "js_distance"))
+        store.partitioned(CATEGORY_DRIFT).upsert(distances)
+
+    messages = well_formed(decode(topic.read_stream())).select(*SEND_ORDER, *CATEGORICAL)
+    return start_stream(store, CATEGORY_DRIFT, messages, write, every)
+
+
+def _follow_predictions(
+    store: Store, name: str, rows: DataFrame, write: BatchWriter, every: str | None, mode: str
+) -> StreamingQuery:
+    """Start a stream whose position holds for as long as the predictions are only appended to.
+
+    Compacting or restoring them brings the same rows in new files. A running stream then stops
+    before it publishes anything, and the next one counts from the start.
+    """
+    predictions = store.table("predictions")
+    identity = predictions.identity()
+
+    def write_if_unchanged(result: DataFrame, batch: MicroBatch) -> None:
+        if predictions.identity() != identity:
+            raise RuntimeError("The predictions have been rewritten; start the stream again")
+        write(result, batch)
+
+    return start_stream(store, f"{name}-{identity}", rows, write_if_unchanged, every, mode)

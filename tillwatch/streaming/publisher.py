@@ -12,9 +12,9 @@ from tillwatch.operators.messages import encode
 from tillwatch.operators.predictions import unscored
 from tillwatch.session import materialize
 from tillwatch.sources.store import Store
-from tillwatch.sources.table import Commit
+from tillwatch.sources.table import Batch, Table
 from tillwatch.sources.topic import Topic
-from tillwatch.streaming.scorer import start_backlog_scorer
+from tillwatch.streaming.scorer import FIRST_SCORES, start_backlog_scorer
 
 log = logging.getLogger(__name__)
 
@@ -29,17 +29,21 @@ class Publisher:
     """
 
     def __init__(self, store: Store, topic: Topic) -> None:
-        self._topic = topic
-        self._transactions = store.table("raw_transactions")
-        self._predictions = store.table("predictions")
+        self._store, self._topic = store, topic
+        self._tables = store.table("raw_transactions"), store.table("predictions")
         self._backlog: DataFrame | None = None
-        self._loaded = self._scored = Commit()
+        self._identities: list[str] = []
+        self._seen: list[Batch] = []
 
     def publish(self) -> int:
-        """Send one message per transaction without a prediction; returns how many arrived."""
-        loaded, scored = self._transactions.head(), self._predictions.head()
-        self._backlog = materialize(self._backlog_at(loaded, scored))
-        self._loaded, self._scored = loaded, scored
+        """Send one message per transaction without a score; returns how many arrived."""
+        identities = [table.identity() for table in self._tables]
+        newest = [table.newest() for table in self._tables]
+        if identities == self._identities:
+            backlog = self._updated_backlog()
+        else:
+            backlog = unscored(self._store.read("raw_transactions"), self._store.scored_ids())
+        self._backlog, self._identities, self._seen = materialize(backlog), identities, newest
         n_sent = 0 if self._backlog.isEmpty() else self._topic.publish(encode(self._backlog))
         log.info("Sent %d transactions", n_sent)
         return n_sent
@@ -53,13 +57,13 @@ class Publisher:
                 log.exception("Publishing failed; the next poll will try again")
             stop.wait(seconds)
 
-    def _backlog_at(self, loaded: Commit, scored: Commit) -> DataFrame:
-        predictions = self._predictions.read(scored)
-        only_appended = loaded.extends(self._loaded) and scored.extends(self._scored)
-        if self._backlog is None or not only_appended:
-            return unscored(self._transactions.read(loaded), predictions)
-        waiting = _without(self._backlog, self._predictions.appended_since(self._scored, scored))
-        arrived = _without(self._transactions.appended_since(self._loaded, loaded), predictions)
+    def _updated_backlog(self) -> DataFrame:
+        loaded, scored = map(Table.appended_since, self._tables, self._seen)
+        waiting = _without(self._backlog, scored)
+        if (first_scores := self._store.partitioned(FIRST_SCORES)).exists():
+            waiting = _without(waiting, first_scores.read())
+        # What was loaded during the last poll may be in that poll's backlog already.
+        arrived = _without(loaded, self._store.scored_ids()).join(self._backlog, "id", "left_anti")
         # Every union adds partitions, which would pile up over the polls.
         n_cores = waiting.sparkSession.sparkContext.defaultParallelism
         return waiting.union(arrived).coalesce(n_cores)
@@ -70,10 +74,10 @@ def drain_backlog(
 ) -> DataFrame:
     """Publish and score in turns until nothing is unscored; returns the new predictions."""
     publisher, predictions = Publisher(store, topic), store.table("predictions")
-    start = seen = predictions.head()
+    start = seen = predictions.newest()
     while publisher.publish():
         start_backlog_scorer(store, topic, model, threshold).awaitTermination()
-        before, seen = seen, predictions.head()
+        before, seen = seen, predictions.newest()
         if seen == before:
             raise RuntimeError("The published transactions don't reach the scorer")
     return predictions.appended_since(start)

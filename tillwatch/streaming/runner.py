@@ -1,16 +1,26 @@
 """Starting streams that write to a store and resume where they stopped."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.control import retry
 from tillwatch.session import materialize
+from tillwatch.sources.files import Location
 from tillwatch.sources.store import Store
-from tillwatch.sources.table import Mark
 
-BatchWriter = Callable[[DataFrame, Mark], object]
+
+class MicroBatch(NamedTuple):
+    """A batch's number, whether part of it may be written already, and its stream's own folder."""
+
+    number: int
+    may_be_replay: bool
+    folder: Location
+
+
+BatchWriter = Callable[[DataFrame, MicroBatch], object]
 
 
 def start_stream(
@@ -24,18 +34,23 @@ def start_stream(
     """Pass each micro-batch to `write`, keeping the stream's position in the store under `name`.
 
     The stream polls at the interval `every`, such as "10 seconds", or else ends once it has
-    caught up. A failed write is tried three times, and Spark replays the last batch after a stop;
-    `write` hands its mark to the tables, which then ignore a batch that they already hold.
+    caught up. A failed write is tried three times, and Spark replays the last batch after a stop.
+    Only then does `write` have to look for rows that it has written before.
     """
     position = store.root / "_streams" / name
+    last_write_ended = False
+
+    def attempt(batch: DataFrame, number: int) -> None:
+        nonlocal last_write_ended
+        may_be_replay, last_write_ended = not last_write_ended, False
+        write(batch, MicroBatch(number, may_be_replay, position))
+        last_write_ended = True
 
-    def write_batch(batch: DataFrame, batch_no: int) -> None:
+    def write_batch(batch: DataFrame, number: int) -> None:
         if output_mode != "append":
             # Spark updates its state while a batch is computed, so even a replay must be, once.
             batch = materialize(batch)
-        # The id lasts as long as the saved position, and so as long as its batch numbers do.
-        stream_id = (position / "metadata").read_json()["id"]
-        retry(lambda: write(batch, Mark(stream_id, batch_no)), f"Batch {batch_no} of {name}")
+        retry(lambda: attempt(batch, number), f"Batch {number} of {name}")
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -1,7 +1,7 @@
 """Streams that score the transaction topic. Each loads its model when it starts.
 
 No message counts as too late, so state kept in Spark could never expire. These streams keep
-none: what has been handled is looked up in the tables that they write.
+none: what has been handled is looked up in Parquet.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,12 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.control import in_parallel
 from tillwatch.models.registry import LIVE, Registry
 from tillwatch.models.scoring import THRESHOLD, score
-from tillwatch.operators.joins import absent_from, matching
+from tillwatch.operators.joins import absent_from
 from tillwatch.operators.messages import (
     MESSAGE_KEY,
     SEND_ORDER,
     decode,
-    distinct_messages,
     earliest_per_transaction,
     unusable,
     well_formed,
@@ -27,9 +26,9 @@ from tillwatch.operators.predictions import SCORE_COLUMNS
 from tillwatch.schema import FEATURES
 from tillwatch.session import materialize
 from tillwatch.sources.store import Store
-from tillwatch.sources.table import Mark
 from tillwatch.sources.topic import Topic
-from tillwatch.streaming.runner import start_stream
+from tillwatch.streaming.redeliveries import first_deliveries
+from tillwatch.streaming.runner import MicroBatch, start_stream
 
 ALERTS = "fraud_alerts"
 QUARANTINE = "quarantined_messages"
@@ -80,22 +79,23 @@ def start_first_scorer(
     """Keep one score per transaction that has no prediction: that of its earliest message.
 
     An earlier message that arrives late replaces the score, so the scores have a table of their
-    own beside the append-only predictions. A new `name` replays the topic from its start.
+    own beside the append-only predictions; the publisher and the batch job count them as scored.
+    A new `name` replays the topic from its start.
     """
     trees = Registry(store).load(model)
-    first_scores = store.table(FIRST_SCORES)
+    first_scores = store.partitioned(FIRST_SCORES)
     key, sent = ["transaction_id"], F.struct(*SEND_ORDER)
 
-    def write(batch: DataFrame, mark: Mark) -> None:
-        earliest = materialize(earliest_per_transaction(batch))
+    def write(messages: DataFrame, _: MicroBatch) -> None:
+        earliest = materialize(earliest_per_transaction(messages))
         candidates = absent_from(earliest, store.read("predictions"), key)
         if first_scores.exists():
-            held = matching(first_scores.read(), earliest, key).select(*key, sent.alias("held"))
+            held = first_scores.read_near(earliest).select(*key, sent.alias("held"))
             candidates = candidates.join(held, key, "left").where(
                 F.isnull("held") | (sent < F.col("held"))
             )
         scored = score(candidates, trees, threshold)
-        first_scores.upsert(scored.select(*key, *SEND_ORDER, *SCORE_COLUMNS), key, mark)
+        first_scores.upsert(materialize(scored.select(*key, *SEND_ORDER, *SCORE_COLUMNS)))
 
     return start_stream(store, name, well_formed(decode(topic.read_stream())), write, every)
 
@@ -110,10 +110,12 @@ def start_backlog_scorer(
     """Append one prediction per unscored transaction, however often the publisher sends it."""
     trees = Registry(store).load(model)
 
-    def write(batch: DataFrame, mark: Mark) -> None:
-        scored = score(earliest_per_transaction(batch), trees, threshold)
+    def write(sent: DataFrame, _: MicroBatch) -> None:
+        scored = score(earliest_per_transaction(sent), trees, threshold)
         rows = materialize(scored.select("transaction_id", *SCORE_COLUMNS, *MESSAGE_KEY))
-        store.table("predictions").append_new(rows, ["transaction_id"], mark)
+        if (first_scores := store.partitioned(FIRST_SCORES)).exists():
+            rows = rows.join(first_scores.read_near(rows), "transaction_id", "left_anti")
+        store.table("predictions").append_new(rows, ["transaction_id"])
 
     messages = well_formed(decode(topic.read_stream()))
     return start_stream(store, "backlog_scorer", messages, write, every)
@@ -129,15 +131,15 @@ def _route(
 ) -> StreamingQuery:
     """Compute each batch once, and append each output's share of it to that output's table."""
 
-    def write(batch: DataFrame, mark: Mark) -> None:
-        messages = materialize(distinct_messages(batch) if topic.redelivers else batch)
+    def write(delivered: DataFrame, batch: MicroBatch) -> None:
+        messages = first_deliveries(delivered, topic, batch)
 
         def append(table_name: str) -> None:
             table, rows = store.table(table_name), outputs[table_name](messages)
-            if topic.redelivers:
-                table.append_new(rows, MESSAGE_KEY, mark)
+            if batch.may_be_replay:
+                table.append_new(rows, MESSAGE_KEY)
             else:
-                table.append(rows, mark)
+                table.append(rows)
 
         in_parallel(store.spark, append, outputs)
 
