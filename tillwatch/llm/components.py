@@ -38,8 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("root", "parent").alias("root")
         )
     roots = frames.stash(roots, "roots")
-    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return frames.stash(roots.join(smallest, "root").select("node", "component"), "components")
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("n"))
+    labelled = frames.join_summary(roots, smallest, "root", "node")
+    return frames.stash(labelled.select("node", "component"), "components")
 
 
 def _final_roots(few_edges: DataFrame) -> DataFrame:

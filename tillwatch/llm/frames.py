@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.session import scratch_folder
 
 MAX_BROADCAST_VALUES = 2_000_000
+MAX_HOT_KEYS = 10_000
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -48,6 +49,25 @@ def broadcast_if_small(stashed: DataFrame) -> DataFrame:
     return F.broadcast(stashed) if n_values <= MAX_BROADCAST_VALUES else stashed.hint("merge")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows to a narrow `summary` with one row per `key`, whose column `n` is its weight.
+
+    The `MAX_HOT_KEYS` heaviest keys get their summary by broadcast. In the shuffle that serves the
+    others they are dealt out by `spread_by`, so no key brings a large share of rows to one task.
+    """
+    facts = F.struct(*(name for name in summary.columns if name != key))
+    hot = summary.orderBy(F.desc("n"), key).limit(MAX_HOT_KEYS).select(key, facts.alias("hot"))
+    others = summary.select(key, F.lit(0).alias("salt"), facts.alias("other"))
+    return (
+        rows.join(F.broadcast(hot), key, "left")
+        .withColumn("salt", F.when(F.isnull("hot"), 0).otherwise(F.hash(spread_by)))
+        .join(others, [key, "salt"], "left")
+        .withColumn("facts", F.coalesce("hot", "other"))
+        .where("facts IS NOT NULL")
+        .select(*rows.columns, "facts.*")
+    )
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import frames
 from tillwatch.llm.batches import Columns, chunks, map_batches
 from tillwatch.llm.exchange import PACKETS, Exchange, Records, select, sort
-from tillwatch.llm.linking import Similarity, linked_components
+from tillwatch.llm.linking import Candidates, Similarity, linked_components
 from tillwatch.llm.ragged import Ragged, offsets_of, ranges, run_sizes, run_starts
 from tillwatch.llm.tokens import mix, word_shingles
 
@@ -67,13 +67,14 @@ def jaccard_components(
     candidates = texts.withColumnRenamed("doc_id", "node").join(
         frames.broadcast_if_small(members.select("node")), "node", "semi"
     )
-    components = linked_components(
+    grouped = Candidates(
         postings,
         members.select("group", "node"),
         frames.stash(candidates, "candidates"),
         similarity,
         may_link,
     )
+    components = linked_components(grouped)
     return sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

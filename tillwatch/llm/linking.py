@@ -44,19 +44,24 @@ class Similarity(NamedTuple):
         return self.shingler(from_bytes(texts), self.shingle_size)
 
 
-def linked_components(
-    postings: DataFrame,
-    members: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-    may_link: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """The `component` (its smallest node) of every `node` that links with another.
+class Candidates(NamedTuple):
+    """Which nodes may link, as three stored tables, and how that is decided.
 
     `postings` puts each `group` into one `bucket` per row, with a `clue`. Only groups that share
     a bucket, with clues that `may_link`, are compared. `members` lists each group's `node`s, the
-    group's own number among them, and `texts` has each node's `text`. All three are stored tables.
+    group's own number among them, and `texts` has each node's `text`.
     """
+
+    postings: DataFrame
+    members: DataFrame
+    texts: DataFrame
+    similarity: Similarity
+    may_link: Callable[[Column, Column], Column]
+
+
+def linked_components(candidates: Candidates) -> DataFrame:
+    """The `component` (its smallest node) of every `node` that links with another."""
+    postings, members, texts, similarity, may_link = candidates
     compared = frames.stash(_pivot_pairs(postings, members, may_link), "pairs")
     links = _verified(compared, texts, similarity)
     components = connected_components(links)
@@ -66,7 +71,7 @@ def linked_components(
             "component", F.coalesce("component", "node")
         )
         entries = frames.stash(_mixed_buckets(postings, cells), "mixed-buckets")
-        n_open = entries.where("in_minority").agg(F.sum("n_entries")).first()[0]
+        n_open = entries.where("in_minority").agg(F.sum("n")).first()[0]
         if n_open is None:
             break
         is_last = partners is None or n_open <= affordable
@@ -81,12 +86,24 @@ def linked_components(
     return components
 
 
+def all_links(candidates: Candidates) -> DataFrame:
+    """Every link (`left`, `right`), at the cost of comparing connected nodes too."""
+    postings, members, texts, similarity, may_link = candidates
+    cells = members.withColumn("component", F.col("node"))
+    entries = frames.stash(_mixed_buckets(postings, cells), "mixed-buckets")
+    pairs = frames.stash(_crossing_pairs(entries, cells, may_link, None), "pairs")
+    return _verified(pairs, texts, similarity)
+
+
 def _pivot_pairs(postings: DataFrame, members: DataFrame, may_link: Callable) -> DataFrame:
     """Each group with the first group of its buckets, and with each of its own members."""
-    pivots = postings.groupBy("bucket").agg(F.min(F.struct("group", "clue")).alias("pivot"))
-    between = postings.join(pivots, "bucket").where(may_link(F.col("pivot.clue"), F.col("clue")))
+    pivots = postings.groupBy("bucket").agg(
+        F.min(F.struct("group", "clue")).alias("pivot"), F.count("*").alias("n")
+    )
     return (
-        between.select(F.col("pivot.group").alias("left"), F.col("group").alias("right"))
+        frames.join_summary(postings, pivots.where("n > 1"), "bucket", "group")
+        .where(may_link(F.col("pivot.clue"), F.col("clue")))
+        .select(F.col("pivot.group").alias("left"), F.col("group").alias("right"))
         .union(members.select("group", "node"))
         .where(F.col("left") < F.col("right"))
         .distinct()
@@ -94,7 +111,7 @@ def _pivot_pairs(postings: DataFrame, members: DataFrame, may_link: Callable) ->
 
 
 def _mixed_buckets(postings: DataFrame, cells: DataFrame) -> DataFrame:
-    """The entries of buckets with several components, marked if not in the bucket's largest."""
+    """The `n` entries of each bucket with several components, marked if not in its largest."""
     entries = postings.join(cells.select("group", "component").distinct(), "group")
     buckets = (
         entries.groupBy("bucket", "component")
@@ -102,13 +119,14 @@ def _mixed_buckets(postings: DataFrame, cells: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             F.count("*").alias("n_components"),
-            F.sum("count").alias("n_entries"),
+            F.sum("count").alias("n"),
             F.max(F.struct("count", "component")).component.alias("largest"),
         )
         .where(F.col("n_components") > 1)
     )
     in_minority = (F.col("component") != F.col("largest")).alias("in_minority")
-    return entries.join(buckets, "bucket").select(*entries.columns, "n_entries", in_minority)
+    mixed = frames.join_summary(entries, buckets, "bucket", "group")
+    return mixed.select(*entries.columns, "n", in_minority)
 
 
 def _crossing_pairs(
@@ -118,7 +136,7 @@ def _crossing_pairs(
 
     A minority entry meets all tiles, or with `partners` only its own tile of about that many.
     """
-    n_tiles = F.ceil(F.col("n_entries") / (partners or TILE_ENTRIES))
+    n_tiles = F.ceil(F.col("n") / (partners or TILE_ENTRIES))
     own_tile = F.shiftright(F.shiftrightunsigned(F.xxhash64("group"), 34) * n_tiles, 30)
     visited = own_tile if partners else F.explode(F.sequence(F.lit(0).cast("long"), n_tiles - 1))
     entry = F.struct("group", "component", "clue", "in_minority")

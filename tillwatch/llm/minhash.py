@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import frames
 from tillwatch.llm.batches import BATCH_BYTES, Columns, chunks, columns_of, map_texts
 from tillwatch.llm.exchange import PACKETS, Exchange, Records, select, sort
-from tillwatch.llm.linking import Similarity, linked_components
+from tillwatch.llm.linking import Candidates, Similarity, linked_components
 from tillwatch.llm.ragged import Ragged, from_matrix, run_sizes, run_starts
 from tillwatch.llm.tokens import GOLDEN, mix
 
@@ -22,6 +22,7 @@ RECALL = 0.998
 
 _FACTORS = mix(np.arange(1, PERMUTATIONS + 1)).astype(np.uint32) | 1
 _OFFSETS = mix(-np.arange(1, PERMUTATIONS + 1)).astype(np.uint32)
+_NO_SHINGLE = np.iinfo(np.uint32).max
 _SKETCH_WORDS = 2 * PERMUTATIONS // 64
 _SKETCH_DEVIATIONS = 4.5
 
@@ -39,7 +40,7 @@ def signatures(shingles: Ragged) -> np.ndarray:
         np.multiply(values, factor, out=permuted)
         permuted += offset
         np.minimum.reduceat(permuted, starts, out=row)
-    result = np.full((len(filled), PERMUTATIONS), np.iinfo(np.uint32).max, np.uint32)
+    result = np.full((len(filled), PERMUTATIONS), _NO_SHINGLE, np.uint32)
     result[filled] = least.T
     return result
 
@@ -65,19 +66,20 @@ def find_copies(units: DataFrame, similarity: Similarity) -> DataFrame:
 
     banded = frames.stash(_shared_bands(units, digests.count(), similarity), "bands")
     wanted = frames.stash(banded.select("doc_id", "part").distinct(), "candidates")
-    candidates = units.join(frames.broadcast_if_small(wanted), ["doc_id", "part"], "semi")
-    nodes = frames.stash(_as_nodes(candidates, similarity), "nodes")
+    fetched = units.join(frames.broadcast_if_small(wanted), ["doc_id", "part"], "semi")
+    nodes = frames.stash(_as_nodes(fetched, similarity), "nodes")
     postings = banded.join(nodes, ["doc_id", "part"]).select(
         "bucket", F.col("node").alias("group"), "clue"
     )
-    components = linked_components(
+    candidates = Candidates(
         frames.stash(postings, "postings"),
         nodes.select(F.col("node").alias("group"), "node"),
         nodes,
         similarity,
         lambda left, right: _sketches_agree(left, right, similarity.threshold),
     )
-    near = _with_first(nodes.join(components, "node").select(unit, "component"), "component")
+    linked = nodes.join(linked_components(candidates), "node").select(unit, "component")
+    near = frames.stash(_with_first(linked, "component"), "near-copies")
 
     onward = near.select(F.col("unit").alias("first"), F.col("first").alias("earlier"))
     return (
@@ -92,8 +94,8 @@ def find_copies(units: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_first(units: DataFrame, key: str) -> DataFrame:
     """Every unit but the first of each `key`, with that first one."""
     firsts = units.groupBy(key).agg(F.min("unit").alias("first"), F.count("*").alias("n"))
-    later = units.join(firsts.where("n > 1"), key).where(F.col("unit") != F.col("first"))
-    return later.select("unit", "first")
+    copies = frames.join_summary(units, firsts.where("n > 1"), key, "unit")
+    return copies.where(F.col("unit") != F.col("first")).select("unit", "first")
 
 
 def _shared_bands(units: DataFrame, n_units: int, similarity: Similarity) -> DataFrame:
@@ -112,6 +114,8 @@ def _shared_bands(units: DataFrame, n_units: int, similarity: Similarity) -> Dat
         batch = batch.take(np.sort(np.unique(batch["hash"], return_index=True)[1]))
         signed = [signatures(similarity.shingles(part["text"])) for part in chunks(batch)]
         bands = np.concatenate(signed)[:, : n_bands * width].reshape(-1, n_bands, width)
+        has_shingles = (bands != _NO_SHINGLE).any(axis=(1, 2))
+        batch, bands = batch.filter(has_shingles), bands[has_shingles]
         keys = np.arange(1, n_bands + 1, dtype=np.uint64)
         for row in range(width):
             keys = keys * GOLDEN + bands[:, :, row]
