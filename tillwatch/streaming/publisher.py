@@ -40,7 +40,7 @@ class Publisher:
         identities = [table.identity() for table in self._tables]
         newest = [table.newest() for table in self._tables]
         if identities == self._identities:
-            backlog = self._updated_backlog()
+            backlog = self._updated_backlog(has_loaded=newest[0] != self._seen[0])
         else:
             backlog = unscored(self._store.read("raw_transactions"), self._store.scored_ids())
         self._backlog, self._identities, self._seen = materialize(backlog), identities, newest
@@ -57,11 +57,13 @@ class Publisher:
                 log.exception("Publishing failed; the next poll will try again")
             stop.wait(seconds)
 
-    def _updated_backlog(self) -> DataFrame:
+    def _updated_backlog(self, has_loaded: bool) -> DataFrame:
         loaded, scored = map(Table.appended_since, self._tables, self._seen)
         waiting = _without(self._backlog, scored)
         if (first_scores := self._store.partitioned(FIRST_SCORES)).exists():
             waiting = _without(waiting, first_scores.read())
+        if not has_loaded:
+            return waiting
         # What was loaded during the last poll may be in that poll's backlog already.
         arrived = _without(loaded, self._store.scored_ids()).join(self._backlog, "id", "left_anti")
         # Every union adds partitions, which would pile up over the polls.
