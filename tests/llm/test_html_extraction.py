@@ -32,6 +32,9 @@ HAND_WRITTEN = {
     "bare": f"""<div><ul>{LINKS}</ul></div><div><div><h1>{STORY[0]}</h1>{PARAGRAPHS}</div>
         <div><h3>More</h3><ul>{LINKS}</ul></div></div><form><label>Mail</label><input></form>
         <div>{prose(7, 9)}</div>""",
+    "split": f"""<nav>{LINKS}</nav><div role=main><h1>{STORY[0]}</h1><div><p>{STORY[1]}</div>
+        <span class="sponsored">{prose(9, 12)}</span><div><p>{"<p>".join(STORY[2:])}</div></div>
+        <div><p>{prose(7, 25)}.</div><site-footer id=footer>{prose(8, 9)}</site-footer>""",
     "table": f"""<form id="page"><table><tr><td><ul>{LINKS}</ul><td><h1>{STORY[0]}</h1>
         {"<br><br>".join(STORY[1:])}<tr><td colspan=2>
         <a href="/">{prose(7, 3)}</a></table></form>""",

@@ -66,6 +66,10 @@ _TOKENS = _by_name(
         ),
     }
 )
+# Inline elements that, like custom ones, serve as boxes if marked so and outside prose.
+_BOXES = ("span", "ins", "small")
+_APART = int(Mark.FRAME_TOKEN | Mark.COMMENT_TOKEN | Mark.HIDDEN)
+_PROSE = int(Mark.TITLE | Mark.HEADING | Mark.PARAGRAPH)
 # Elements whose content is never shown as text.
 _UNSHOWN = "script style title noscript template textarea iframe svg object video audio canvas"
 _ENDS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.I) for name in _UNSHOWN.split()}
@@ -114,7 +118,7 @@ class _Reader:
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._n_linked = self._n_tags = self._n_breaks = 0
-        self._in_link = False
+        self._in_link = self._has_text = False
 
     def read(self, page: str) -> None:
         self._start("", 0)
@@ -125,7 +129,7 @@ class _Reader:
             position, (slash, name, attributes) = markup.end(), markup.groups("")
             name = name.lower()
             if name not in _ENDS or slash or (name == "svg" and attributes.endswith("/")):
-                self._tag(name, bool(slash), attributes)
+                self._tag(name, bool(slash), "" if slash else attributes)
             else:
                 end = _ENDS[name].search(page, position)
                 position = end.end() if end else len(page)
@@ -135,14 +139,15 @@ class _Reader:
         self._in_link = False
 
     def _tag(self, name: str, is_end: bool, attributes: str) -> None:
-        if name in _BLOCKS:
+        if is_end and (name in _BLOCKS or name == self._open[-1][0]):
+            self._end_block()
+            self._close(name)
+        elif name in _BLOCKS or (attributes and self._stands_apart(name, attributes)):
             self._end_block()
-            if is_end:
-                self._close(name)
-            elif name != "hr":
+            if name != "hr":
                 while self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(name, ()):
                     self._close(self._open[-1][0])
-                self._start(name, _BLOCKS[name] | _attribute_marks(attributes))
+                self._start(name, _BLOCKS.get(name, 0) | _attribute_marks(attributes))
         elif name == "br":
             self._pieces.append(" ")
             self._n_breaks += 1
@@ -152,19 +157,26 @@ class _Reader:
             self._n_tags += not is_end
             self._in_link = not is_end if name == "a" else self._in_link
 
+    def _stands_apart(self, name: str, attributes: str) -> bool:
+        """Whether an inline element between blocks is marked as a box of its own."""
+        if (name not in _BOXES and "-" not in name) or self.nodes[self._open[-1][1]][2] & _PROSE:
+            return False
+        return not self._has_text and bool(_attribute_marks(attributes) & _APART)
+
     def _write(self, text: str) -> None:
         text = html.unescape(text)
         self._pieces.append(text)
         if size := len(text.strip()):
             self._n_linked += size * self._in_link
-            self._n_breaks = 0
+            self._n_breaks, self._has_text = 0, True
 
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+        if self._has_text:
+            text = " ".join("".join(self._pieces).split())
             counts = min(self._n_linked, len(text)), self._n_tags
             self.nodes.append([self._open[-1][1], len(self.nodes) + 1, int(Mark.TEXT), *counts])
             self.texts.append(text)
-        self._pieces = []
+        self._pieces, self._has_text = [], False
         self._n_linked = self._n_tags = self._n_breaks = 0
 
     def _start(self, name: str, marks: int) -> None:

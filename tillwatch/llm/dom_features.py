@@ -49,6 +49,11 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         features[f"holds_{mark.name}"] = sum_below(forest, forest.marks & mark > 0) > 0
     n_frames = sum_above(forest, (forest.marks & (_FRAME | Mark.HIDDEN) > 0) & ~holds_core)
     fork = _nearest(forest, holds_core)
+    surroundings = {mark.name: forest.marks & mark > 0 for mark in _CONTENT}
+    for name, is_around in (surroundings | {"TITLE": features["holds_TITLE"]}).items():
+        features[f"outside_core_{name}"] = depth[fork] < depth[_nearest(forest, is_around)[core]]
+    titles_so_far = np.cumsum(forest.marks & Mark.TITLE > 0)
+    features["before_title"] = titles_so_far[forest.stop - 1] < titles_so_far[forest.stop[core] - 1]
     features |= {
         "holds_core": holds_core,
         "in_core": is_core[fork],

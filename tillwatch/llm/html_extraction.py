@@ -26,7 +26,7 @@ from tillwatch.models.kernels import Tree, running_margins
 from tillwatch.session import materialize
 
 MAX_PAGES = 1500
-N_TREES = 16
+N_TREES = 20
 MAX_DEPTH = 6
 LEARNING_RATE = 0.3
 

@@ -5,6 +5,7 @@ a telling class or by nothing, so that a model has to learn from densities as we
 """
 
 import random
+import re
 from collections.abc import Callable
 from string import ascii_lowercase
 
@@ -55,9 +56,13 @@ class _Page:
         middle += [self.maybe(self.sidebar, 0.45), self.maybe(self.form, 0.2)]
         middle.append(self.maybe(self.advert, 0.45))
         self.choose.shuffle(middle)
-        body = self.maybe(self.notice, 0.2) + self.maybe(self.header, 0.6)
-        body += self.maybe(self.menu, 0.7) + self.wrapped("".join(middle))
-        body += self.maybe(self.footer, 0.9) + self.maybe(self.notice, 0.2)
+        top = self.maybe(self.notice, 0.2) + self.maybe(self.header, 0.6)
+        rows = [[top], [self.maybe(self.menu, 0.7)], middle, [self.maybe(self.footer, 0.9)]]
+        if self.chance(0.15):
+            body = self.grid(rows)
+        else:
+            body = "".join(self.wrapped("".join(row)) for row in rows)
+        body += self.maybe(self.notice, 0.2)
         self.html = f"<html><body>{self.wrapped(body)}</body></html>"
 
     def chance(self, probability: float) -> bool:
@@ -94,6 +99,12 @@ class _Page:
             content = f'<{tag} class="{name}">{content}</{tag}>'
         return content
 
+    def grid(self, rows: list[list[str]]) -> str:
+        """A layout table, in which a cell takes the place of a plain box around text."""
+        cells = ((re.sub("^<div[^>]*>([^<]*)</div>$", r"\1", cell) for cell in row) for row in rows)
+        lines = ("".join(f"<td>{cell}</td>" for cell in row if cell) for row in cells)
+        return f"<table><tr>{'</tr><tr>'.join(lines)}</tr></table>"
+
     def kept(self, tag: str, text: str) -> str:
         self.main.append(text)
         words = text.split(" ")
@@ -111,14 +122,21 @@ class _Page:
         title = self.maybe(self.title, 0.92)
         tag = self.choose.choice(("p", "p", "p", "p", "div", ""))
         longest = self.choose.choice((80, 200) if self.is_plain else (3, 20, 80, 200, 600))
-        n_blocks = self.choose.choice((5, 9, 18) if self.is_plain else (1, 2, 5, 9, 18))
-        body = self.kept(tag, self.words(max(1, longest // 4), longest, 0.85))
-        body += self.some(lambda: self.article_block(tag, longest), n_blocks // 2, n_blocks)
-        body = self.part("body", body) if self.chance(0.35) else body
+        n_blocks = self.choose.choice((2, 4, 7, 14) if self.is_plain else (0, 1, 2, 4, 7, 14))
+        blocks = [self.kept(tag, self.words(max(1, longest // 4), longest, 0.85))]
+        blocks += [self.article_block(tag, longest) for _ in range(n_blocks)]
+        body = "".join(blocks)
+        if self.chance(0.4):
+            cut = self.choose.randint(1, len(blocks)) if self.chance(0.4) else len(blocks)
+            halves = "".join(blocks[:cut]), "".join(blocks[cut:])
+            boxes = (self.part("body", half) for half in halves if half)
+            body = self.maybe(self.advert, 0 if self.is_plain else 0.5).join(boxes)
         if self.style == "tags" and self.chance(0.2):
             title = f"<header>{title}</header>"
         if not self.is_plain:
             body += self.maybe(self.footer, 0.1) + self.maybe(self.comments, 0.12)
+        if title and self.chance(0.08):
+            return title + body
         return self.wrapped(self.part("article", title + body))
 
     def article_block(self, tag: str, longest: int) -> str:
