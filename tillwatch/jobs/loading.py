@@ -34,8 +34,11 @@ def load_lines(store: Store, lines: DataFrame, source: str = "") -> DataFrame:
     transactions, key = store.table("raw_transactions"), ["file_id", "line_no"]
     transactions.create()
     parsed = materialize(lookup_join(parse_lines(lines), _file_ids(lines, source), *LINE_KEY))
-    store.table(REJECTED_LINES).append_new(rejected_lines(parsed), key)
-    loaded = transactions.append_new(accepted_lines(parsed), key, id_order=LINE_KEY)
+    writes = (
+        lambda: store.table(REJECTED_LINES).append_new(rejected_lines(parsed), key),
+        lambda: transactions.append_new(accepted_lines(parsed), key, id_order=LINE_KEY),
+    )
+    _, loaded = in_parallel(store.spark, lambda write: write(), writes)
     log.info("Loaded %d transactions", loaded.count())
     return loaded.drop("file_id")
 
