@@ -55,12 +55,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str)
     The `MAX_HOT_KEYS` heaviest keys get their summary by broadcast. In the shuffle that serves the
     others they are dealt out by `spread_by`, so no key brings a large share of rows to one task.
     """
+    summary = stash(summary, "summary")
     facts = F.struct(*(name for name in summary.columns if name != key))
     hot = summary.orderBy(F.desc("n"), key).limit(MAX_HOT_KEYS).select(key, facts.alias("hot"))
-    others = summary.select(key, F.lit(0).alias("salt"), facts.alias("other"))
+    others = summary.select(key, F.hash(key).alias("salt"), facts.alias("other"))
     return (
         rows.join(F.broadcast(hot), key, "left")
-        .withColumn("salt", F.when(F.isnull("hot"), 0).otherwise(F.hash(spread_by)))
+        .withColumn("salt", F.when(F.isnull("hot"), F.hash(key)).otherwise(F.hash(spread_by)))
         .join(others, [key, "salt"], "left")
         .withColumn("facts", F.coalesce("hot", "other"))
         .where("facts IS NOT NULL")
