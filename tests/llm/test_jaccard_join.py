@@ -53,19 +53,18 @@ def test_families_around_the_threshold_chains_and_odd_rows(spark):
     assert_exact(spark, texts, 4, 85)
 
 
-def test_crowded_buckets_take_trial_rounds_and_tiles_and_lose_nothing(spark, monkeypatch):
+def test_crowded_buckets_are_compared_in_tiles_and_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr("tillwatch.llm.frames.MAX_BROADCAST_VALUES", 0)
     monkeypatch.setattr("tillwatch.llm.jaccard_join.MAX_COMMON", 9)
-    monkeypatch.setattr("tillwatch.llm.linking.TRIAL_PARTNERS", (3,))
-    monkeypatch.setattr("tillwatch.llm.linking.TILE_ENTRIES", 8)
+    monkeypatch.setattr("tillwatch.llm.verification.TILE_BYTES", 12_000)
     choose, words = random.Random(9), "abcdefghijklmnopqr"
     texts = [" ".join(choose.sample(words, choose.randint(7, 10))) for _ in range(200)]
     assert_exact(spark, texts, 1, 80)
 
 
 def test_a_large_family_needs_about_one_comparison_per_member(spark, monkeypatch):
-    verify = mock.Mock(wraps=linking._verified)
-    monkeypatch.setattr(linking, "_verified", verify)
+    verify = mock.Mock(wraps=linking.verify_pairs)
+    monkeypatch.setattr(linking, "verify_pairs", verify)
     docs = documents(spark, [edited(prose(1, 200), seed, seed % 2) for seed in range(1000)])
     assert {row.component_id for row in jaccard_components(docs).collect()} == {0}
     assert sum(call.args[0].count() for call in verify.call_args_list) < 5000

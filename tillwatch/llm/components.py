@@ -76,13 +76,13 @@ def _forest(edges: DataFrame, seed: int) -> DataFrame:
             if seed:
                 order = np.argsort(mix(mix(nodes) + np.uint64(seed)))
                 nodes, ends = nodes[order], np.argsort(order)[ends]
-            yield pa.record_batch({"node": nodes, "root": nodes[_union_find(len(nodes), ends)]})
+            yield pa.record_batch({"node": nodes, "root": nodes[union_find(len(nodes), ends)]})
 
     return edges.mapInArrow(unite, "node bigint, root bigint")
 
 
-def _union_find(n_nodes: int, ends: np.ndarray) -> np.ndarray:
-    """Hook the larger root of every edge under the smaller and compress paths, until all agree."""
+def union_find(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest relative: larger roots hook under smaller, and paths are compressed."""
     parent = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))

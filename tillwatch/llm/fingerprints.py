@@ -13,10 +13,10 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillwatch.llm import frames
 from tillwatch.llm.batches import Columns, chunks, columns_of, map_batches
-from tillwatch.llm.linking import Similarity
 from tillwatch.llm.minhash import PERMUTATIONS, find_copies, signatures
 from tillwatch.llm.ragged import from_bytes, from_matrix
 from tillwatch.llm.tokens import word_shingles
+from tillwatch.llm.verification import Similarity
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

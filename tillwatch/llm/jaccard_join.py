@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tillwatch.llm import frames
 from tillwatch.llm.batches import Columns, chunks, map_batches
 from tillwatch.llm.exchange import PACKETS, Exchange, Records, select, sort
-from tillwatch.llm.linking import Candidates, Similarity, linked_components
+from tillwatch.llm.linking import Candidates, linked_components
 from tillwatch.llm.ragged import Ragged, offsets_of, ranges, run_sizes, run_starts
 from tillwatch.llm.tokens import mix, word_shingles
+from tillwatch.llm.verification import Similarity
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
-from tillwatch.llm.linking import Similarity
 from tillwatch.llm.minhash import find_copies
 from tillwatch.llm.tokens import character_shingles
+from tillwatch.llm.verification import Similarity
 
 SHINGLE_CHARACTERS = 5
 THRESHOLD = 0.8

@@ -3,53 +3,31 @@
 Comparing all pairs of a bucket would be quadratic in a large family of near copies. But two
 nodes that are already connected need no comparison. So each entry is first compared with one
 pivot of its bucket, which connects most of such a family. Only pairs from different components
-are compared after that, in the end all of them, so the components are those of all links.
+are compared after that, but all of them, so the components are those of all links. Such pairs are
+listed only in small buckets; crowded ones are compared as blocks (`verification`).
 """
 
 from collections.abc import Callable
-from fractions import Fraction
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
-from tillwatch.llm.batches import Columns, columns_of, map_texts
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.ragged import Ragged, from_bytes
+from tillwatch.llm.verification import Similarity, verify_blocks, verify_pairs
 
-# While more pairs than this per posting are open, entries first meet only so many of the others.
-OPEN_PAIRS_PER_POSTING = 2
-TRIAL_PARTNERS = (8, 128)
-TILE_ENTRIES = 1024
-
-
-class Similarity(NamedTuple):
-    """Two texts link if the Jaccard similarity of their shingle sets reaches `threshold`."""
-
-    shingler: Callable[[Ragged, int], Ragged]
-    shingle_size: int
-    threshold: float
-
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold as written, free of binary rounding."""
-        if self.shingle_size < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles need a positive size, and the threshold must be in (0, 1]")
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-    def shingles(self, texts: pa.Array) -> Ragged:
-        """The shingle hashes of each text, repeats included."""
-        return self.shingler(from_bytes(texts), self.shingle_size)
+# A bucket with more nodes than this is crowded.
+SMALL_BUCKET = 16
 
 
 class Candidates(NamedTuple):
     """Which nodes may link, as three stored tables, and how that is decided.
 
     `postings` puts each `group` into one `bucket` per row, with a `clue`. Only groups that share
-    a bucket, with clues that `may_link`, are compared. `members` lists each group's `node`s, the
-    group's own number among them, and `texts` has each node's `text`.
+    a bucket, with clues that `may_link`, need comparing; one of two such clues must be able to link
+    with itself. `members` lists each group's `node`s, the group's own number among them, and
+    `texts` has each node's `text`.
     """
 
     postings: DataFrame
@@ -62,37 +40,22 @@ class Candidates(NamedTuple):
 def linked_components(candidates: Candidates) -> DataFrame:
     """The `component` (its smallest node) of every `node` that links with another."""
     postings, members, texts, similarity, may_link = candidates
-    compared = frames.stash(_pivot_pairs(postings, members, may_link), "pairs")
-    links = _verified(compared, texts, similarity)
+    pairs = frames.stash(_pivot_pairs(postings, members, may_link), "pairs")
+    links = frames.stash(verify_pairs(pairs, texts, similarity), "links")
     components = connected_components(links)
-    affordable = OPEN_PAIRS_PER_POSTING * postings.count()
-    for partners in (*TRIAL_PARTNERS, None):
-        cells = members.join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        entries = frames.stash(_mixed_buckets(postings, cells), "mixed-buckets")
-        n_open = entries.where("in_minority").agg(F.sum("n")).first()[0]
-        if n_open is None:
-            break
-        is_last = partners is None or n_open <= affordable
-        crossing = _crossing_pairs(entries, cells, may_link, None if is_last else partners)
-        pairs = frames.stash(crossing.join(compared, ["left", "right"], "anti"), "pairs")
-        if not pairs.isEmpty():
-            compared = compared.unionByName(pairs)
-            links = links.unionByName(_verified(pairs, texts, similarity))
-            components = connected_components(links)
-        if is_last:
-            break
-    return components
+    cells = members.join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    entries = _mixed_buckets(candidates, cells)
+    if entries.isEmpty():
+        return components
+    return connected_components(links.union(_crossing_links(candidates, entries, cells, True)))
 
 
 def all_links(candidates: Candidates) -> DataFrame:
     """Every link (`left`, `right`), at the cost of comparing connected nodes too."""
-    postings, members, texts, similarity, may_link = candidates
-    cells = members.withColumn("component", F.col("node"))
-    entries = frames.stash(_mixed_buckets(postings, cells), "mixed-buckets")
-    pairs = frames.stash(_crossing_pairs(entries, cells, may_link, None), "pairs")
-    return _verified(pairs, texts, similarity)
+    cells = candidates.members.withColumn("component", F.col("node"))
+    return _crossing_links(candidates, _mixed_buckets(candidates, cells), cells, False).distinct()
 
 
 def _pivot_pairs(postings: DataFrame, members: DataFrame, may_link: Callable) -> DataFrame:
@@ -110,43 +73,61 @@ def _pivot_pairs(postings: DataFrame, members: DataFrame, may_link: Callable) ->
     )
 
 
-def _mixed_buckets(postings: DataFrame, cells: DataFrame) -> DataFrame:
-    """The `n` entries of each bucket with several components, marked if not in its largest."""
-    entries = postings.join(cells.select("group", "component").distinct(), "group")
+def _mixed_buckets(candidates: Candidates, cells: DataFrame) -> DataFrame:
+    """Per bucket with several components, an entry for each group and component of its `n` nodes.
+
+    An entry is `in_minority` if it isn't in the bucket's largest component. Buckets with mostly
+    the same groups tend to get the same `block`, the least hash of their groups.
+    """
+    entries = candidates.postings.join(cells.groupBy("group", "component").count(), "group")
     buckets = (
         entries.groupBy("bucket", "component")
-        .count()
+        .agg(
+            F.sum("count").alias("count"),
+            F.min(F.xxhash64("group")).alias("block"),
+            F.max(candidates.may_link(F.col("clue"), F.col("clue"))).alias("is_live"),
+        )
         .groupBy("bucket")
         .agg(
-            F.count("*").alias("n_components"),
             F.sum("count").alias("n"),
-            F.max(F.struct("count", "component")).component.alias("largest"),
+            F.min("block").alias("block"),
+            F.max_by("component", "count").alias("largest"),
+            (F.max("is_live") & (F.count("*") > 1)).alias("is_open"),
         )
-        .where(F.col("n_components") > 1)
     )
     in_minority = (F.col("component") != F.col("largest")).alias("in_minority")
-    mixed = frames.join_summary(entries, buckets, "bucket", "group")
-    return mixed.select(*entries.columns, "n", in_minority)
+    mixed = frames.join_summary(entries, buckets.where("is_open"), "bucket", "group")
+    kept = "bucket", "block", "n", "group", "component", "clue"
+    return frames.stash(mixed.select(*kept, in_minority), "mixed-buckets")
 
 
-def _crossing_pairs(
-    entries: DataFrame, cells: DataFrame, may_link: Callable, partners: int | None
+def _crossing_links(
+    candidates: Candidates, entries: DataFrame, cells: DataFrame, spanning: bool
 ) -> DataFrame:
-    """Pairs of nodes from different components of a bucket, which is cut into tiles.
+    """The links between different components of the mixed buckets, as a stored table."""
+    _, _, texts, similarity, may_link = candidates
+    is_small = F.col("n") <= SMALL_BUCKET
+    pairs = frames.stash(_crossing_pairs(entries.where(is_small), cells, may_link), "pairs")
+    links = verify_pairs(pairs, texts, similarity)
+    if not entries.where(~is_small).isEmpty():
+        crowded = (
+            entries.where(~is_small)
+            .groupBy("block", "group", "component")
+            .agg(F.max("in_minority").alias("in_minority"))
+            .join(cells, ["group", "component"])
+            .join(texts.select("node", "text"), "node")
+        )
+        links = links.union(verify_blocks(frames.stash(crowded, "blocks"), similarity, spanning))
+    return frames.stash(links, "links")
 
-    A minority entry meets all tiles, or with `partners` only its own tile of about that many.
-    """
-    n_tiles = F.ceil(F.col("n") / (partners or TILE_ENTRIES))
-    own_tile = F.shiftright(F.shiftrightunsigned(F.xxhash64("group"), 34) * n_tiles, 30)
-    visited = own_tile if partners else F.explode(F.sequence(F.lit(0).cast("long"), n_tiles - 1))
-    entry = F.struct("group", "component", "clue", "in_minority")
-    minority = entries.where("in_minority")
-    visitors = minority.select("bucket", visited.alias("tile"), entry.alias("a"))
-    residents = entries.select("bucket", own_tile.alias("tile"), entry.alias("b"))
-    only_once = ~F.col("b.in_minority") | (F.col("a.component") < F.col("b.component"))
+
+def _crossing_pairs(entries: DataFrame, cells: DataFrame, may_link: Callable) -> DataFrame:
+    """Filter the pairs of entries from different components, then expand them to their nodes."""
+    entry = F.struct("group", "component", "clue")
     pairs = (
-        visitors.join(residents, ["bucket", "tile"])
-        .where(only_once & may_link(F.col("a.clue"), F.col("b.clue")))
+        entries.select("bucket", entry.alias("a"))
+        .join(entries.select("bucket", entry.alias("b")), "bucket")
+        .where(F.expr("a.component < b.component") & may_link(F.col("a.clue"), F.col("b.clue")))
         .select(*(F.struct(f"{side}.group", f"{side}.component").alias(side) for side in "ab"))
         .distinct()
     )
@@ -155,27 +136,4 @@ def _crossing_pairs(
         pairs = pairs.join(cells.select(cell, F.col("node").alias(f"node_{side}")), side)
     return pairs.select(
         F.least("node_a", "node_b").alias("left"), F.greatest("node_a", "node_b").alias("right")
-    ).distinct()
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The stored pairs whose whole shingle sets are similar enough."""
-    least = similarity.ratio
-
-    def verify(batch: pa.RecordBatch) -> Columns:
-        sets = similarity.shingles(batch["texts"].flatten()).distinct()
-        both = Ragged(sets.values, sets.offsets[::2])
-        n_union = both.distinct().lengths
-        n_common = both.lengths - n_union
-        linked = (n_common > 0) & (n_common * least.denominator >= n_union * least.numerator)
-        return columns_of(batch.select(["left", "right"]).filter(linked))
-
-    sides = pairs.withColumn("node", F.explode(F.array("left", "right")))
-    with_texts = (
-        texts.select("node", "text")
-        .join(frames.broadcast_if_small(sides), "node")
-        .groupBy("left", "right")
-        .agg(F.collect_list("text").alias("texts"))
     )
-    links = map_texts(with_texts, verify, "left bigint, right bigint", column="texts")
-    return frames.stash(links, "links")

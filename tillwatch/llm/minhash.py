@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillwatch.llm import frames
 from tillwatch.llm.batches import BATCH_BYTES, Columns, chunks, columns_of, map_texts
 from tillwatch.llm.exchange import PACKETS, Exchange, Records, select, sort
-from tillwatch.llm.linking import Candidates, Similarity, linked_components
+from tillwatch.llm.linking import Candidates, linked_components
 from tillwatch.llm.ragged import Ragged, from_matrix, run_sizes, run_starts
 from tillwatch.llm.tokens import GOLDEN, mix
+from tillwatch.llm.verification import Similarity
 
 PERMUTATIONS = 128
 # Of the pairs right at the threshold, this share has a band in common. More similar ones do better.
