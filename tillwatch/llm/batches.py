@@ -70,14 +70,15 @@ def map_batches(
 ) -> DataFrame:
     """Apply `function` to every batch, or to its `cut` parts; it returns columns of `schema`."""
     bound_batches(rows.sparkSession)
-    target = arrow_schema(schema)
+    names, target = rows.columns, arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for part in cut(batch):
+            for part in cut(batch.rename_columns(names)):
                 yield pa.RecordBatch.from_pydict(function(part), target)
 
-    return rows.mapInArrow(apply, schema)
+    # Columns cross by number, because `mapInArrow` takes a dot in a name for a struct's field.
+    return rows.toDF(*(f"_{n}" for n in range(len(names)))).mapInArrow(apply, schema)
 
 
 def map_texts(
