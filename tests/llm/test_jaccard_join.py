@@ -1,6 +1,7 @@
 """The grouped prefix join against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tillwatch.llm import linking, queries
-from tillwatch.llm.jaccard_join import jaccard_components
+from tillwatch.llm.jaccard_join import jaccard_components, similar_pairs
 
 
 def word_sets(texts, size):
@@ -70,6 +71,19 @@ def test_a_large_family_needs_about_one_comparison_per_member(spark, monkeypatch
     assert sum(call.args[0].count() for call in verify.call_args_list) < 5000
 
 
+def test_the_pairs_are_all_links_between_different_sets(spark):
+    texts = [edited(prose(1, 90), seed, seed % 4) for seed in range(40)]
+    links, members = similar_pairs(documents(spark, texts))
+    sets = word_sets(texts, 5)
+    set_ids = [sets.index(shingles) for shingles in sets]
+    assert [row.set_id for row in sorted(members.collect())] == set_ids
+    assert sorted(links.collect()) == [
+        (a, b)
+        for a, b in combinations(sorted(set(set_ids)), 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+
+
 def test_missing_and_repeated_ids_and_empty_tables(spark):
     docs = documents(spark, [(None, "a"), (2, "a"), (2, "a"), (-(2**62), "A")])
     assert sorted(jaccard_components(docs).collect()) == [(-(2**62), 1, -(2**62)), (2, 1, -(2**62))]

@@ -5,6 +5,7 @@ each: their *prefixes*. Documents with the same prefix and size form a group, pa
 filtered by size and position, and only then are their members compared.
 
 A shingle that occurs once can link nothing, so most documents have no prefix left and drop out.
+Of documents with equal sets, only the first takes part.
 """
 
 from fractions import Fraction
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import frames
 from tillwatch.llm.batches import Columns, chunks, map_batches
 from tillwatch.llm.exchange import PACKETS, Exchange, Records, select, sort
-from tillwatch.llm.linking import Candidates, linked_components
+from tillwatch.llm.linking import Candidates, all_links, linked_components
 from tillwatch.llm.ragged import Ragged, offsets_of, ranges, run_sizes, run_starts
 from tillwatch.llm.tokens import mix, word_shingles
 from tillwatch.llm.verification import Similarity
@@ -34,7 +35,10 @@ COMMON_IN_BATCH = 8
 MAX_COMMON = 250_000
 
 _FIRST_COMMON_RANK = 2**31
-_CENSUS = "doc_ids array<bigint>, sizes array<bigint>, shingles array<bigint>, counts array<bigint>"
+_CENSUS = (
+    "doc_ids array<bigint>, sizes array<bigint>, digests array<binary>,"
+    " shingles array<bigint>, counts array<bigint>"
+)
 _PREFIXES = "node bigint, size bigint, n_unique bigint, prefix array<bigint>, signature binary"
 
 
@@ -50,34 +54,59 @@ def jaccard_components(
     out, rows that share one count once, other columns are ignored, and an empty table gives no
     rows.
     """
-    texts = frames.unique_texts(docs)
-    similarity = Similarity(word_shingles, shingle_words, threshold)
+    sets, candidates = _candidates(docs, Similarity(word_shingles, shingle_words, threshold))
+    components = linked_components(candidates).withColumnRenamed("node", "set_id")
+    return sets.join(components, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id")
+    )
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """The links of `jaccard_components` themselves, under the same rules.
+
+    Returns the pairs (`left`, `right`) of different sets that link, and each `doc_id` with its
+    `set_id`: the smallest id with an equal set. Unlike its components, the pairs of a family of
+    near copies grow with the square of its size.
+    """
+    sets, candidates = _candidates(docs, Similarity(word_shingles, shingle_words, threshold))
+    return all_links(candidates), sets
+
+
+def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Candidates]:
+    """Every document's `n_shingles` and `set_id`, and the groups of sets that have a prefix."""
     may_link = partial(_enough_left, least=similarity.ratio)
+    texts = frames.unique_texts(docs)
     census = frames.stash(_census(texts, similarity), "census")
-    sizes = census.select(F.inline(F.arrays_zip("doc_ids", "sizes")).alias("doc_id", "n_shingles"))
-    n_shingles = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    prefixes = frames.stash(_prefixes(texts, similarity, n_shingles, _common(census)), "prefixes")
-
-    groups = prefixes.groupBy("signature").agg(F.min("node").alias("group"))
-    members = frames.stash(prefixes.join(groups, "signature"), "groups")
-    leaders = members.where(F.col("node") == F.col("group"))
+    sets = frames.stash(_distinct_sets(census), "sets")
+    n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    firsts = sets.where("doc_id = set_id").selectExpr("doc_id AS node")
+    prefixes = _prefixes(texts, similarity, n_shingles, _common(census)).join(firsts, "node")
+    prefixes = frames.stash(prefixes, "prefixes")
+
+    signed = prefixes.select("signature", "node")
+    groups = signed.groupBy("signature").agg(F.min("node").alias("group"), F.count("*").alias("n"))
+    members = frames.join_summary(signed, groups, "signature", "node")
+    members = frames.stash(members.select("group", "node"), "groups")
+    leaders = prefixes.join(members.where(F.col("node") == F.col("group")), "node")
     left = (F.col("size") - F.col("n_unique") - F.col("place")).alias("left")
-    postings = leaders.select("*", F.posexplode("prefix").alias("place", "bucket")).select(
-        "bucket", "group", F.struct("size", left).alias("clue")
-    )
-    candidates = texts.withColumnRenamed("doc_id", "node").join(
-        frames.broadcast_if_small(members.select("node")), "node", "semi"
+    postings = (
+        frames.stash(leaders, "leaders")
+        .select("*", F.posexplode("prefix").alias("place", "bucket"))
+        .select("bucket", "group", F.struct("size", left).alias("clue"))
     )
-    grouped = Candidates(
-        postings,
-        members.select("group", "node"),
-        frames.stash(candidates, "candidates"),
-        similarity,
-        may_link,
-    )
-    components = linked_components(grouped)
-    return sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    wanted = frames.broadcast_if_small(members.select("node"))
+    fetched = frames.stash(texts.toDF("node", "text").join(wanted, "node", "semi"), "candidates")
+    return sets, Candidates(postings, members, fetched, similarity, may_link)
+
+
+def _distinct_sets(census: DataFrame) -> DataFrame:
+    listed = F.inline(F.arrays_zip("doc_ids", "sizes", "digests"))
+    sets = census.select(listed.alias("doc_id", "n_shingles", "digest"))
+    firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    return frames.join_summary(sets, firsts, "digest", "doc_id").selectExpr(
+        "doc_id", "n_shingles", "if(n_shingles > 0, first, doc_id) AS set_id"
     )
 
 
@@ -94,7 +123,7 @@ def _sets(batch: pa.RecordBatch, similarity: Similarity) -> Ragged:
 
 
 def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per batch, with the sizes of its sets and the counts of its common shingles."""
+    """One row per batch, with the size and digest of each set and its common shingles."""
 
     def census(batch: pa.RecordBatch) -> Columns:
         sets = _sets(batch, similarity)
@@ -103,6 +132,7 @@ def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return {
             "doc_ids": [batch["doc_id"].to_numpy()],
             "sizes": [sets.lengths],
+            "digests": [list(map(xxhash.xxh3_128_digest, sets.to_binary().to_pylist()))],
             "shingles": [shingles[common]],
             "counts": [counts[common]],
         }
