@@ -55,8 +55,9 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 8")
     texts = frames.unique_texts(docs)
     samples = frames.stash(_samples(texts, min_bytes), "suffix-samples")
-    leads = samples.groupBy("lead_hash").count().where("count > 1")
-    shared = frames.stash(samples.join(leads, "lead_hash", "semi").drop("lead_hash"), "suffixes")
+    leads = samples.groupBy("lead_hash").agg(F.count("*").alias("n")).where("n > 1")
+    shared = frames.join_summary(samples, leads, "lead_hash", "doc_id")
+    shared = frames.stash(shared.select("doc_id", "position", "first", "last"), "suffixes")
     n_suffixes, n_windows = shared.agg(F.count("*"), F.expr("sum(last - first + 1)")).first()
 
     places = F.collect_list(F.struct("position", "first", "last")).alias("places")
