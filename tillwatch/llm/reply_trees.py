@@ -4,6 +4,8 @@ Each join doubles how far every message can see towards its root, so trees of de
 log2(d) joins, and no task ever holds a whole tree.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     levels = _doublings(start)
 
     answered = levels[0].select("tree_id", F.col("ancestor").alias("message_id")).distinct()
-    leaves = levels[-1].where("ancestor IS NULL").join(answered, ["tree_id", "message_id"], "anti")
+    rooted = reduce(DataFrame.union, levels).where("ancestor IS NULL")
+    leaves = rooted.join(answered, ["tree_id", "message_id"], "anti")
     ranking = Window.partitionBy("tree_id").orderBy(F.desc("total"), F.desc("length"), "message_id")
     paths = leaves.select(
         "tree_id",
@@ -41,13 +44,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         "message_id",
     ).where(F.col("branch") <= branches)
 
-    for power, level in enumerate(levels[:-1]):
+    # The longest jumps come first, so a path stays a single row until the jumps fit its length.
+    for power, level in reversed(list(enumerate(levels[:-1]))):
         here = F.struct("position", "message_id")
         above = F.struct(
             (F.col("position") - 2**power).alias("position"), F.col("ancestor").alias("message_id")
         )
         paths = (
-            paths.join(level, ["tree_id", "message_id"])
+            paths.join(level.where("ancestor IS NOT NULL"), ["tree_id", "message_id"], "left")
             .select("tree_id", "branch", "branch_score", F.inline(F.array(here, above)))
             .where(F.col("position") >= 0)
         )
@@ -55,14 +59,16 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
 
 def _doublings(start: DataFrame) -> list[DataFrame]:
-    """Level k has each message's `ancestor` 2**k steps up, and the `length` and `total` below it.
+    """Level k has a message's `ancestor` 2**k steps up, and the `length` and `total` below that.
 
-    Every round brings at least one more message to its root, unless only cycles are left.
+    A message whose ancestor is null has passed its root and is in no later level. Every round
+    brings at least one message there, unless only cycles are left.
     """
     levels, n_climbing = [frames.stash(start, "ancestors")], None
     while (n_left := levels[-1].where("ancestor IS NOT NULL").count()) not in (0, n_climbing):
         level, n_climbing = levels[-1], n_left
-        onward = level.select(
+        rooted = (earlier.where("ancestor IS NULL") for earlier in levels[:-1])
+        onward = reduce(DataFrame.union, rooted, level).select(
             "tree_id",
             F.col("message_id").alias("ancestor"),
             F.struct("ancestor", "length", "total").alias("above"),
@@ -73,5 +79,5 @@ def _doublings(start: DataFrame) -> list[DataFrame]:
             "above.ancestor",
             *((F.col(name) + F.col("above")[name]).alias(name) for name in ("length", "total")),
         )
-        levels.append(frames.stash(climbed.union(level.where("ancestor IS NULL")), "ancestors"))
+        levels.append(frames.stash(climbed, "ancestors"))
     return levels
