@@ -99,7 +99,7 @@ def format_reply_trees(
     unique = messages.dropna(subset=keys).groupBy(*keys).agg(F.max(content).alias("content"))
     unique = frames.stash(unique.select(*keys, "content.*"), "messages")
 
-    branch = ["tree_id", "branch", "branch_score"]
+    branch = ["tree_id", "branch"]
     role = template.escape(F.col("role"))
     head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     turns = (
@@ -108,6 +108,7 @@ def format_reply_trees(
         .withColumn("body", template.escape(F.col("text")))
         .select(
             *branch,
+            "branch_score",
             "position",
             F.concat(head, "body", F.lit(template.closing)).alias("written"),
             F.when(F.col("role").isin(*learned_roles), F.length("body")).alias("n_learned"),
@@ -121,6 +122,7 @@ def format_reply_trees(
         turns.withColumn("span", F.when(F.col("n_learned").isNotNull(), span))
         .groupBy(*branch)
         .agg(
+            F.max("branch_score").alias("branch_score"),
             F.count("*").alias("n_turns"),
             F.array_join(in_order.written, "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
