@@ -13,6 +13,8 @@ from tillwatch.llm import frames
 from tillwatch.llm.batches import Columns, columns_of, map_texts
 from tillwatch.llm.reply_trees import best_paths
 
+LEARNED_ROLES = ("assistant",)
+
 _READ_BACK = "turns array<struct<role string, text string>>, loss_text string"
 
 
@@ -78,42 +80,52 @@ def turns_as_trees(turns: DataFrame) -> DataFrame:
     )
 
 
-def format_reply_trees(
+def formatted_turns(
     messages: DataFrame,
     branches: int = 1,
     template: ChatTemplate = DEFAULT_TEMPLATE,
-    learned_roles: Sequence[str] = ("assistant",),
+    learned_roles: Sequence[str] = LEARNED_ROLES,
 ) -> DataFrame:
-    """One conversation for each of the best `branches` of every tree, as `best_paths` ranks them.
+    """The turns on the best `branches` of every tree, as `best_paths` ranks them.
 
     `messages` has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Returns
-    `tree_id`, `branch`, `branch_score`, `n_turns`, the formatted `text`, and `loss_spans`: the
-    code points (`stop` excluded) that hold the texts of the `learned_roles`.
+    `tree_id`, `branch`, `branch_score`, `position`, the turn as `written`, and for the
+    `learned_roles` the length `n_learned` of its text there. Trees may have any size and depth.
 
     A null role or text is empty, and texts of any length are kept whole. Rows without a tree or
     message id are left out; of rows that share both, the best scored stands. Other columns are
-    ignored, and an empty table gives no rows. A tree may have any size, but each branch becomes
-    one row and so has to fit into one task.
+    ignored, and an empty table gives no rows.
     """
     keys, content = ["tree_id", "message_id"], F.struct("score", "parent_id", "role", "text")
     unique = messages.dropna(subset=keys).groupBy(*keys).agg(F.max(content).alias("content"))
     unique = frames.stash(unique.select(*keys, "content.*"), "messages")
-
-    branch = ["tree_id", "branch"]
     role = template.escape(F.col("role"))
     head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
-    turns = (
+    return (
         best_paths(unique, branches)
         .join(unique, keys)
         .withColumn("body", template.escape(F.col("text")))
         .select(
-            *branch,
-            "branch_score",
-            "position",
+            *("tree_id", "branch", "branch_score", "position"),
             F.concat(head, "body", F.lit(template.closing)).alias("written"),
             F.when(F.col("role").isin(*learned_roles), F.length("body")).alias("n_learned"),
         )
     )
+
+
+def format_reply_trees(
+    messages: DataFrame,
+    branches: int = 1,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    learned_roles: Sequence[str] = LEARNED_ROLES,
+) -> DataFrame:
+    """The `formatted_turns` of each branch as one conversation, which has to fit into a row.
+
+    Returns `tree_id`, `branch`, `branch_score`, `n_turns`, the formatted `text`, and `loss_spans`:
+    the code points (`stop` excluded) that hold the texts of the `learned_roles`.
+    """
+    turns = formatted_turns(messages, branches, template, learned_roles)
+    branch = ["tree_id", "branch"]
     so_far = Window.partitionBy(*branch).orderBy("position")
     stop = F.sum(F.length("written")).over(so_far) - len(template.closing)
     span = F.struct((stop - F.col("n_learned")).alias("start"), stop.alias("stop"))
