@@ -60,12 +60,13 @@ def find_matches(
         frames.broadcast_if_small(wanted), F.xxhash64("term") == F.col("key"), "semi"
     )
     presence = frames.stash(postings.select("term", "segment", "frequency"), "presence")
-    totals = presence.groupBy("term").agg(F.sum("frequency").alias("total"))
-    rarest = F.min(F.struct(F.coalesce("total", F.lit(0)), "anchor", "term")).alias("rarest")
+    totals = presence.groupBy("term").agg(F.sum("frequency").alias("n"))
+    rarest = F.min(F.struct("n", "anchor", "term")).alias("rarest")
     probes = (
-        words.join(totals, "term", "left")
+        frames.join_summary(words, totals, "term", "words")
         .groupBy("item_id", "words")
-        .agg(rarest)
+        .agg(rarest, F.count("*").alias("n_present"))
+        .where(F.col("n_present") == F.array_size("words"))
         .select("item_id", "words", "rarest.anchor", "rarest.term")
         .join(presence, "term")
         .select("segment", "item_id", "words", "anchor")
