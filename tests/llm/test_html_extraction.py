@@ -62,6 +62,12 @@ def test_the_parser_mends_markup_and_decodes_references():
     assert [text for text in parse_pages([page]).text if text] == blocks
 
 
+def test_an_unclosed_link_or_frame_does_not_swallow_the_page():
+    forest = parse_pages([f"<div><a href=/>menu</div><a name=top><iframe/><p>text &#{'9' * 5000};"])
+    blocks = [(text, n) for text, n in zip(forest.text, forest.n_linked, strict=True) if text]
+    assert blocks == [("menu", 4), ("text \N{REPLACEMENT CHARACTER}", 0)]
+
+
 def test_decoding_finds_the_best_consistent_choice():
     forest = parse_pages(["<div>a<p>b</p><div><p>c</p>d</div></div><p></p>", ""])
     nodes = np.arange(len(forest.parent))

@@ -70,7 +70,8 @@ _TOKENS = _by_name(
 _BOXES = ("span", "ins", "small")
 _APART = int(Mark.FRAME_TOKEN | Mark.COMMENT_TOKEN | Mark.HIDDEN)
 _PROSE = int(Mark.TITLE | Mark.HEADING | Mark.PARAGRAPH)
-# Elements whose content is never shown as text.
+# Elements whose content is never shown as text. Without an end tag, only code runs to the end.
+_CODE = ("script", "style")
 _UNSHOWN = "script style title noscript template textarea iframe svg object video audio canvas"
 _ENDS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.I) for name in _UNSHOWN.split()}
 # The open elements that a start tag closes by implication, besides an open paragraph.
@@ -85,6 +86,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A number with thousands of digits would make `html.unescape` raise.
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{20,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -118,11 +121,13 @@ class _Reader:
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._n_linked = self._n_tags = self._n_breaks = 0
-        self._in_link = self._has_text = False
+        self._has_text = False
+        # The element in which the open link started; a link that is never closed ends with it.
+        self._link_within: int | None = None
 
     def read(self, page: str) -> None:
         self._start("", 0)
-        position = int(page.startswith("\N{BYTE ORDER MARK}"))
+        position, endless = int(page.startswith("\N{BYTE ORDER MARK}")), set()
         while markup := _MARKUP.search(page, position):
             if markup.start() > position:
                 self._write(page[position : markup.start()])
@@ -130,13 +135,15 @@ class _Reader:
             name = name.lower()
             if name not in _ENDS or slash or (name == "svg" and attributes.endswith("/")):
                 self._tag(name, bool(slash), "" if slash else attributes)
+            elif name not in endless and (end := _ENDS[name].search(page, position)):
+                position = end.end()
+            elif name in _CODE:
+                position = len(page)
             else:
-                end = _ENDS[name].search(page, position)
-                position = end.end() if end else len(page)
+                endless.add(name)
         self._write(page[position:])
         self._end_block()
         self._close("")
-        self._in_link = False
 
     def _tag(self, name: str, is_end: bool, attributes: str) -> None:
         if is_end and (name in _BLOCKS or name == self._open[-1][0]):
@@ -155,7 +162,8 @@ class _Reader:
                 self._end_block()
         elif name:
             self._n_tags += not is_end
-            self._in_link = not is_end if name == "a" else self._in_link
+            if name == "a":
+                self._link_within = self._open[-1][1] if "href" in attributes.lower() else None
 
     def _stands_apart(self, name: str, attributes: str) -> bool:
         """Whether an inline element between blocks is marked as a box of its own."""
@@ -164,10 +172,11 @@ class _Reader:
         return not self._has_text and bool(_attribute_marks(attributes) & _APART)
 
     def _write(self, text: str) -> None:
-        text = html.unescape(text)
+        if "&" in text:
+            text = html.unescape(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._pieces.append(text)
         if size := len(text.strip()):
-            self._n_linked += size * self._in_link
+            self._n_linked += size * (self._link_within is not None)
             self._n_breaks, self._has_text = 0, True
 
     def _end_block(self) -> None:
@@ -191,6 +200,8 @@ class _Reader:
             closed, node = self._open.pop()
             self._n_open[closed] -= 1
             self.nodes[node][1] = len(self.nodes)
+            if node == self._link_within:
+                self._link_within = None
             if closed == name:
                 return
 

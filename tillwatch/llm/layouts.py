@@ -111,7 +111,7 @@ class _Page:
         for place in range(1, len(words) - 2, 4):
             if self.chance(0.12):
                 inline = self.choose.choice(("a", "a", "b", "em"))
-                words[place] = f"<{inline}>{words[place]}"
+                words[place] = f"<{inline}{' href=/' * (inline == 'a')}>{words[place]}"
                 words[place + 1] += f"</{inline}>"
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else " ".join(words) + "<br><br>"
 
