@@ -48,6 +48,7 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, model, library
     texts += ["".join(choose.choices(" \n=-*ae.0", k=60)) for _ in range(200)]
     texts += [" " * n + "x" + "=" * n for n in range(1, 50)]
     texts += [*ODD_TEXTS, "</s><s><unk>", "ab" * 700, prose(1, 50_000)]
+    texts += ["a" * 100_001, " " * 999, "=" * 777, "".join(choose.choices("acegt", k=30_000))]
     docs = with_clashing_columns(documents(spark, texts))
     encoded = tokenization.encode_texts(docs, model, verify=True).cache()
     found, decoded = by_id(encoded), by_id(tokenization.decode_ids(encoded, model))
@@ -58,7 +59,9 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, model, library
     assert found[0].score == "mine"
 
 
-def test_unigram_ids_equal_the_librarys(spark):
+@pytest.mark.parametrize("long_word", [3, 256])
+def test_unigram_ids_equal_the_librarys(spark, monkeypatch, long_word):
+    monkeypatch.setattr("tillwatch.llm.viterbi._LONG_WORD", long_word)
     choose = random.Random(5)
     vocabulary = {"".join(choose.choices("ab▁é", k=choose.randint(1, 4))) for _ in range(150)}
     scores = {text: -choose.randint(1, 9999) / 1024 for text in sorted(vocabulary | {"▁"})}

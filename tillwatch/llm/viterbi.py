@@ -22,6 +22,9 @@ _UNKNOWN_PENALTY = 10.0
 _FILTER_BITS = 20
 _MEMO_BITS = 20
 _WORDS_AT_ONCE = 8192
+# A longer word has no others to advance with, so a step per character would be mostly overhead.
+_LONG_WORD = 256
+_CANDIDATES_AT_ONCE = 50_000
 
 
 class Segmenter:
@@ -50,6 +53,10 @@ class Segmenter:
         lengths = np.diff(offsets)
         for length in np.unique(lengths[lengths > 0]):
             starts = offsets[:-1][lengths == length]
+            if length > _LONG_WORD:
+                for word in map(slice, starts, starts + length):
+                    ending_here[word] = self._best_long_path(codes[word])
+                continue
             for block in np.array_split(starts, 1 + len(starts) // _WORDS_AT_ONCE):
                 places = block + np.arange(length)[:, None]
                 ending_here[places] = self._best_paths(codes[places])
@@ -93,6 +100,48 @@ class Segmenter:
             words, stops = words[stops > 0], stops[stops > 0]
         return path
 
+    def _best_long_path(self, codes: np.ndarray) -> list[int]:
+        """`_best_paths` for one word: lookups are made in bulk, and the maxima one by one."""
+        starts, stops, pieces = self._candidates(codes)
+        ending_before = np.searchsorted(stops, np.arange(len(codes) + 1))
+        n_ending = np.diff(ending_before)
+        best = [0.0, *[-np.inf] * len(codes)]
+        last_piece, came_from = [_NO_PIECE] * len(best), [0] * len(best)
+        for first in range(0, len(pieces), _CANDIDATES_AT_ONCE):
+            block = slice(first, first + _CANDIDATES_AT_ONCE)
+            n_before = n_ending[starts[block]]
+            before = pieces[ranges(ending_before[starts[block]], n_before)]
+            barred = self._barred(before, np.repeat(pieces[block], n_before))
+            columns = starts[block], stops[block], pieces[block], self._scores[pieces[block]]
+            for start, stop, piece, score in zip(*(part.tolist() for part in columns), strict=True):
+                total = best[start] + score
+                if total > best[stop] and (last_piece[start], piece) not in barred:
+                    best[stop], last_piece[stop], came_from[stop] = total, piece, start
+
+        path, stop = [_INSIDE_PIECE] * len(codes), len(codes)
+        while stop:
+            path[stop - 1], stop = last_piece[stop], came_from[stop]
+        return path
+
+    def _candidates(self, codes: np.ndarray) -> np.ndarray:
+        """The start, stop and id of every piece and character in a word, by stop and then start."""
+        hashes, found = np.zeros(len(codes) + 1, np.uint64), []
+        for size in range(1, self.model.longest + 1):
+            hashes = (hashes[:-1] + codes[size - 1 :] + 1) * GOLDEN
+            pieces = self._probe(hashes)
+            starts = np.flatnonzero((pieces != _NO_PIECE) | (size == 1))
+            found.append(np.stack([starts, starts + size, pieces[starts]], dtype=np.int32))
+        candidates = np.hstack(found[::-1])
+        return candidates[:, np.argsort(candidates[1], kind="stable")]
+
+    def _barred(self, left: np.ndarray, right: np.ndarray) -> set[tuple[int, int]]:
+        """Those of the pairs that may not be adjacent."""
+        n_pieces, known = len(self.model.scores), (left != _NO_PIECE) & (right != _NO_PIECE)
+        pairs = (left.astype(np.int64) * n_pieces + right)[known & self.model.is_bpe]
+        left, right = np.divmod(np.unique(pairs), n_pieces)
+        barred = ~self._may_follow(left, right)
+        return set(zip(left[barred].tolist(), right[barred].tolist(), strict=True))
+
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
         """The ids of the pieces with these hashes. A bit filter spares most binary searches."""
         flat = hashes.ravel()
