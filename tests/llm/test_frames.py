@@ -1,5 +1,6 @@
 """The joins that keep a hot key and a large corpus from being gathered."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillwatch.llm import frames
@@ -22,3 +23,33 @@ def test_only_a_table_with_few_values_is_broadcast(spark, monkeypatch, capsys):
         lists = spark.range(10).withColumn("items", F.array_repeat("id", length))
         spark.range(10).join(frames.broadcast_if_small(lists), "id").explain()
         assert join in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
+@pytest.mark.parametrize(
+    "bounds",
+    [
+        {},
+        {"MAX_BROADCAST_VALUES": 0, "FILTER_WORDS": 3},
+        {"MAX_BROADCAST_VALUES": 0, "MAX_FILTER_KEYS": 0},
+    ],
+    ids=["broadcast", "crowded filter", "shuffle"],
+)
+def test_findings_join_alike_however_many_there_are(spark, monkeypatch, how, bounds):
+    for name, value in bounds.items():
+        monkeypatch.setattr(frames, name, value)
+    corpus = spark.range(-300, 300).selectExpr("string(id) AS word", "int(nullif(id, 5)) AS key")
+    findings = spark.range(-350, 350, 7).selectExpr("id AS key", "array(id) AS bits")
+    joined = frames.join_findings(corpus, findings, ["key"], how)
+    expected = corpus.join(findings, "key", how)
+    assert joined.dtypes == expected.dtypes
+    assert sorted(joined.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_rows_without_findings_stay_out_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(frames, "FILTER_WORDS", 100)
+    findings = spark.range(0, 10_000, 25).withColumn("found", F.lit(True))
+    joined = frames.join_findings(spark.range(10_000), findings, ["id"], "left")
+    *shuffled, _ = joined.rdd.glom().map(len).take(frames.shuffle_partitions(spark) + 1)
+    assert 400 <= sum(shuffled) < 600

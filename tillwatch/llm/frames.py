@@ -1,12 +1,21 @@
 """What the corpus operators share on the Spark side: document ids, scratch tables and joins."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.session import scratch_folder
 
 MAX_BROADCAST_VALUES = 2_000_000
 MAX_HOT_KEYS = 10_000
+# A Bloom filter has this many 64-bit words. With more keys, it would let most rows through.
+FILTER_WORDS = 1_000_000
+MAX_FILTER_KEYS = 32 * FILTER_WORDS
+
+# Where in a key's hash the numbers of its three bits stand.
+_BIT_FIELDS = (46, 52, 58)
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -37,16 +46,31 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def broadcast_if_small(stashed: DataFrame) -> DataFrame:
-    """Mark a table of numbers and lists for broadcast if a count shows that it holds few values.
+    """Mark a table of numbers and lists for broadcast if a count shows that it holds few values."""
+    _, n_values = _size(stashed)
+    return F.broadcast(stashed) if n_values <= MAX_BROADCAST_VALUES else stashed.hint("merge")
+
 
-    Joining it to the corpus then leaves the texts where they are; a larger one is shuffled.
+def join_findings(
+    corpus: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a corpus to stored findings about it on integer `keys`, moving few of its texts.
+
+    Few findings are broadcast. For more, a Bloom filter of fixed size is broadcast instead, and
+    only the rows that pass it are shuffled. Beyond `MAX_FILTER_KEYS` all rows are. The result is
+    the same each way. `how` is inner, semi, left or anti; the last two may scan the corpus twice.
     """
-    values = F.lit(len(stashed.columns))
-    for name, kind in stashed.dtypes:
-        if kind.startswith("array"):
-            values += F.coalesce(F.array_size(name), F.lit(0))
-    n_values = stashed.agg(F.sum(values)).first()[0] or 0
-    return F.broadcast(stashed) if n_values <= MAX_BROADCAST_VALUES else stashed.hint("merge")
+    keys = list(keys)
+    n_rows, n_values = _size(findings)
+    if n_values <= MAX_BROADCAST_VALUES:
+        return corpus.join(F.broadcast(findings), keys, how)
+    if n_rows > MAX_FILTER_KEYS:
+        return corpus.join(findings.hint("merge"), keys, how)
+    possible, unaffected = _sift(corpus, findings, keys)
+    joined = possible.join(findings.hint("merge"), keys, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(unaffected, allowMissingColumns=True)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -72,3 +96,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str)
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _size(stashed: DataFrame) -> tuple[int, int]:
+    """How many rows a table of numbers and lists has, and how many values."""
+    values = F.lit(len(stashed.columns))
+    for name, kind in stashed.dtypes:
+        if kind.startswith("array"):
+            values += F.coalesce(F.array_size(name), F.lit(0))
+    n_rows, n_values = stashed.agg(F.count("*"), F.sum(values)).first()
+    return n_rows, n_values or 0
+
+
+def _sift(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among the `known`, and those whose keys surely aren't."""
+    hashed = F.xxhash64(*(F.col(key).cast("long") for key in keys))
+    word, one = F.pmod(hashed, F.lit(FILTER_WORDS)), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS)
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    bloom = F.broadcast(known.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    passes = (bloom["word"] == word) & (mask.bitwiseAND(F.bitwise_not(bloom["bits"])) == 0)
+    return rows.join(bloom, passes, "semi"), rows.join(bloom, passes, "anti")

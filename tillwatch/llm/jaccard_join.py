@@ -96,8 +96,9 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Can
         .select("*", F.posexplode("prefix").alias("place", "bucket"))
         .select("bucket", "group", F.struct("size", left).alias("clue"))
     )
-    wanted = frames.broadcast_if_small(members.select("node"))
-    fetched = frames.stash(texts.toDF("node", "text").join(wanted, "node", "semi"), "candidates")
+    nodes = texts.toDF("node", "text")
+    fetched = frames.join_findings(nodes, members.select("node"), ["node"], "semi")
+    fetched = frames.stash(fetched, "candidates")
     return sets, Candidates(postings, members, fetched, similarity, may_link)
 
 

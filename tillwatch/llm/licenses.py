@@ -68,7 +68,7 @@ def scan_licenses(
                     matches[row].append(match | {"label": template.label})
         return {"doc_id": chunk["doc_id"], "n_words": np.diff(words.offsets), "matches": matches}
 
-    with_spans = texts.join(frames.broadcast_if_small(candidates), "doc_id", "left")
+    with_spans = frames.join_findings(texts, candidates, ["doc_id"], "left")
     return map_texts(with_spans, verify, _SCAN)
 
 

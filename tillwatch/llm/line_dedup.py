@@ -34,9 +34,10 @@ def dedup_lines(
     similarity = Similarity(character_shingles, shingle_characters, threshold)
     copies = find_copies(lines.where(has_content("text")), similarity)
     per_document = copies.groupBy("doc_id").agg(F.collect_list("part").alias("removed"))
-    removed = frames.broadcast_if_small(frames.stash(per_document, "removed-lines"))
+    removed = frames.stash(per_document, "removed-lines")
 
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(removed, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    joined = frames.join_findings(rows, removed, ["doc_id"], "left")
     split = joined.withColumn("lines", F.split("row.text", "\n"))
     places = F.array_except(F.transform("lines", lambda _, place: place), "removed")
     kept = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")

@@ -67,7 +67,7 @@ def find_copies(units: DataFrame, similarity: Similarity) -> DataFrame:
 
     banded = frames.stash(_shared_bands(units, digests.count(), similarity), "bands")
     wanted = frames.stash(banded.select("doc_id", "part").distinct(), "candidates")
-    fetched = units.join(frames.broadcast_if_small(wanted), ["doc_id", "part"], "semi")
+    fetched = frames.join_findings(units, wanted, ["doc_id", "part"], "semi")
     nodes = frames.stash(_as_nodes(fetched, similarity), "nodes")
     postings = banded.join(nodes, ["doc_id", "part"]).select(
         "bucket", F.col("node").alias("group"), "clue"

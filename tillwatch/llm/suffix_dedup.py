@@ -62,7 +62,7 @@ def remove_repeats(
 
     places = F.collect_list(F.struct("position", "first", "last")).alias("places")
     wanted = frames.stash(shared.groupBy("doc_id").agg(places), "suffix-places")
-    suffixes = _suffixes(texts.join(frames.broadcast_if_small(wanted), "doc_id"), min_bytes)
+    suffixes = _suffixes(frames.join_findings(texts, wanted, ["doc_id"]), min_bytes)
     n_buckets = max(frames.shuffle_partitions(docs.sparkSession), 1 + n_suffixes // bucket_size)
     buckets = suffixes.repartitionByRange(n_buckets, *suffixes.columns)
     periodic = samples.where("echoed_to > last").select(
@@ -74,8 +74,8 @@ def remove_repeats(
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
-    spans = frames.broadcast_if_small(frames.stash(spans, "repeats"))
-    return map_texts(texts.join(spans, "doc_id", "left"), _cut, _RESULT)
+    with_spans = frames.join_findings(texts, frames.stash(spans, "repeats"), ["doc_id"], "left")
+    return map_texts(with_spans, _cut, _RESULT)
 
 
 def _samples(texts: DataFrame, length: int) -> DataFrame:
