@@ -101,7 +101,7 @@ def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = frames.stash(dropped.select("doc_id"), "dropped")
-    return docs.join(frames.broadcast_if_small(ids), "doc_id", "anti")
+    return frames.join_findings(docs, ids, ["doc_id"], "anti")
 
 
 def main() -> None:
