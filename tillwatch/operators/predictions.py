@@ -61,7 +61,8 @@ def labelled_outcomes(
     labels = transactions.select(
         F.col("id").alias("transaction_id"), is_fraud().alias("actual_fraud")
     )
-    return latest_predictions(predictions, per).join(labels, "transaction_id")
+    latest = latest_predictions(predictions, per, [*per, "fraud_probability", "predicted_fraud"])
+    return latest.join(labels, "transaction_id")
 
 
 def last_scored_at(predictions: DataFrame) -> datetime | None:
