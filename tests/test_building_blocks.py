@@ -58,7 +58,7 @@ def test_exact_quantiles_agree_with_numpy_for_any_number_of_gaps(spark, filled):
         assert quantiles == pytest.approx(np.quantile(values, shares))
 
 
-@pytest.mark.parametrize("bounds", [[], [3], [-2, 0, 0, 4, 9]])
+@pytest.mark.parametrize("bounds", [[], [3], [-2, 0, 0, 4, 9], range(-30_000, 30_000, 3)])
 def test_parts_count_the_bounds_that_were_reached(spark, bounds):
     parts = with_part(spark.range(-4, 12), "id", bounds, "part")
     assert tuples(parts) == [(key, bisect_right(bounds, key)) for key in range(-4, 12)]
@@ -66,7 +66,7 @@ def test_parts_count_the_bounds_that_were_reached(spark, bounds):
 
 def test_running_totals_continue_across_ranges(spark):
     rows = spark.range(600).selectExpr("id % 5 = 0 AS small", "id AS value", "id % 7 AS n")
-    ranged = split_into_ranges(rows, ["small"], "value")
+    ranged = split_into_ranges(rows, "value")
     assert ranged.where("NOT small").select(RANGE).distinct().count() > 2
 
     totals = running_totals(ranged, ["small"], "value", ["n"], previous=["value"])
@@ -79,6 +79,14 @@ def test_running_totals_continue_across_ranges(spark):
         ]
 
 
+def test_ranges_follow_the_order_of_extreme_and_missing_values(spark, setting):
+    setting("spark.sql.shuffle.partitions", 20)
+    values = [None, -np.inf, -1.7e308, -5e-324, 0.0, 0.3, 0.1 + 0.2, 1e22, np.inf, np.nan]
+    rows = spark.createDataFrame(enumerate(values), "place int, value double")
+    labels = [label for _, label in tuples(split_into_ranges(rows, "value"), "place", RANGE)]
+    assert labels == [0, *range(8), 7]
+
+
 def test_rows_are_numbered_without_gaps_in_the_given_order(spark):
     rows = spark.range(500).selectExpr("id * 37 % 503 AS key")
     ordered, n_rows = number_rows(rows, "n", start=2**40, order=["key"])

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwatch.models.registry import Registry
 from tillwatch.models.scoring import score
 from tillwatch.operators.joins import absent_from
 from tillwatch.operators.messages import decode, well_formed
+from tillwatch.operators.ordering import RANGE, split_into_ranges
 from tillwatch.operators.predictions import unscored
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.schema import MODEL_TABLES
@@ -51,6 +53,14 @@ def test_predictions_are_reduced_before_they_are_shuffled(spark, folders, plan_o
     plan = plan_of(QUERIES["confusion_matrix"](spark, folders["small"]))
     assert "partial_max" in plan and "Window" not in plan
     assert "ReadSchema: struct<id:bigint,is_fraud:int>" in plan
+    assert "threshold" not in plan and "model_version" not in plan
+
+
+def test_even_ranges_are_found_without_moving_a_row(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) AS value", "spark_partition_id() AS home")
+    ranged = split_into_ranges(rows, "value")
+    assert ranged.where(F.col("home") != F.spark_partition_id()).isEmpty()
+    assert max(size for _, size in ranged.groupBy(RANGE).count().collect()) < 7_500
 
 
 def test_a_small_backlog_is_fetched_by_id_range_without_a_shuffle(store, plan_of):

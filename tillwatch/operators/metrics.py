@@ -31,7 +31,7 @@ def score_steps(
         F.count_if(~F.col("actual_fraud")).alias("legitimate"),
         *extra,
     )
-    ranged = split_into_ranges(counts, groups, "score")
+    ranged = split_into_ranges(counts, "score")
     return running_totals(ranged, groups, "score", ["fraud", "legitimate"]).withColumns(
         {
             "true_positives": F.expr("fraud_total - fraud_upto + fraud"),

@@ -7,24 +7,31 @@ by their totals.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.reshape import local_table
+from tillwatch.operators.selection import with_part
 from tillwatch.session import materialize
 
 RANGE = "_range"
+_SAMPLES_PER_RANGE = 50
 
 
-def split_into_ranges(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-    """Label rows with the evenly sized range of (`groups`, `order`) that they fall in.
+def split_into_ranges(rows: DataFrame, order: str) -> DataFrame:
+    """Checkpoint rows and label them with the evenly sized range that their number `order` is in.
 
-    Spark draws the range bounds from a sample, so the labels are checkpointed: every later use
-    sees the same ones. Rows should be aggregated to distinct values first, as equal values
-    can't be told apart and would fill one range.
+    No row is shuffled: the bounds come from a small sample, which decides only how the work is
+    shared. Rows should be aggregated to distinct values per group first, as equal values can't be
+    told apart and would fill one range.
     """
-    spread = rows.repartitionByRange(*groups, order)
-    return materialize(spread.withColumn(RANGE, F.spark_partition_id()))
+    stored = materialize(rows)
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(stored.count(), 1))
+    drawn = stored.select(order).dropna().sample(share, seed=0).toArrow()[order]
+    parts = np.array_split(np.sort(drawn), n_ranges)
+    return with_part(stored, order, [part[0] for part in parts[1:] if len(part)], RANGE)
 
 
 def running_totals(

@@ -103,7 +103,7 @@ def _baseline_curve(baseline: DataFrame) -> DataFrame:
     Positions `x` are measured from the mean, so that areas don't drown in a large offset.
     """
     counts = baseline.where("value IS NOT NULL").withColumnRenamed("count", "n")
-    ranged = split_into_ranges(counts, ["feature"], "value")
+    ranged = split_into_ranges(counts, "value")
     means = ranged.groupBy("feature").agg(F.expr("sum(value * n) / sum(n) AS mean"))
     centred = ranged.join(F.broadcast(means), "feature").selectExpr(
         "*", "value - mean AS x", "(value - mean) * n AS mass"

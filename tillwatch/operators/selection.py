@@ -69,11 +69,13 @@ def select_ranks(
         cells = _divide(values, undecided)
 
 
-def with_part(rows: DataFrame, key: str, bounds: Sequence[int], name: str) -> DataFrame:
-    """Add the number of ascending `bounds` that `key` has reached, by binary search."""
+def with_part(rows: DataFrame, key: str, bounds: Sequence[float], name: str) -> DataFrame:
+    """Add the number of ascending `bounds` that `key` has reached, by binary search; 0 for null."""
+    # Thousands of bounds parse quickly as one text, which Catalyst folds into a constant.
+    listed = f"cast(split('{','.join(map(str, bounds))}', ',') AS array<{dict(rows.dtypes)[key]}>)"
     rows = rows.withColumn(name, F.lit(0))
     for step in (2**bit for bit in reversed(range(len(bounds).bit_length()))):
-        reached = f"{key} >= get({_long_array(bounds)}, {name} + {step - 1})"
+        reached = f"{key} >= get({listed}, {name} + {step - 1})"
         rows = rows.withColumn(name, F.expr(f"{name} + if({reached}, {step}, 0)"))
     return rows
 
