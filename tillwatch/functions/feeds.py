@@ -19,6 +19,9 @@ _BLANK = r"(?i)\A(?:null|na|n/a|nan|infinity|-infinity)?\z"
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+# Empty, or a bare decimal with too few digits to overflow.
+_PLAIN_FIELD = r"(?:-?+\d{1,18}+(?:\.\d++)?+)?+"
+_PLAIN_LINE = rf"\A{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\z"
 
 _BARE_VALUE = r"(?>-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null|NaN)"
 _BARE_NON_FINITE = r"([:,\[\s])(?:NaN|-?Infinity)"
@@ -46,6 +49,15 @@ def has_junk(texts: Column, numbers: Column) -> Column:
     return F.array_contains(junk, True)
 
 
+def plain_numbers(line: Column) -> Column:
+    """The numbers of a CSV line whose fields are all bare decimals or empty, else null.
+
+    One pattern recognises such a line, so its fields need no checks for quotes, spaces or junk.
+    """
+    numbers = F.transform(F.split(line, ","), lambda text: F.when(text != "", text.cast("double")))
+    return F.when(line.rlike(_PLAIN_LINE), numbers)
+
+
 def csv_fields(line: Column) -> Column:
     """The unquoted, trimmed fields of a CSV line; null if it has a stray or unclosed quote."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
-from tillwatch.functions.feeds import csv_fields, feed_number, has_junk
+from tillwatch.functions.feeds import csv_fields, feed_number, has_junk, plain_numbers
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.reshape import computed_once
 from tillwatch.schema import LABEL, TRANSACTIONS
@@ -26,13 +26,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     content = lines.where(F.trim("line_text") != "")
     matched = lookup_join(content, _column_positions(lines), "file_name", "line_no")
     data = matched.where("line_no > 1 OR positions IS NULL")
-    split = computed_once(data, fields=csv_fields(F.col("line_text")))
-    in_table_order = F.transform("positions", lambda at: F.element_at("fields", at))
-    texts = computed_once(split, texts=F.when(F.size("fields") == len(_NAMES), in_table_order))
-    numbers = computed_once(texts, numbers=F.transform("texts", feed_number))
+    line = F.col("line_text")
+    plain = computed_once(data, plain=plain_numbers(line))
+    split = computed_once(plain, fields=F.when(F.col("plain").isNull(), csv_fields(line)))
+    texts = computed_once(split, texts=_in_table_order("fields"))
+    checked = F.transform("texts", feed_number)
+    numbers = computed_once(texts, numbers=F.coalesce(_in_table_order("plain"), checked))
     reason = (
         F.when(F.col("positions").isNull(), "bad_header")
-        .when(F.col("texts").isNull(), "field_count")
+        .when(F.col("numbers").isNull(), "field_count")
         .when(has_junk(F.col("texts"), F.col("numbers")), "junk_value")
         .when(_has_wrong_type(), "bad_type")
         .when(F.col("numbers")[_NAMES.index(LABEL)].isNull(), "no_label")
@@ -65,6 +67,12 @@ def _column_positions(lines: DataFrame) -> DataFrame:
     return usable.select("file_name", positions.alias("positions"))
 
 
+def _in_table_order(name: str) -> Column:
+    """An array with an entry per field, reordered by the header; null if its size is wrong."""
+    reordered = F.transform("positions", lambda at: F.element_at(name, at))
+    return F.when(F.size(name) == len(_NAMES), reordered)
+
+
 def _has_wrong_type() -> Column:
     checks = []
     for index, field in enumerate(_FIELDS):
